@@ -15,6 +15,10 @@ def micros(moment: datetime | date) -> int:
     return (moment.replace(tzinfo=moment.tzinfo or UTC) - _EPOCH) // timedelta(microseconds=1)
 
 
+def utc_day(moment: int) -> date:
+    return (_EPOCH + timedelta(microseconds=moment)).date()
+
+
 def now_after(*earlier: int | None) -> int:
     """The current time, moved past the given instants if the clock is behind them."""
     return max([time.time_ns() // 1000, *(moment + 1 for moment in earlier if moment is not None)])

@@ -19,11 +19,11 @@ IS_CANCELLED = "order_status <=> 'CANCELLED'"
 _ORDER_DATE = "CAST(ordered_at AS date)"
 _END_OF_DAY = "CAST(snapshot_date AS timestamp_ntz) + INTERVAL '23:59:59' HOUR TO SECOND"
 
-# Per fact, what makes a row unresolved: it points to an unknown member and is retried in every build.
-UNRESOLVED = {
-    "fct_order_lines": f"(customer_key = '{UNKNOWN_KEY}' OR product_key = '{UNKNOWN_KEY}')",
-    "fct_orders": f"customer_key = '{UNKNOWN_KEY}'",
-    "fct_inventory_snapshot": f"product_key = '{UNKNOWN_KEY}'",
+# The dimension keys of each fact.
+_MEMBERS = {
+    "fct_order_lines": (CUSTOMER.key, PRODUCT.key),
+    "fct_orders": (CUSTOMER.key,),
+    "fct_inventory_snapshot": (PRODUCT.key,),
 }
 
 ORDER_LINE_COLUMNS = (
@@ -80,6 +80,11 @@ INVENTORY_COLUMNS = (
 )
 
 
+def unresolved(fact: str, prefix: str = "") -> str:
+    """Whether a row of this fact points to an unknown member. Every build retries such rows."""
+    return "({})".format(" OR ".join(f"{prefix}{key} = '{UNKNOWN_KEY}'" for key in _MEMBERS[fact]))
+
+
 def with_customer(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Orders plus ``customer_key``. It is looked up once per order, ahead of the join to the lines."""
     return CUSTOMER.as_of(orders, dim_customer, "ordered_at")

@@ -1,33 +1,23 @@
-"""Compare two states of a keyed table. Nulls are equal to each other throughout."""
+"""Compare two states of a keyed table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def new_or_changed(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows that ``stored`` lacks, or holds with another value in one of their columns."""
-    if not set(rows.columns) <= set(stored.columns):
-        stored = stored.unionByName(rows.limit(0), allowMissingColumns=True)
-    values = [column for column in rows.columns if column not in key]
-    same = [f"new.{column} = old.{column}" for column in key] + [f"{_row('new', values)} = {_row('old', values)}"]
-    return rows.alias("new").join(stored.alias("old"), F.expr(" AND ".join(same)), "left_anti")
+def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key that differs, nulls being equal: the key, ``change_type``, and the other columns of ``new``.
 
-
-def differences(old: DataFrame, new: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
-    """One row per key that differs: the key, ``change_type``, and the compared columns as structs ``old`` and ``new``."""
-    before = old.selectExpr(*key, f"struct({', '.join(compared)}) AS old")
-    after = new.selectExpr(*key, f"struct({', '.join(compared)}) AS new")
+    The type is 'insert', 'update' or 'delete'. A deleted row shows its old values.
+    """
+    values = f"struct({', '.join(column for column in new.columns if column not in key)})"
     change_type = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
     return (
-        before.join(after, list(key), "full")
+        old.selectExpr(*key, f"{values} AS old")
+        .join(new.selectExpr(*key, f"{values} AS new"), list(key), "full")
         .where("old IS DISTINCT FROM new")
-        .selectExpr(*key, f"{change_type} AS change_type", "old", "new")
+        .selectExpr(*key, f"{change_type} AS change_type", "coalesce(new, old) AS shown")
+        .select(*key, "change_type", "shown.*")
     )
-
-
-def _row(side: str, columns: Sequence[str]) -> str:
-    return f"struct({', '.join(f'{side}.{column}' for column in columns)})"

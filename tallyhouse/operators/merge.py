@@ -1,9 +1,8 @@
-"""Keyed upserts into a stored table, rewriting only the files that hold an affected key."""
+"""Keyed merges into a stored table, rewriting only the files that hold an affected key."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -23,37 +22,43 @@ FOLDED_BYTES = 32 * 1024 * 1024
 
 def upsert(
     table: Table,
-    changes: DataFrame,
+    rows: DataFrame,
     key: Sequence[str],
+    update_when: str = "true",
     cluster_by: str | None = None,
     watermark: str | None = None,
     tallies: Mapping[str, str] | None = None,
     **notes: Any,
 ) -> Version:
-    """Insert or replace ``changes``, which hold one row per non-null key. Nothing is deleted.
+    """Merge ``rows``, which hold one row per non-null key. Nothing is deleted.
 
-    A written row gets a new ``_updated_at`` and keeps its first ``_inserted_at``. A new column is appended to the
-    table and stays null in the rows that are not written. Rows with the same ``cluster_by`` expression share files,
-    so choose one that the changes of a day have few values of.
+    A new key is inserted. A stored row is replaced if ``update_when`` holds, a condition on ``old.<column>`` and
+    ``new.<column>``; it then gets a new ``_updated_at`` and keeps its ``_inserted_at``. A new column is appended to
+    the table and stays null in the rows that are not written. Rows with the same ``cluster_by`` expression share
+    files, so choose one that the changes of a day have few values of.
 
     The version's notes tell ``rows_inserted``, ``rows_updated``, ``row_count`` and the stamp ``written_at``; as
     ``high_water_mark``, the greatest stored value of the timestamp column ``watermark``; and for each of the
-    conditions in ``tallies``, how many of the changes meet it.
+    conditions in ``tallies``, how many of the written rows meet it.
     """
     base = table.latest()
     before = base.notes if base else {}
     stamp = now_after(before.get("written_at"))
-    stamped = changes.selectExpr("*", *(f"{instant(stamp)} AS {name}" for name in STAMPS))
-    is_written, is_inserted = (f"{name} = {instant(stamp)}" for name in ("_updated_at", "_inserted_at"))
+    merged = rows.selectExpr("*", *(f"{instant(stamp)} AS {name}" for name in STAMPS))
+
+    is_inserted, is_written = (f"{name} = {instant(stamp)}" for name in STAMPS)
     counted = {"rows_inserted": is_inserted, "rows_updated": f"NOT {is_inserted}", **(tallies or {})}
-    measures = {name: f"count_if({is_written} AND ({condition}))" for name, condition in counted.items()}
-    measures["high_water_mark"] = f"unix_micros(max({watermark or 'CAST(NULL AS timestamp)'}))"
+    metrics = [F.expr(f"count_if({is_written} AND ({condition})) AS {name}") for name, condition in counted.items()]
+    metrics.append(F.expr(f"unix_micros(max({watermark or 'timestamp(NULL)'})) AS high_water_mark"))
 
-    with _split(table, base, stamped, key) as (stamped, affected, untouched):
-        merged = stamped if affected is None else _replace_rows(affected, stamped, key)
+    with ScratchFolder(table.spark, shared_folder(table.spark)) as scratch:
+        untouched = {}
+        if base:
+            base = base.with_columns_of(merged.schema)
+            merged, untouched = _locate(table, base, merged, key, update_when, scratch.path)
+            merged = _combined(table.read(base, base.files.keys() - untouched), merged, key, update_when)
         # Observed in the writing stage, where a retried task is counted once.
         observation = Observation()
-        metrics = (F.expr(f"{measure} AS {name}") for name, measure in measures.items())
         files = table.write_files(_clustered(merged, cluster_by).observe(observation, *metrics))
 
     seen = observation.get
@@ -63,57 +68,62 @@ def upsert(
     return table.publish(base, merged.schema, untouched | files, written_at=stamp, **seen, **notes)
 
 
+def differs(columns: Sequence[str]) -> str:
+    """An ``update_when`` condition: some column has another value, nulls being equal."""
+    return f"{_side('new', columns)} <> {_side('old', columns)}"
+
+
+def outranks(recency: Sequence[str]) -> str:
+    """An ``update_when`` condition: the new row is greater in these columns, taken in order, a null being least."""
+    return f"{_side('new', recency)} > {_side('old', recency)}"
+
+
 def replace_groups(table: Table, groups: DataFrame, rows: DataFrame, **notes: Any) -> Version:
-    """Delete the stored rows that match a row of ``groups`` in all its columns, and add ``rows``, in one step."""
+    """Delete the stored rows that match one of the distinct ``groups`` in all its columns, and add ``rows``."""
     base = table.latest()
-    key = groups.columns
-    with _split(table, base, groups, key) as (groups, affected, untouched):
-        merged = rows if affected is None else affected.join(groups, key, "left_anti").unionByName(rows)
-        files = table.write_files(merged.select(*rows.columns))
+    if base is None:
+        return table.overwrite(rows, **notes)
+    with ScratchFolder(table.spark, shared_folder(table.spark)) as scratch:
+        groups, untouched = _locate(table, base, groups, groups.columns, "true", scratch.path)
+        kept = table.read(base, base.files.keys() - untouched).join(groups, groups.columns, "left_anti")
+        files = table.write_files(rows.unionByName(kept))
     return table.publish(base, rows.schema, untouched | files, **notes)
 
 
-@contextmanager
-def _split(
-    table: Table, base: Version | None, changes: DataFrame, key: Sequence[str]
-) -> Iterator[tuple[DataFrame, DataFrame | None, dict[str, int]]]:
-    """Yield the changes, the stored rows of the files that have to be rewritten, and the files that can stay."""
-    if base is None:
-        yield changes, None, {}
-        return
-
+def _locate(
+    table: Table, base: Version, rows: DataFrame, key: Sequence[str], update_when: str, scratch: str
+) -> tuple[DataFrame, dict[str, int]]:
+    """The files that the merge can leave alone, and ``rows`` without those that lose to a row in such a file."""
     large, budget = {}, FOLDED_BYTES
     for path, size in sorted(base.files.items(), key=lambda file: file[1]):
         budget -= size
         if budget < 0:
             large[path] = size
     if not large:
-        yield changes, table.read(base), {}
-        return
+        return rows, {}
 
-    with ScratchFolder(table.spark, shared_folder(table.spark)) as scratch:
-        changes = materialize(changes, scratch.path)
-        # Only key columns are read, and what comes back is one name per file.
-        located = table.read(base, large).select(*key, "_metadata.file_name")
-        hit = {name for (name,) in located.join(changes, list(key), "left_semi").select("file_name").distinct().collect()}
-        untouched = {path: size for path, size in large.items() if path.rpartition("/")[2] not in hit}
-        yield changes, table.read(base, [path for path in base.files if path not in untouched]), untouched
+    # Once written, the rows have a known size. If they are few, the table's keys are scanned without a shuffle.
+    rows = materialize(rows, f"{scratch}/rows")
+    stored = table.read(base, large).selectExpr("*", "_metadata.file_name AS _file")
+    matched = stored.alias("old").join(rows.alias("new"), list(key))
+    matches = materialize(matched.selectExpr(*key, "_file", f"({update_when}) IS TRUE AS _wins"), f"{scratch}/matches")
+    hit = {name for (name,) in matches.where("_wins").select("_file").distinct().collect()}
+    untouched = {path: size for path, size in large.items() if path.rpartition("/")[2] not in hit}
+    return rows.join(matches.where("NOT _wins"), list(key), "left_anti"), untouched
 
 
-def _replace_rows(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    old, new = stored.columns, changes.columns
+def _combined(stored: DataFrame, rows: DataFrame, key: Sequence[str], update_when: str) -> DataFrame:
+    replaced = set(rows.columns) - {*key, "_inserted_at"}
+    takes_new = f"old._inserted_at IS NULL OR (new._inserted_at IS NOT NULL AND ({update_when}))"
 
-    def merged(column: str) -> str:
-        if column in key:
-            return column
+    def value(column: str) -> str:
         if column == "_inserted_at":
             return "coalesce(old._inserted_at, new._inserted_at)"
-        if column in old and column in new:
-            return f"if(new._updated_at IS NULL, old.{column}, new.{column})"
-        return column
+        return f"if(_takes_new, new.{column}, old.{column})" if column in replaced else column
 
-    joined = stored.alias("old").join(changes.alias("new"), list(key), "full")
-    return joined.selectExpr(*(f"{merged(column)} AS {column}" for column in dict.fromkeys(old + new)))
+    joined = stored.alias("old").join(rows.alias("new"), list(key), "full")
+    decided = joined.selectExpr("*", f"{takes_new} AS _takes_new")
+    return decided.selectExpr(*(f"{value(column)} AS {column}" for column in stored.columns))
 
 
 def _clustered(rows: DataFrame, cluster_by: str | None) -> DataFrame:
@@ -122,3 +132,7 @@ def _clustered(rows: DataFrame, cluster_by: str | None) -> DataFrame:
         return rows
     labelled = rows.selectExpr("*", f"{cluster_by} AS _cluster")
     return labelled.hint("rebalance", "_cluster").sortWithinPartitions("_cluster").drop("_cluster")
+
+
+def _side(side: str, columns: Sequence[str]) -> str:
+    return f"struct({', '.join(f'{side}.{column}' for column in columns)})"

@@ -7,11 +7,10 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.feeds import INVENTORY, LOADED_AT, PRODUCTS, Feed
-from tallyhouse.functions.instants import utc_date
-from tallyhouse.operators.joins import union_all
+from tallyhouse.feeds import INVENTORY, PRODUCTS, Feed
+from tallyhouse.functions.instants import utc_day
 from tallyhouse.plans.warehouse import Build, Warehouse
-from tallyhouse.session import local_frame
+from tallyhouse.session import in_parallel, local_frame
 from tallyhouse.sources.raw import RawTables
 
 
@@ -22,8 +21,7 @@ def replay_load_days(
 
     Builds are labelled by their day, so a backfill that was stopped goes on after the last day it finished.
     """
-    load_days = union_all(raw[feed].selectExpr(f"{utc_date(LOADED_AT)} AS day") for feed in feeds).distinct()
-    days = sorted(day for (day,) in load_days.collect())
+    days = sorted({utc_day(load.loaded_at) for loads in in_parallel(raw.spark, raw.loads, feeds) for load in loads})
     states = {f"backfill {day}": raw.loaded_before(day + timedelta(days=1)) for day in days}
     return dict(zip(days, warehouse.replay(states, tables)))
 

@@ -10,82 +10,63 @@ They rely on what the loader guarantees: a later load has a later ``_loaded_at``
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FILE_NAME, INVENTORY, LOADED_AT, ROW_NUMBER
-from tallyhouse.functions import parsing
 from tallyhouse.functions.instants import instant
 from tallyhouse.models import current
-from tallyhouse.models.facts import UNRESOLVED
+from tallyhouse.models.facts import unresolved
 from tallyhouse.operators.joins import having_key_in, union_all
-from tallyhouse.sources.raw import loaded_after
+from tallyhouse.operators.merge import outranks
+from tallyhouse.sources.raw import LoadSpan, loaded_after
 
 
-@dataclass(frozen=True)
-class SnapshotLoad:
-    """One load of a snapshot feed, with its earliest and latest delivery. Undated ones count as ``date.max``."""
-
-    loaded_at: int
-    earliest: date
-    latest: date
-
-
-def snapshot_loads(raw: DataFrame) -> list[SnapshotLoad]:
-    """Every load of a raw table, found from its two lineage columns alone."""
-    delivered = f"coalesce({parsing.delivery_date(FILE_NAME)}, DATE '{date.max}')"
-    files = raw.selectExpr(f"unix_micros({LOADED_AT}) AS loaded_at", FILE_NAME).distinct()
-    loads = files.groupBy("loaded_at").agg(F.expr(f"min({delivered})"), F.expr(f"max({delivered})"))
-    return [SnapshotLoad(*load) for load in loads.collect()]
-
-
-def loads_reaching(rows: DataFrame, loads: Sequence[SnapshotLoad], since: date) -> DataFrame:
+def loads_reaching(rows: DataFrame, loads: Sequence[LoadSpan], since: date) -> DataFrame:
     """The rows of the loads that hold a delivery from ``since`` on. The filter lets the scan skip the other files."""
     needed = ", ".join(instant(load.loaded_at) for load in loads if load.latest >= since)
     return rows.where(f"{LOADED_AT} IN ({needed})")
 
 
 def touched_sales(
-    headers: DataFrame, lines: DataFrame, mark: int, unresolved: Sequence[DataFrame]
+    headers: DataFrame, lines: DataFrame, mark: int, retried: Sequence[DataFrame]
 ) -> tuple[DataFrame, DataFrame]:
-    """All typed rows of the orders that are new or ``unresolved``, and of every line that one of them ever had.
+    """All typed rows of the orders that are new or ``retried``, and of every line that one of them ever had.
 
     Such a line may since have moved to an order outside this set. It then comes out without a header, but it is
-    neither new nor unresolved, so ``rows_due`` drops it.
+    neither new nor retried, so it does not replace its stored row.
     """
     new_lines = loaded_after(lines, mark)
-    orders = union_all(rows.select("order_id") for rows in (loaded_after(headers, mark), new_lines, *unresolved))
+    orders = union_all(rows.select("order_id") for rows in (loaded_after(headers, mark), new_lines, *retried))
     line_ids = union_all(
         rows.select("order_line_id")
-        for rows in (having_key_in(lines, orders, "order_id"), new_lines, *unresolved)
+        for rows in (having_key_in(lines, orders, "order_id"), new_lines, *retried)
         if "order_line_id" in rows.columns
     )
     return having_key_in(headers, orders, "order_id"), having_key_in(lines, line_ids, "order_line_id")
 
 
-def rows_due(derived: DataFrame, unresolved: DataFrame, key: str, mark: int) -> DataFrame:
-    """The derived fact rows that are newly loaded or stored as unresolved."""
-    marked = derived.join(unresolved.selectExpr(key, "true AS _retry"), key, "left")
-    return marked.where(f"_retry OR _source_loaded_at > {instant(mark)}").drop("_retry")
-
-
-def counts_due(counts: DataFrame, stored: DataFrame, mark: int) -> DataFrame:
-    """The winning stock counts that are newly loaded or stored as unresolved.
+def touched_counts(counts: DataFrame, retried: DataFrame, mark: int) -> DataFrame:
+    """The best of the new and the ``retried`` stock counts, per key.
 
     A stored fact row is the winner among all earlier loads, so it stands in for them and no old raw row is read.
     """
-    new = current.identified(loaded_after(counts, mark), INVENTORY).drop("delivery_date").selectExpr("*", "true AS _due")
-    as_counts = stored.selectExpr(
+    as_counts = retried.selectExpr(
         *INVENTORY.content,
         INVENTORY.changed_at,
-        f"_source_loaded_at AS {LOADED_AT}",
-        f"NULL AS {ROW_NUMBER}",
+        "NULL AS delivery_date",
         f"NULL AS {FILE_NAME}",
-        f"{UNRESOLVED['fct_inventory_snapshot']} AS _due",
+        f"NULL AS {ROW_NUMBER}",
+        f"_source_loaded_at AS {LOADED_AT}",
     )
-    recounted = as_counts.where("NOT _due").join(new.select(*INVENTORY.key).distinct(), list(INVENTORY.key), "left_semi")
-    winners = current.winners(union_all([new, as_counts.where("_due"), recounted]), INVENTORY)
-    return current.with_inventory_id(winners.where("_due").drop("_due"))
+    return current.with_inventory_id(current.winners(loaded_after(counts, mark).union(as_counts), INVENTORY))
+
+
+def replaces_stored(fact: str, mark: int) -> str:
+    """When a row derived from the touched input replaces the stored one, as a merge condition."""
+    if fact == "fct_inventory_snapshot":
+        is_newer = outranks([INVENTORY.changed_at, "_source_loaded_at"])
+    else:
+        is_newer = f"new._source_loaded_at > {instant(mark)}"
+    return f"{is_newer} OR {unresolved(fact, 'old.')}"

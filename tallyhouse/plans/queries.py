@@ -1,12 +1,12 @@
 """Builds over the raw tables in a data folder. Each makes a new warehouse, so the data folder is only read.
 
-The incremental ones replay the raw tables as they stood at the ``cutoffs``: one build per cutoff sees the rows
+The incremental ones replay the raw tables as they stood at ``WEEKLY_CUTOFFS``: one build per cutoff sees the rows
 loaded before it, and a last build sees all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,40 +19,28 @@ from tallyhouse.plans.warehouse import STAR_SCHEMA, Build, Warehouse
 from tallyhouse.quality import monitoring
 from tallyhouse.reports import sales
 from tallyhouse.session import materialize, together, work_folder
-from tallyhouse.sources.queries import uploads_in
+from tallyhouse.sources.landing import read_uploads
 from tallyhouse.sources.raw import WEEKLY_CUTOFFS, RawTables
 from tallyhouse.sources.table import Table
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, work_folder(spark, "warehouse"))
-
-
-def replayed(
-    spark: SparkSession, data_dir: str, tables: Collection[str], cutoffs: Sequence[date] = WEEKLY_CUTOFFS
-) -> tuple[Warehouse, list[Build]]:
-    warehouse, raw = new_warehouse(spark), RawTables.in_folder(spark, data_dir)
-    states = {f"before {cutoff or 'now'}": raw.loaded_before(cutoff) for cutoff in (*cutoffs, None)}
-    return warehouse, warehouse.replay(states, tables)
-
-
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, test and publish the star schema for the first time, and give each stored table's control totals."""
-    warehouse = new_warehouse(spark)
+    warehouse = _new_warehouse(spark)
     build_and_test(warehouse, RawTables.in_folder(spark, data_dir))
     return statistics.control_totals(warehouse)
 
 
 def warehouse_incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each of three successive builds inserts and rewrites in each table."""
-    return statistics.write_counts(*replayed(spark, data_dir, STAR_SCHEMA))
+    return statistics.write_counts(*_replayed(spark, data_dir, STAR_SCHEMA))
 
 
 def warehouse_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """On top of a warehouse built from the raw tables, run one day from the uploads and report daily sales."""
     site = Site(spark, work_folder(spark, "site"))
     together(spark, lambda: site.raw.adopt(data_dir), lambda: site.warehouse.build(RawTables.in_folder(spark, data_dir)))
-    return sales.daily_summary(site.run_daily(uploads_in(spark, data_dir)).models)
+    return sales.daily_summary(site.run_daily(read_uploads(spark, data_dir)).models)
 
 
 def warehouse_build_restart(spark: SparkSession, data_dir: str, cutoff: date = WEEKLY_CUTOFFS[-1]) -> DataFrame:
@@ -66,13 +54,13 @@ def load_restart(spark: SparkSession, data_dir: str, stop_at: date = date(2026,
     path = work_folder(spark, "site")
     site = Site(spark, path)
     site.raw.adopt(data_dir)
-    zone = drills.restart_load(spark, path, site.landing, uploads_in(spark, data_dir), stop_at)
+    zone = drills.restart_load(spark, path, site.landing, read_uploads(spark, data_dir), stop_at)
     return monitoring.load_history(zone.tables())
 
 
 def backfill_daily_merges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every load day into the product dimension and the inventory fact; one row per day."""
-    return backfill.backfill_inventory(new_warehouse(spark), RawTables.in_folder(spark, data_dir))
+    return backfill.backfill_inventory(_new_warehouse(spark), RawTables.in_folder(spark, data_dir))
 
 
 def merge_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +95,7 @@ def merge_fct_inventory_snapshot(spark: SparkSession, data_dir: str) -> DataFram
 
 def merge_added_column(spark: SparkSession, data_dir: str, cutoff: date = WEEKLY_CUTOFFS[-1]) -> DataFrame:
     """The order fact after a second build adds ``source_system``, which only the rows it writes get."""
-    raw, warehouse = RawTables.in_folder(spark, data_dir), new_warehouse(spark)
+    raw, warehouse = RawTables.in_folder(spark, data_dir), _new_warehouse(spark)
     narrower = Warehouse(spark, warehouse.path, omit={"fct_orders": ["source_system"]})
     builds = [narrower.build(raw.loaded_before(cutoff), ["fct_orders"]), warehouse.build(raw, ["fct_orders"])]
     return statistics.with_build_numbers(warehouse, "fct_orders", builds).select(
@@ -117,12 +105,12 @@ def merge_added_column(spark: SparkSession, data_dir: str, cutoff: date = WEEKLY
 
 def repair_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that three builds stored on an unknown member, and when they were repaired."""
-    return repair.unresolved_lines(*replayed(spark, data_dir, ["fct_order_lines"]))
+    return repair.unresolved_lines(*_replayed(spark, data_dir, ["fct_order_lines"]))
 
 
 def repoint_backdated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """After three builds, rewrite and list the order lines that are pinned to overturned versions."""
-    warehouse, _ = replayed(spark, data_dir, ["fct_order_lines"])
+    warehouse, _ = _replayed(spark, data_dir, ["fct_order_lines"])
     return repair.repoint_order_lines(warehouse)
 
 
@@ -134,6 +122,16 @@ def customer_history_changes(spark: SparkSession, data_dir: str, cutoff: date =
     return repair.publish_history(table, CUSTOMER, new)
 
 
+def _new_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, work_folder(spark, "warehouse"))
+
+
+def _replayed(spark: SparkSession, data_dir: str, tables: Collection[str]) -> tuple[Warehouse, list[Build]]:
+    warehouse, raw = _new_warehouse(spark), RawTables.in_folder(spark, data_dir)
+    states = {f"before {cutoff or 'now'}": raw.loaded_before(cutoff) for cutoff in (*WEEKLY_CUTOFFS, None)}
+    return warehouse, warehouse.replay(states, tables)
+
+
 def _merged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    warehouse, builds = replayed(spark, data_dir, [name])
+    warehouse, builds = _replayed(spark, data_dir, [name])
     return statistics.with_build_numbers(warehouse, name, builds)

@@ -24,7 +24,7 @@ _SEEN_DATES = ("first_seen_delivery_date", "last_seen_delivery_date")
 def unresolved_lines(warehouse: Warehouse, builds: Sequence[Build]) -> DataFrame:
     """The order lines that one of ``builds`` left on an unknown member, and the first later build that did not."""
     sightings = union_all(
-        warehouse.read(_LINES, build).where(facts.UNRESOLVED[_LINES]).selectExpr("order_line_id", f"{number} AS build")
+        warehouse.read(_LINES, build).where(facts.unresolved(_LINES)).selectExpr("order_line_id", f"{number} AS build")
         for number, build in enumerate(builds, 1)
     )
     waiting = sightings.groupBy("order_line_id").agg(F.expr("collect_list(build) AS builds"))
@@ -64,13 +64,7 @@ def publish_history(table: Table, dimension: VersionedDimension, history: DataFr
     if table.latest() is None:
         table.overwrite(history)
         return None
-    values = [column for column in history.columns if column != dimension.version_id]
-    changed = differences(table.read(), history, [dimension.version_id], values)
-    changes = materialize(
-        changed.selectExpr(dimension.version_id, "change_type", "coalesce(new, old) AS version").select(
-            dimension.version_id, "change_type", "version.*"
-        )
-    )
+    changes = materialize(differences(table.read(), history, [dimension.version_id]))
     affected = changes.select(dimension.id).distinct()
     replace_groups(table, affected, having_key_in(history, affected, dimension.id))
     return changes

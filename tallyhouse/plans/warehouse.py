@@ -15,14 +15,12 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.feeds import INVENTORY, LOADED_AT, ORDER_HEADERS, ORDER_LINES
+from tallyhouse.feeds import INVENTORY, ORDER_HEADERS, ORDER_LINES
 from tallyhouse.models import current, dimensions, facts
 from tallyhouse.models.catalog import Models, StoredModels, upstream_of
-from tallyhouse.models.dimensions import CUSTOMER, PRODUCT, VersionedDimension
-from tallyhouse.operators.comparison import new_or_changed
-from tallyhouse.operators.merge import upsert
+from tallyhouse.models.dimensions import CUSTOMER, PRODUCT
+from tallyhouse.operators.merge import differs, upsert
 from tallyhouse.plans import increments
 from tallyhouse.session import in_parallel, materialize, one_ahead, shared_folder, together
 from tallyhouse.sources.files import ScratchFolder
@@ -117,76 +115,72 @@ class Warehouse:
                     run(build, FACTS, lambda *step, **notes: self._merge_fact(sold, *step, **notes))
         return builds
 
-    def upsert(self, name: str, rows: DataFrame, **notes: Any) -> Version:
-        """Insert or replace rows of a dimension or fact.
+    def upsert(self, name: str, rows: DataFrame, update_when: str = "true", **notes: Any) -> Version:
+        """Merge rows into a dimension or fact. A dimension writes only those that are new or have changed.
 
         Facts are clustered by date, as a day's changes mostly concern the last few days. Unresolved rows are kept
         together instead, or their daily retry would rewrite the files of every date.
         """
-        if name not in FACTS:
-            return upsert(self.table(name), self._shown(name, rows), KEYS[name], **notes)
+        if name in self._omit:
+            rows = rows.drop(*self._omit[name])
+        if name in DIMENSIONS:
+            changed = differs([column for column in rows.columns if column not in KEYS[name]])
+            return upsert(self.table(name), rows, KEYS[name], changed, **notes)
         return upsert(
             self.table(name),
-            self._shown(name, rows),
+            rows,
             KEYS[name],
-            cluster_by=f"if({facts.UNRESOLVED[name]}, NULL, {_FACT_DATES[name]})",
+            update_when,
+            cluster_by=f"if({facts.unresolved(name)}, NULL, {_FACT_DATES[name]})",
             watermark="_source_loaded_at",
             # A build rewrites every unresolved row, so after a build this counts all of them.
-            tallies={"rows_unresolved": facts.UNRESOLVED[name]},
+            tallies={"rows_unresolved": facts.unresolved(name)},
             **notes,
         )
 
     def _has_run(self, name: str, build: Build) -> bool:
-        latest = self.table(name).latest()
-        return latest is not None and build.label in latest.notes.get("builds", {})
+        return build.label in _builds(self.table(name).latest())
 
     def _once(self, build: Build, name: str, step: Callable[..., Version]) -> None:
         table = self.table(name)
         base = table.latest()
-        done = base.notes.get("builds", {}) if base else {}
+        done = _builds(base)
         if build.label in done:
             build.versions[name] = table.version(done[build.label])
         else:
             build.versions[name] = step(build, name, base, builds=done | {build.label: base.number + 1 if base else 1})
 
     def _advance_history(self, build: Build, name: str, base: Version | None, **notes: Any) -> Version:
-        dimension: VersionedDimension = _VERSIONED[name]
-        table, snapshots = self.table(name), build.models.typed(dimension.feed)
-        loads = increments.snapshot_loads(build.models.raw[dimension.feed])
-        notes["loaded_until"] = max((load.loaded_at for load in loads), default=None)
-        if base is None or base.notes["loaded_until"] is None:
-            return table.overwrite(build.models[name], **notes)
-
-        since = min((load.earliest for load in loads if load.loaded_at > base.notes["loaded_until"]), default=None)
-        if since is None:
-            return table.annotate(base, builds=notes["builds"])
-        reopened = increments.loads_reaching(snapshots, loads, since)
-        return table.overwrite(dimension.advanced_history(table.read(base), reopened, since), **notes)
+        dimension, raw, table = _VERSIONED[name], build.models.raw, self.table(name)
+        mark = base.notes["loaded_until"] if base else None
+        if mark is None:
+            history = build.models[name]
+        else:
+            loads = raw.loads(dimension.feed)
+            since = min((load.earliest for load in loads if load.loaded_at > mark), default=None)
+            if since is None:
+                return table.annotate(base, **notes)
+            reopened = increments.loads_reaching(build.models.typed(dimension.feed), loads, since)
+            history = dimension.advanced_history(table.read(base), reopened, since)
+        files, until = together(self.spark, lambda: table.write_files(history), lambda: raw.last_loaded_at(dimension.feed))
+        return table.publish(base, history.schema, files, loaded_until=until, **notes)
 
     def _merge_dimension(self, build: Build, name: str, base: Version | None, **notes: Any) -> Version:
-        table = self.table(name)
+        if name in _VERSIONED:
+            dimension = _VERSIONED[name]
+            return self.upsert(name, dimension.dimension(self.read(dimension.history_name, build)), **notes)
+
         if name == "dim_date":
-            if base and base.notes["calendar_end"] >= self._calendar_end.isoformat():
-                return table.annotate(base, rows_inserted=0, rows_updated=0, **notes)
-            derived = dimensions.dim_date(self.spark, end=self._calendar_end)
-            notes["calendar_end"] = self._calendar_end.isoformat()
-        elif name == "dim_location":
-            derived, notes["loaded_until"] = self._locations(build, base)
-        else:
-            derived = _VERSIONED[name].dimension(self.read(_VERSIONED[name].history_name, build))
-        changes = new_or_changed(self._shown(name, derived), table.read(base), KEYS[name]) if base else derived
-        return self.upsert(name, changes, **notes)
+            end = self._calendar_end.isoformat()
+            if base and base.notes["calendar_end"] >= end:
+                return self.table(name).annotate(base, rows_inserted=0, rows_updated=0, **notes)
+            return self.upsert(name, dimensions.dim_date(self.spark, end=self._calendar_end), calendar_end=end, **notes)
 
-    def _locations(self, build: Build, base: Version | None) -> tuple[DataFrame, int | None]:
-        """The locations of the new counts and the stored ones together, and the latest load that is in them."""
-        mark = base.notes["loaded_until"] if base else None
-        counts = loaded_after(build.models.typed(INVENTORY), mark)
-        locations = dimensions.dim_location(counts)
-        if base:
-            known = locations.union(self.table("dim_location").read(base).select(*locations.columns))
-            locations = known.groupBy("location_id").agg(F.expr("min(first_snapshot_date) AS first_snapshot_date"))
-        latest_load = counts.selectExpr(f"unix_micros(max({LOADED_AT}))").first()[0]
-        return locations, mark if latest_load is None else latest_load
+        # A location's first date can only move back, so the new counts are all that has to be read.
+        counts = loaded_after(build.models.typed(INVENTORY), base.notes["loaded_until"] if base else None)
+        notes["loaded_until"] = build.models.raw.last_loaded_at(INVENTORY)
+        is_earlier = "new.first_snapshot_date < old.first_snapshot_date"
+        return upsert(self.table(name), dimensions.dim_location(counts), KEYS[name], is_earlier, **notes)
 
     def _sales(self, build: Build, names: Sequence[str], scratch: str) -> list[DataFrame]:
         """The current orders and lines that the named facts may write, computed only once if both need them."""
@@ -196,8 +190,8 @@ class Warehouse:
         stored = {name: self.table(name).latest() for name in names}
         marks = [_mark(version) for version in stored.values()]
         if None not in marks:
-            unresolved = [self._unresolved(name, version) for name, version in stored.items()]
-            headers, lines = increments.touched_sales(headers, lines, min(marks), unresolved)
+            retried = [self._unresolved(name, version) for name, version in stored.items()]
+            headers, lines = increments.touched_sales(headers, lines, min(marks), retried)
         sold = {"orders": current.winners(headers, ORDER_HEADERS), "lines": current.winners(lines, ORDER_LINES)}
         if len(names) == 1:
             return list(sold.values())
@@ -205,27 +199,26 @@ class Warehouse:
 
     def _merge_fact(self, sold: list[DataFrame], build: Build, name: str, base: Version | None, **notes: Any) -> Version:
         mark = _mark(base)
-        if name == "fct_inventory_snapshot":
-            counts = build.models.counts
-            if mark is not None:
-                counts = increments.counts_due(build.models.typed(INVENTORY), self.table(name).read(base), mark)
-            return self.upsert(name, facts.fct_inventory_snapshot(counts, self.read("dim_product", build)), **notes)
-
-        orders, lines = sold
-        customers = self.read("dim_customer", build)
         if name == "fct_orders":
-            rows = facts.fct_orders(orders, lines, customers)
+            orders, lines = sold
+            rows = facts.fct_orders(orders, lines, self.read("dim_customer", build))
+        elif name == "fct_order_lines":
+            orders, lines = sold
+            rows = facts.fct_order_lines(lines, orders, self.read("dim_customer", build), self.read("dim_product", build))
+        elif mark is None:
+            rows = facts.fct_inventory_snapshot(build.models.counts, self.read("dim_product", build))
         else:
-            rows = facts.fct_order_lines(lines, orders, customers, self.read("dim_product", build))
-        if mark is not None:
-            rows = increments.rows_due(rows, self._unresolved(name, base), *KEYS[name], mark)
-        return self.upsert(name, rows, **notes)
+            counts = increments.touched_counts(build.models.typed(INVENTORY), self._unresolved(name, base), mark)
+            rows = facts.fct_inventory_snapshot(counts, self.read("dim_product", build))
+        return self.upsert(name, rows, "true" if mark is None else increments.replaces_stored(name, mark), **notes)
 
     def _unresolved(self, name: str, version: Version) -> DataFrame:
-        return self.table(name).read(version).where(facts.UNRESOLVED[name])
+        return self.table(name).read(version).where(facts.unresolved(name))
+
 
-    def _shown(self, name: str, rows: DataFrame) -> DataFrame:
-        return rows.drop(*self._omit[name]) if name in self._omit else rows
+def _builds(version: Version | None) -> dict[str, int]:
+    """The builds that a table has been through, each with the version it published."""
+    return version.notes.get("builds", {}) if version else {}
 
 
 def _mark(version: Version | None) -> int | None:

@@ -23,7 +23,7 @@ from tallyhouse.functions import parsing
 from tallyhouse.functions.arithmetic import money, money_sum
 from tallyhouse.models.catalog import Models
 from tallyhouse.models.current import identified
-from tallyhouse.models.facts import UNRESOLVED
+from tallyhouse.models.facts import unresolved
 from tallyhouse.operators.joins import union_all
 from tallyhouse.quality import issues
 from tallyhouse.reports import inventory, sales
@@ -128,12 +128,12 @@ def acceptance(models: Models) -> DataFrame:
     def distinct_keys(feed: Feed) -> DataFrame:
         return identified(models.typed(feed), feed).select(*feed.key).distinct()
 
-    def unresolved(fact: str) -> dict[str, str]:
-        return {"actual unknown_members": f"count_if({UNRESOLVED[fact]})"}
+    def unknown_members(fact: str) -> dict[str, str]:
+        return {"actual unknown_members": f"count_if({unresolved(fact)})"}
 
     on_hand_by_date = models.fct_inventory_snapshot.groupBy("snapshot_date").agg(
         F.expr("count(*) AS counts"),
-        F.expr(f"count_if({UNRESOLVED['fct_inventory_snapshot']}) AS unresolved"),
+        F.expr(f"count_if({unresolved('fct_inventory_snapshot')}) AS unresolved"),
         F.expr(f"sum({money('on_hand_qty')}) AS on_hand"),
     )
     figures = [
@@ -149,7 +149,7 @@ def acceptance(models: Models) -> DataFrame:
             {
                 "actual orders": "count(*)",
                 "actual non_usd_orders": "count_if(currency_code <> 'USD')",
-                **unresolved("fct_orders"),
+                **unknown_members("fct_orders"),
             },
         ),
         _figures(
@@ -158,7 +158,7 @@ def acceptance(models: Models) -> DataFrame:
                 "actual order_lines": "count(*)",
                 "expected net_sales": "sum(net_amount) FILTER (WHERE NOT is_cancelled)",
                 "expected units_sold": f"sum({money('quantity')}) FILTER (WHERE NOT is_cancelled)",
-                **unresolved("fct_order_lines"),
+                **unknown_members("fct_order_lines"),
             },
         ),
         _figures(

@@ -16,7 +16,7 @@ from tallyhouse.feeds import CUSTOMERS, FILE_NAME, INVENTORY, ORDER_HEADERS, ORD
 from tallyhouse.models.catalog import Models
 from tallyhouse.models.current import INVENTORY_ID
 from tallyhouse.models.dimensions import CUSTOMER, PRODUCT, UNKNOWN_KEY, VersionedDimension
-from tallyhouse.models.facts import IS_CANCELLED, UNRESOLVED
+from tallyhouse.models.facts import IS_CANCELLED, unresolved
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.session import local_frame
 
@@ -94,7 +94,7 @@ def _unknown_members(fact: str, entity: str, key: str, dimensions: Sequence[Vers
         for each in dimensions
     )
     detail = f"concat('no match for ', concat_ws(', ', {unmatched}))"
-    return Rule("unknown_dimension_member", fact, entity, key, UNRESOLVED[fact], detail)
+    return Rule("unknown_dimension_member", fact, entity, key, unresolved(fact), detail)
 
 
 def _deleted(dimension: VersionedDimension) -> Rule:

@@ -120,12 +120,22 @@ def broken_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_tests.broken_histories(Models.in_folder(spark, data_dir))
 
 
+def table_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table test with the rows it looked at and its failures, for finding out why a model has failed."""
+    return table_tests.run(Models.in_folder(spark, data_dir).sharing())
+
+
 def build_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all table tests, log whether the build has failed, and give the verdict on each model."""
     verdicts = table_tests.verdicts(table_tests.run(Models.in_folder(spark, data_dir).sharing()))
     return local_frame(spark, table_tests.reported(verdicts), verdicts.schema.toDDL())
 
 
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and loads per delivered file, which tells a forced reload from repeats that the source sent."""
+    return monitoring.load_history(RawTables.in_folder(spark, data_dir))
+
+
 def delivery_calendar_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and late deliveries per feed and day."""
     return monitoring.delivery_calendar(RawTables.in_folder(spark, data_dir))

@@ -43,6 +43,11 @@ def product_price_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.price_trail(Models.in_folder(spark, data_dir))
 
 
+def customer_change_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's state, loyalty tier and activity, version by version."""
+    return sales.customer_trail(Models.in_folder(spark, data_dir))
+
+
 def rpt_inventory_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current stock per location and product."""
     return inventory.position(Models.in_folder(spark, data_dir))

@@ -25,9 +25,9 @@ _ENTITY = "CASE {} END".format(
 _STORED_NAME = "concat(replace(replace(url_encode(file_name), '+', '%20'), '*', '%2A'), '.gz')"
 
 
-def read_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """Uploads that are kept as a Parquet table of lines."""
-    return spark.read.schema(UPLOAD_SCHEMA).parquet(path)
+def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The uploads that a folder keeps as the table ``delivery_lines.parquet``."""
+    return spark.read.schema(UPLOAD_SCHEMA).parquet(f"{folder}/delivery_lines.parquet")
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,34 +8,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.feeds import CUSTOMERS, INVENTORY, LOADED_AT, ORDER_HEADERS, ORDER_LINES, PRODUCTS, Feed
-from tallyhouse.session import together, work_folder
+from tallyhouse.plans.daily import Site
+from tallyhouse.session import work_folder
 from tallyhouse.sources.drift import header_drift
 from tallyhouse.sources.landing import LandingFolder, read_uploads
-from tallyhouse.sources.loading import RawZone
-
-
-def uploads_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_uploads(spark, f"{data_dir}/delivery_lines.parquet")
-
-
-def ready_to_load(spark: SparkSession, data_dir: str, feed: Feed) -> tuple[LandingFolder, RawZone]:
-    """A landing folder with the feed's uploads in it, and a raw zone with a copy of its raw table."""
-    folder = work_folder(spark, f"load-{feed.entity}")
-    landing, zone = LandingFolder(spark, f"{folder}/landing"), RawZone(spark, f"{folder}/raw")
-    uploads = uploads_in(spark, data_dir).where(f"startswith(file_name, '{feed.entity}_')")
-    together(spark, lambda: landing.land(uploads), lambda: zone.adopt(data_dir, [feed]))
-    return landing, zone
 
 
 def land_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the uploads; one row per upload tells whether it was landed, skipped or ignored."""
-    return LandingFolder(spark, work_folder(spark, "landing")).land(uploads_in(spark, data_dir))
+    return LandingFolder(spark, work_folder(spark, "landing")).land(read_uploads(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the uploads and list the columns by which their headers differ from the raw tables."""
     landing = LandingFolder(spark, work_folder(spark, "landing"))
-    landing.land(uploads_in(spark, data_dir))
+    landing.land(read_uploads(spark, data_dir))
     return header_drift(landing)
 
 
@@ -65,5 +52,5 @@ def load_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _added_rows(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    landing, zone = ready_to_load(spark, data_dir, feed)
-    return zone.load(landing, [feed])[feed].rows.drop(LOADED_AT)
+    site = Site.prepared(spark, work_folder(spark, "site"), data_dir, feed)
+    return site.raw.load(site.landing, [feed])[feed].rows.drop(LOADED_AT)

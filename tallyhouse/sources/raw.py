@@ -3,17 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.feeds import LOADED_AT, Feed
+from tallyhouse.feeds import FILE_NAME, LOADED_AT, Feed
+from tallyhouse.functions import parsing
 from tallyhouse.functions.instants import instant, micros
 
 # Where the jobs that replay past builds cut the raw tables unless told otherwise: two Mondays, at 00:00 UTC.
 WEEKLY_CUTOFFS = (date(2025, 12, 22), date(2025, 12, 29))
 
 
+@dataclass(frozen=True)
+class LoadSpan:
+    """One load into a raw table, with its earliest and latest delivery. Undated ones count as ``date.max``."""
+
+    loaded_at: int
+    earliest: date
+    latest: date
+
+
 class RawTables:
     """The raw table of each feed. A table is opened on first use, so a job touches only the feeds it needs."""
 
@@ -21,22 +33,43 @@ class RawTables:
         self.spark = spark
         self._open = open_table
         self._opened: dict[Feed, DataFrame] = {}
+        self._loads: dict[Feed, list[LoadSpan]] = {}
 
-    @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> RawTables:
+    @staticmethod
+    def in_folder(spark: SparkSession, folder: str) -> RawTables:
         """Tables kept as ``raw_<entity>.parquet``, each a file or a folder of files."""
-        return cls(spark, lambda feed: spark.read.schema(feed.raw_schema).parquet(raw_path(folder, feed)))
+        return RawTables(spark, lambda feed: spark.read.schema(feed.raw_schema).parquet(raw_path(folder, feed)))
 
     def __getitem__(self, feed: Feed) -> DataFrame:
         if feed not in self._opened:
             self._opened[feed] = self._open(feed)
         return self._opened[feed]
 
+    def loads(self, feed: Feed) -> list[LoadSpan]:
+        """Every load of a table, found once from two lineage columns."""
+        if feed not in self._loads:
+            delivered = f"coalesce({parsing.delivery_date(FILE_NAME)}, DATE '{date.max}')"
+            files = self[feed].selectExpr(f"unix_micros({LOADED_AT}) AS loaded_at", FILE_NAME).distinct()
+            spans = files.groupBy("loaded_at").agg(F.expr(f"min({delivered})"), F.expr(f"max({delivered})"))
+            self._loads[feed] = [LoadSpan(*span) for span in spans.collect()]
+        return self._loads[feed]
+
+    def last_loaded_at(self, feed: Feed) -> int | None:
+        return max((load.loaded_at for load in self.loads(feed)), default=None)
+
     def loaded_before(self, cutoff: datetime | date | None) -> RawTables:
         """The tables as they stood at ``cutoff``; None stands for now."""
-        if cutoff is None:
-            return self
-        return RawTables(self.spark, lambda feed: self[feed].where(f"{LOADED_AT} < {instant(micros(cutoff))}"))
+        return self if cutoff is None else _EarlierTables(self, micros(cutoff))
+
+
+class _EarlierTables(RawTables):
+    def __init__(self, later: RawTables, cutoff: int):
+        super().__init__(later.spark, lambda feed: later[feed].where(f"{LOADED_AT} < {instant(cutoff)}"))
+        self._later = later
+        self._cutoff = cutoff
+
+    def loads(self, feed: Feed) -> list[LoadSpan]:
+        return [load for load in self._later.loads(feed) if load.loaded_at < self._cutoff]
 
 
 def raw_path(folder: str, feed: Feed) -> str:

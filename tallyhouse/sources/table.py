@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,12 @@ class Version:
     files: dict[str, int]
     notes: dict[str, Any]
 
+    def with_columns_of(self, schema: StructType) -> Version:
+        """The same files, read with those of the given columns appended that they lack."""
+        known = {field["name"] for field in self.schema["fields"]}
+        added = [field.jsonValue() for field in schema if field.name not in known]
+        return replace(self, schema=self.schema | {"fields": self.schema["fields"] + added})
+
 
 class Table:
     def __init__(self, spark: SparkSession, path: str):
@@ -57,7 +63,7 @@ class Table:
         version = version or self.latest()
         if version is None:
             raise FileNotFoundError(f"no table has been published at {self.folder.path}")
-        paths = version.files if files is None else files
+        paths = sorted(version.files if files is None else files)
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
     def write_files(self, rows: DataFrame) -> dict[str, int]:

@@ -3,24 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.feeds import Feed
 from tallyhouse.models import current, staging
-from tallyhouse.operators.merge import STAMPS, upsert
+from tallyhouse.operators.merge import STAMPS, outranks, upsert
 from tallyhouse.sources.table import Table, Version
 
 
-def keep_winners(table: Table, raw_rows: DataFrame, feed: Feed, cluster_by: str | None = None) -> Version:
+def keep_winners(table: Table, raw_rows: DataFrame, feed: Feed, cluster_by: str) -> Version:
     """Upsert the raw rows that beat the stored row of their key. A repeat beats nothing, so it changes nothing."""
     challengers = current.winners(staging.typed(raw_rows, feed), feed)
-    if table.latest():
-        new, old = (f"struct({', '.join(f'{side}.{column}' for column in feed.recency)})" for side in ("new", "old"))
-        holds = F.expr(" AND ".join([*(f"new.{column} = old.{column}" for column in feed.key), f"{new} <= {old}"]))
-        # Narrowed to the batch's keys first, the stored table is scanned but need not be shuffled.
-        stored = table.read().join(challengers.select(*feed.key), list(feed.key), "left_semi")
-        challengers = challengers.alias("new").join(stored.alias("old"), holds, "left_anti")
-    return upsert(table, challengers, feed.key, cluster_by)
+    return upsert(table, challengers, feed.key, outranks(feed.recency), cluster_by)
 
 
 def stored_winners(table: Table, version: Version | None = None) -> DataFrame:
