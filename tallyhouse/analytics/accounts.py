@@ -17,15 +17,15 @@ def linked_accounts(customers: DataFrame) -> DataFrame:
     costs one link per holder.
     """
     held = materialize(customers.where("customer_id IS NOT NULL").select("customer_id", "email").distinct())
-    shared = held.groupBy("email").agg(F.expr("min(customer_id) AS parent"), F.expr("count(*) AS holders"))
-    links = lookup(held, shared.where("holders > 1"), "email", "inner", where="parent < customer_id")
+    shared = held.groupBy("email").agg(F.min("customer_id").alias("parent"), F.count("*").alias("holders"))
+    links = lookup(held, shared.where("holders > 1"), "email", "inner").where("parent < customer_id")
     roots = smallest_connected(links.selectExpr("customer_id AS node", "parent"))
 
-    sizes = roots.groupBy("parent").agg(F.expr("count(*) + 1 AS size")).withColumnRenamed("parent", "group_id")
+    sizes = roots.groupBy(F.col("parent").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
     members = (
         held.select("customer_id")
         .distinct()
         .join(roots.withColumnRenamed("node", "customer_id"), "customer_id", "left")
-        .selectExpr("customer_id", "coalesce(parent, customer_id) AS group_id")
+        .select("customer_id", F.coalesce("parent", "customer_id").alias("group_id"))
     )
-    return lookup(members, sizes, "group_id").selectExpr("customer_id", "group_id", "coalesce(size, 1) AS group_size")
+    return lookup(members, sizes, "group_id").fillna({"group_size": 1})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.catalog import Models
-from tallyhouse.models.facts import IS_CANCELLED
+from tallyhouse.models.facts import is_cancelled
 from tallyhouse.quality.profile import SKETCH_BITS
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -20,27 +20,27 @@ def brand_buyers(models: Models) -> DataFrame:
 
     The all-time figure merges the weekly sketches, so the lines are read once.
     """
+    monday = F.date_sub("order_date", F.weekday("order_date"))
     weekly = (
         models.product_sales.where("NOT is_cancelled AND customer_id IS NOT NULL AND order_date IS NOT NULL")
-        .selectExpr("brand", "date_sub(order_date, weekday(order_date)) AS week", "customer_id")
-        .groupBy("brand", "week")
-        .agg(F.expr("count(*) AS lines"), F.expr(f"hll_sketch_agg(customer_id, {SKETCH_BITS}) AS buyers"))
+        .groupBy("brand", monday.alias("week"))
+        .agg(F.count("*").alias("lines"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"))
     )
+    buyers = F.hll_sketch_estimate(F.hll_union_agg("buyers"))
     return (
-        weekly.selectExpr("*", "explode(array(week, NULL)) AS week_start")
+        weekly.withColumn("week_start", F.explode(F.array("week", F.lit(None))))
         .groupBy("brand", "week_start")
-        .agg(F.expr("sum(lines) AS line_count"), F.expr("hll_sketch_estimate(hll_union_agg(buyers)) AS buyer_estimate"))
+        .agg(F.sum("lines").alias("line_count"), buyers.alias("buyer_estimate"))
     )
 
 
 def order_value_quantiles(models: Models) -> DataFrame:
     """The median and upper percentiles of uncancelled order totals per sales channel. Each is a total that occurs."""
-    levels = f"array{tuple(QUANTILES.values())}"
-    cents = f"percentile_approx(CAST(total_amount * 100 AS bigint), {levels}, {_RANK_ACCURACY})"
-    channels = (
-        models.orders.where(f"total_amount IS NOT NULL AND NOT {IS_CANCELLED}")
-        .groupBy("source_system")
-        .agg(F.expr("count(*) AS order_count"), F.expr(f"{cents} AS cents"))
+    # The sketch works in floating point, which holds whole cents exactly.
+    cents = F.percentile_approx((F.col("total_amount") * 100).cast("bigint"), list(QUANTILES.values()), _RANK_ACCURACY)
+    amounts = (
+        (cents[index].cast("decimal(14,0)") / 100).cast("decimal(12,2)").alias(name)
+        for index, name in enumerate(QUANTILES)
     )
-    amounts = (f"CAST(cents[{index}] * 0.01 AS decimal(12,2)) AS {name}" for index, name in enumerate(QUANTILES))
-    return channels.selectExpr("source_system", "order_count", *amounts)
+    orders = models.orders.where(F.isnotnull("total_amount") & ~is_cancelled())
+    return orders.groupBy("source_system").agg(F.count("*").alias("order_count"), *amounts)

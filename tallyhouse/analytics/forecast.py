@@ -11,11 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from itertools import product
+from math import sumprod
 from statistics import fmean, median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.arithmetic import unit_sum
 from tallyhouse.session import materialize
 
 WEEK = 7
@@ -31,67 +33,68 @@ def forecast_week(sales: DataFrame, start: date) -> DataFrame:
 
     The baseline is the demand a week earlier. Nothing from ``start`` on has any effect on the forecast.
     """
-    series = materialize(_daily_units(sales, start))
-    days = range(HISTORY_DAYS)
-    totals = [max(total or 0, 0) for total in series.selectExpr(*(f"try_sum(units[{day}])" for day in days)).first()]
+    series, units = materialize(_daily_units(sales, start)), F.col("units")
+    sums = series.agg(*(unit_sum(units[day]) for day in range(HISTORY_DAYS))).first()
+    totals = [float(max(total or 0, 0)) for total in sums]
     scale, offset = _best_correction(series, totals)
 
-    usual = ", ".join(f"{total}D" for total in _usual_totals(totals))
-    return series.selectExpr("*", f"{_share(totals)} AS share", f"posexplode(array({usual})) AS (ahead, total)").selectExpr(
+    day = F.col("ahead") + HISTORY_DAYS
+    return _expected_units(series, totals, _usual_totals(totals)).select(
         "product_id",
-        f"date_add(DATE '{start}', ahead) AS forecast_date",
-        f"{_corrected('share * total', scale, offset)} AS forecast_units",
-        f"units[{HISTORY_DAYS - WEEK} + ahead] AS baseline_units",
-        f"units[{HISTORY_DAYS} + ahead] AS actual_units",
+        F.date_add(F.lit(start), "ahead").alias("forecast_date"),
+        _corrected(scale, offset).alias("forecast_units"),
+        units[day - WEEK].alias("baseline_units"),
+        units[day].alias("actual_units"),
     )
 
 
 def _daily_units(sales: DataFrame, start: date) -> DataFrame:
-    """Per product, the uncancelled ``units`` of each day of the history and of the forecast week."""
-    demand = (
-        sales.where("NOT is_cancelled AND product_id IS NOT NULL AND order_date IS NOT NULL AND quantity IS NOT NULL")
-        .selectExpr("product_id", f"datediff(order_date, DATE '{start}') + {HISTORY_DAYS} AS day", "quantity")
-        .groupBy("product_id", "day")
-        .agg(F.expr("try_sum(quantity) AS units"))
+    """Per product sold before ``start``, the uncancelled ``units`` of each day of the history and the forecast week."""
+    day, last_day = F.col("day"), HISTORY_DAYS + WEEK - 1
+    in_view = F.when(day.between(0, last_day), F.struct(day, "units"))
+    products = (
+        sales.where("NOT is_cancelled")
+        .dropna(subset=["product_id", "order_date", "quantity"])
+        .groupBy("product_id", (F.datediff("order_date", F.lit(start)) + HISTORY_DAYS).alias("day"))
+        .agg(unit_sum("quantity").alias("units"))
+        .groupBy("product_id")
+        .agg(F.min(day).alias("first_day"), F.map_from_entries(F.collect_list(in_view)).alias("sold"))
     )
-    in_view = f"day BETWEEN 0 AND {HISTORY_DAYS + WEEK - 1}"
-    products = demand.groupBy("product_id").agg(
-        F.expr("min(day) AS first_day"),
-        F.expr(f"map_from_entries(collect_list(struct(day, units)) FILTER (WHERE {in_view})) AS sold"),
-    )
-    units = f"transform(sequence(0, {HISTORY_DAYS + WEEK - 1}), day -> coalesce(try_element_at(sold, day), 0))"
-    return products.where(f"first_day < {HISTORY_DAYS}").selectExpr("product_id", f"{units} AS units")
+    every_day = F.sequence(F.lit(0), F.lit(last_day))
+    units = F.transform(every_day, lambda each: F.coalesce(F.try_element_at("sold", each), F.lit(0)))
+    return products.where(F.col("first_day") < HISTORY_DAYS).select("product_id", units.alias("units"))
+
 
+def _expected_units(series: DataFrame, known_totals: Sequence[float], coming_totals: Sequence[float]) -> DataFrame:
+    """One row per product and day ``ahead``, with the units ``expected`` from its share of the known days' totals.
 
-def _share(totals: Sequence[int]) -> str:
-    """A product's share of these days' totals, with recent days weighing more."""
-    weights = [0.5 ** ((len(totals) - day) / HALF_LIFE_DAYS) for day in range(len(totals))]
-    weighted_total = sum(weight * total for weight, total in zip(weights, totals)) or 1.0
-    return " + ".join(f"units[{day}] * {weight / weighted_total}D" for day, weight in enumerate(weights))
+    Recent days weigh more.
+    """
+    weights = [0.5 ** ((len(known_totals) - day) / HALF_LIFE_DAYS) for day in range(len(known_totals))]
+    weighted_units = sum(F.col("units")[day] * weight for day, weight in enumerate(weights))
+    share = weighted_units / (sumprod(weights, known_totals) or 1.0)
+    coming = F.posexplode(F.lit(list(coming_totals))).alias("ahead", "total")
+    return series.withColumn("share", share).select("*", coming).withColumn("expected", F.col("share") * F.col("total"))
 
 
-def _usual_totals(totals: Sequence[int]) -> list[float]:
+def _usual_totals(totals: Sequence[float]) -> list[float]:
     """The median total of each weekday, without the days on which there was next to no trade."""
     least = 0.1 * fmean(totals[-WEEK:])
-    return [median([total for total in totals[weekday::WEEK] if total > least] or [0]) for weekday in range(WEEK)]
+    return [median([total for total in totals[weekday::WEEK] if total > least] or [0.0]) for weekday in range(WEEK)]
 
 
-def _best_correction(series: DataFrame, totals: Sequence[int]) -> tuple[float, float]:
+def _best_correction(series: DataFrame, totals: Sequence[float]) -> tuple[float, float]:
     """The correction that would have done best in the last known week, given the weeks before it."""
     known = HISTORY_DAYS - WEEK
     if not any(totals[:known]):
         return _CORRECTIONS[0]
-    last_week = ", ".join(f"units[{day}], {totals[day]}D" for day in range(known, HISTORY_DAYS))
-    trial = series.selectExpr(f"{_share(totals[:known])} AS share", f"stack({WEEK}, {last_week}) AS (actual, total)")
-    # Summed as decimals, so that the choice does not depend on the order of the rows.
-    errors = trial.selectExpr(
-        *(
-            f"sum(try_cast(abs(actual - {_corrected('share * total', *correction)}) AS decimal(28,3)))"
-            for correction in _CORRECTIONS
-        )
-    ).first()
+    trial = _expected_units(series, totals[:known], totals[known:])
+    actual = F.col("units")[F.col("ahead") + known]
+    misses = (F.abs(actual - _corrected(*correction)) for correction in _CORRECTIONS)
+    # Summed in whole thousandths, so that the choice does not depend on the order of the rows.
+    errors = trial.agg(*(F.sum(F.floor(miss * 1000).cast("decimal(20,0)")) for miss in misses)).first()
     return _CORRECTIONS[errors.index(min(errors))]
 
 
-def _corrected(expected: str, scale: float, offset: float) -> str:
-    return f"greatest({scale}D * {expected} - {offset}D, 0D)"
+def _corrected(scale: float, offset: float) -> Column:
+    return F.greatest(F.col("expected") * scale - offset, F.lit(0.0))

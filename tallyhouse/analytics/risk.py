@@ -6,25 +6,16 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ORDER_HEADERS
 from tallyhouse.models.current import identified
-from tallyhouse.models.facts import IS_CANCELLED
+from tallyhouse.models.facts import is_cancelled
 from tallyhouse.session import materialize
 
-_VALUE = "coalesce(total_amount, subtotal_amount)"
 _CHANNEL_SLOTS = 251
-
-# Each feature takes few values, so that any number of orders collapses into a small table of weighted cells.
-# Channels are hashed, which also copes with new ones. Size is the logarithm of the value over 100 USD, in quarters.
-_CHANNEL = f"CAST(pmod(xxhash64(source_system), {_CHANNEL_SLOTS}) AS int)"
-_MEASURES = {
-    "size": f"if({_VALUE} > 0, round(4 * ln({_VALUE} / 100)) / 4, 0)",
-    "pays_shipping": "if(shipping_amount > 0, 1, 0)",
-    "is_discounted": "if(discount_amount > 0, 1, 0)",
-}
+_MEASURES = ("size", "pays_shipping", "is_discounted")
 
 # The strength of the pull towards "no effect", as the precision of a normal prior on each coefficient.
 _PRIOR_PRECISION = 2.0
@@ -36,43 +27,53 @@ def cancellation_risk(headers: DataFrame, cutoff: date) -> DataFrame:
     Features come from an order's earliest version, since later ones may already give the cancellation away.
     """
     orders = materialize(_orders(headers))
-    is_earlier = f"ordered_at < TIMESTAMP_NTZ '{cutoff} 00:00:00'"
+    is_earlier = F.col("ordered_at") < F.lit(cutoff).cast("timestamp_ntz")
     risk = _learn(orders.where(is_earlier))
-    return orders.where(f"NOT {is_earlier}").selectExpr("order_id", f"{risk} AS risk", "is_cancelled")
+    return orders.where(~is_earlier).select("order_id", risk.alias("risk"), "is_cancelled")
+
+
+def _features() -> Column:
+    """Each feature takes few values, so that any number of orders collapses into a small table of weighted cells.
+
+    Channels are hashed, which also copes with new ones. Size is the logarithm of the value over 100 USD, in quarters.
+    """
+    value = F.coalesce("total_amount", "subtotal_amount").cast("double")
+    return F.struct(
+        F.pmod(F.xxhash64("source_system"), F.lit(_CHANNEL_SLOTS)).cast("int").alias("channel"),
+        F.when(value > 0, F.rint(F.ln(value / 100) * 4) / 4).otherwise(0.0).alias("size"),
+        F.when(F.col("shipping_amount") > 0, 1.0).otherwise(0.0).alias("pays_shipping"),
+        F.when(F.col("discount_amount") > 0, 1.0).otherwise(0.0).alias("is_discounted"),
+    )
 
 
 def _orders(headers: DataFrame) -> DataFrame:
     """Per order, its time and outcome from the latest version and its features from the earliest."""
-    recency = ", ".join(ORDER_HEADERS.recency)
-    features = ", ".join([f"{_CHANNEL} AS channel", *(f"double({sql}) AS {name}" for name, sql in _MEASURES.items())])
-    ends = (
-        identified(headers, ORDER_HEADERS)
-        .groupBy("order_id")
-        .agg(
-            F.expr(f"max(struct({recency}, ordered_at, {IS_CANCELLED} AS is_cancelled)) AS last"),
-            F.expr(f"min(struct(updated_at IS NULL, {recency}, struct({features}) AS features)) AS first"),
-        )
+    versions = identified(headers, ORDER_HEADERS).select(
+        "order_id",
+        F.struct(*ORDER_HEADERS.recency, "ordered_at", is_cancelled().alias("is_cancelled")).alias("last"),
+        F.struct(F.isnull("updated_at"), *ORDER_HEADERS.recency, _features().alias("features")).alias("first"),
     )
+    ends = versions.groupBy("order_id").agg(F.max("last").alias("last"), F.min("first").alias("first"))
     return ends.select("order_id", "last.ordered_at", "last.is_cancelled", "first.features.*")
 
 
-def _learn(orders: DataFrame) -> str:
-    """The fitted chance of cancellation as a SQL expression, so that scoring needs no model on the executors."""
+def _learn(orders: DataFrame) -> Column:
+    """The fitted chance of cancellation as a column, so that scoring needs no model on the executors."""
     cell = ["channel", *_MEASURES, "is_cancelled"]
-    cells = orders.groupBy(*cell).agg(F.expr("count(*) AS weight"))
-    # In one sorted partition, the fit adds its terms in a fixed order and always gives the same model.
-    cells = materialize(cells.repartition(1).sortWithinPartitions(*cell))
-    seen, cancelled = (total or 0 for total in cells.selectExpr("sum(weight)", "sum(weight * int(is_cancelled))").first())
+    # The features bound the number of cells. In one sorted partition, the fit always adds them in the same order.
+    cells = materialize(orders.groupBy(*cell).count().repartition(1).sortWithinPartitions(*cell))
+    label = F.col("is_cancelled").cast("int")
+    seen, cancelled = (total or 0 for total in cells.agg(F.sum("count"), F.sum(label * F.col("count"))).first())
     if cancelled in (0, seen):
-        return f"{(cancelled + 1) / (seen + 2)}D"
-
-    one_hot = f"transform(sequence(0, {_CHANNEL_SLOTS - 1}), slot -> double(slot = channel))"
-    features = array_to_vector(F.expr(f"concat({one_hot}, array({', '.join(_MEASURES)}))"))
-    examples = cells.select(features.alias("features"), F.expr("double(is_cancelled) AS label"), "weight")
-    learner = LogisticRegression(weightCol="weight", regParam=_PRIOR_PRECISION / seen, standardization=False, tol=1e-5)
-    model = learner.fit(examples)
-
-    weights = [f"{float(weight)}D" for weight in model.coefficients.toArray()]
-    terms = [f"{model.intercept}D", f"array({', '.join(weights[:_CHANNEL_SLOTS])})[channel]"]
-    terms += [f"{weight} * {name}" for weight, name in zip(weights[_CHANNEL_SLOTS:], _MEASURES)]
-    return f"1 / (1 + exp(-({' + '.join(terms)})))"
+        return F.lit((cancelled + 1) / (seen + 2))
+
+    slots = F.sequence(F.lit(0), F.lit(_CHANNEL_SLOTS - 1))
+    one_hot = F.transform(slots, lambda slot: (slot == F.col("channel")).cast("double"))
+    features = array_to_vector(F.concat(one_hot, F.array(*_MEASURES)))
+    learner = LogisticRegression(weightCol="count", regParam=_PRIOR_PRECISION / seen, standardization=False, tol=1e-5)
+    model = learner.fit(cells.select(features.alias("features"), label.alias("label"), "count"))
+
+    weights = model.coefficients.toArray().tolist()
+    of_channel = F.lit(weights[:_CHANNEL_SLOTS])[F.col("channel")]
+    of_measures = sum(F.col(name) * weight for name, weight in zip(_MEASURES, weights[_CHANNEL_SLOTS:]))
+    return 1 / (1 + F.exp(-(of_channel + of_measures + model.intercept)))

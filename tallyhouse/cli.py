@@ -1,4 +1,4 @@
-"""The command line: run a day, query the stored warehouse, or run one job over a folder of raw tables."""
+"""The command line: run a day, look after the stored warehouse and query it, or run one job over raw tables."""
 
 from __future__ import annotations
 
@@ -6,18 +6,36 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.daily import Site
+from tallyhouse.feeds import FEEDS
+from tallyhouse.plans.backfill import replay_load_days
+from tallyhouse.plans.daily import QUALITY_TABLES, Site, build_and_test
 from tallyhouse.plans.repair import repoint_order_lines
-from tallyhouse.plans.views import create_views
+from tallyhouse.plans.views import FURTHER_VIEWS, create_views
+from tallyhouse.quality.monitoring import freshness
 from tallyhouse.session import get_session
+from tallyhouse.sources.drift import header_drift
 from tallyhouse.sources.landing import read_delivery
+from tallyhouse.streaming.history import CustomerHistory, ProductHistory
+from tallyhouse.streaming.inventory import InventoryTotals
+from tallyhouse.streaming.orders import CurrentOrders, LineVersions
+from tallyhouse.streaming.sales import DailySales
 
 _PACKAGES = ("sources", "models", "reports", "plans", "quality", "streaming", "analytics")
 
+STREAMS = {
+    "orders": CurrentOrders,
+    "line-versions": LineVersions,
+    "daily-sales": DailySales,
+    "customer-history": CustomerHistory,
+    "product-history": ProductHistory,
+    "inventory-totals": InventoryTotals,
+}
+
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The jobs that take a session and a data folder, by name."""
@@ -31,51 +49,128 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Returns 1 if a daily run ends with a failed test of severity 'error', and otherwise 0."""
+    """Returns 1 if a build ends with a failed test of severity 'error', and otherwise 0."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    return options.command(options) or 0
 
-    if options.command == "list":
-        for name, job in jobs().items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-        return 0
 
-    spark = get_session()
-    if options.command == "daily":
-        return int(Site(spark, options.site).run_daily(read_delivery(spark, options.delivery), options.label).failed)
+def _daily(options: argparse.Namespace) -> int:
+    """Land, load, build and test one delivery."""
+    uploads = read_delivery(get_session(options.master), options.delivery)
+    return int(_site(options).run_daily(uploads, options.label).failed)
 
-    if options.command == "job":
-        result = jobs()[options.name](spark, options.data)
-    elif options.command == "repoint":
-        result = repoint_order_lines(Site(spark, options.site).warehouse)
-    else:
-        create_views(Site(spark, options.site).models())
-        result = spark.sql(options.statement)
+
+def _build(options: argparse.Namespace) -> int:
+    """Build and test the warehouse from the raw tables as they are."""
+    site = _site(options)
+    if options.adopt:
+        site.raw.adopt(options.adopt)
+    return int(build_and_test(site.warehouse, site.raw.tables(), options.label).failed)
+
+
+def _backfill(options: argparse.Namespace) -> None:
+    """Build a new warehouse load day by load day, as if it had run every day. Run it again to resume."""
+    site = _site(options)
+    if options.adopt:
+        site.raw.adopt(options.adopt)
+    replay_load_days(site.warehouse, site.raw.tables(), FEEDS)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Query the models, reports and quality tables."""
+    site = _site(options)
+    create_views(site.models(), [name for name in FURTHER_VIEWS if name in options.statement.lower()])
+    for name in QUALITY_TABLES:
+        if site.warehouse.table(name).latest():
+            site.warehouse.read(name).createOrReplaceTempView(name)
+    _hand_over(site.warehouse.spark.sql(options.statement), options)
+
+
+def _quality(options: argparse.Namespace) -> None:
+    """Store the rejects and the quality summary of the latest build, and show the trend."""
+    _hand_over(_site(options).record_quality().orderBy("build_number", "check_name", ascending=[False, True]), options)
+
+
+def _freshness(options: argparse.Namespace) -> None:
+    """Show how long ago each raw table was loaded."""
+    _hand_over(freshness(_site(options).raw.tables(), datetime.now(UTC)), options)
+
+
+def _repoint(options: argparse.Namespace) -> None:
+    """Tie stored order lines to the versions of today's history."""
+    _hand_over(repoint_order_lines(_site(options).warehouse), options)
+
+
+def _drift(options: argparse.Namespace) -> None:
+    """List the columns by which the files of a delivery differ from the raw tables."""
+    _hand_over(header_drift(read_delivery(get_session(options.master), options.delivery)), options)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Keep a result current from raw tables that grow file by file."""
+    job = STREAMS[options.name](get_session(options.master), options.state)
+    job.follow(options.data, options.every).awaitTermination()
+    _hand_over(job.read(), options)
+
+
+def _job(options: argparse.Namespace) -> None:
+    """Run one job over a folder of raw tables, which is only read."""
+    _hand_over(jobs()[options.name](get_session(options.master), options.data), options)
+
+
+def _list(options: argparse.Namespace) -> None:
+    """Describe the jobs."""
+    for name, job in jobs().items():
+        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _site(options: argparse.Namespace) -> Site:
+    return Site(get_session(options.master), options.site)
+
+
+def _hand_over(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(options.show, truncate=False)
-    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
-    site = argparse.ArgumentParser(add_help=False)
-    site.add_argument("site", help="the folder that holds the landed files, the raw tables and the warehouse")
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--output", help="write the whole result to this new Parquet folder")
+    def argument(name: str, **details: object) -> argparse.ArgumentParser:
+        holder = argparse.ArgumentParser(add_help=False)
+        holder.add_argument(name, **details)
+        return holder
+
+    site = argument("site", help="the folder that holds the landed files, the raw tables and the warehouse")
+    delivery = argument("delivery", help="a folder of <entity>_<anything>.csv files")
+    data = argument("data", help="a folder with raw_<entity>.parquet and delivery_lines.parquet")
+    label = argument("--label", help="names the build; give the same label again to resume it")
+    adopt = argument("--adopt", metavar="DATA", help="start missing raw tables from raw_<entity>.parquet in here")
+    result = argument("--output", help="write the whole result to this new Parquet folder")
     result.add_argument("--show", type=int, default=50, help="otherwise, how many rows to print")
+    stream = argument("name", choices=STREAMS)
+    stream.add_argument("state", help="the folder for the job's checkpoint and tables")
+    stream.add_argument("--every", help="keep running and look for files at this interval, such as '5 minutes'")
 
+    arguments_of = {
+        _daily: [site, delivery, label],
+        _build: [site, adopt, label],
+        _backfill: [site, adopt],
+        _sql: [site, argument("statement"), result],
+        _quality: [site, result],
+        _freshness: [site, result],
+        _repoint: [site, result],
+        _drift: [delivery, result],
+        _stream: [stream, data, result],
+        _job: [argument("name", choices=jobs(), metavar="name"), data, result],
+        _list: [],
+    }
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    daily = commands.add_parser("daily", parents=[site], help="land, load, build and test one delivery")
-    daily.add_argument("delivery", help="a folder of <entity>_<anything>.csv files")
-    daily.add_argument("--label", help="names the build; give the same label again to resume it")
-    sql = commands.add_parser("sql", parents=[site, result], help="query the models and reports")
-    sql.add_argument("statement")
-    commands.add_parser("repoint", parents=[site, result], help="tie order lines to the versions of today's history")
-    job = commands.add_parser("job", parents=[result], help="run one job over a folder of raw tables")
-    job.add_argument("name", choices=jobs(), metavar="name")
-    job.add_argument("data", help="a folder with raw_<entity>.parquet and delivery_lines.parquet")
-    commands.add_parser("list", help="describe the jobs")
+    parser.add_argument("--master", help="such as 'local[*]'; leave it out under spark-submit")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for command, parents in arguments_of.items():
+        name, purpose = command.__name__.removeprefix("_"), command.__doc__
+        commands.add_parser(name, parents=parents, help=purpose, description=purpose).set_defaults(command=command)
     return parser

@@ -11,12 +11,27 @@ from collections.abc import Collection
 from functools import cache
 from pathlib import Path
 
+# The streaming jobs end in a result that has a name of its own.
+_STREAMED = {
+    "stream_orders_current": "current_orders",
+    "stream_distinct_line_versions": "line_versions",
+    "stream_daily_sales": "daily_sales_totals",
+    "stream_customer_history": "customer_versions",
+    "stream_inventory_totals": "inventory_totals",
+}
+
 
 @cache
 def definitions() -> dict[str, str]:
     return {path.stem: path.read_text() for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
 
+def result_of(job: str) -> str | None:
+    """The result that states all of what a job returns, if there is one."""
+    name = _STREAMED.get(job, job)
+    return name if name in definitions() else None
+
+
 def statement(name: str, stored: Collection[str] = ()) -> str:
     """One statement for a result, with the results it reads inlined, unless they are ``stored`` as tables."""
     needed: dict[str, str] = {}

@@ -22,6 +22,11 @@ class Field:
     def name(self) -> str:
         return self.renamed or self.source
 
+    @property
+    def is_free_text(self) -> bool:
+        """Whether any text is a valid value."""
+        return self.kind in ("text", "code", "email")
+
 
 @dataclass(frozen=True)
 class Feed:

@@ -1,5 +1 @@
-"""Column-level building blocks.
-
-They take and return Spark SQL expressions as text, for ``selectExpr`` and ``where``. All of them stay inside
-whole-stage code generation, and none depends on the session's time zone or ANSI mode.
-"""
+"""Column-level building blocks, made of Spark's built-in functions. None depends on the session's time zone."""

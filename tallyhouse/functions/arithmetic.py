@@ -1,30 +1,30 @@
-"""Sums and ratios of money."""
+"""Sums and ratios of money and quantities."""
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def money(value: str) -> str:
-    """The type of every derived amount."""
-    return f"CAST({value} AS decimal(38,2))"
+# The type of every derived amount.
+MONEY = "decimal(38,2)"
 
 
-def money_sum(value: str) -> str:
-    return money(f"sum({value})")
+def money_sum(value: Column | str) -> Column:
+    return F.sum(value).cast(MONEY)
 
 
-def unit_sum(value: str) -> str:
+def unit_sum(value: Column | str) -> Column:
     """A sum of quantities. One that leaves the 64-bit range is null, so absurd rows cannot fail a whole report."""
-    return f"try_sum({value})"
+    return F.try_sum(value)
 
 
-def rounded_ratio(numerator: str, denominator: str, digits: int) -> str:
+def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column:
     """The quotient rounded half away from zero; null if either side is null, and 0 for a zero denominator.
 
     Decimal division rounds to six places by itself, which would turn 0.0049996 into 0.01 when rounded again.
     Taking off the remainder first cuts the quotient after one spare digit, so that it is rounded only once.
     """
     shift = 10 ** (digits + 1)
-    shifted = f"({numerator}) * {shift}"
-    cut = f"try_divide({shifted} - {shifted} % ({denominator}), {denominator}) / {shift}"
-    quotient = f"CASE WHEN {denominator} = 0 THEN ({numerator}) * 0 ELSE round({cut}, {digits}) END"
-    return f"CAST({quotient} AS decimal(38,{digits}))"
+    shifted = numerator * shift
+    cut = (shifted - shifted % denominator) / denominator / shift
+    return F.when(denominator == 0, numerator * 0).otherwise(F.round(cut, digits)).cast(f"decimal(38,{digits})")

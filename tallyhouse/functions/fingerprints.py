@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # The published format of a fingerprint's input: values joined by the separator, with a marker for null.
 SEPARATOR = "||"
 NULL_MARKER = "<null>"
 
 
-def fingerprint(values: Iterable[str]) -> str:
+def fingerprint(values: Iterable[Column]) -> Column:
     """The MD5 of the values as plain text. Anyone can reproduce it, but text holding the separator can collide."""
-    pieces = ", ".join(f"coalesce(CAST({value} AS string), '{NULL_MARKER}')" for value in values)
-    return f"md5(concat_ws('{SEPARATOR}', {pieces}))"
+    marker = F.lit(NULL_MARKER)
+    return F.md5(F.concat_ws(SEPARATOR, *(F.coalesce(value.cast("string"), marker) for value in values)))
 
 
-def length_prefixed(column: str) -> str:
+def length_prefixed(text: Column | str) -> Column:
     """Free text in a form that cannot be mistaken for the separator or the null marker."""
-    return f"concat(octet_length({column}), ':', {column})"
+    return F.concat(F.octet_length(text), F.lit(":"), text)

@@ -5,7 +5,11 @@ from __future__ import annotations
 import time
 from datetime import UTC, date, datetime, timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_SECONDS_PER_DAY = 86_400
 
 
 def micros(moment: datetime | date) -> int:
@@ -15,20 +19,16 @@ def micros(moment: datetime | date) -> int:
     return (moment.replace(tzinfo=moment.tzinfo or UTC) - _EPOCH) // timedelta(microseconds=1)
 
 
-def utc_day(moment: int) -> date:
-    return (_EPOCH + timedelta(microseconds=moment)).date()
-
-
 def now_after(*earlier: int | None) -> int:
     """The current time, moved past the given instants if the clock is behind them."""
     return max([time.time_ns() // 1000, *(moment + 1 for moment in earlier if moment is not None)])
 
 
-def instant(moment: int) -> str:
+def instant(moment: int) -> Column:
     """A ``timestamp`` constant."""
-    return f"timestamp_micros({moment})"
+    return F.timestamp_micros(F.lit(moment))
 
 
-def utc_date(column: str) -> str:
-    """The UTC date of a ``timestamp`` column."""
-    return f"date_from_unix_date(CAST(floor(unix_seconds({column}) / 86400) AS int))"
+def utc_date(moment: Column | str) -> Column:
+    """The UTC date of a ``timestamp``."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))

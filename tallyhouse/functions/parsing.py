@@ -8,73 +8,80 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # The spellings of a flag, in lower case.
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
 _DATE = r"\d\d\d\d-\d\d-\d\d"
-_CLOCK = r"[T ]\d\d:\d\d:\d\d(?:Z|(?:\.\d++)?+(?:Z|[+-]\d\d:\d\d)?+)"
 _NOT_YEAR_ZERO = "(?!0000)"
+_OFFSET = r"[+-]\d\d:\d\d"
+_CLOCK = rf"[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|{_OFFSET})?"
 _MANTISSA = r"(?:\d++\.?+\d*+|\.\d++)"
 # Longer exponents are kept from the cast, which would try to spell them out. They overflow or vanish anyway.
 _NUMBER = rf"[+-]?+{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?"
 _VANISHING = rf"[+-]?(?:(?:0+\.?0*|\.0+)[eE][+-]?\d+|{_MANTISSA}[eE]-\d+)"
 
 
-def _fits(column: str, form: str) -> str:
-    return rf"trim({column}) RLIKE r'^{form}\z'"
-
-
-def _number(column: str, decimal_type: str) -> str:
-    ordinary = f"CASE WHEN {_fits(column, _NUMBER)} THEN try_cast({column} AS {decimal_type}) END"
-    return f"coalesce({ordinary}, CASE WHEN {_fits(column, _VANISHING)} THEN CAST(0 AS {decimal_type}) END)"
-
-
-def text(column: str) -> str:
-    return f"CASE WHEN trim({column}) <> '' THEN trim({column}) END"
+def text(delivered: Column | str) -> Column:
+    value = F.trim(delivered)
+    return F.when(value != "", value)
 
 
-def code(column: str) -> str:
-    return f"upper({text(column)})"
+def code(delivered: Column | str) -> Column:
+    return F.upper(text(delivered))
 
 
-def email(column: str) -> str:
-    return f"lower({text(column)})"
+def email(delivered: Column | str) -> Column:
+    return F.lower(text(delivered))
 
 
-def amount(column: str) -> str:
+def amount(delivered: Column | str) -> Column:
     """Cents, with halves rounded away from zero."""
-    return _number(column, "decimal(12,2)")
+    return _number(F.trim(delivered), "decimal(12,2)")
 
 
-def quantity(column: str) -> str:
+def quantity(delivered: Column | str) -> Column:
     """A whole number, with halves rounded away from zero."""
-    return f"try_cast({_number(column, 'decimal(19,0)')} AS bigint)"
+    return _number(F.trim(delivered), "decimal(19,0)").try_cast("bigint")
 
 
-def flag(column: str) -> str:
-    word = f"lower(trim({column}))"
-    return f"CASE WHEN {word} IN {TRUE_WORDS} THEN true WHEN {word} IN {FALSE_WORDS} THEN false END"
+def flag(delivered: Column | str) -> Column:
+    word = F.lower(F.trim(delivered))
+    return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
 
 
-def date(column: str) -> str:
-    return f"CASE WHEN {_fits(column, _NOT_YEAR_ZERO + _DATE)} THEN try_cast({column} AS date) END"
+def date(delivered: Column | str) -> Column:
+    value = F.trim(delivered)
+    return F.when(_fits(value, _NOT_YEAR_ZERO + _DATE), value.try_cast("date"))
 
 
-def time(column: str) -> str:
+def time(delivered: Column | str) -> Column:
     """An ISO 8601 time as ``timestamp_ntz`` in UTC. No zone means UTC."""
-    value = f"trim({column})"
-    wall_clock = f"try_cast(substring_index({value}, 'Z', 1) AS timestamp_ntz)"
-    has_offset = f"NOT endswith({value}, 'Z') AND {value} LIKE '%:__:__%___:__'"
-    offset = f"if({has_offset}, try_cast(right({value}, 6) AS interval hour to minute), INTERVAL '0:00' HOUR TO MINUTE)"
-    return f"CASE WHEN {_fits(column, f'{_NOT_YEAR_ZERO}{_DATE}(?:{_CLOCK})?+')} THEN {wall_clock} - {offset} END"
+    value = F.trim(delivered)
+    wall_clock = F.substring_index(value, "Z", 1).try_cast("timestamp_ntz")
+    has_offset = ~value.endswith("Z") & value.rlike(rf"{_OFFSET}\z")
+    offset = F.substring(value, -6, 6).try_cast("interval hour to minute")
+    in_utc = F.when(has_offset, wall_clock - offset).otherwise(wall_clock)
+    return F.when(_fits(value, f"{_NOT_YEAR_ZERO}{_DATE}(?:{_CLOCK})?"), in_utc)
 
 
-def delivery_date(file_name: str) -> str:
+def delivery_date(file_name: Column | str) -> Column:
     """The first ``YYYY-MM-DD`` in a file name, if that is a real day."""
-    return f"try_cast(regexp_extract({file_name}, r'0000-\\d\\d-\\d\\d|({_DATE})', 1) AS date)"
+    return F.regexp_extract(file_name, rf"(?s)^\D*+.*?(?:0000-\d\d-\d\d|({_DATE}))", 1).try_cast("date")
 
 
-PARSERS: dict[str, Callable[[str], str]] = {
+PARSERS: dict[str, Callable[[Column | str], Column]] = {
     parser.__name__: parser for parser in (text, code, email, amount, quantity, flag, date, time)
 }
+
+
+def _fits(value: Column, form: str) -> Column:
+    return value.rlike(rf"^{form}\z")
+
+
+def _number(value: Column, decimal_type: str) -> Column:
+    ordinary = F.when(_fits(value, _NUMBER), value.try_cast(decimal_type))
+    return F.coalesce(ordinary, F.when(_fits(value, _VANISHING), F.lit(0).cast(decimal_type)))

@@ -11,7 +11,8 @@ from tallyhouse.feeds import CUSTOMERS, INVENTORY, ORDER_HEADERS, ORDER_LINES, P
 from tallyhouse.models import current, dimensions, facts, staging
 from tallyhouse.models.dimensions import CUSTOMER, PRODUCT
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import in_parallel, materialize
+from tallyhouse.parallel import in_parallel
+from tallyhouse.session import materialize
 from tallyhouse.sources.raw import RawTables
 
 # The models that each published model is computed from.
@@ -62,7 +63,8 @@ class Models:
         self.raw = raw
         self._given = given
         self._typed: dict[Feed, DataFrame] = {}
-        vars(self).update(given)
+        for name, model in given.items():
+            setattr(self, name, model)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Models:
@@ -189,6 +191,12 @@ class Models:
         """``fct_orders``, at least in the columns that need no dimension."""
         return facts.order_totals(self.orders, self.lines)
 
+    @cached_property
+    def orders_with_signup(self) -> DataFrame:
+        """The orders of listed customers, with the ``created_at`` of their customer's first version."""
+        signups = self.dim_customer.where("version_number = 1").select("customer_id", "created_at")
+        return lookup(self.orders, signups, "customer_id", "inner")
+
     @cached_property
     def stock(self) -> DataFrame:
         """``fct_inventory_snapshot``, at least in the columns that need no dimension."""
@@ -229,9 +237,9 @@ class StoredModels(Models):
         return self._labelled(_on_latest_date(self.fct_inventory_snapshot))
 
     def _labelled(self, fact: DataFrame) -> DataFrame:
-        labels = (f"{column} AS {name}" for name, column in PRODUCT_LABELS.items())
-        return lookup(fact, self.dim_product.selectExpr("product_key", "unit_cost", *labels), "product_key")
+        labels = (F.col(column).alias(name) for name, column in PRODUCT_LABELS.items())
+        return lookup(fact, self.dim_product.select("product_key", "unit_cost", *labels), "product_key")
 
 
 def _on_latest_date(counts: DataFrame) -> DataFrame:
-    return counts.where(F.expr("snapshot_date") == counts.selectExpr("max(snapshot_date)").scalar())
+    return counts.where(F.col("snapshot_date") == counts.select(F.max("snapshot_date")).scalar())

@@ -5,13 +5,12 @@ The latest update time wins, so an older version that is loaded late never repla
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tallyhouse.feeds import INVENTORY, Feed
+from tallyhouse.functions.records import worded
 from tallyhouse.operators.latest import latest_per_key, latest_with_counts
 
-INVENTORY_ID = "concat(CAST(snapshot_date AS string), '~', location_id, '~', product_id)"
-
 
 def identified(rows: DataFrame, feed: Feed) -> DataFrame:
     """The typed rows whose key is complete."""
@@ -28,8 +27,13 @@ def latest_with_versions(rows: DataFrame, feed: Feed) -> DataFrame:
     return latest_with_counts(identified(rows, feed), feed.key, feed.recency, feed.content)
 
 
+def inventory_id() -> Column:
+    """The readable key of a stock count."""
+    return worded("{snapshot_date}~{location_id}~{product_id}")
+
+
 def with_inventory_id(counts: DataFrame) -> DataFrame:
-    return counts.selectExpr(f"{INVENTORY_ID} AS inventory_snapshot_id", "*")
+    return counts.select(inventory_id().alias("inventory_snapshot_id"), "*")
 
 
 def inventory_snapshots(rows: DataFrame) -> DataFrame:

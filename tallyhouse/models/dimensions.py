@@ -6,19 +6,21 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import CUSTOMERS, INVENTORY, PRODUCTS, Feed
+from tallyhouse.functions.records import named
 from tallyhouse.models.current import identified
-from tallyhouse.operators.history import advance_history, snapshot_history
+from tallyhouse.operators.history import Recency, advance_history, snapshot_history
 from tallyhouse.operators.point_in_time import join_as_of
 
 # The member that facts point to when no version matches, and the ends of the time line.
 UNKNOWN_ID = "UNKNOWN"
 UNKNOWN_KEY = "UNKNOWN~0"
-BEGINNING = "TIMESTAMP_NTZ '1900-01-01 00:00:00'"
-END = "TIMESTAMP_NTZ '9999-12-31 00:00:00'"
+UNKNOWN_LABEL = "Unknown"
+BEGINNING = date(1900, 1, 1)
+END = date(9999, 12, 31)
 
 CALENDAR_START = date(2020, 1, 1)
 CALENDAR_END = date(2030, 12, 31)
@@ -74,17 +76,24 @@ class VersionedDimension:
 
         A first version reaches back to 1900, so that an order finds a customer whose record came later.
         """
-        columns = {
-            self.key: self.version_id,
-            **{name: name for name in (self.id, "version_number", *self.attributes, "valid_from", "valid_to")},
-            "effective_from": f"if(version_number = 1, {BEGINNING}, valid_from)",
-            "effective_to": f"coalesce(valid_to, {END})",
-            "is_current": "is_current",
-            "is_deleted_in_source": "is_deleted_in_source",
-        }
-        versions = history.selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
-        unknown = [f"{self._unknown_member.get(name, 'NULL')} AS {name}" for name in columns]
-        return versions.union(history.sparkSession.sql(f"SELECT {', '.join(unknown)}"))
+        beginning, end = _midnight(BEGINNING), _midnight(END)
+        versions = history.select(
+            F.col(self.version_id).alias(self.key),
+            self.id,
+            "version_number",
+            *self.attributes,
+            "valid_from",
+            "valid_to",
+            F.when(F.col("version_number") == 1, beginning).otherwise(F.col("valid_from")).alias("effective_from"),
+            F.coalesce("valid_to", end).alias("effective_to"),
+            "is_current",
+            "is_deleted_in_source",
+        )
+        unknown_member = history.sparkSession.range(0, 1, numPartitions=1).select(
+            *(F.lit(value).alias(name) for name, value in self._unknown_values.items()),
+            *named(valid_from=beginning, effective_from=beginning, effective_to=end),
+        )
+        return versions.unionByName(unknown_member, allowMissingColumns=True)
 
     def as_of(
         self, facts: DataFrame, dimension: DataFrame, instant: str, attributes: Mapping[str, str] | None = None
@@ -94,42 +103,40 @@ class VersionedDimension:
         ``attributes`` maps further new columns to the dimension columns that they are taken from.
         """
         taken = {self.key: self.key, **(attributes or {})}
-        versions = dimension.where("version_number > 0").selectExpr(
+        versions = dimension.where("version_number > 0").select(
             self.id,
             "version_number",
             "effective_from",
             "effective_to",
-            *(f"{column} AS {name}" for name, column in taken.items()),
+            *(F.col(column).alias(name) for name, column in taken.items()),
         )
+        is_unmatched = F.isnull(self.key)
         fallbacks = {
-            name: F.expr(f"if({self.key} IS NULL, {self._unknown_member[column]}, {name})")
+            name: F.when(is_unmatched, self._unknown_values[column]).otherwise(F.col(name))
             for name, column in taken.items()
-            if column in self._unknown_member
+            if column in self._unknown_values
         }
         return join_as_of(facts, versions, self.id, instant, list(taken)).withColumns(fallbacks)
 
     @property
-    def _recency(self) -> list[str]:
+    def _recency(self) -> Recency:
         # Within one delivery, a row without an update time overrides the others.
-        return ["updated_at IS NULL", *self.feed.recency]
+        return [F.isnull("updated_at"), *self.feed.recency]
 
     @property
-    def _unknown_member(self) -> dict[str, str]:
+    def _unknown_values(self) -> dict[str, str | int | bool]:
         return {
-            self.key: f"'{UNKNOWN_KEY}'",
-            self.id: f"'{UNKNOWN_ID}'",
-            "version_number": "0",
-            **dict.fromkeys(self.labels, "'Unknown'"),
-            "valid_from": BEGINNING,
-            "effective_from": BEGINNING,
-            "effective_to": END,
-            "is_current": "true",
-            "is_deleted_in_source": "false",
+            self.key: UNKNOWN_KEY,
+            self.id: UNKNOWN_ID,
+            "version_number": 0,
+            **dict.fromkeys(self.labels, UNKNOWN_LABEL),
+            "is_current": True,
+            "is_deleted_in_source": False,
         }
 
     def _arranged(self, versions: DataFrame) -> DataFrame:
-        return versions.selectExpr(
-            f"concat({self.id}, '~', version_number) AS {self.version_id}",
+        return versions.select(
+            F.concat(self.id, F.lit("~"), "version_number").alias(self.version_id),
             self.id,
             "version_number",
             *self.tracked,
@@ -168,22 +175,26 @@ PRODUCT = VersionedDimension(
 
 def dim_location(counts: DataFrame) -> DataFrame:
     """Each location with the first day it was counted. Repeats cannot move a minimum, so they may stay in."""
-    return identified(counts, INVENTORY).groupBy("location_id").agg(F.expr("min(snapshot_date) AS first_snapshot_date"))
+    return identified(counts, INVENTORY).groupBy("location_id").agg(F.min("snapshot_date").alias("first_snapshot_date"))
 
 
 def dim_date(spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
     """One row per calendar day, with ISO weeks that start on Monday."""
-    days = spark.range(0, (end - start).days + 1, numPartitions=1)
-    return days.selectExpr(f"date_add(DATE '{start.isoformat()}', CAST(id AS int)) AS date_day").selectExpr(
-        "date_day",
-        "year(date_day) AS year_number",
-        "quarter(date_day) AS quarter_number",
-        "month(date_day) AS month_number",
-        "monthname(date_day) AS month_name",
-        "trunc(date_day, 'month') AS month_start_date",
-        "weekofyear(date_day) AS iso_week_number",
-        "day(date_day) AS day_of_month",
-        "weekday(date_day) + 1 AS iso_day_of_week",
-        "dayname(date_day) AS day_name",
-        "weekday(date_day) >= 5 AS is_weekend",
+    day = F.date_add(F.lit(start), F.col("id").cast("int"))
+    return spark.range(0, (end - start).days + 1, numPartitions=1).select(
+        day.alias("date_day"),
+        F.year(day).alias("year_number"),
+        F.quarter(day).alias("quarter_number"),
+        F.month(day).alias("month_number"),
+        F.monthname(day).alias("month_name"),
+        F.trunc(day, "month").alias("month_start_date"),
+        F.weekofyear(day).alias("iso_week_number"),
+        F.day(day).alias("day_of_month"),
+        (F.weekday(day) + 1).alias("iso_day_of_week"),
+        F.dayname(day).alias("day_name"),
+        (F.weekday(day) >= 5).alias("is_weekend"),
     )
+
+
+def _midnight(day: date) -> Column:
+    return F.lit(day.isoformat()).cast("timestamp_ntz")

@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import money, money_sum, unit_sum
+from tallyhouse.functions.arithmetic import MONEY, money_sum, unit_sum
+from tallyhouse.functions.records import any_of
 from tallyhouse.models.dimensions import CUSTOMER, PRODUCT, UNKNOWN_KEY
 from tallyhouse.operators.joins import lookup
 
-IS_CANCELLED = "order_status <=> 'CANCELLED'"
-_ORDER_DATE = "CAST(ordered_at AS date)"
-_END_OF_DAY = "CAST(snapshot_date AS timestamp_ntz) + INTERVAL '23:59:59' HOUR TO SECOND"
+# When the newest raw row behind a fact row was loaded.
+SOURCE_LOADED_AT = "_source_loaded_at"
 
 # The dimension keys of each fact.
 _MEMBERS = {
@@ -45,7 +45,7 @@ ORDER_LINE_COLUMNS = (
     "net_amount",
     "cost_amount",
     "margin_amount",
-    "_source_loaded_at",
+    SOURCE_LOADED_AT,
 )
 _HEADER_AMOUNTS = ("subtotal_amount", "discount_amount", "tax_amount", "shipping_amount", "total_amount")
 _LINE_TOTALS = ("units", "lines_gross_amount", "lines_discount_amount", "lines_net_amount")
@@ -63,7 +63,7 @@ ORDER_COLUMNS = (
     "line_count",
     *_LINE_TOTALS,
     "is_reconciled",
-    "_source_loaded_at",
+    SOURCE_LOADED_AT,
 )
 INVENTORY_COLUMNS = (
     "inventory_snapshot_id",
@@ -76,13 +76,18 @@ INVENTORY_COLUMNS = (
     "available_qty",
     "on_hand_value_at_cost",
     "source_updated_at",
-    "_source_loaded_at",
+    SOURCE_LOADED_AT,
 )
 
 
-def unresolved(fact: str, prefix: str = "") -> str:
+def is_cancelled() -> Column:
+    """Whether an order is cancelled. One without a status is not."""
+    return F.col("order_status").eqNullSafe("CANCELLED")
+
+
+def is_unresolved(fact: str, prefix: str = "") -> Column:
     """Whether a row of this fact points to an unknown member. Every build retries such rows."""
-    return "({})".format(" OR ".join(f"{prefix}{key} = '{UNKNOWN_KEY}'" for key in _MEMBERS[fact]))
+    return any_of(F.col(prefix + key) == UNKNOWN_KEY for key in _MEMBERS[fact])
 
 
 def with_customer(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -93,33 +98,31 @@ def with_customer(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
 def sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Current lines with their amounts and the facts of their header, including its ``customer_key`` if it has one."""
     from_header = ["ordered_at", "customer_id", "order_status", "currency_code"]
-    keyed = ["customer_key"] if "customer_key" in orders.columns else []
-    headers = orders.selectExpr("order_id", *from_header, *keyed, "_loaded_at AS _header_loaded_at")
-    return lookup(lines, headers, "order_id").selectExpr(
+    keys = [CUSTOMER.key] if CUSTOMER.key in orders.columns else []
+    headers = orders.select("order_id", *from_header, *keys, F.col("_loaded_at").alias("_header_loaded_at"))
+    return lookup(lines, headers, "order_id").select(
         "order_line_id",
         "order_id",
         "product_id",
         *from_header,
-        *(f"coalesce({key}, '{UNKNOWN_KEY}') AS {key}" for key in keyed),
-        f"{_ORDER_DATE} AS order_date",
-        f"{IS_CANCELLED} AS is_cancelled",
+        *(F.coalesce(key, F.lit(UNKNOWN_KEY)).alias(key) for key in keys),
+        F.col("ordered_at").cast("date").alias("order_date"),
+        is_cancelled().alias("is_cancelled"),
         "quantity",
         "unit_price",
-        f"{money('quantity * unit_price')} AS gross_amount",
-        "line_discount_amount AS discount_amount",
-        "line_total_amount AS net_amount",
-        "greatest(_loaded_at, _header_loaded_at) AS _source_loaded_at",
+        (F.col("quantity") * F.col("unit_price")).cast(MONEY).alias("gross_amount"),
+        F.col("line_discount_amount").alias("discount_amount"),
+        F.col("line_total_amount").alias("net_amount"),
+        F.greatest("_loaded_at", "_header_loaded_at").alias(SOURCE_LOADED_AT),
     )
 
 
 def costed(sold: DataFrame, dim_product: DataFrame, attributes: Mapping[str, str] | None = None) -> DataFrame:
     """Sales plus the product version at the time of the order, and the cost and margin that follow from it."""
     matched = PRODUCT.as_of(sold, dim_product, "ordered_at", {"unit_cost": "unit_cost", **(attributes or {})})
-    return matched.selectExpr(
-        "*",
-        f"{money('quantity * unit_cost')} AS cost_amount",
-        f"{money('net_amount - quantity * unit_cost')} AS margin_amount",
-    )
+    cost = F.col("quantity") * F.col("unit_cost")
+    margin = F.col("net_amount") - cost
+    return matched.withColumns({"cost_amount": cost.cast(MONEY), "margin_amount": margin.cast(MONEY)})
 
 
 def fct_order_lines(lines: DataFrame, orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -133,20 +136,22 @@ def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     Lines are summed before the join, so an order with very many lines reaches it as one row.
     """
     totals = lines.groupBy("order_id").agg(
-        F.expr("count(*) AS _lines"),
-        F.expr(f"{unit_sum('quantity')} AS units"),
-        F.expr(f"{money_sum('quantity * unit_price')} AS lines_gross_amount"),
-        F.expr(f"{money_sum('line_discount_amount')} AS lines_discount_amount"),
-        F.expr(f"{money_sum('line_total_amount')} AS lines_net_amount"),
-        F.expr("max(_loaded_at) AS _lines_loaded_at"),
+        F.count("*").alias("line_count"),
+        unit_sum("quantity").alias("units"),
+        money_sum(F.col("quantity") * F.col("unit_price")).alias("lines_gross_amount"),
+        money_sum("line_discount_amount").alias("lines_discount_amount"),
+        money_sum("line_total_amount").alias("lines_net_amount"),
+        F.max("_loaded_at").alias("_lines_loaded_at"),
     )
-    return orders.join(totals, "order_id", "left").selectExpr(
-        "* EXCEPT (_lines, _lines_loaded_at)",
-        f"{_ORDER_DATE} AS order_date",
-        f"{IS_CANCELLED} AS is_cancelled",
-        "coalesce(_lines, 0) AS line_count",
-        "coalesce(subtotal_amount - discount_amount = lines_net_amount, false) AS is_reconciled",
-        "greatest(_loaded_at, _lines_loaded_at) AS _source_loaded_at",
+    agrees = F.col("subtotal_amount") - F.col("discount_amount") == F.col("lines_net_amount")
+    return orders.join(totals, "order_id", "left").withColumns(
+        {
+            "order_date": F.col("ordered_at").cast("date"),
+            "is_cancelled": is_cancelled(),
+            "line_count": F.coalesce("line_count", F.lit(0)),
+            "is_reconciled": F.coalesce(agrees, F.lit(False)),
+            SOURCE_LOADED_AT: F.greatest("_loaded_at", "_lines_loaded_at"),
+        }
     )
 
 
@@ -157,11 +162,11 @@ def fct_orders(orders: DataFrame, lines: DataFrame, dim_customer: DataFrame) ->
 
 def valued(counts: DataFrame, dim_product: DataFrame, attributes: Mapping[str, str] | None = None) -> DataFrame:
     """Stock counts valued at the unit cost in force when they were taken, or else at the end of their day."""
-    timed = counts.selectExpr("*", f"coalesce(source_updated_at, {_END_OF_DAY}) AS counted_at")
+    end_of_day = F.col("snapshot_date").cast("timestamp_ntz") + F.expr("INTERVAL '23:59:59' HOUR TO SECOND")
+    timed = counts.withColumn("counted_at", F.coalesce("source_updated_at", end_of_day))
     matched = PRODUCT.as_of(timed, dim_product, "counted_at", {"unit_cost": "unit_cost", **(attributes or {})})
-    return matched.selectExpr(
-        "*", f"{money('on_hand_qty * unit_cost')} AS on_hand_value_at_cost", "_loaded_at AS _source_loaded_at"
-    )
+    value = F.col("on_hand_qty") * F.col("unit_cost")
+    return matched.withColumns({"on_hand_value_at_cost": value.cast(MONEY), SOURCE_LOADED_AT: F.col("_loaded_at")})
 
 
 def fct_inventory_snapshot(counts: DataFrame, dim_product: DataFrame) -> DataFrame:

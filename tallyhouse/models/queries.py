@@ -95,4 +95,5 @@ def fct_inventory_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
-    return warehouse.table(name).read(warehouse.upsert(name, Models.in_folder(spark, data_dir)[name])).drop(*STAMPS)
+    warehouse.merge(name, Models.in_folder(spark, data_dir)[name])
+    return warehouse.read(name).drop(*STAMPS)

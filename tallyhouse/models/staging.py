@@ -2,31 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import lru_cache
 
-from tallyhouse.feeds import CUSTOMERS, FILE_NAME, LINEAGE, ORDER_HEADERS, Feed, Field
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.feeds import CUSTOMERS, FEEDS, FILE_NAME, LINEAGE, ORDER_HEADERS, Feed, Field
 from tallyhouse.functions import parsing
 from tallyhouse.functions.fingerprints import fingerprint, length_prefixed
 
 # The other feeds publish the plain format, which their consumers recompute.
 _UNAMBIGUOUS_FINGERPRINTS = (CUSTOMERS, ORDER_HEADERS)
-_FREE_TEXT = ("text", "code", "email")
 
 
-def typed_value(field: Field) -> str:
+def typed_value(field: Field) -> Column:
     return parsing.PARSERS[field.kind](field.source)
 
 
 def typed(raw: DataFrame, feed: Feed) -> DataFrame:
     """The feed's typed columns, the date of the delivery, and lineage."""
-    values = [f"{typed_value(feed.field(name))} AS {name}" for name in (*feed.content, feed.changed_at)]
-    return raw.selectExpr(*values, f"{parsing.delivery_date(FILE_NAME)} AS delivery_date", *LINEAGE)
+    return raw.select(*_typed_columns(raw.sparkSession, feed), *LINEAGE)
 
 
 def fingerprinted(rows: DataFrame, feed: Feed) -> DataFrame:
     """Typed rows plus ``_record_hash``. Models compare the columns themselves and never rely on the hash."""
-    guarded = feed in _UNAMBIGUOUS_FINGERPRINTS
-    values = [
-        length_prefixed(name) if guarded and feed.field(name).kind in _FREE_TEXT else name for name in feed.content
-    ]
-    return rows.selectExpr("*", f"{fingerprint(values)} AS _record_hash")
+
+    def as_hashed(name: str) -> Column:
+        is_guarded = feed in _UNAMBIGUOUS_FINGERPRINTS and feed.field(name).is_free_text
+        return length_prefixed(name) if is_guarded else F.col(name)
+
+    return rows.withColumn("_record_hash", fingerprint(map(as_hashed, feed.content)))
+
+
+@lru_cache(maxsize=len(FEEDS))
+def _typed_columns(spark: SparkSession, feed: Feed) -> tuple[Column, ...]:
+    """Built once per session, as that takes hundreds of calls into its JVM."""
+    values = (typed_value(feed.field(name)).alias(name) for name in (*feed.content, feed.changed_at))
+    return (*values, parsing.delivery_date(FILE_NAME).alias("delivery_date"))

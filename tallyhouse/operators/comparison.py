@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -12,12 +13,12 @@ def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
 
     The type is 'insert', 'update' or 'delete'. A deleted row shows its old values.
     """
-    values = f"struct({', '.join(column for column in new.columns if column not in key)})"
-    change_type = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
+    values = F.struct(*(column for column in new.columns if column not in key))
+    change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     return (
-        old.selectExpr(*key, f"{values} AS old")
-        .join(new.selectExpr(*key, f"{values} AS new"), list(key), "full")
+        old.select(*key, values.alias("old"))
+        .join(new.select(*key, values.alias("new")), list(key), "full")
         .where("old IS DISTINCT FROM new")
-        .selectExpr(*key, f"{change_type} AS change_type", "coalesce(new, old) AS shown")
+        .select(*key, change_type.alias("change_type"), F.coalesce("new", "old").alias("shown"))
         .select(*key, "change_type", "shown.*")
     )

@@ -26,13 +26,13 @@ def smallest_connected(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link on to the smallest parent of its parent."""
-    grandparents = links.groupBy("node").agg(F.expr("min(parent) AS grandparent")).withColumnRenamed("node", "parent")
+    grandparents = links.groupBy("node").agg(F.min("parent").alias("grandparent")).withColumnRenamed("node", "parent")
     return lookup(links, grandparents, "parent").selectExpr("node", "coalesce(grandparent, parent) AS parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie every node, and all its other parents, to its smallest parent."""
-    smallest = links.groupBy("node").agg(F.expr("min(parent) AS smallest"))
+    smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
     tied = lookup(links, smallest, "node", "inner")
     return tied.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent").distinct()
 
@@ -40,5 +40,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether no node has two parents, or a parent as well as children."""
     roles = links.selectExpr("stack(2, node, 1, 0, parent, 0, 1) AS (node, parents, children)")
-    totals = roles.groupBy("node").agg(F.expr("sum(parents) AS parents"), F.expr("max(children) AS children"))
+    totals = roles.groupBy("node").agg(F.sum("parents").alias("parents"), F.max("children").alias("children"))
     return totals.where("parents + children > 1").isEmpty()

@@ -9,34 +9,37 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.latest import latest_per_key
 
+type Recency = Sequence[Column | str]
 
-def snapshot_history(snapshots: DataFrame, key: str, content: Sequence[str], recency: Sequence[str]) -> DataFrame:
+
+def snapshot_history(snapshots: DataFrame, key: str, content: Sequence[str], recency: Recency) -> DataFrame:
     """One row per key and run of equal ``content`` over the deliveries, with undated ones last.
 
     A version is valid from its first row's ``updated_at`` until the next version's. A current version is flagged
     ``is_deleted_in_source`` if its key is missing from the latest delivery. ``recency`` picks the row that speaks
     for a key that one delivery holds several times.
     """
-    return _versions(*_sightings(snapshots, key, content, recency), key, content)
+    sightings, dates = _sightings(snapshots, key, content, recency)
+    return _versions(sightings, dates, key, content)
 
 
 def advance_history(
-    history: DataFrame, snapshots: DataFrame, since: date, key: str, content: Sequence[str], recency: Sequence[str]
+    history: DataFrame, snapshots: DataFrame, since: date, key: str, content: Sequence[str], recency: Recency
 ) -> DataFrame:
     """Bring ``history`` up to date after rows arrived for deliveries from ``since`` on, or for undated ones.
 
     Versions that opened earlier stand in for all the older snapshots, so ``snapshots`` needs to hold only these
     deliveries, though in full. On an ordinary day that is one snapshot; a late one brings in those that follow it.
     """
-    boundary = f"DATE '{since.isoformat()}'"
-    reopened = snapshots.where(f"delivery_date >= {boundary} OR delivery_date IS NULL")
+    boundary = F.lit(since.isoformat()).cast("date")
+    reopened = snapshots.where((F.col("delivery_date") >= boundary) | F.isnull("delivery_date"))
     sightings, dates = _sightings(reopened, key, content, recency)
-    settled = history.where(f"first_seen_delivery_date < {boundary}").selectExpr(
+    settled = history.where(F.col("first_seen_delivery_date") < boundary).selectExpr(
         key,
         *content,
         "valid_from AS updated_at",
@@ -46,35 +49,33 @@ def advance_history(
     return _versions(sightings.unionByName(settled), dates.union(settled.select("seen_until")), key, content)
 
 
-def _sightings(
-    snapshots: DataFrame, key: str, content: Sequence[str], recency: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
+def _sightings(snapshots: DataFrame, key: str, content: Sequence[str], recency: Recency) -> tuple[DataFrame, DataFrame]:
     """One row per key and delivery, and the delivery dates on their own, which can be had without a shuffle."""
-    keyed = snapshots.where(f"{key} IS NOT NULL")
+    keyed = snapshots.where(F.col(key).isNotNull())
     kept = latest_per_key(keyed, [key, "delivery_date"], recency)
-    seen_until = "delivery_date AS seen_until"
-    return kept.selectExpr(key, *content, "updated_at", "delivery_date", seen_until), keyed.selectExpr(seen_until)
+    seen_until = F.col("delivery_date").alias("seen_until")
+    return kept.select(key, *content, "updated_at", "delivery_date", seen_until), keyed.select(seen_until)
 
 
 def _versions(sightings: DataFrame, dates: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
     # A key has at most one sighting per calendar day, so no window below can grow with the data.
-    in_order = f"PARTITION BY {key} ORDER BY delivery_date NULLS LAST"
-    whole_key = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    state = f"struct({', '.join(content)})"
-    openings = sightings.selectExpr(
+    in_order = Window.partitionBy(key).orderBy(F.asc_nulls_last("delivery_date"))
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    state = F.struct(*content)
+    openings = sightings.select(
         "*",
-        f"lag({state}) OVER ({in_order}) IS DISTINCT FROM {state} AS _opens",
-        f"max(seen_until) OVER ({whole_key}) AS last_seen_delivery_date",
-    ).where("_opens")
-    versions = openings.selectExpr(
+        F.lag(state).over(in_order).eqNullSafe(state).alias("is_unchanged"),
+        F.max("seen_until").over(whole_key).alias("last_seen_delivery_date"),
+    ).where("NOT is_unchanged")
+    versions = openings.select(
         key,
-        f"row_number() OVER ({in_order}) AS version_number",
+        F.row_number().over(in_order).alias("version_number"),
         *content,
-        "updated_at AS valid_from",
-        f"lead(updated_at) OVER ({in_order}) AS valid_to",
-        "delivery_date AS first_seen_delivery_date",
+        F.col("updated_at").alias("valid_from"),
+        F.lead("updated_at").over(in_order).alias("valid_to"),
+        F.col("delivery_date").alias("first_seen_delivery_date"),
         "last_seen_delivery_date",
     )
-    is_current = F.expr("valid_to IS NULL")
-    is_gone = F.expr("last_seen_delivery_date") < dates.selectExpr("max(seen_until)").scalar()
+    is_current = F.col("valid_to").isNull()
+    is_gone = F.col("last_seen_delivery_date") < dates.select(F.max("seen_until")).scalar()
     return versions.withColumns({"is_current": is_current, "is_deleted_in_source": is_current & is_gone})

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MOST_LISTED_DATES = 400
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", where: str = "true") -> DataFrame:
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", where: Column | None = None) -> DataFrame:
     """Join ``rows`` to ``table`` on a text column, in a shape that adaptive execution can repair for skew.
 
     Spark broadcasts ``table`` if it measures it as small. Otherwise it splits a hot key over many tasks, but only
@@ -17,9 +19,10 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", where
     was just deduplicated by the key is already partitioned by it, which silently disables the splitting. Comparing
     the keys as bytes gives the same matches and makes the join shuffle for itself.
     """
-    same_key = f"CAST({key} AS binary) = CAST(_lookup_key AS binary)"
-    joined = rows.join(table.withColumnRenamed(key, "_lookup_key"), F.expr(f"{same_key} AND ({where})"), how)
-    return joined.drop("_lookup_key")
+    matches = F.col(key).cast("binary") == F.col("_lookup_key").cast("binary")
+    if where is not None:
+        matches &= where
+    return rows.join(table.withColumnRenamed(key, "_lookup_key"), matches, how).drop("_lookup_key")
 
 
 def having_key_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -27,5 +30,16 @@ def having_key_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return lookup(rows, keys.select(key).distinct(), key, "left_semi")
 
 
+def on_dates_of(rows: DataFrame, column: str) -> Column:
+    """A filter that passes at least the dates that ``rows`` have in ``column``.
+
+    Unlike a join, it names them as constants, by which a scan skips files. If they are too many, everything passes.
+    """
+    days = rows.select(F.unix_date(column)).dropna().distinct().take(_MOST_LISTED_DATES + 1)
+    if len(days) > _MOST_LISTED_DATES:
+        return F.lit(True)
+    return F.col(column).isin([F.date_from_unix_date(F.lit(day)) for (day,) in days])
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), frames)

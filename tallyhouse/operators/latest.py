@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.records import named
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
-    """Per key, the row with the greatest ``recency`` expressions; a null loses to any value.
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[Column | str]) -> DataFrame:
+    """Per key, the row that is greatest in ``recency``; a null loses to any value.
 
     Spark plans ``row_number() = 1`` as a partial ``WindowGroupLimit`` ahead of the shuffle, so every task sends at
     most one row per key, however often the key was delivered. Unlike an aggregate over a struct, this form also
     lets Spark skip reading and typing the columns that the consumer does not use.
     """
-    newest_first = ", ".join(f"{term} DESC NULLS LAST" for term in recency)
-    rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {newest_first})"
-    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
+    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc_nulls_last, recency))
+    return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
 def latest_with_counts(
@@ -29,15 +30,15 @@ def latest_with_counts(
     collapsed in a first aggregate, so no step holds the set of a key's versions.
     """
     columns = rows.columns
-    counts = {"_source_row_count": "count(*)"}
+    counts = {"_source_row_count": F.count("*")}
     if content is not None:
         version = list(dict.fromkeys([*key, *content]))
-        rows = _keep_greatest(rows, version, recency, {"_copies": "count(*)"})
-        counts = {"_source_row_count": "sum(_copies)", "_version_count": "count(*)"}
-    return _keep_greatest(rows, key, recency, counts).select(*columns, *counts)
+        rows = _keep_greatest(rows, version, recency, _copies=F.count("*"))
+        counts = {"_source_row_count": F.sum("_copies"), "_version_count": F.count("*")}
+    return _keep_greatest(rows, key, recency, **counts).select(*columns, *counts)
 
 
-def _keep_greatest(rows: DataFrame, key: Sequence[str], recency: Sequence[str], totals: dict[str, str]) -> DataFrame:
-    carried = [*recency, *(column for column in rows.columns if column not in (*key, *recency))]
-    aggregates = [f"max(struct({', '.join(carried)})) AS _kept", *(f"{sql} AS {name}" for name, sql in totals.items())]
-    return rows.groupBy(*key).agg(*map(F.expr, aggregates)).select(*key, "_kept.*", *totals)
+def _keep_greatest(rows: DataFrame, key: Sequence[str], recency: Sequence[str], **totals: Column) -> DataFrame:
+    others = [column for column in rows.columns if column not in (*key, *recency)]
+    kept = rows.groupBy(*key).agg(*named(_kept=F.max(F.struct(*recency, *others)), **totals))
+    return kept.select(*key, "_kept.*", *totals)

@@ -2,137 +2,156 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import instant, now_after
-from tallyhouse.session import materialize, shared_folder
+from tallyhouse.functions.records import named
+from tallyhouse.session import materialize
 from tallyhouse.sources.files import ScratchFolder
 from tallyhouse.sources.table import Table, Version
 
-STAMPS = ("_inserted_at", "_updated_at")
+INSERTED_AT = "_inserted_at"
+UPDATED_AT = "_updated_at"
+STAMPS = (INSERTED_AT, UPDATED_AT)
 
 # Every merge folds a table's smallest files, up to this many bytes in all, into the files it writes. That keeps
 # daily increments from piling up, and spares a small table the search for the files that are affected.
-FOLDED_BYTES = 32 * 1024 * 1024
+FOLDED_BYTES = 128 * 1024 * 1024
 
 
 def upsert(
     table: Table,
     rows: DataFrame,
     key: Sequence[str],
-    update_when: str = "true",
-    cluster_by: str | None = None,
-    watermark: str | None = None,
-    tallies: Mapping[str, str] | None = None,
+    update_when: Column | None = None,
+    *,
+    cluster_by: Column | None = None,
+    has_most_keys: bool = False,
+    look_within: Callable[[DataFrame], Column] | None = None,
+    observed: Mapping[str, Column] | None = None,
     **notes: Any,
 ) -> Version:
-    """Merge ``rows``, which hold one row per non-null key. Nothing is deleted.
+    """Merge ``rows``, which hold one row per non-null key. New keys are inserted and nothing is deleted.
 
-    A new key is inserted. A stored row is replaced if ``update_when`` holds, a condition on ``old.<column>`` and
-    ``new.<column>``; it then gets a new ``_updated_at`` and keeps its ``_inserted_at``. A new column is appended to
-    the table and stays null in the rows that are not written. Rows with the same ``cluster_by`` expression share
-    files, so choose one that the changes of a day have few values of.
+    A replaced row gets a new ``_updated_at`` and keeps its ``_inserted_at``. A new column is appended to the table
+    and stays null in the rows that are not written.
 
-    The version's notes tell ``rows_inserted``, ``rows_updated``, ``row_count`` and the stamp ``written_at``; as
-    ``high_water_mark``, the greatest stored value of the timestamp column ``watermark``; and for each of the
-    conditions in ``tallies``, how many of the written rows meet it.
+    Args:
+        update_when: When to replace a stored row, in terms of ``old.<column>`` and ``new.<column>``. By default always.
+        cluster_by: Rows with equal values share files, so choose one that the changes of a day have few values of.
+        has_most_keys: Whether ``rows`` reach into every file anyway, which makes the search for them pointless.
+        look_within: Gives, for the rows, a filter that their stored counterparts pass. The search skips other files.
+        observed: Aggregates over the rewritten files, to be noted under these names.
+        notes: Further notes for the new version.
+
+    Returns:
+        The new version. It notes ``rows_inserted``, ``rows_updated``, ``row_count`` and the stamp ``written_at``.
     """
     base = table.latest()
     before = base.notes if base else {}
-    stamp = now_after(before.get("written_at"))
-    merged = rows.selectExpr("*", *(f"{instant(stamp)} AS {name}" for name in STAMPS))
-
-    is_inserted, is_written = (f"{name} = {instant(stamp)}" for name in STAMPS)
-    counted = {"rows_inserted": is_inserted, "rows_updated": f"NOT {is_inserted}", **(tallies or {})}
-    metrics = [F.expr(f"count_if({is_written} AND ({condition})) AS {name}") for name, condition in counted.items()]
-    metrics.append(F.expr(f"unix_micros(max({watermark or 'timestamp(NULL)'})) AS high_water_mark"))
-
-    with ScratchFolder(table.spark, shared_folder(table.spark)) as scratch:
-        untouched = {}
+    written_at = now_after(before.get("written_at"))
+    stamp = instant(written_at)
+    merged = rows.withColumns(dict.fromkeys(STAMPS, stamp))
+
+    is_inserted, is_written = F.col(INSERTED_AT) == stamp, F.col(UPDATED_AT) == stamp
+    counts = {"rows_inserted": F.count_if(is_inserted), "rows_updated": F.count_if(is_written & ~is_inserted)}
+    observation = Observation()
+
+    with ScratchFolder(table.spark) as scratch:
+        kept_files = _large_files(base) if base and not has_most_keys else {}
+        if kept_files:
+            merged = materialize(merged, scratch.path)
+            searched = _with_file_names(table, base, kept_files).where(look_within(merged) if look_within else "true")
+            merged, replaced = _match(searched, merged, key, update_when, scratch.path)
+            kept_files = _files_without(replaced, kept_files)
         if base:
-            base = base.with_columns_of(merged.schema)
-            merged, untouched = _locate(table, base, merged, key, update_when, scratch.path)
-            merged = _combined(table.read(base, base.files.keys() - untouched), merged, key, update_when)
+            stored = table.read(base.with_columns_of(merged.schema), base.files.keys() - kept_files)
+            merged = _combined(stored, merged, key, F.lit(True) if update_when is None else update_when)
         # Observed in the writing stage, where a retried task is counted once.
-        observation = Observation()
-        files = table.write_files(_clustered(merged, cluster_by).observe(observation, *metrics))
+        output = _clustered(merged, cluster_by).observe(observation, *named(**counts, **(observed or {})))
+        new_files = table.write_files(output)
 
     seen = observation.get
-    marks = [seen["high_water_mark"], before.get("high_water_mark") if untouched else None]
-    seen["high_water_mark"] = max((mark for mark in marks if mark is not None), default=None)
-    seen["row_count"] = before.get("row_count", 0) + seen["rows_inserted"]
-    return table.publish(base, merged.schema, untouched | files, written_at=stamp, **seen, **notes)
+    notes |= {"written_at": written_at, "row_count": before.get("row_count", 0) + seen["rows_inserted"], **seen}
+    return table.publish(base, merged.schema, kept_files | new_files, **notes)
 
 
-def differs(columns: Sequence[str]) -> str:
+def differs(columns: Sequence[str]) -> Column:
     """An ``update_when`` condition: some column has another value, nulls being equal."""
-    return f"{_side('new', columns)} <> {_side('old', columns)}"
+    return _side("new", columns) != _side("old", columns)
 
 
-def outranks(recency: Sequence[str]) -> str:
+def outranks(recency: Sequence[str]) -> Column:
     """An ``update_when`` condition: the new row is greater in these columns, taken in order, a null being least."""
-    return f"{_side('new', recency)} > {_side('old', recency)}"
+    return _side("new", recency) > _side("old", recency)
 
 
-def replace_groups(table: Table, groups: DataFrame, rows: DataFrame, **notes: Any) -> Version:
+def replace_groups(table: Table, groups: DataFrame, rows: DataFrame) -> Version:
     """Delete the stored rows that match one of the distinct ``groups`` in all its columns, and add ``rows``."""
     base = table.latest()
     if base is None:
-        return table.overwrite(rows, **notes)
-    with ScratchFolder(table.spark, shared_folder(table.spark)) as scratch:
-        groups, untouched = _locate(table, base, groups, groups.columns, "true", scratch.path)
-        kept = table.read(base, base.files.keys() - untouched).join(groups, groups.columns, "left_anti")
-        files = table.write_files(rows.unionByName(kept))
-    return table.publish(base, rows.schema, untouched | files, **notes)
-
-
-def _locate(
-    table: Table, base: Version, rows: DataFrame, key: Sequence[str], update_when: str, scratch: str
-) -> tuple[DataFrame, dict[str, int]]:
-    """The files that the merge can leave alone, and ``rows`` without those that lose to a row in such a file."""
+        return table.overwrite(rows)
+    kept_files = _large_files(base)
+    if kept_files:
+        replaced = _with_file_names(table, base, kept_files).join(groups, groups.columns, "left_semi")
+        kept_files = _files_without(replaced, kept_files)
+    others = table.read(base, base.files.keys() - kept_files).join(groups, groups.columns, "left_anti")
+    return table.publish(base, rows.schema, kept_files | table.write_files(rows.unionByName(others)))
+
+
+def _large_files(version: Version) -> dict[str, int]:
+    """The files that are left when the smallest ones are folded."""
     large, budget = {}, FOLDED_BYTES
-    for path, size in sorted(base.files.items(), key=lambda file: file[1]):
+    for path, size in sorted(version.files.items(), key=lambda file: file[1]):
         budget -= size
         if budget < 0:
             large[path] = size
-    if not large:
-        return rows, {}
+    return large
 
-    # Once written, the rows have a known size. If they are few, the table's keys are scanned without a shuffle.
-    rows = materialize(rows, f"{scratch}/rows")
-    stored = table.read(base, large).selectExpr("*", "_metadata.file_name AS _file")
-    matched = stored.alias("old").join(rows.alias("new"), list(key))
-    matches = materialize(matched.selectExpr(*key, "_file", f"({update_when}) IS TRUE AS _wins"), f"{scratch}/matches")
-    hit = {name for (name,) in matches.where("_wins").select("_file").distinct().collect()}
-    untouched = {path: size for path, size in large.items() if path.rpartition("/")[2] not in hit}
-    return rows.join(matches.where("NOT _wins"), list(key), "left_anti"), untouched
+
+def _with_file_names(table: Table, version: Version, files: Mapping[str, int]) -> DataFrame:
+    return table.read(version, files).withColumn("_file", F.col("_metadata.file_name"))
+
+
+def _match(
+    stored: DataFrame, rows: DataFrame, key: Sequence[str], update_when: Column | None, scratch: str
+) -> tuple[DataFrame, DataFrame]:
+    """``rows`` without those that lose to a stored row, and the ``_file`` of each stored row that is replaced.
+
+    Only the key and the columns of the condition are read. If the rows are few, that takes no shuffle.
+    """
+    if update_when is None:
+        return rows, stored.join(rows, list(key), "left_semi")
+    pairs = stored.alias("old").join(rows.alias("new"), list(key))
+    matches = materialize(pairs.select(*key, "_file", update_when.eqNullSafe(True).alias("_wins")), scratch)
+    return rows.join(matches.where("NOT _wins"), list(key), "left_anti"), matches.where("_wins")
 
 
-def _combined(stored: DataFrame, rows: DataFrame, key: Sequence[str], update_when: str) -> DataFrame:
-    replaced = set(rows.columns) - {*key, "_inserted_at"}
-    takes_new = f"old._inserted_at IS NULL OR (new._inserted_at IS NOT NULL AND ({update_when}))"
+def _files_without(replaced: DataFrame, files: Mapping[str, int]) -> dict[str, int]:
+    hit = {name for (name,) in replaced.select("_file").distinct().collect()}
+    return {path: size for path, size in files.items() if path.rpartition("/")[2] not in hit}
 
-    def value(column: str) -> str:
-        if column == "_inserted_at":
-            return "coalesce(old._inserted_at, new._inserted_at)"
-        return f"if(_takes_new, new.{column}, old.{column})" if column in replaced else column
 
-    joined = stored.alias("old").join(rows.alias("new"), list(key), "full")
-    decided = joined.selectExpr("*", f"{takes_new} AS _takes_new")
-    return decided.selectExpr(*(f"{value(column)} AS {column}" for column in stored.columns))
+def _combined(stored: DataFrame, rows: DataFrame, key: Sequence[str], update_when: Column) -> DataFrame:
+    """Per key the stored row or the new one. A column that the new rows lack keeps its stored value."""
+    takes_new = F.isnull(f"old.{INSERTED_AT}") | (F.isnotnull(f"new.{INSERTED_AT}") & update_when)
+    values = {name: f"if(_takes_new, new.{name}, old.{name})" for name in rows.columns if name not in key}
+    values[INSERTED_AT] = f"coalesce(old.{INSERTED_AT}, new.{INSERTED_AT})"
+    joined = stored.alias("old").join(rows.alias("new"), list(key), "full").select("*", takes_new.alias("_takes_new"))
+    return joined.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in stored.columns))
 
 
-def _clustered(rows: DataFrame, cluster_by: str | None) -> DataFrame:
+def _clustered(rows: DataFrame, cluster_by: Column | None) -> DataFrame:
     """Rebalancing splits a value that holds many rows over several files, and packs rare values together."""
     if cluster_by is None:
         return rows
-    labelled = rows.selectExpr("*", f"{cluster_by} AS _cluster")
+    labelled = rows.withColumn("_cluster", cluster_by)
     return labelled.hint("rebalance", "_cluster").sortWithinPartitions("_cluster").drop("_cluster")
 
 
-def _side(side: str, columns: Sequence[str]) -> str:
-    return f"struct({', '.join(f'{side}.{column}' for column in columns)})"
+def _side(side: str, columns: Sequence[str]) -> Column:
+    return F.struct(*(f"{side}.{column}" for column in columns))

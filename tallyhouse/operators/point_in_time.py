@@ -4,29 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.latest import latest_per_key
+
+_PERIOD = ("effective_from", "effective_to")
 
 
 def periods_in_force(versions: DataFrame, key: str, carried: Sequence[str]) -> DataFrame:
-    """Cut each key's ``[effective_from, effective_to)`` periods into pieces that do not overlap.
+    """Cut each key's ``[effective_from, effective_to)`` periods into pieces ``[_from, _until)`` that do not overlap.
 
     Source clocks stall and run backwards, so periods may overlap; a piece goes to the highest ``version_number``
-    that covers it. A key has at most one version per delivery date, which bounds the arrays.
+    that covers it. A key has at most one version per delivery date, which bounds its list of cuts.
     """
-    version = f"struct(version_number, effective_from, effective_to, struct({', '.join(carried)}) AS payload)"
-    per_key = versions.groupBy(key).agg(F.expr(f"sort_array(collect_list({version}), false) AS newest_first"))
-    cuts = "array_sort(array_compact(array_union(newest_first.effective_from, newest_first.effective_to)))"
-    owner = "get(filter(newest_first, v -> v.effective_from <= cut AND cut < v.effective_to), 0)"
-    piece = f"named_struct('_from', cut, '_until', get(cuts, i + 1), 'owner', {owner})"
-    return (
-        per_key.selectExpr("*", f"{cuts} AS cuts")
-        .selectExpr(key, f"inline(transform(cuts, (cut, i) -> {piece}))")
-        .where("owner IS NOT NULL")
-        .select(key, "_from", "_until", "owner.payload.*")
+    ends = (F.collect_set(end).over(Window.partitionBy(key)) for end in _PERIOD)
+    first, last = (F.array_position("cuts", F.col(end)).cast("int") for end in _PERIOD)
+    pieces = (
+        versions.where("effective_from < effective_to")
+        .withColumn("cuts", F.sort_array(F.array_union(*ends)))
+        .withColumn("cut", F.explode(F.sequence(first, last - 1)))
+        .selectExpr(key, "version_number AS _version", "cuts[cut - 1] AS _from", "cuts[cut] AS _until", *carried)
     )
+    return latest_per_key(pieces, [key, "_from"], ["_version"]).drop("_version")
 
 
 def join_as_of(facts: DataFrame, versions: DataFrame, key: str, instant: str, carried: Sequence[str]) -> DataFrame:
@@ -34,5 +35,5 @@ def join_as_of(facts: DataFrame, versions: DataFrame, key: str, instant: str, ca
 
     Overlaps are settled on the dimension's side, so the join never multiplies a fact and needs no clean-up shuffle.
     """
-    periods = periods_in_force(versions, key, carried)
-    return lookup(facts, periods, key, where=f"_from <= {instant} AND {instant} < _until").drop("_from", "_until")
+    is_in_force = (F.col("_from") <= F.col(instant)) & (F.col(instant) < F.col("_until"))
+    return lookup(facts, periods_in_force(versions, key, carried), key, where=is_in_force).drop("_from", "_until")

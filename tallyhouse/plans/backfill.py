@@ -8,31 +8,40 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from tallyhouse.feeds import INVENTORY, PRODUCTS, Feed
-from tallyhouse.functions.instants import utc_day
-from tallyhouse.plans.warehouse import Build, Warehouse
-from tallyhouse.session import in_parallel, local_frame
+from tallyhouse.parallel import in_parallel
+from tallyhouse.plans.build import Build, replay
+from tallyhouse.plans.warehouse import STAR_SCHEMA, STOCK_FACT, Warehouse
+from tallyhouse.session import local_frame
 from tallyhouse.sources.raw import RawTables
 
+# What the backfill tells of each build, as the table and the note that hold it.
+_REPORTED = {
+    "versions_inserted": ("dim_product", "rows_inserted"),
+    "versions_updated": ("dim_product", "rows_updated"),
+    "facts_inserted": (STOCK_FACT, "rows_inserted"),
+    "facts_updated": (STOCK_FACT, "rows_updated"),
+    "fact_count": (STOCK_FACT, "row_count"),
+    "unknown_count": (STOCK_FACT, "rows_unresolved"),
+}
+
 
 def replay_load_days(
-    warehouse: Warehouse, raw: RawTables, feeds: Iterable[Feed], tables: Collection[str]
+    warehouse: Warehouse, raw: RawTables, feeds: Iterable[Feed], tables: Collection[str] = STAR_SCHEMA
 ) -> dict[date, Build]:
     """Build ``tables`` once per UTC day on which one of the feeds was loaded, from the rows loaded until its end.
 
     Builds are labelled by their day, so a backfill that was stopped goes on after the last day it finished.
     """
-    days = sorted({utc_day(load.loaded_at) for loads in in_parallel(raw.spark, raw.loads, feeds) for load in loads})
+    days = sorted({loaded.day for of_feed in in_parallel(raw.spark, raw.load_days, feeds) for loaded in of_feed})
     states = {f"backfill {day}": raw.loaded_before(day + timedelta(days=1)) for day in days}
-    return dict(zip(days, warehouse.replay(states, tables)))
+    return dict(zip(days, replay(warehouse, states, tables)))
 
 
 def backfill_inventory(warehouse: Warehouse, raw: RawTables) -> DataFrame:
     """Backfill the product dimension and the inventory fact, and tell what each day's build wrote."""
-    builds = replay_load_days(warehouse, raw, [PRODUCTS, INVENTORY], ["fct_inventory_snapshot"])
-    rows = []
-    for day, build in builds.items():
-        versions, stock = (build.versions[name].notes for name in ("dim_product", "fct_inventory_snapshot"))
-        written = [notes[count] for notes in (versions, stock) for count in ("rows_inserted", "rows_updated")]
-        rows.append((day, *written, stock["row_count"], stock["rows_unresolved"]))
-    counts = ("versions_inserted", "versions_updated", "facts_inserted", "facts_updated", "fact_count", "unknown_count")
-    return local_frame(warehouse.spark, rows, ", ".join(["build_date date", *(f"{name} bigint" for name in counts)]))
+    builds = replay_load_days(warehouse, raw, [PRODUCTS, INVENTORY], [STOCK_FACT])
+    rows = [
+        (day, *(build.version(table).notes[note] for table, note in _REPORTED.values()))
+        for day, build in builds.items()
+    ]
+    return local_frame(warehouse.spark, rows, ", ".join(["build_date date", *(f"{name} bigint" for name in _REPORTED)]))

@@ -1,4 +1,8 @@
-"""Recovery drills: stop a job at its worst moment, start it again, and show what readers saw."""
+"""Recovery drills: stop a job at its worst moment, start it again, and show what readers saw.
+
+The worst moment is when rows are on storage but not yet recorded. Run the drills against a new cluster or file
+system before trusting it with the daily run.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +12,12 @@ from datetime import date
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.feeds import Feed
 from tallyhouse.functions.instants import instant, micros
 from tallyhouse.operators.joins import union_all
+from tallyhouse.plans.build import run_build
 from tallyhouse.plans.statistics import control_totals
 from tallyhouse.plans.warehouse import DIMENSIONS, SALES_FACTS, Warehouse
 from tallyhouse.sources.landing import LandingFolder
@@ -21,55 +27,57 @@ from tallyhouse.sources.table import Table
 from tallyhouse.streaming.arrivals import load_arrivals
 
 
-class Stopped(Exception):
+class DrillStop(Exception):
     """The stop that a drill causes."""
 
 
-def restart_load(spark: SparkSession, path: str, landing: LandingFolder, uploads: DataFrame, stop_at: date) -> RawZone:
-    """Load uploads as a stream into the raw zone under ``path``, with one stop.
+def restart_load(spark: SparkSession, path: str, uploads: DataFrame, stop_at: date) -> RawZone:
+    """Land uploads and load them as a stream, under ``path``, with one stop.
 
     The uploads before ``stop_at`` are written, but the stream dies before its checkpoint records them, so the
     restart is handed the same files again. It goes on with the rest, and a last run finds nothing new.
     """
-    zone, checkpoint = f"{path}/raw", f"{path}/checkpoint"
-    is_early = f"uploaded_at < {instant(micros(stop_at))}"
+    landing, zone, checkpoint = LandingFolder(spark, f"{path}/landing"), f"{path}/raw", f"{path}/checkpoint"
+    is_early = F.col("uploaded_at") < instant(micros(stop_at))
     landing.land(uploads.where(is_early))
     try:
         load_arrivals(landing, _ZoneThatStops(spark, zone), checkpoint).awaitTermination()
     except StreamingQueryException as error:
-        if Stopped.__name__ not in str(error):
+        if DrillStop.__name__ not in str(error):
             raise
 
-    landing.land(uploads.where(f"NOT {is_early}"))
+    landing.land(uploads.where(~is_early))
     for _ in range(2):
         load_arrivals(landing, RawZone(spark, zone), checkpoint).awaitTermination()
     return RawZone(spark, zone)
 
 
 def restart_build(spark: SparkSession, path: str, earlier: RawTables, raw: RawTables) -> DataFrame:
-    """Build from ``earlier``, then stop the build from ``raw`` halfway through writing the order lines, and resume it.
+    """Build from ``earlier``, then stop the build from ``raw`` while it writes the order lines, and resume it.
 
-    Returns the control totals that a reader finds at the stages 'stopped' and 'resumed'.
+    Returns the control totals that a reader finds at the stages 'stopped' and 'resumed'. Every stage opens the
+    warehouse anew, so that it knows only what is stored.
     """
-    Warehouse(spark, path).build(earlier)
-    with suppress(Stopped):
-        _WarehouseThatStops(spark, path).build(raw, (*DIMENSIONS, *SALES_FACTS), label="drill")
+    run_build(Warehouse(spark, path), earlier)
+    with suppress(DrillStop):
+        run_build(_WarehouseThatStops(spark, path), raw, (*DIMENSIONS, *SALES_FACTS), label="drill")
     stages = {"stopped": control_totals(Warehouse(spark, path))}
-    Warehouse(spark, path).build(raw, label="drill")
+    run_build(Warehouse(spark, path), raw, label="drill")
     stages["resumed"] = control_totals(Warehouse(spark, path))
-    return union_all(totals.selectExpr(f"'{stage}' AS stage", "*") for stage, totals in stages.items())
+    return union_all(totals.select(F.lit(stage).alias("stage"), "*") for stage, totals in stages.items())
 
 
 class _ZoneThatStops(RawZone):
     def load_files(self, landed: Mapping[Feed, Mapping[str, str]]) -> dict[Feed, Load]:
         super().load_files(landed)
-        raise Stopped
+        raise DrillStop
 
 
 class _TableThatStops(Table):
     def write_files(self, rows: DataFrame) -> dict[str, int]:
-        super().write_files(rows.sample(0.5))
-        raise Stopped
+        """Leave files with part of the rows behind, as a writer that is killed does."""
+        super().write_files(rows.where("is_cancelled"))
+        raise DrillStop
 
 
 class _WarehouseThatStops(Warehouse):

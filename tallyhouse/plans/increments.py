@@ -1,8 +1,7 @@
 """What an incremental build has to look at.
 
-A fact row is written if it was loaded after the fact's high-water mark, or if it is stored on an unknown member.
-These functions narrow the input to the keys that can qualify, ahead of typing, deduplication and the dimension
-joins, so that a build shuffles about one day of data instead of the whole history.
+A fact row is due if it was loaded after the fact's high-water mark, or if it is stored on an unknown member. These
+functions narrow the input to the keys that can be due, ahead of typing, deduplication and the dimension joins.
 
 They rely on what the loader guarantees: a later load has a later ``_loaded_at``.
 """
@@ -11,22 +10,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.feeds import FILE_NAME, INVENTORY, LOADED_AT, ROW_NUMBER
+from tallyhouse.feeds import INVENTORY, LOADED_AT
 from tallyhouse.functions.instants import instant
+from tallyhouse.functions.records import any_of
 from tallyhouse.models import current
-from tallyhouse.models.facts import unresolved
+from tallyhouse.models.facts import SOURCE_LOADED_AT
 from tallyhouse.operators.joins import having_key_in, union_all
-from tallyhouse.operators.merge import outranks
-from tallyhouse.sources.raw import LoadSpan, loaded_after
+from tallyhouse.sources.raw import LoadDay, loaded_after
 
+# Finding the touched orders takes a pass of its own, which pays while at most this share of the rows is new.
+SMALL_INCREMENT = 0.1
 
-def loads_reaching(rows: DataFrame, loads: Sequence[LoadSpan], since: date) -> DataFrame:
-    """The rows of the loads that hold a delivery from ``since`` on. The filter lets the scan skip the other files."""
-    needed = ", ".join(instant(load.loaded_at) for load in loads if load.latest >= since)
-    return rows.where(f"{LOADED_AT} IN ({needed})")
+
+def earliest_new_delivery(days: Sequence[LoadDay], mark: int) -> date | None:
+    """A delivery date that no row loaded after ``mark`` precedes, or None if there is no such row."""
+    return min((day.earliest_delivery for day in days if day.last_loaded_at > mark), default=None)
+
+
+def loads_reaching(days: Sequence[LoadDay], since: date) -> Column:
+    """A filter for the loads that hold a delivery from ``since`` on, by which the scan skips the other files."""
+    runs = (list(run) for is_needed, run in groupby(days, lambda day: day.latest_delivery >= since) if is_needed)
+    loaded_at = F.col(LOADED_AT)
+    return any_of(loaded_at.between(instant(run[0].first_loaded_at), instant(run[-1].last_loaded_at)) for run in runs)
+
+
+def is_small(days: Sequence[LoadDay], mark: int) -> bool:
+    """Whether few of a table's rows were loaded after ``mark``."""
+    new_rows = sum(day.rows for day in days if day.last_loaded_at > mark)
+    return new_rows <= SMALL_INCREMENT * sum(day.rows for day in days)
+
+
+def is_newly_loaded(mark: int) -> Column:
+    return F.col(SOURCE_LOADED_AT) > instant(mark)
 
 
 def touched_sales(
@@ -35,7 +55,7 @@ def touched_sales(
     """All typed rows of the orders that are new or ``retried``, and of every line that one of them ever had.
 
     Such a line may since have moved to an order outside this set. It then comes out without a header, but it is
-    neither new nor retried, so it does not replace its stored row.
+    neither new nor retried, so it is not due.
     """
     new_lines = loaded_after(lines, mark)
     orders = union_all(rows.select("order_id") for rows in (loaded_after(headers, mark), new_lines, *retried))
@@ -47,26 +67,11 @@ def touched_sales(
     return having_key_in(headers, orders, "order_id"), having_key_in(lines, line_ids, "order_line_id")
 
 
-def touched_counts(counts: DataFrame, retried: DataFrame, mark: int) -> DataFrame:
+def touched_counts(counts: DataFrame, mark: int, retried: DataFrame) -> DataFrame:
     """The best of the new and the ``retried`` stock counts, per key.
 
     A stored fact row is the winner among all earlier loads, so it stands in for them and no old raw row is read.
     """
-    as_counts = retried.selectExpr(
-        *INVENTORY.content,
-        INVENTORY.changed_at,
-        "NULL AS delivery_date",
-        f"NULL AS {FILE_NAME}",
-        f"NULL AS {ROW_NUMBER}",
-        f"_source_loaded_at AS {LOADED_AT}",
-    )
-    return current.with_inventory_id(current.winners(loaded_after(counts, mark).union(as_counts), INVENTORY))
-
-
-def replaces_stored(fact: str, mark: int) -> str:
-    """When a row derived from the touched input replaces the stored one, as a merge condition."""
-    if fact == "fct_inventory_snapshot":
-        is_newer = outranks([INVENTORY.changed_at, "_source_loaded_at"])
-    else:
-        is_newer = f"new._source_loaded_at > {instant(mark)}"
-    return f"{is_newer} OR {unresolved(fact, 'old.')}"
+    as_counts = retried.select(*INVENTORY.content, INVENTORY.changed_at, F.col(SOURCE_LOADED_AT).alias(LOADED_AT))
+    candidates = loaded_after(counts, mark).unionByName(as_counts, allowMissingColumns=True)
+    return current.with_inventory_id(current.winners(candidates, INVENTORY))

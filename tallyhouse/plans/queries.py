@@ -6,22 +6,22 @@ loaded before it, and a last build sees all.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models.catalog import Models
 from tallyhouse.models.dimensions import CUSTOMER
+from tallyhouse.parallel import together
 from tallyhouse.plans import backfill, drills, repair, statistics
+from tallyhouse.plans.build import Build, replay, run_build
 from tallyhouse.plans.daily import Site, build_and_test
-from tallyhouse.plans.warehouse import STAR_SCHEMA, Build, Warehouse
+from tallyhouse.plans.warehouse import STAR_SCHEMA, Warehouse
 from tallyhouse.quality import monitoring
 from tallyhouse.reports import sales
-from tallyhouse.session import materialize, together, work_folder
+from tallyhouse.session import work_folder
 from tallyhouse.sources.landing import read_uploads
 from tallyhouse.sources.raw import WEEKLY_CUTOFFS, RawTables
-from tallyhouse.sources.table import Table
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,13 +33,13 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each of three successive builds inserts and rewrites in each table."""
-    return statistics.write_counts(*_replayed(spark, data_dir, STAR_SCHEMA))
+    return statistics.write_counts(_replayed(spark, data_dir, STAR_SCHEMA))
 
 
 def warehouse_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """On top of a warehouse built from the raw tables, run one day from the uploads and report daily sales."""
-    site = Site(spark, work_folder(spark, "site"))
-    together(spark, lambda: site.raw.adopt(data_dir), lambda: site.warehouse.build(RawTables.in_folder(spark, data_dir)))
+    site, raw = Site(spark, work_folder(spark, "site")), RawTables.in_folder(spark, data_dir)
+    together(spark, lambda: site.raw.adopt(data_dir), lambda: run_build(site.warehouse, raw))
     return sales.daily_summary(site.run_daily(read_uploads(spark, data_dir)).models)
 
 
@@ -52,9 +52,8 @@ def warehouse_build_restart(spark: SparkSession, data_dir: str, cutoff: date = W
 def load_restart(spark: SparkSession, data_dir: str, stop_at: date = date(2026, 1, 7)) -> DataFrame:
     """Rows and loads per file in the raw tables, after a streaming load that was stopped and restarted."""
     path = work_folder(spark, "site")
-    site = Site(spark, path)
-    site.raw.adopt(data_dir)
-    zone = drills.restart_load(spark, path, site.landing, read_uploads(spark, data_dir), stop_at)
+    Site(spark, path).raw.adopt(data_dir)
+    zone = drills.restart_load(spark, path, read_uploads(spark, data_dir), stop_at)
     return monitoring.load_history(zone.tables())
 
 
@@ -97,41 +96,41 @@ def merge_added_column(spark: SparkSession, data_dir: str, cutoff: date = WEEKLY
     """The order fact after a second build adds ``source_system``, which only the rows it writes get."""
     raw, warehouse = RawTables.in_folder(spark, data_dir), _new_warehouse(spark)
     narrower = Warehouse(spark, warehouse.path, omit={"fct_orders": ["source_system"]})
-    builds = [narrower.build(raw.loaded_before(cutoff), ["fct_orders"]), warehouse.build(raw, ["fct_orders"])]
-    return statistics.with_build_numbers(warehouse, "fct_orders", builds).select(
+    builds = [run_build(narrower, raw.loaded_before(cutoff), ["fct_orders"]), run_build(warehouse, raw, ["fct_orders"])]
+    return statistics.with_build_numbers(builds, "fct_orders").select(
         "order_id", "customer_key", "order_status", "total_amount", "source_system", "inserted_build", "updated_build"
     )
 
 
 def repair_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that three builds stored on an unknown member, and when they were repaired."""
-    return repair.unresolved_lines(*_replayed(spark, data_dir, ["fct_order_lines"]))
+    return repair.unresolved_lines(_replayed(spark, data_dir, ["fct_order_lines"]))
 
 
 def repoint_backdated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """After three builds, rewrite and list the order lines that are pinned to overturned versions."""
-    warehouse, _ = _replayed(spark, data_dir, ["fct_order_lines"])
-    return repair.repoint_order_lines(warehouse)
+    return repair.repoint_order_lines(_replayed(spark, data_dir, ["fct_order_lines"])[-1].warehouse)
 
 
 def customer_history_changes(spark: SparkSession, data_dir: str, cutoff: date = WEEKLY_CUTOFFS[0]) -> DataFrame:
     """Store customer history as of the cutoff, bring it up to date, and list the versions that changed."""
-    raw, table = RawTables.in_folder(spark, data_dir), Table(spark, work_folder(spark, "history"))
-    old, new = Models(raw.loaded_before(cutoff)).customers_history, Models(raw).customers_history
-    _, new = together(spark, lambda: repair.publish_history(table, CUSTOMER, old), lambda: materialize(new))
-    return repair.publish_history(table, CUSTOMER, new)
+    old, new = _replayed(spark, data_dir, [CUSTOMER.history_name], [cutoff])
+    published = new.warehouse.table("customer_versions")
+    repair.publish_history(published, CUSTOMER, old.read(CUSTOMER.history_name))
+    return repair.publish_history(published, CUSTOMER, new.read(CUSTOMER.history_name))
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, work_folder(spark, "warehouse"))
 
 
-def _replayed(spark: SparkSession, data_dir: str, tables: Collection[str]) -> tuple[Warehouse, list[Build]]:
-    warehouse, raw = _new_warehouse(spark), RawTables.in_folder(spark, data_dir)
-    states = {f"before {cutoff or 'now'}": raw.loaded_before(cutoff) for cutoff in (*WEEKLY_CUTOFFS, None)}
-    return warehouse, warehouse.replay(states, tables)
+def _replayed(
+    spark: SparkSession, data_dir: str, tables: Collection[str], cutoffs: Sequence[date] = WEEKLY_CUTOFFS
+) -> list[Build]:
+    raw = RawTables.in_folder(spark, data_dir)
+    states = {f"before {cutoff or 'now'}": raw.loaded_before(cutoff) for cutoff in (*cutoffs, None)}
+    return replay(_new_warehouse(spark), states, tables)
 
 
 def _merged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    warehouse, builds = _replayed(spark, data_dir, [name])
-    return statistics.with_build_numbers(warehouse, name, builds)
+    return statistics.with_build_numbers(_replayed(spark, data_dir, [name]), name)

@@ -1,4 +1,4 @@
-"""Late data: follow facts that wait for a dimension, re-point facts that history has overturned, and publish history."""
+"""Late data: follow facts that wait for a dimension, re-point facts that history has overturned, publish history."""
 
 from __future__ import annotations
 
@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.records import any_of
 from tallyhouse.models import facts
 from tallyhouse.models.dimensions import CUSTOMER, PRODUCT, VersionedDimension
 from tallyhouse.operators.comparison import differences
 from tallyhouse.operators.joins import having_key_in, union_all
 from tallyhouse.operators.merge import replace_groups
-from tallyhouse.plans.warehouse import Build, Warehouse
+from tallyhouse.plans.build import Build
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import materialize
 from tallyhouse.sources.table import Table
 
@@ -21,18 +23,19 @@ _PINNED = ("customer_key", "product_key", "cost_amount")
 _SEEN_DATES = ("first_seen_delivery_date", "last_seen_delivery_date")
 
 
-def unresolved_lines(warehouse: Warehouse, builds: Sequence[Build]) -> DataFrame:
+def unresolved_lines(builds: Sequence[Build]) -> DataFrame:
     """The order lines that one of ``builds`` left on an unknown member, and the first later build that did not."""
     sightings = union_all(
-        warehouse.read(_LINES, build).where(facts.unresolved(_LINES)).selectExpr("order_line_id", f"{number} AS build")
+        build.read(_LINES).where(facts.is_unresolved(_LINES)).select("order_line_id", F.lit(number).alias("build"))
         for number, build in enumerate(builds, 1)
     )
-    waiting = sightings.groupBy("order_line_id").agg(F.expr("collect_list(build) AS builds"))
-    resolved = f"array_min(array_except(sequence(array_min(builds), {len(builds)}), builds))"
-    return waiting.join(warehouse.read(_LINES, builds[-1]), "order_line_id").selectExpr(
+    waiting = sightings.groupBy("order_line_id").agg(F.collect_list("build").alias("unresolved_after"))
+    first = F.array_min("unresolved_after")
+    resolved_after = F.array_except(F.sequence(first, F.lit(len(builds))), "unresolved_after")
+    return waiting.join(builds[-1].read(_LINES), "order_line_id").select(
         "order_line_id",
-        "array_min(builds) AS first_unknown_build",
-        f"{resolved} AS resolved_build",
+        first.alias("first_unknown_build"),
+        F.array_min(resolved_after).alias("resolved_build"),
         "customer_id",
         "product_id",
         *_PINNED,
@@ -46,12 +49,12 @@ def repoint_order_lines(warehouse: Warehouse) -> DataFrame:
     what was in force. The stored line holds all that matching needs, so no raw row is read.
     """
     customers, products = (each.dimension(warehouse.read(each.history_name)) for each in (CUSTOMER, PRODUCT))
-    stored = warehouse.read(_LINES).withColumnsRenamed({name: f"old_{name}" for name in _PINNED}).drop("margin_amount")
+    stored = warehouse.read(_LINES).withColumnsRenamed({name: f"old_{name}" for name in _PINNED})
     rematched = facts.costed(facts.with_customer(stored, customers), products)
-    moved = materialize(rematched.where(" OR ".join(f"old_{name} IS DISTINCT FROM {name}" for name in _PINNED)))
-    warehouse.upsert(_LINES, moved.select(*facts.ORDER_LINE_COLUMNS))
-    sides = (column for name in _PINNED for column in (f"old_{name}", f"{name} AS new_{name}"))
-    return moved.selectExpr("order_line_id", "order_date", *sides)
+    moved = materialize(rematched.where(any_of(~F.equal_null(f"old_{name}", name) for name in _PINNED)))
+    warehouse.merge(_LINES, moved.select(*facts.ORDER_LINE_COLUMNS))
+    sides = (side for name in _PINNED for side in (f"old_{name}", F.col(name).alias(f"new_{name}")))
+    return moved.select("order_line_id", "order_date", *sides)
 
 
 def publish_history(table: Table, dimension: VersionedDimension, history: DataFrame) -> DataFrame | None:

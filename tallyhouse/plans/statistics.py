@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import money, money_sum
+from tallyhouse.functions.arithmetic import MONEY, money_sum
 from tallyhouse.functions.instants import instant
-from tallyhouse.models.dimensions import UNKNOWN_KEY
+from tallyhouse.functions.records import any_of
+from tallyhouse.models.dimensions import CUSTOMER, PRODUCT, UNKNOWN_KEY
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.merge import STAMPS
-from tallyhouse.plans.warehouse import KEYS, STAR_SCHEMA, Build, Warehouse
+from tallyhouse.operators.merge import INSERTED_AT, STAMPS, UPDATED_AT
+from tallyhouse.plans.build import Build
+from tallyhouse.plans.warehouse import KEYS, STAR_SCHEMA, Warehouse
 from tallyhouse.session import local_frame
 
 CONTROL_AMOUNTS = {
@@ -22,76 +24,78 @@ CONTROL_AMOUNTS = {
 }
 
 
-def write_counts(warehouse: Warehouse, builds: Sequence[Build]) -> DataFrame:
+def write_counts(builds: Sequence[Build]) -> DataFrame:
     """Per build, counted from 1, and table: the rows it inserted and rewrote, and the rows stored afterwards."""
     counts = ("rows_inserted", "rows_updated", "row_count")
     rows = [
-        (number, name, *(build.versions[name].notes[count] for count in counts))
+        (number, name, *(build.version(name).notes[count] for count in counts))
         for number, build in enumerate(builds, 1)
         for name in STAR_SCHEMA
-        if name in build.versions
     ]
     schema = ", ".join(["build_number int", "table_name string", *(f"{count} bigint" for count in counts)])
-    return local_frame(warehouse.spark, rows, schema)
+    return local_frame(builds[0].warehouse.spark, rows, schema)
 
 
-def control_totals(warehouse: Warehouse, build: Build | None = None) -> DataFrame:
+def control_totals(warehouse: Warehouse) -> DataFrame:
     """Per table, as read back from storage: its rows, those on an unknown member, and the sum of its main amount."""
 
     def measured(name: str) -> DataFrame:
-        rows = warehouse.read(name, build)
-        keys = [key for key in ("customer_key", "product_key") if key in rows.columns]
-        is_unknown = " OR ".join(f"{key} = '{UNKNOWN_KEY}'" for key in keys) or "false"
-        return rows.selectExpr(
-            f"'{name}' AS table_name",
-            "count(*) AS row_count",
-            f"count_if({is_unknown}) AS unknown_count",
-            f"{money_sum(CONTROL_AMOUNTS.get(name, 'CAST(NULL AS int)'))} AS control_amount",
+        rows = warehouse.read(name)
+        is_unknown = any_of(F.col(key) == UNKNOWN_KEY for key in (CUSTOMER.key, PRODUCT.key) if key in rows.columns)
+        return rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(is_unknown).alias("unknown_count"),
+            money_sum(_control_amount(name)).alias("control_amount"),
         )
 
     return union_all(map(measured, STAR_SCHEMA))
 
 
-def business_changes(warehouse: Warehouse, builds: Sequence[Build]) -> DataFrame:
-    """Per run, counted from 1, and table: its rows and control amount, the keys that the run added, and the stored
-    rows whose business values it changed. The first run is compared with an empty warehouse.
+def business_changes(builds: Sequence[Build]) -> DataFrame:
+    """Per run, counted from 1, and table: its rows and control amount, and what the run added and changed.
 
-    The tables themselves are compared, so this checks the merges instead of repeating their counts.
+    A stored row counts as changed if one of its business values differs from the run before. The tables themselves
+    are compared, so this checks the merges instead of repeating their counts.
     """
-
-    def compared(name: str) -> DataFrame:
-        runs = [warehouse.read(name, build) for build in builds]
-        business = ", ".join(column for column in runs[0].columns if not column.startswith("_"))
-        amount = money(CONTROL_AMOUNTS.get(name, "NULL"))
-        sides = union_all(
-            rows.selectExpr(*KEYS[name], f"struct({business}) AS values", f"{amount} AS amount", f"{number} AS stored_by")
-            for number, rows in enumerate(runs, 1)
-        )
-        in_order = f"OVER (PARTITION BY {', '.join(KEYS[name])} ORDER BY stored_by)"
-        return sides.selectExpr(
-            f"'{name}' AS table_name",
-            "stored_by AS run_number",
-            "amount",
-            f"lag(values) {in_order} IS NULL AS is_new",
-            f"lag(values) {in_order} <> values AS is_changed",
+    tallies = (
+        union_all(_compared_with_run_before(builds, name) for name in STAR_SCHEMA)
+        .groupBy("run_number", "table_name")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if("is_new").alias("rows_inserted"),
+            F.count_if("is_changed").alias("rows_changed"),
+            money_sum("amount").alias("control_amount"),
         )
-
-    tallies = union_all(map(compared, STAR_SCHEMA)).groupBy("run_number", "table_name").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count_if(is_new) AS rows_inserted"),
-        F.expr("count_if(is_changed) AS rows_changed"),
-        F.expr(f"{money_sum('amount')} AS control_amount"),
     )
     every_table = [(number, name) for number in range(1, len(builds) + 1) for name in STAR_SCHEMA]
-    listed = local_frame(warehouse.spark, every_table, "run_number int, table_name string")
+    listed = local_frame(tallies.sparkSession, every_table, "run_number int, table_name string")
     return listed.join(tallies, listed.columns, "left").fillna(0, ["row_count", "rows_inserted", "rows_changed"])
 
 
-def with_build_numbers(warehouse: Warehouse, name: str, builds: Sequence[Build]) -> DataFrame:
-    """A table after the last of ``builds``, with the first and last build that wrote each row in place of its stamps."""
-    stamps = f"array({', '.join(instant(build.versions[name].notes['written_at']) for build in builds)})"
-    return warehouse.read(name, builds[-1]).selectExpr(
-        f"* EXCEPT ({', '.join(STAMPS)})",
-        f"CAST(array_position({stamps}, _inserted_at) AS int) AS inserted_build",
-        f"CAST(array_position({stamps}, _updated_at) AS int) AS updated_build",
+def with_build_numbers(builds: Sequence[Build], name: str) -> DataFrame:
+    """A table after the last of ``builds``, with the first and last build that wrote each row for its stamps."""
+    stamps = F.array(*(instant(build.version(name).notes["written_at"]) for build in builds))
+    numbers = {
+        "inserted_build": F.array_position(stamps, F.col(INSERTED_AT)).cast("int"),
+        "updated_build": F.array_position(stamps, F.col(UPDATED_AT)).cast("int"),
+    }
+    return builds[-1].read(name).withColumns(numbers).drop(*STAMPS)
+
+
+def _compared_with_run_before(builds: Sequence[Build], name: str) -> DataFrame:
+    """One row per run and stored row of a table. A key's window holds one row per run."""
+    runs = union_all(build.read(name).withColumn("run_number", F.lit(n)) for n, build in enumerate(builds, 1))
+    values = F.struct(*(column for column in runs.columns if column != "run_number" and not column.startswith("_")))
+    before = F.lag(values).over(Window.partitionBy(*KEYS[name]).orderBy("run_number"))
+    return runs.withColumn("before", before).select(
+        "run_number",
+        F.lit(name).alias("table_name"),
+        _control_amount(name).alias("amount"),
+        F.isnull("before").alias("is_new"),
+        (F.col("before") != values).alias("is_changed"),
     )
+
+
+def _control_amount(name: str) -> Column:
+    return (F.col(CONTROL_AMOUNTS[name]) if name in CONTROL_AMOUNTS else F.lit(None)).cast(MONEY)

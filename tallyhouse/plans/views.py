@@ -1,28 +1,57 @@
-"""Offer the warehouse to SQL users."""
+"""Offer the warehouse to SQL users.
+
+A view is computed when it is queried, from the table versions that its models were opened on.
+"""
 
 from __future__ import annotations
 
-from tallyhouse.feeds import FEEDS
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.feeds import FEEDS, ORDER_HEADERS
 from tallyhouse.models.catalog import SOURCES, Models
-from tallyhouse.quality import issues
-from tallyhouse.reports import inventory, sales
-
-
-def create_views(models: Models) -> list[str]:
-    """Register the raw tables, every model, the reports and the issue log as temporary views, and name them.
-
-    A view is computed when it is queried, from the table versions that ``models`` was opened on.
-    """
-    issue_log = issues.find(models)
-    views = {
-        **{feed.raw_table: models.raw[feed] for feed in FEEDS},
-        **{name: models[name] for name in SOURCES},
-        "rpt_daily_sales": sales.daily_sales(models),
-        "rpt_inventory_position": inventory.position(models),
-        "sales_daily_summary": sales.daily_summary(models),
-        "dq_issues": issue_log,
-        "dq_summary": issues.summary(issue_log),
-    }
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    return list(views)
+from tallyhouse.quality import audits, issues, monitoring, table_tests
+from tallyhouse.reports import inventory, sales, trails
+
+type View = Callable[[Models], DataFrame]
+
+# What every build offers: the raw tables, the models, the main reports and the issue log.
+CORE_VIEWS: dict[str, View] = {
+    **{feed.raw_table: lambda models, feed=feed: models.raw[feed] for feed in FEEDS},
+    **{name: lambda models, name=name: models[name] for name in SOURCES},
+    "rpt_daily_sales": sales.daily_sales,
+    "rpt_inventory_position": inventory.position,
+    "sales_daily_summary": sales.daily_summary,
+    "dq_issues": issues.find,
+    "dq_summary": lambda models: issues.summary(models.spark.table("dq_issues")),
+}
+
+FURTHER_VIEWS: dict[str, View] = {
+    "sales_by_brand_category": sales.by_brand_category,
+    "sales_by_status": sales.by_status,
+    "sales_by_weekday": sales.by_weekday,
+    "sales_tier_then_vs_now": sales.tier_then_vs_now,
+    "sales_top_products": sales.top_products,
+    "inv_by_location": inventory.by_location,
+    "inv_by_brand_category": inventory.by_brand_category,
+    "inv_day_over_day": inventory.day_over_day,
+    "inv_attention": inventory.attention,
+    "product_price_trail": trails.product_prices,
+    "customer_change_trail": trails.customer_changes,
+    "acceptance_checks": audits.acceptance,
+    "dq_received_vs_kept": audits.received_vs_kept,
+    "dq_subtotal_convention": audits.subtotal_conventions,
+    "dq_trace_to_source": lambda models: audits.repeated_orders(models.raw[ORDER_HEADERS]),
+    "orphaned_references": table_tests.orphaned_references,
+    "load_history": lambda models: monitoring.load_history(models.raw),
+    "delivery_calendar_check": lambda models: monitoring.delivery_calendar(models.raw),
+    "delivery_volume_change": monitoring.volume_change,
+    "dq_jump_alerts": monitoring.jump_alerts,
+}
+
+
+def create_views(models: Models, further: Iterable[str] = ()) -> None:
+    """Register ``CORE_VIEWS``, and the named ones of ``FURTHER_VIEWS``, as temporary views."""
+    for name, view in (CORE_VIEWS | {name: FURTHER_VIEWS[name] for name in further}).items():
+        view(models).createOrReplaceTempView(name)

@@ -1,36 +1,27 @@
-"""The stored star schema, and the build that keeps it up to date.
-
-A build advances the two histories, merges the dimensions and then merges the facts. A table that is absent is built
-in full. Every table is published in one step and remembers which builds it has been through, so a build that was
-stopped is resumed by starting it again under the same label.
-"""
+"""The stored star schema: its tables, their keys, and how rows are merged into them."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from contextlib import closing
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.feeds import INVENTORY, ORDER_HEADERS, ORDER_LINES
-from tallyhouse.models import current, dimensions, facts
-from tallyhouse.models.catalog import Models, StoredModels, upstream_of
-from tallyhouse.models.dimensions import CUSTOMER, PRODUCT
+from tallyhouse.feeds import INVENTORY
+from tallyhouse.models.catalog import StoredModels
+from tallyhouse.models.dimensions import CALENDAR_END
+from tallyhouse.models.facts import SOURCE_LOADED_AT, is_unresolved
 from tallyhouse.operators.merge import differs, upsert
-from tallyhouse.plans import increments
-from tallyhouse.session import in_parallel, materialize, one_ahead, shared_folder, together
-from tallyhouse.sources.files import ScratchFolder
-from tallyhouse.sources.raw import RawTables, loaded_after
+from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.table import Table, Version
 
 HISTORIES = ("customers_history", "products_history")
 DIMENSIONS = ("dim_customer", "dim_product", "dim_location", "dim_date")
 SALES_FACTS = ("fct_order_lines", "fct_orders")
-FACTS = (*SALES_FACTS, "fct_inventory_snapshot")
+STOCK_FACT = "fct_inventory_snapshot"
+FACTS = (*SALES_FACTS, STOCK_FACT)
 STAR_SCHEMA = (*DIMENSIONS, *FACTS)
 
 KEYS = {
@@ -42,17 +33,6 @@ KEYS = {
     "fct_orders": ("order_id",),
     "fct_inventory_snapshot": INVENTORY.key,
 }
-_FACT_DATES = {"fct_order_lines": "order_date", "fct_orders": "order_date", "fct_inventory_snapshot": "snapshot_date"}
-_VERSIONED = {name: each for each in (CUSTOMER, PRODUCT) for name in (each.history_name, each.table_name)}
-
-
-@dataclass
-class Build:
-    """One build: the raw tables it saw, and the version in which it left each stored table."""
-
-    label: str
-    models: Models
-    versions: dict[str, Version] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -67,12 +47,12 @@ class Warehouse:
         spark: SparkSession,
         path: str,
         omit: Mapping[str, Sequence[str]] | None = None,
-        calendar_end: date = dimensions.CALENDAR_END,
+        calendar_end: date = CALENDAR_END,
     ):
         self.spark = spark
         self.path = path
+        self.calendar_end = calendar_end
         self._omit = omit or {}
-        self._calendar_end = calendar_end
         self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:
@@ -80,147 +60,44 @@ class Warehouse:
             self._tables[name] = Table(self.spark, f"{self.path}/{name}")
         return self._tables[name]
 
-    def read(self, name: str, build: Build | None = None) -> DataFrame:
-        """A table as it is now, or as a build left it."""
-        return self.table(name).read(build.versions[name] if build else None)
+    def read(self, name: str) -> DataFrame:
+        """A table as it is now."""
+        return self.table(name).read()
 
     def models(self, raw: RawTables) -> StoredModels:
         """All models, with the stored ones read from storage."""
         return StoredModels(raw, **{name: self.read(name) for name in (*HISTORIES, *STAR_SCHEMA)})
 
-    def build(self, raw: RawTables, tables: Collection[str] = STAR_SCHEMA, label: str | None = None) -> Build:
-        """Bring ``tables``, and the stored tables they are computed from, up to date with the raw tables."""
-        return self.replay({label or uuid.uuid4().hex: raw}, tables)[0]
+    def noted(self, name: str, note: str) -> Any:
+        """A note of a table's current version, or None if the table is absent."""
+        version = self.table(name).latest()
+        return version.notes.get(note) if version else None
 
-    def replay(self, states: Mapping[str, RawTables], tables: Collection[str] = STAR_SCHEMA) -> list[Build]:
-        """Run one build per labelled state of the raw tables, in order.
+    def high_water_mark(self, fact: str) -> int | None:
+        """The greatest ``_source_loaded_at`` that a fact has stored, or None if it is absent or empty."""
+        return self.noted(fact, "high_water_mark")
 
-        Each step reads the versions that its own build published. So the dimensions of the next build can be merged
-        while the facts of this one still are, with the same results as if the builds ran one by one.
-        """
-        wanted = set(tables).union(*map(upstream_of, tables))
-        builds = [Build(label, Models(raw)) for label, raw in states.items()]
-
-        def run(build: Build, names: Sequence[str], step: Callable[..., Version]) -> Build:
-            in_parallel(self.spark, lambda name: self._once(build, name, step), [n for n in names if n in wanted])
-            return build
-
-        histories = one_ahead(self.spark, (run(build, HISTORIES, self._advance_history) for build in builds))
-        merged = one_ahead(self.spark, (run(build, DIMENSIONS, self._merge_dimension) for build in histories))
-        with closing(histories), closing(merged):
-            for build in builds:
-                with ScratchFolder(self.spark, shared_folder(self.spark)) as scratch:
-                    pending = [name for name in SALES_FACTS if name in wanted and not self._has_run(name, build)]
-                    _, sold = together(self.spark, merged.__next__, lambda: self._sales(build, pending, scratch.path))
-                    run(build, FACTS, lambda *step, **notes: self._merge_fact(sold, *step, **notes))
-        return builds
-
-    def upsert(self, name: str, rows: DataFrame, update_when: str = "true", **notes: Any) -> Version:
-        """Merge rows into a dimension or fact. A dimension writes only those that are new or have changed.
-
-        Facts are clustered by date, as a day's changes mostly concern the last few days. Unresolved rows are kept
-        together instead, or their daily retry would rewrite the files of every date.
-        """
+    def merge(self, name: str, rows: DataFrame, **options: Any) -> Version:
+        """Merge rows into a dimension or fact on its key. ``options`` go to ``upsert``, ahead of the table's own."""
         if name in self._omit:
             rows = rows.drop(*self._omit[name])
-        if name in DIMENSIONS:
-            changed = differs([column for column in rows.columns if column not in KEYS[name]])
-            return upsert(self.table(name), rows, KEYS[name], changed, **notes)
-        return upsert(
-            self.table(name),
-            rows,
-            KEYS[name],
-            update_when,
-            cluster_by=f"if({facts.unresolved(name)}, NULL, {_FACT_DATES[name]})",
-            watermark="_source_loaded_at",
-            # A build rewrites every unresolved row, so after a build this counts all of them.
-            tallies={"rows_unresolved": facts.unresolved(name)},
-            **notes,
-        )
-
-    def _has_run(self, name: str, build: Build) -> bool:
-        return build.label in _builds(self.table(name).latest())
-
-    def _once(self, build: Build, name: str, step: Callable[..., Version]) -> None:
-        table = self.table(name)
-        base = table.latest()
-        done = _builds(base)
-        if build.label in done:
-            build.versions[name] = table.version(done[build.label])
-        else:
-            build.versions[name] = step(build, name, base, builds=done | {build.label: base.number + 1 if base else 1})
-
-    def _advance_history(self, build: Build, name: str, base: Version | None, **notes: Any) -> Version:
-        dimension, raw, table = _VERSIONED[name], build.models.raw, self.table(name)
-        mark = base.notes["loaded_until"] if base else None
-        if mark is None:
-            history = build.models[name]
-        else:
-            loads = raw.loads(dimension.feed)
-            since = min((load.earliest for load in loads if load.loaded_at > mark), default=None)
-            if since is None:
-                return table.annotate(base, **notes)
-            reopened = increments.loads_reaching(build.models.typed(dimension.feed), loads, since)
-            history = dimension.advanced_history(table.read(base), reopened, since)
-        files, until = together(self.spark, lambda: table.write_files(history), lambda: raw.last_loaded_at(dimension.feed))
-        return table.publish(base, history.schema, files, loaded_until=until, **notes)
-
-    def _merge_dimension(self, build: Build, name: str, base: Version | None, **notes: Any) -> Version:
-        if name in _VERSIONED:
-            dimension = _VERSIONED[name]
-            return self.upsert(name, dimension.dimension(self.read(dimension.history_name, build)), **notes)
-
-        if name == "dim_date":
-            end = self._calendar_end.isoformat()
-            if base and base.notes["calendar_end"] >= end:
-                return self.table(name).annotate(base, rows_inserted=0, rows_updated=0, **notes)
-            return self.upsert(name, dimensions.dim_date(self.spark, end=self._calendar_end), calendar_end=end, **notes)
-
-        # A location's first date can only move back, so the new counts are all that has to be read.
-        counts = loaded_after(build.models.typed(INVENTORY), base.notes["loaded_until"] if base else None)
-        notes["loaded_until"] = build.models.raw.last_loaded_at(INVENTORY)
-        is_earlier = "new.first_snapshot_date < old.first_snapshot_date"
-        return upsert(self.table(name), dimensions.dim_location(counts), KEYS[name], is_earlier, **notes)
-
-    def _sales(self, build: Build, names: Sequence[str], scratch: str) -> list[DataFrame]:
-        """The current orders and lines that the named facts may write, computed only once if both need them."""
-        if not names:
-            return []
-        headers, lines = build.models.typed(ORDER_HEADERS), build.models.typed(ORDER_LINES)
-        stored = {name: self.table(name).latest() for name in names}
-        marks = [_mark(version) for version in stored.values()]
-        if None not in marks:
-            retried = [self._unresolved(name, version) for name, version in stored.items()]
-            headers, lines = increments.touched_sales(headers, lines, min(marks), retried)
-        sold = {"orders": current.winners(headers, ORDER_HEADERS), "lines": current.winners(lines, ORDER_LINES)}
-        if len(names) == 1:
-            return list(sold.values())
-        return in_parallel(self.spark, lambda name: materialize(sold[name], f"{scratch}/{name}"), sold)
-
-    def _merge_fact(self, sold: list[DataFrame], build: Build, name: str, base: Version | None, **notes: Any) -> Version:
-        mark = _mark(base)
-        if name == "fct_orders":
-            orders, lines = sold
-            rows = facts.fct_orders(orders, lines, self.read("dim_customer", build))
-        elif name == "fct_order_lines":
-            orders, lines = sold
-            rows = facts.fct_order_lines(lines, orders, self.read("dim_customer", build), self.read("dim_product", build))
-        elif mark is None:
-            rows = facts.fct_inventory_snapshot(build.models.counts, self.read("dim_product", build))
-        else:
-            counts = increments.touched_counts(build.models.typed(INVENTORY), self._unresolved(name, base), mark)
-            rows = facts.fct_inventory_snapshot(counts, self.read("dim_product", build))
-        return self.upsert(name, rows, "true" if mark is None else increments.replaces_stored(name, mark), **notes)
-
-    def _unresolved(self, name: str, version: Version) -> DataFrame:
-        return self.table(name).read(version).where(facts.unresolved(name))
-
-
-def _builds(version: Version | None) -> dict[str, int]:
-    """The builds that a table has been through, each with the version it published."""
-    return version.notes.get("builds", {}) if version else {}
-
-
-def _mark(version: Version | None) -> int | None:
-    """A fact's high-water mark, or None if it is absent or empty."""
-    return version.notes["high_water_mark"] if version else None
+        own = self._fact_options(name) if name in FACTS else self._dimension_options(name, rows)
+        return upsert(self.table(name), rows, KEYS[name], **(own | options))
+
+    def _dimension_options(self, name: str, rows: DataFrame) -> dict[str, Any]:
+        """A dimension is handed all its rows, and writes those that are new or have changed."""
+        values = [column for column in rows.columns if column not in KEYS[name]]
+        return {"update_when": differs(values), "has_most_keys": True}
+
+    def _fact_options(self, name: str) -> dict[str, Any]:
+        """A fact is clustered by date, as a day's changes mostly concern the last few days.
+
+        Unresolved rows are kept together instead, or their daily retry would rewrite the files of every date. Since
+        a build rewrites them all, counting them in the rewritten files counts all of them.
+        """
+        day = F.col("snapshot_date" if name == STOCK_FACT else "order_date")
+        mark = F.greatest(F.unix_micros(F.max(SOURCE_LOADED_AT)), F.lit(self.high_water_mark(name)))
+        return {
+            "cluster_by": F.when(~is_unresolved(name), day),
+            "observed": {"high_water_mark": mark, "rows_unresolved": F.count_if(is_unresolved(name))},
+        }

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import (
@@ -20,10 +18,11 @@ from tallyhouse.feeds import (
     Feed,
 )
 from tallyhouse.functions import parsing
-from tallyhouse.functions.arithmetic import money, money_sum
+from tallyhouse.functions.arithmetic import MONEY, money_sum
+from tallyhouse.functions.records import named
 from tallyhouse.models.catalog import Models
 from tallyhouse.models.current import identified
-from tallyhouse.models.facts import unresolved
+from tallyhouse.models.facts import is_unresolved
 from tallyhouse.operators.joins import union_all
 from tallyhouse.quality import issues
 from tallyhouse.reports import inventory, sales
@@ -41,18 +40,17 @@ def received_vs_kept(models: Models) -> DataFrame:
         CUSTOMERS: (models.dim_customer.where("version_number > 0"), "one version of a customer"),
         PRODUCTS: (models.dim_product.where("version_number > 0"), "one version of a product"),
     }
-    return union_all(
-        models.raw[feed]
-        .selectExpr("true AS is_raw")
-        .union(rows.selectExpr("false"))
-        .selectExpr(
-            f"'{feed.entity.replace('_', ' ')}' AS entity",
-            "count_if(is_raw) AS rows_received",
-            "count_if(NOT is_raw) AS rows_in_gold",
-            f"'{rule}' AS gold_rule",
+
+    def compared(feed: Feed, rows: DataFrame, rule: str) -> DataFrame:
+        both = models.raw[feed].select(F.lit(True).alias("is_raw")).union(rows.select(F.lit(False)))
+        return both.agg(
+            F.lit(feed.entity.replace("_", " ")).alias("entity"),
+            F.count_if("is_raw").alias("rows_received"),
+            F.count_if(~F.col("is_raw")).alias("rows_in_gold"),
+            F.lit(rule).alias("gold_rule"),
         )
-        for feed, (rows, rule) in kept.items()
-    )
+
+    return union_all(compared(feed, rows, rule) for feed, (rows, rule) in kept.items())
 
 
 def repeated_orders(raw_headers: DataFrame, rows_per_piece: int = _ROWS_PER_PIECE) -> DataFrame:
@@ -61,61 +59,56 @@ def repeated_orders(raw_headers: DataFrame, rows_per_piece: int = _ROWS_PER_PIEC
     One window per order would send a flood of copies to one task. So an order's rows are numbered within pieces of
     a load, and the pieces are strung together from their counts.
     """
-    rows = raw_headers.selectExpr(
-        f"{parsing.text('order_id')} AS order_id",
-        "status",
-        "total",
-        "updated_at",
-        *LINEAGE,
-        f"floor({ROW_NUMBER} / {rows_per_piece}) AS piece",
+    shown = ["status", "total", "updated_at", *LINEAGE]
+    rows = raw_headers.select(
+        parsing.text("order_id").alias("order_id"), *shown, F.floor(F.col(ROW_NUMBER) / rows_per_piece).alias("piece")
     ).where("order_id IS NOT NULL")
+
     piece = ["order_id", LOADED_AT, "piece"]
-    position = f"struct({LOADED_AT}, {ROW_NUMBER}, {FILE_NAME})"
-    earlier = f"PARTITION BY order_id ORDER BY {LOADED_AT}, piece"
-    whole_order = f"{earlier} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    position = F.struct(LOADED_AT, ROW_NUMBER, FILE_NAME)
+    recency = F.struct(*named(changed_at=parsing.time("updated_at"), position=position))
+    so_far = Window.partitionBy("order_id").orderBy(LOADED_AT, "piece")
+    whole_order = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     pieces = (
         rows.groupBy(*piece)
-        .agg(
-            F.expr("count(*) AS size"),
-            F.expr(f"max(struct({parsing.time('updated_at')} AS changed_at, {position} AS position)) AS best"),
-        )
-        .selectExpr(
+        .agg(F.count("*").alias("size"), F.max(recency).alias("best"))
+        .select(
             *piece,
-            f"sum(size) OVER ({earlier}) - size AS rows_before",
-            f"sum(size) OVER ({whole_order}) AS received",
-            f"max(best) OVER ({whole_order}) AS winner",
+            (F.sum("size").over(so_far) - F.col("size")).alias("rows_before"),
+            F.sum("size").over(whole_order).alias("received"),
+            F.max("best").over(whole_order).alias("winner"),
         )
         .where("received > 1")
     )
-    in_piece = f"row_number() OVER (PARTITION BY {', '.join(piece)} ORDER BY {ROW_NUMBER}, {FILE_NAME})"
-    numbered = rows.join(pieces, piece).selectExpr(
+
+    in_piece = F.row_number().over(Window.partitionBy(*piece).orderBy(ROW_NUMBER, FILE_NAME))
+    numbered = rows.join(pieces, piece).select(
         "order_id",
-        f"CAST(rows_before + {in_piece} AS int) AS arrival_number",
-        "status",
-        "total",
-        "updated_at",
-        *LINEAGE,
-        f"{position} = winner.position AS is_kept",
+        (F.col("rows_before") + in_piece).cast("int").alias("arrival_number"),
+        *shown,
+        (position == F.col("winner.position")).alias("is_kept"),
     )
     return numbered.orderBy("order_id", "arrival_number")
 
 
 def subtotal_conventions(models: Models) -> DataFrame:
     """For each discounted order, whether its subtotal is the sum of its lines before or after their discounts."""
+    subtotal = F.col("subtotal_amount")
     convention = (
-        "CASE subtotal_amount WHEN lines_gross_amount THEN 'subtotal is gross' "
-        "WHEN lines_net_amount THEN 'subtotal is net' ELSE 'matches neither' END"
+        F.when(subtotal == F.col("lines_gross_amount"), "subtotal is gross")
+        .when(subtotal == F.col("lines_net_amount"), "subtotal is net")
+        .otherwise("matches neither")
     )
     return (
         models.order_totals.where("discount_amount <> 0 OR lines_discount_amount <> 0")
-        .selectExpr(
+        .select(
             "order_id",
             "subtotal_amount",
             "discount_amount",
             "lines_gross_amount",
             "lines_discount_amount",
             "lines_net_amount",
-            f"{convention} AS subtotal_convention",
+            convention.alias("subtotal_convention"),
             "is_reconciled",
         )
         .orderBy("subtotal_convention", "order_id")
@@ -123,70 +116,77 @@ def subtotal_conventions(models: Models) -> DataFrame:
 
 
 def acceptance(models: Models) -> DataFrame:
-    """Control figures after a build, each worked out in two ways or expected to be zero, with PASS or FAIL."""
+    """Control figures after a build, each worked out in two ways or expected to be zero, with PASS or FAIL.
+
+    Each model is read once, for all the figures it adds to.
+    """
 
     def distinct_keys(feed: Feed) -> DataFrame:
         return identified(models.typed(feed), feed).select(*feed.key).distinct()
 
-    def unknown_members(fact: str) -> dict[str, str]:
-        return {"actual unknown_members": f"count_if({unresolved(fact)})"}
+    def total(column: str) -> Column:
+        return F.sum(F.col(column).cast(MONEY))
 
-    on_hand_by_date = models.fct_inventory_snapshot.groupBy("snapshot_date").agg(
-        F.expr("count(*) AS counts"),
-        F.expr(f"count_if({unresolved('fct_inventory_snapshot')}) AS unresolved"),
-        F.expr(f"sum({money('on_hand_qty')}) AS on_hand"),
+    def uncancelled_total(column: str) -> Column:
+        return F.sum(sales.unless_cancelled(column).cast(MONEY))
+
+    rows, versions = F.count("*"), F.count_if(F.col("version_number") > 0)
+    stock_by_date = models.fct_inventory_snapshot.groupBy("snapshot_date").agg(
+        rows.alias("counts"),
+        F.count_if(is_unresolved("fct_inventory_snapshot")).alias("unresolved"),
+        total("on_hand_qty").alias("on_hand"),
     )
     figures = [
-        _figures(distinct_keys(ORDER_HEADERS), {"expected orders": "count(*)"}),
-        _figures(distinct_keys(ORDER_LINES), {"expected order_lines": "count(*)"}),
-        _figures(distinct_keys(INVENTORY), {"expected inventory": "count(*)"}),
-        _figures(models.customers_history, {"expected customer_versions": "count(*)"}),
-        _figures(models.products_history, {"expected product_versions": "count(*)"}),
-        _figures(models.dim_customer, {"actual customer_versions": "count_if(version_number > 0)"}),
-        _figures(models.dim_product, {"actual product_versions": "count_if(version_number > 0)"}),
-        _figures(
+        _measured(distinct_keys(ORDER_HEADERS), _expected("orders", rows)),
+        _measured(distinct_keys(ORDER_LINES), _expected("order_lines", rows)),
+        _measured(distinct_keys(INVENTORY), _expected("inventory", rows)),
+        _measured(models.customers_history, _expected("customer_versions", rows)),
+        _measured(models.products_history, _expected("product_versions", rows)),
+        _measured(models.dim_customer, _actual("customer_versions", versions)),
+        _measured(models.dim_product, _actual("product_versions", versions)),
+        _measured(
             models.fct_orders,
-            {
-                "actual orders": "count(*)",
-                "actual non_usd_orders": "count_if(currency_code <> 'USD')",
-                **unknown_members("fct_orders"),
-            },
+            _actual("orders", rows),
+            _actual("non_usd_orders", F.count_if(F.col("currency_code") != "USD")),
+            _actual("unknown_members", F.count_if(is_unresolved("fct_orders"))),
         ),
-        _figures(
+        _measured(
             models.fct_order_lines,
-            {
-                "actual order_lines": "count(*)",
-                "expected net_sales": "sum(net_amount) FILTER (WHERE NOT is_cancelled)",
-                "expected units_sold": f"sum({money('quantity')}) FILTER (WHERE NOT is_cancelled)",
-                **unknown_members("fct_order_lines"),
-            },
+            _actual("order_lines", rows),
+            _actual("unknown_members", F.count_if(is_unresolved("fct_order_lines"))),
+            _expected("net_sales", uncancelled_total("net_amount")),
+            _expected("units_sold", uncancelled_total("quantity")),
         ),
-        _figures(
-            on_hand_by_date,
-            {
-                "actual inventory": "sum(counts)",
-                "actual unknown_members": "sum(unresolved)",
-                "expected on_hand": "max_by(on_hand, snapshot_date)",
-            },
+        _measured(
+            stock_by_date,
+            _actual("inventory", total("counts")),
+            _actual("unknown_members", total("unresolved")),
+            _expected("on_hand", F.max_by("on_hand", "snapshot_date")),
         ),
-        _figures(
+        _measured(
             sales.daily_sales(models),
-            {"actual net_sales": "sum(net_sales_amount)", "actual units_sold": f"sum({money('units_sold')})"},
+            _actual("net_sales", total("net_sales_amount")),
+            _actual("units_sold", total("units_sold")),
         ),
-        _figures(inventory.position(models), {"actual on_hand": f"sum({money('on_hand_qty')})"}),
-        _figures(issues.find(models, issues.ERROR_CHECKS), {"actual error_issues": "count(*)"}),
+        _measured(inventory.position(models), _actual("on_hand", total("on_hand_qty"))),
+        _measured(issues.find(models, issues.ERROR_CHECKS), _actual("error_issues", rows)),
     ]
-    sides = (
-        F.expr(f"{money_sum(f"if(side = '{side}', coalesce(figure, 0), 0)")} AS {side}") for side in ("expected", "actual")
-    )
-    compared = union_all(figures).groupBy("check_name").agg(*sides)
-    return compared.selectExpr("*", "if(expected = actual, 'PASS', 'FAIL') AS status")
 
+    def side(name: str) -> Column:
+        return money_sum(F.coalesce(F.when(F.col("side") == name, F.col("figure")), F.lit(0))).alias(name)
 
-def _figures(rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
-    """One row per aggregate, which is named by its side and its check."""
-    figures = (
-        f"struct('{side}' AS side, '{check}' AS check_name, {money(aggregate)} AS figure)"
-        for (side, check), aggregate in zip(map(str.split, aggregates), aggregates.values())
-    )
-    return rows.selectExpr(f"array({', '.join(figures)}) AS figures").selectExpr("inline(figures)")
+    compared = union_all(figures).groupBy("check_name").agg(side("expected"), side("actual"))
+    return compared.withColumn("status", F.when(F.col("expected") == F.col("actual"), "PASS").otherwise("FAIL"))
+
+
+def _expected(check: str, aggregate: Column) -> Column:
+    return F.struct(*named(check_name=F.lit(check), side=F.lit("expected"), figure=aggregate.cast(MONEY)))
+
+
+def _actual(check: str, aggregate: Column) -> Column:
+    return F.struct(*named(check_name=F.lit(check), side=F.lit("actual"), figure=aggregate.cast(MONEY)))
+
+
+def _measured(rows: DataFrame, *figures: Column) -> DataFrame:
+    """One row per figure."""
+    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))

@@ -9,14 +9,14 @@ from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import CUSTOMERS, FILE_NAME, INVENTORY, ORDER_HEADERS, ORDER_LINES, PRODUCTS, ROW_NUMBER, Feed
+from tallyhouse.functions.records import any_of, named, one_row_each, worded
 from tallyhouse.models.catalog import Models
-from tallyhouse.models.current import INVENTORY_ID
+from tallyhouse.models.current import inventory_id
 from tallyhouse.models.dimensions import CUSTOMER, PRODUCT, UNKNOWN_KEY, VersionedDimension
-from tallyhouse.models.facts import IS_CANCELLED, unresolved
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.session import local_frame
 
@@ -57,7 +57,10 @@ REQUIRED = {
 
 @dataclass(frozen=True)
 class Rule:
-    """A check as it applies to the rows of one model. ``key``, ``fails`` and ``detail`` are SQL expressions."""
+    """A check as it applies to the rows of one model.
+
+    ``key`` and ``fails`` are SQL expressions, and a null passes. ``detail`` is a text with SQL expressions in braces.
+    """
 
     check: str
     model: str
@@ -73,105 +76,107 @@ def _required_values(feed: Feed) -> Rule:
     position = f"concat({FILE_NAME}, '#', {ROW_NUMBER})"
     return Rule(
         "missing_or_invalid_value",
-        f"stg_{feed.entity}",
-        _ENTITIES[feed],
+        model=f"stg_{feed.entity}",
+        entity=_ENTITIES[feed],
         key=position if feed == INVENTORY else f"coalesce({feed.key[0]}, {position})",
         fails=" OR ".join(is_null[column] for column in REQUIRED[feed]),
-        detail=f"concat('blank or invalid: ', concat_ws(', ', {failing}))",
+        detail=f"blank or invalid: {{concat_ws(', ', {failing})}}",
     )
 
 
-def _arithmetic(check: str, model: str, feed: Feed, key: str, stated: str, computed: str, wording: str) -> Rule:
-    """A stated figure that must equal a computed one. A null in either passes."""
-    label, formula = wording.split(" = ")
-    detail = f"concat('{label} ', {stated}, ' <> {formula} = ', {computed})"
-    return Rule(check, model, _ENTITIES[feed], key, f"{stated} <> {computed}", detail)
-
-
 def _unknown_members(fact: str, entity: str, key: str, dimensions: Sequence[VersionedDimension]) -> Rule:
+    is_unknown = {each: f"{each.key} = '{UNKNOWN_KEY}'" for each in dimensions}
     unmatched = ", ".join(
-        f"if({each.key} = '{UNKNOWN_KEY}', concat('{each.name} ', coalesce({each.id}, '<null>')), NULL)"
-        for each in dimensions
+        f"if({is_unknown[each]}, '{each.name} ' || coalesce({each.id}, '<null>'), NULL)" for each in dimensions
+    )
+    return Rule(
+        "unknown_dimension_member",
+        model=fact,
+        entity=entity,
+        key=key,
+        fails=" OR ".join(is_unknown.values()),
+        detail=f"no match for {{concat_ws(', ', {unmatched})}}",
     )
-    detail = f"concat('no match for ', concat_ws(', ', {unmatched}))"
-    return Rule("unknown_dimension_member", fact, entity, key, unresolved(fact), detail)
 
 
 def _deleted(dimension: VersionedDimension) -> Rule:
-    detail = f"'missing from the latest {dimension.name} snapshot'"
-    return Rule("deleted_in_source", dimension.history_name, dimension.name, dimension.id, "is_deleted_in_source", detail)
-
+    return Rule(
+        "deleted_in_source",
+        model=dimension.history_name,
+        entity=dimension.name,
+        key=dimension.id,
+        fails="is_deleted_in_source",
+        detail=f"missing from the latest {dimension.name} snapshot",
+    )
 
-def _to_the_second(time: str) -> str:
-    return f"substring_index(CAST({time} AS string), '.', 1)"
 
+_ORDER_TOTAL = "subtotal_amount - discount_amount + tax_amount + shipping_amount"
+_LINE_TOTAL = "quantity * unit_price - line_discount_amount"
+_AVAILABLE = "CAST(on_hand_qty AS decimal(20,0)) - reserved_qty"
 
+# Consumers of the log match on the wording of the details, so it has to stay as it is.
 RULES = (
     *map(_required_values, REQUIRED),
-    _arithmetic(
+    Rule(
         "order_total_mismatch",
-        "orders",
-        ORDER_HEADERS,
+        model="orders",
+        entity="order_header",
         key="order_id",
-        stated="total_amount",
-        computed="subtotal_amount - discount_amount + tax_amount + shipping_amount",
-        wording="total = subtotal - discount + tax + shipping",
+        fails=f"total_amount <> {_ORDER_TOTAL}",
+        detail=f"total {{total_amount}} <> subtotal - discount + tax + shipping = {{{_ORDER_TOTAL}}}",
     ),
-    _arithmetic(
+    Rule(
         "line_total_mismatch",
-        "lines",
-        ORDER_LINES,
+        model="lines",
+        entity="order_line",
         key="order_line_id",
-        stated="line_total_amount",
-        computed="quantity * unit_price - line_discount_amount",
-        wording="line_total = quantity * unit_price - line_discount",
+        fails=f"line_total_amount <> {_LINE_TOTAL}",
+        detail=f"line_total {{line_total_amount}} <> quantity * unit_price - line_discount = {{{_LINE_TOTAL}}}",
     ),
-    _arithmetic(
+    Rule(
         "inventory_available_mismatch",
-        "counts",
-        INVENTORY,
+        model="counts",
+        entity="inventory",
         key="inventory_snapshot_id",
-        stated="available_qty",
-        computed="CAST(on_hand_qty AS decimal(20,0)) - reserved_qty",
-        wording="available = on_hand - reserved",
+        fails=f"available_qty <> {_AVAILABLE}",
+        detail=f"available {{available_qty}} <> on_hand - reserved = {{{_AVAILABLE}}}",
     ),
     Rule(
         "header_lines_mismatch",
-        "order_totals",
-        "order",
+        model="order_totals",
+        entity="order",
         key="order_id",
         fails="NOT is_reconciled",
-        detail="concat('subtotal - discount = ', subtotal_amount - discount_amount, "
-        "' but lines net = ', coalesce(CAST(lines_net_amount AS string), 'no lines'))",
+        detail="subtotal - discount = {subtotal_amount - discount_amount} "
+        "but lines net = {coalesce(string(lines_net_amount), 'no lines')}",
     ),
     Rule(
         "header_subtotal_inconsistent",
-        "order_totals",
-        "order",
+        model="order_totals",
+        entity="order",
         key="order_id",
-        fails="subtotal_amount <> lines_gross_amount AND subtotal_amount <> lines_net_amount",
-        detail="concat('subtotal ', subtotal_amount, ' matches neither lines gross ', lines_gross_amount, "
-        "' nor lines net ', lines_net_amount, '; header discount ', discount_amount, "
-        "' vs line discounts ', lines_discount_amount)",
+        fails="subtotal_amount NOT IN (lines_gross_amount, lines_net_amount)",
+        detail="subtotal {subtotal_amount} matches neither lines gross {lines_gross_amount} nor lines net "
+        "{lines_net_amount}; header discount {discount_amount} vs line discounts {lines_discount_amount}",
     ),
     _unknown_members("fct_order_lines", "order_line", "order_line_id", [CUSTOMER, PRODUCT]),
     _unknown_members("fct_inventory_snapshot", "inventory", "inventory_snapshot_id", [PRODUCT]),
     Rule(
         "order_before_customer_created",
-        "orders_with_signup",
-        "order",
+        model="orders_with_signup",
+        entity="order",
         key="order_id",
         fails="ordered_at < created_at",
-        detail=f"concat('ordered_at ', {_to_the_second('ordered_at')}, ' is before customer ', customer_id, "
-        f"' created_at ', {_to_the_second('created_at')})",
+        detail="ordered_at {substring_index(ordered_at, '.', 1)} is before customer {customer_id} "
+        "created_at {substring_index(created_at, '.', 1)}",
     ),
     Rule(
         "cancelled_order_with_amount",
-        "orders",
-        "order",
+        model="orders",
+        entity="order",
         key="order_id",
-        fails=f"{IS_CANCELLED} AND total_amount <> 0",
-        detail="concat('status CANCELLED but total ', total_amount, ' retained; excluded from net sales')",
+        fails="order_status = 'CANCELLED' AND total_amount <> 0",
+        detail="status CANCELLED but total {total_amount} retained; excluded from net sales",
     ),
     _deleted(CUSTOMER),
     _deleted(PRODUCT),
@@ -184,7 +189,7 @@ def find(models: Models, checks: Collection[str] = CHECKS) -> DataFrame:
     for rule in RULES:
         if rule.check in checks:
             by_model[rule.model].append(rule)
-    found = [_failures(_rows(models, model), rules) for model, rules in by_model.items()]
+    found = [_failures(models[model], rules) for model, rules in by_model.items()]
     if "duplicate_record_received" in checks:
         found += [_resent(models.typed(feed), feed) for feed in (ORDER_HEADERS, ORDER_LINES)]
         found += [_repeated_in_file(models.typed(feed), feed) for feed in (CUSTOMERS, PRODUCTS, INVENTORY)]
@@ -192,7 +197,7 @@ def find(models: Models, checks: Collection[str] = CHECKS) -> DataFrame:
 
 
 def most_severe_first(issues: DataFrame) -> DataFrame:
-    rank = F.expr(f"array_position(array{SEVERITIES}, severity)")
+    rank = F.array_position(F.lit(list(SEVERITIES)), F.col("severity"))
     return issues.orderBy(rank, "check_name", F.asc_nulls_last("record_key"))
 
 
@@ -202,49 +207,44 @@ def summary(issues: DataFrame) -> DataFrame:
     checks = local_frame(
         issues.sparkSession, listed, "list_position int, check_name string, severity string, description string"
     )
-    counts = issues.groupBy("check_name").agg(F.expr("count(*) AS found"))
-    counted = checks.join(counts, "check_name", "left").selectExpr(*checks.columns, "coalesce(found, 0) AS issue_count")
-    return counted.orderBy("list_position")
-
-
-def _rows(models: Models, model: str) -> DataFrame:
-    if model != "orders_with_signup":
-        return models[model]
-    signups = models.dim_customer.where("version_number = 1").select("customer_id", "created_at")
-    return lookup(models.orders, signups, "customer_id", "inner")
+    counts = issues.groupBy("check_name").agg(F.count("*").alias("issue_count"))
+    counted = checks.join(counts, "check_name", "left").fillna({"issue_count": 0})
+    return counted.select(*checks.columns, "issue_count").orderBy("list_position")
 
 
-def _issue(check: str, entity: str, key: str, detail: str) -> list[str]:
-    return [
-        f"'{check}' AS check_name",
-        f"'{CHECKS[check][0]}' AS severity",
-        f"'{entity}' AS entity",
-        f"{key} AS record_key",
-        f"{detail} AS detail",
-    ]
+def _issue(check: str, entity: str, key: Column, detail: str) -> list[Column]:
+    severity, _ = CHECKS[check]
+    return named(
+        check_name=F.lit(check), severity=F.lit(severity), entity=F.lit(entity), record_key=key, detail=worded(detail)
+    )
 
 
 def _failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    failing = rows.where(" OR ".join(f"({rule.fails})" for rule in rules))
-    issues = {rule: _issue(rule.check, rule.entity, rule.key, rule.detail) for rule in rules}
+    fails = [F.expr(rule.fails) for rule in rules]
+    issues = [_issue(rule.check, rule.entity, F.expr(rule.key), rule.detail) for rule in rules]
+    failing = rows.where(any_of(fails))
     if len(rules) == 1:
-        return failing.selectExpr(*issues[rules[0]])
-    candidates = ", ".join(f"if({rule.fails}, struct({', '.join(issue)}), NULL)" for rule, issue in issues.items())
-    return failing.selectExpr(f"inline(array_compact(array({candidates})))")
+        return failing.select(*issues[0])
+    return failing.select(one_row_each(F.when(failed, F.struct(*issue)) for failed, issue in zip(fails, issues)))
 
 
 def _resent(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Incremental feeds may send a key again, but not with the same content and update time."""
+    """Incremental feeds may send a key again, but not with the same content and update time.
+
+    However many copies a record has, its set holds each file only once.
+    """
     copies = rows.groupBy(*feed.content, feed.changed_at).agg(
-        F.expr("count(*) AS copies"), F.expr(f"collect_set({FILE_NAME}) AS files")
+        F.count("*").alias("copies"), F.array_join(F.sort_array(F.collect_set(FILE_NAME)), ", ").alias("files")
     )
-    detail = "concat(copies, ' identical rows in ', array_join(sort_array(files), ', '))"
-    return copies.where("copies > 1").selectExpr(*_issue("duplicate_record_received", _ENTITIES[feed], *feed.key, detail))
+    return _duplicates(copies, feed, "{copies} identical rows in {files}")
 
 
 def _repeated_in_file(rows: DataFrame, feed: Feed) -> DataFrame:
     """Snapshot feeds repeat every key daily, but not within one file."""
-    copies = rows.groupBy(*feed.key, FILE_NAME).agg(F.expr("count(*) AS copies"))
-    key = INVENTORY_ID if feed == INVENTORY else feed.key[0]
-    detail = f"concat(copies, ' rows in ', {FILE_NAME})"
-    return copies.where("copies > 1").selectExpr(*_issue("duplicate_record_received", _ENTITIES[feed], key, detail))
+    copies = rows.groupBy(*feed.key, F.col(FILE_NAME).alias("file")).agg(F.count("*").alias("copies"))
+    return _duplicates(copies, feed, "{copies} rows in {file}")
+
+
+def _duplicates(copies: DataFrame, feed: Feed, detail: str) -> DataFrame:
+    key = inventory_id() if feed == INVENTORY else F.col(feed.key[0])
+    return copies.where("copies > 1").select(*_issue("duplicate_record_received", _ENTITIES[feed], key, detail))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FEEDS, Feed
 from tallyhouse.operators.joins import union_all
@@ -18,14 +19,19 @@ def raw_profile(raw: RawTables) -> DataFrame:
 
 
 def _profile(rows: DataFrame, feed: Feed) -> DataFrame:
-    def figures(column: str) -> str:
-        # Sketches ignore the empty string, which is a value here.
-        distinct = f"hll_sketch_estimate(hll_sketch_agg({column}, {SKETCH_BITS})) + least(count_if({column} = ''), 1)"
-        return (
-            f"struct('{column}' AS column_name, count(*) AS row_count, count(*) - count({column}) AS null_count, "
-            f"count_if(trim({column}) = '') AS blank_count, max(length({column})) AS max_length, "
-            f"{distinct} AS distinct_estimate)"
-        )
-
-    profiled = rows.selectExpr(f"array({', '.join(map(figures, feed.source_columns))}) AS columns")
-    return profiled.selectExpr(f"'{feed.entity}' AS entity", "inline(columns)")
+    profiled = rows.agg(F.array(*map(_figures, feed.source_columns)).alias("columns"))
+    return profiled.select(F.lit(feed.entity).alias("entity"), F.inline("columns"))
+
+
+def _figures(name: str) -> Column:
+    value = F.col(name)
+    # Sketches ignore the empty string, which is a value here.
+    has_empty = (F.count_if(value == "") > 0).cast("int")
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.count("*").alias("row_count"),
+        F.count_if(value.isNull()).alias("null_count"),
+        F.count_if(F.trim(value) == "").alias("blank_count"),
+        F.max(F.length(value)).alias("max_length"),
+        (F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS)) + has_empty).alias("distinct_estimate"),
+    )

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.feeds import ORDER_HEADERS
 from tallyhouse.models.catalog import Models
+from tallyhouse.parallel import in_parallel
 from tallyhouse.quality import audits, issues, monitoring, profile, rejects, table_tests, trend
-from tallyhouse.session import in_parallel, local_frame, materialize, work_folder
+from tallyhouse.session import local_frame, materialize, work_folder
 from tallyhouse.sources.raw import WEEKLY_CUTOFFS, RawTables
 from tallyhouse.sources.table import Table
 
@@ -115,6 +116,11 @@ def relationship_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select("model", "column_name", "parent_model", "severity", "failures", "status")
 
 
+def orphaned_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids and dates that fail the referential tests, for asking the source to send what is missing."""
+    return table_tests.orphaned_references(Models.in_folder(spark, data_dir).sharing())
+
+
 def broken_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histories without exactly one current version, or with a period that does not move forward."""
     return table_tests.broken_histories(Models.in_folder(spark, data_dir))

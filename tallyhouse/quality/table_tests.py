@@ -1,8 +1,8 @@
 """The table tests of a build, and the verdict that they give on each model.
 
-Tests are declared, not coded one by one. To run any number of them, each model is scanned once: a row casts one
-ballot per test, the ballots are tallied per test and value with map-side combining, and the tallies are judged.
-So there is no join for a hot key to skew, and no more than two shuffles.
+Tests are declared, not coded one by one. To run any number of them, each model is scanned once, and its rows are
+counted per test and tested value with map-side combining. Every kind of test can be judged from such counts, so
+there is no join for a hot key to skew, and there are no more than two shuffles.
 """
 
 from __future__ import annotations
@@ -11,10 +11,12 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.records import named, one_row_each
 from tallyhouse.models.catalog import SOURCES, Models, upstream_of
 from tallyhouse.models.dimensions import CUSTOMER, PRODUCT, VersionedDimension
 from tallyhouse.operators.joins import union_all
@@ -34,9 +36,13 @@ class TableTest:
     accepted: tuple[str, ...] = ()
     parent: str | None = None
 
+    @property
+    def parent_column(self) -> str:
+        return "date_day" if self.parent == "dim_date" else self.column
+
     @property
     def violation(self) -> str | None:
-        """What makes a row fail, for the kinds that can judge a row by itself."""
+        """What makes a row fail, in SQL, for the kinds that can judge a row by itself."""
         return {
             "not_null": f"{self.column} IS NULL",
             "accepted_values": f"{self.column} NOT IN ({', '.join(map(repr, self.accepted))})",
@@ -123,75 +129,43 @@ ALL_TESTS = (*STAGING_NOT_NULL, *ACCEPTED_VALUES, *MODEL_KEYS, *RELATIONSHIPS, *
 # The same rows without the counts, which no test looks at.
 _LEANER = {"orders_current": "orders", "order_lines_current": "lines", "inventory_snapshots": "counts"}
 
-# The failures in one tally, from its value, the tested rows that have it, and those that are marked. Marked means
-# failing for the row-level kinds, being current for a history, and being a parent's row for a relationship.
-_FAILURES = """CASE
-    WHEN kind = 'unique' THEN if(value IS NOT NULL AND tested > 1, 1, 0)
-    WHEN kind = 'relationships' THEN if(value IS NOT NULL AND marked = 0, tested, 0)
-    WHEN kind = 'has_one_current_version' THEN if(marked <> 1, 1, 0)
-    ELSE marked END"""
+
+class _Count(NamedTuple):
+    """What a test, known by its position, counts in one model, as SQL: per ``value``, rows tested and rows marked.
+
+    A row is marked if it violates a test that judges rows, is a current version, or belongs to the parent.
+    """
+
+    test: int
+    value: str | None
+    is_tested: str = "true"
+    is_marked: str = "false"
 
 
 def run(models: Models, tests: Sequence[TableTest] = ALL_TESTS) -> DataFrame:
     """One row per test, with the rows it looked at, its failures, and its status: 'pass' or else its severity."""
-    ballots = defaultdict(list)
-    for number, test in enumerate(tests):
-        if test.violation:
-            ballots[test.model].append(_ballot(number, "NULL", 1, test.violation))
-        else:
-            is_marked = "is_current" if test.kind == "has_one_current_version" else "false"
-            ballots[test.model].append(_ballot(number, test.column, 1, is_marked))
-        if test.parent:
-            ballots[test.parent].append(_ballot(number, "date_day" if test.parent == "dim_date" else test.column, 0, "true"))
-
-    cast = union_all(
-        models[_LEANER.get(model, model)].selectExpr(f"inline(array({', '.join(each)}))")
-        for model, each in ballots.items()
-    )
-    kinds = ", ".join(repr(test.kind) for test in tests)
-    outcomes = (
-        cast.groupBy("test", "value")
-        .agg(F.expr("sum(tested) AS tested"), F.expr("sum(marked) AS marked"))
-        .selectExpr("*", f"array({kinds})[test] AS kind")
-        .groupBy("test")
-        .agg(F.expr("sum(tested) AS tested"), F.expr(f"sum({_FAILURES}) AS failed"))
-    )
-    declared = local_frame(
-        models.spark,
-        [(number, test.model, test.column, test.kind, test.parent, test.severity) for number, test in enumerate(tests)],
-        "test int, model string, column_name string, test_name string, parent_model string, severity string",
-    )
-    return declared.join(outcomes, "test", "left").selectExpr(
-        *declared.columns[1:],
-        "coalesce(tested, 0) AS row_count",
-        "coalesce(failed, 0) AS failures",
-        "if(failed > 0, severity, 'pass') AS status",
+    outcomes = _judged_values(models, tests).groupBy("test").agg(
+        F.sum("tested").alias("row_count"), F.sum("failures").alias("failures")
     )
+    results = _declared(models.spark, tests).join(outcomes, "test", "left").fillna(0, ["row_count", "failures"])
+    return results.withColumn("status", F.when(F.col("failures") > 0, F.col("severity")).otherwise("pass")).drop("test")
 
 
 def verdicts(results: DataFrame) -> DataFrame:
     """Per model, its failing tests by severity, its worst status, and whether a model upstream has an error."""
-    # A test's error is also charged to every model downstream, so one aggregate yields both.
+    # A test's result is also shown to every model downstream, so one aggregate yields both.
     reach = [(model, other) for other in SOURCES for model in (other, *sorted(upstream_of(other)))]
-    charged = results.join(local_frame(results.sparkSession, reach, "model string, judged string"), "model")
-    own = "FILTER (WHERE model = judged)"
-    return (
-        charged.groupBy("judged")
-        .agg(
-            F.expr(f"count(*) {own} AS test_count"),
-            F.expr(f"count_if(status = 'error') {own} AS error_count"),
-            F.expr(f"count_if(status = 'warn') {own} AS warn_count"),
-            F.expr("bool_or(status = 'error' AND model <> judged) AS is_blocked"),
-        )
-        .selectExpr(
-            "judged AS model",
-            "test_count",
-            "error_count",
-            "warn_count",
-            "CASE WHEN error_count > 0 THEN 'error' WHEN warn_count > 0 THEN 'warn' ELSE 'pass' END AS verdict",
-            "is_blocked",
-        )
+    shown = results.join(local_frame(results.sparkSession, reach, "model string, judged string"), "model")
+    is_own, status = F.col("model") == F.col("judged"), F.col("status")
+    errors, warnings = F.count_if(is_own & (status == "error")), F.count_if(is_own & (status == "warn"))
+    judged = shown.groupBy("judged").agg(
+        F.count_if(is_own).alias("test_count"),
+        errors.alias("error_count"),
+        warnings.alias("warn_count"),
+        F.when(errors > 0, "error").when(warnings > 0, "warn").otherwise("pass").alias("verdict"),
+        F.bool_or(~is_own & (status == "error")).alias("is_blocked"),
     )
+    return judged.withColumnRenamed("judged", "model")
 
 
 def any_error(model_verdicts: Iterable[Row]) -> bool:
@@ -209,20 +183,22 @@ def reported(model_verdicts: DataFrame) -> list[Row]:
     return rows
 
 
+def orphaned_references(models: Models, tests: Sequence[TableTest] = RELATIONSHIPS) -> DataFrame:
+    """The values that fail 'relationships' tests, each with the number of rows that hold it."""
+    orphans = _judged_values(models, tests).where("failures > 0").join(_declared(models.spark, tests), "test")
+    return orphans.select("model", "column_name", "parent_model", "value", "severity", F.col("tested").alias("row_count"))
+
+
 def unaccepted_values(models: Models, tests: Sequence[TableTest] = ACCEPTED_VALUES) -> DataFrame:
     """The values that fail 'accepted_values' tests, each with the number of rows that hold it."""
-    offending = union_all(
-        models[test.model]
-        .where(test.violation)
-        .selectExpr(
-            f"'{test.model}' AS model",
-            f"'{test.column}' AS column_name",
-            f"{test.column} AS value",
-            f"'{test.severity}' AS severity",
-        )
-        for test in tests
-    )
-    return offending.groupBy(*offending.columns).agg(F.expr("count(*) AS row_count"))
+
+    def offending(test: TableTest) -> DataFrame:
+        about = named(model=F.lit(test.model), column_name=F.lit(test.column))
+        found = named(value=F.col(test.column), severity=F.lit(test.severity))
+        return models[test.model].where(test.violation).select(*about, *found)
+
+    rows = union_all(map(offending, tests))
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
 
 
 def broken_histories(models: Models) -> DataFrame:
@@ -231,18 +207,72 @@ def broken_histories(models: Models) -> DataFrame:
 
 
 def _broken(history: DataFrame, dimension: VersionedDimension) -> DataFrame:
-    # Both tests in one pass. The window needs no shuffle of its own and holds at most one version per delivery.
-    counted = history.selectExpr("*", f"count_if(is_current) OVER (PARTITION BY {dimension.id}) AS current_count")
-    not_one = f"struct('has_one_current_version', {dimension.id}, 'error', current_count, NULL, NULL)"
-    backward = f"struct('valid_period', {dimension.version_id}, 'error', NULL, valid_from, valid_to)"
-    fields = "test_name string, record_key string, severity string, current_count bigint, "
-    row_type = f"struct<{fields}valid_from timestamp_ntz, valid_to timestamp_ntz>"
-    findings = (
-        f"if(version_number = 1 AND current_count <> 1, CAST({not_one} AS {row_type}), NULL), "
-        f"if(valid_to <= valid_from, CAST({backward} AS {row_type}), NULL)"
+    """Both tests in one pass. The window needs no shuffle of its own and holds at most one version per day."""
+    not_one = F.struct(*named(test_name=F.lit("has_one_current_version"), record_key=F.col(dimension.id)))
+    backward = F.struct(*named(test_name=F.lit("valid_period"), record_key=F.col(dimension.version_id)))
+    findings = [
+        F.when(F.expr("version_number = 1 AND current_count <> 1"), not_one),
+        F.when(F.expr("valid_to <= valid_from"), backward),
+    ]
+    is_period = F.col("test_name") == "valid_period"
+    return (
+        history.withColumn("current_count", F.count_if("is_current").over(Window.partitionBy(dimension.id)))
+        .select("current_count", "valid_from", "valid_to", one_row_each(findings))
+        .select(
+            F.lit(dimension.history_name).alias("model"),
+            "test_name",
+            "record_key",
+            F.lit("error").alias("severity"),
+            F.when(~is_period, F.col("current_count")).alias("current_count"),
+            F.when(is_period, F.col("valid_from")).alias("valid_from"),
+            F.when(is_period, F.col("valid_to")).alias("valid_to"),
+        )
+    )
+
+
+def _declared(spark: SparkSession, tests: Sequence[TableTest]) -> DataFrame:
+    return local_frame(
+        spark,
+        [(number, test.model, test.column, test.kind, test.parent, test.severity) for number, test in enumerate(tests)],
+        "test int, model string, column_name string, test_name string, parent_model string, severity string",
     )
-    return counted.selectExpr(f"'{dimension.history_name}' AS model", f"inline(array_compact(array({findings})))")
 
 
-def _ballot(test: int, value: str, tested: int, is_marked: str) -> str:
-    return f"struct({test} AS test, CAST({value} AS string) AS value, {tested} AS tested, if({is_marked}, 1, 0) AS marked)"
+def _judged_values(models: Models, tests: Sequence[TableTest]) -> DataFrame:
+    """Per test and value, the rows ``tested`` and their ``failures``. A test that judges rows has the one value null."""
+    counts = defaultdict(list)
+    for number, test in enumerate(tests):
+        if test.violation:
+            counts[test.model].append(_Count(number, None, is_marked=test.violation))
+        elif test.kind == "has_one_current_version":
+            counts[test.model].append(_Count(number, test.column, is_marked="is_current"))
+        else:
+            counts[test.model].append(_Count(number, test.column))
+        if test.parent:
+            counts[test.parent].append(_Count(number, test.parent_column, is_tested="false", is_marked="true"))
+
+    kind = F.lit([test.kind for test in tests])[F.col("test")]
+    has_value, tested, marked = F.isnotnull("value"), F.col("tested"), F.col("marked")
+    failures = (
+        F.when(kind == "unique", (has_value & (tested > 1)).cast("int"))
+        .when(kind == "relationships", F.when(has_value & (marked == 0), tested).otherwise(0))
+        .when(kind == "has_one_current_version", (marked != 1).cast("int"))
+        .otherwise(marked)
+    )
+    return (
+        union_all(_counted(models[_LEANER.get(model, model)], wanted) for model, wanted in counts.items())
+        .groupBy("test", "value")
+        .agg(F.sum(tested).alias("tested"), F.sum(marked).alias("marked"))
+        .withColumn("failures", failures)
+    )
+
+
+def _counted(rows: DataFrame, counts: Sequence[_Count]) -> DataFrame:
+    """What each row adds to each count. If none of them goes by value, a plain aggregate adds them up right away."""
+    term = "if({}, 1, 0)" if any(count.value for count in counts) else "count_if({})"
+    entries = (
+        f"struct({count.test} AS test, string({count.value or 'NULL'}) AS value, "
+        f"{term.format(count.is_tested)} AS tested, {term.format(count.is_marked)} AS marked)"
+        for count in counts
+    )
+    return rows.selectExpr(f"inline(array({', '.join(entries)}))")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.catalog import Models
-from tallyhouse.reports import inventory, sales
+from tallyhouse.reports import inventory, sales, trails
 
 
 def rpt_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,11 @@ def sales_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.by_status(Models.in_folder(spark, data_dir))
 
 
+def sales_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and net sales per month and day of the week."""
+    return sales.by_weekday(Models.in_folder(spark, data_dir))
+
+
 def sales_tier_then_vs_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per customer, with past and present loyalty tiers."""
     return sales.tier_then_vs_now(Models.in_folder(spark, data_dir))
@@ -40,12 +45,12 @@ def sales_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_price_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's list price, version by version."""
-    return sales.price_trail(Models.in_folder(spark, data_dir))
+    return trails.product_prices(Models.in_folder(spark, data_dir))
 
 
 def customer_change_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's state, loyalty tier and activity, version by version."""
-    return sales.customer_trail(Models.in_folder(spark, data_dir))
+    return trails.customer_changes(Models.in_folder(spark, data_dir))
 
 
 def rpt_inventory_position(spark: SparkSession, data_dir: str) -> DataFrame:

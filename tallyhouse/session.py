@@ -6,12 +6,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
@@ -22,20 +19,35 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    # A side whose partitions are all measured below this size is hashed, which spares the other side its sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # INT96 timestamps carry no statistics, so filters on load times could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # One build compiles more classes than the default cache holds.
+    # A build compiles more classes than the default cache holds, and many differ only in their stage's number.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # The not-null filters that Spark would infer on typed columns parse their text a second time.
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# A local session plans, compiles and runs everything in one JVM.
+LOCAL_TUNING = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=768m",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A tuned session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**TUNING, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tallyhouse").config(map=TUNING)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_TUNING if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,10 +72,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where they outlive any executor, and read them back."""
+def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new folder under ``parent``, by default the shared folder, and read them back.
+
+    There they outlive any executor, and have a size on disk by which Spark can choose how to join them.
+    """
     spark = rows.sparkSession
-    folder = folder or work_folder(spark, "step")
+    folder = f"{parent or shared_folder(spark)}/step-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -73,28 +88,3 @@ def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     struct = DataType.fromDDL(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def in_parallel[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T], threads: int = 8) -> list[R]:
-    """Apply ``work`` to all items side by side, so that independent Spark jobs share the cluster.
-
-    If one fails, the others still run to their end before the error is raised.
-    """
-    with ThreadPoolExecutor(threads) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-    return [future.result() for future in pending]
-
-
-def together(spark: SparkSession, *calls: Callable[[], Any]) -> list:
-    """The results of some independent calls, made side by side."""
-    return in_parallel(spark, lambda call: call(), calls)
-
-
-def one_ahead[T](spark: SparkSession, items: Iterator[T]) -> Iterator[T]:
-    """The same items, each computed in the background while the caller is still busy with the one before."""
-    with ThreadPoolExecutor(1) as pool:
-        advance = inheritable_thread_target(spark)(lambda: next(items, None))
-        coming = pool.submit(advance)
-        while (item := coming.result()) is not None:
-            coming = pool.submit(advance)
-            yield item

@@ -11,17 +11,19 @@ from __future__ import annotations
 import csv
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, groupby, zip_longest
+from itertools import batched, chain, groupby, zip_longest
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The helpers below travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_RECORDS_PER_BATCH = 10_000
+_RECORDS_PER_BATCH = 2_000
 _LONGEST_FIELD = 2**31 - 1
 
 
@@ -33,54 +35,46 @@ def read_records(spark: SparkSession, paths: Iterable[str], columns: Sequence[st
     decompressed or parsed fails the job.
     """
 
-    def records_by_name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, header, records in _files(batches):
-            first = 1
-            for batch in batched(records, _RECORDS_PER_BATCH):
-                size = len(batch)
-                delivered = {}
-                for name, values in zip(header, zip_longest(*batch)):
-                    delivered.setdefault(name, values)
-                arrays = {name: pa.array(delivered.get(name, [None] * size), pa.string()) for name in columns}
-                numbers = pa.array(range(first, first + size), pa.int64())
-                yield pa.record_batch({**arrays, "file": pa.repeat(file, size), "number": numbers})
-                first += size
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, pieces in groupby(_cut_at_file_ends(batches), itemgetter(0)):
+            records = _records(file, chain.from_iterable(lines for _, lines in pieces))
+            yield from _by_header(file, records, columns)
 
-    schema = ", ".join([*(f"{name} string" for name in columns), "file string", "number bigint"])
-    return _lines(spark, paths).mapInArrow(records_by_name, schema)
-
-
-def read_headers(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Each ``file`` with its ``header``: the names in its first record, in lower case."""
-
-    def headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, header, _ in _files(batches):
-            yield pa.record_batch({"file": [file], "header": pa.array([header], pa.list_(pa.string()))})
-
-    return _lines(spark, paths).mapInArrow(headers, "file string, header array<string>")
-
-
-def _lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     # Gzip files are never split, so each reaches one task whole and in order.
-    reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-    lines = reader.text(list(paths), lineSep="\n")
-    return lines.selectExpr("_metadata.file_name AS file", r"concat(value, '\n') AS line")
+    text = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False).text(list(paths), lineSep="\n")
+    lines = text.select("_metadata.file_name", F.concat("value", F.lit("\n")).alias("line"))
+    schema = ", ".join([*(f"{name} string" for name in columns), "file string", "number bigint"])
+    return lines.mapInArrow(parse, schema)
 
 
-def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str], Iterator[list[str]]]]:
-    """Per file its name, its header and a stream of its data records, without the empty lines."""
-    csv.field_size_limit(_LONGEST_FIELD)
-    lines = (
-        pair for batch in batches for pair in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
-    )
-    for file, pairs in groupby(lines, itemgetter(0)):
-        records = _records(file, map(itemgetter(1), pairs))
-        yield file, [name.lower() for name in next(records, [])], records
+def _cut_at_file_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Sequence[str]]]:
+    """The lines of the batches in pieces that lie within one file, each with that file's name."""
+    for batch in batches:
+        files, lines = pc.run_end_encode(batch["file_name"]), batch["line"].to_numpy(zero_copy_only=False)
+        ends = files.run_ends.to_pylist()
+        for file, start, end in zip(files.values.to_pylist(), [0, *ends], ends):
+            yield file, lines[start:end]
 
 
 def _records(file: str, lines: Iterator[str]) -> Iterator[list[str]]:
+    """The records of a file, without the empty lines between them."""
+    csv.field_size_limit(_LONGEST_FIELD)
     reader = csv.reader(lines, strict=True)
     try:
         yield from filter(None, reader)
     except csv.Error as error:
         raise ValueError(f"{file}, line {reader.line_num}: {error}") from error
+
+
+def _by_header(file: str, records: Iterator[list[str]], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The data records in ``columns``, placed by the first record. Of two equal names the first counts."""
+    header = [name.lower() for name in next(records, [])]
+    first = 1
+    for batch in batched(records, _RECORDS_PER_BATCH):
+        size, delivered = len(batch), {}
+        for name, values in zip(header, zip_longest(*batch)):
+            delivered.setdefault(name, values)
+        arrays = {name: pa.array(delivered.get(name, [None] * size), pa.string()) for name in columns}
+        numbers = pa.array(range(first, first + size), pa.int64())
+        yield pa.record_batch({**arrays, "file": pa.repeat(file, size), "number": numbers})
+        first += size

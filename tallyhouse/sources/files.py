@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.session import shared_folder
+
 
 class Folder:
     """A folder reached through Hadoop's ``FileSystem``. Only metadata goes through here, never rows."""
@@ -66,10 +68,13 @@ class Folder:
 
 
 class ScratchFolder(Folder):
-    """A new, uniquely named folder for one step's intermediate files, removed when the ``with`` block ends."""
+    """A new, uniquely named folder for one step's intermediate files, removed when the ``with`` block ends.
+
+    It lies under ``parent``, by default the shared folder.
+    """
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/_scratch-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str | None = None):
+        super().__init__(spark, f"{parent or shared_folder(spark)}/_scratch-{uuid.uuid4().hex}")
 
     def __enter__(self) -> ScratchFolder:
         return self

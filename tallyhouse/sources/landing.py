@@ -9,20 +9,17 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FEEDS
-from tallyhouse.session import in_parallel, local_frame
+from tallyhouse.functions.records import worded
+from tallyhouse.parallel import in_parallel
+from tallyhouse.session import local_frame, materialize
 from tallyhouse.sources.files import Folder, ScratchFolder
 
 UPLOAD_SCHEMA = "file_name string, uploaded_at timestamp, line_number bigint, line_text string"
-
-_ENTITY = "CASE {} END".format(
-    " ".join(f"WHEN startswith(file_name, '{feed.entity}_') THEN '{feed.entity}'" for feed in FEEDS)
-)
-# Uploaders choose the names. Percent-encoding leaves ordinary ones alone and keeps the others inside their folder.
-_STORED_NAME = "concat(replace(replace(url_encode(file_name), '+', '%20'), '*', '%2A'), '.gz')"
+UPLOAD = ["file_name", "uploaded_at"]
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,21 +28,42 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files in a folder, as uploads made at their modification times."""
-    return spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").selectExpr(
-        f"{decoded('_metadata.file_name')} AS file_name",
-        "_metadata.file_modification_time AS uploaded_at",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS line_number",
-        "value AS line_text",
+    """The CSV files in a folder, as uploads made at their modification times.
+
+    A large file is read in several splits, so its lines are ordered by split and then by position in the split.
+    """
+    return spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").select(
+        decoded(F.col("_metadata.file_name")).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("uploaded_at"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_number"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def per_upload(uploads: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per upload: aggregates of its lines, its ``entity`` and ``landed_path``, and whether it ``is_earliest``.
+
+    The entity is the one that makes its name fit ``<entity>_<anything>.csv``, or null.
+    """
+    name = F.col("file_name")
+    fitting = (F.when(name.startswith(f"{feed.entity}_") & name.endswith(".csv"), feed.entity) for feed in FEEDS)
+    is_earliest = F.col("uploaded_at") == F.min("uploaded_at").over(Window.partitionBy(name))
+    return (
+        uploads.groupBy(*UPLOAD)
+        .agg(*aggregates)
+        .withColumns({"entity": F.coalesce(*fitting), "is_earliest": is_earliest})
+        .withColumn("landed_path", worded("{entity}/{file_name}.gz"))
     )
 
 
-def decoded(name: str) -> str:
+def decoded(name: Column) -> Column:
     """A percent-encoded name as plain text."""
-    return f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name})"
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
 class LandingFolder:
+    """The landed files under one folder."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -57,21 +75,16 @@ class LandingFolder:
     def land(self, uploads: DataFrame) -> DataFrame:
         """Land the earliest upload of every new name, and tell what became of each upload.
 
-        The outcome is 'landed', 'skipped' if the name was taken, or 'ignored' if it names no entity.
+        The outcome is 'landed', 'skipped' if the name was taken, or 'ignored' if it names no entity. Files are
+        written aside and then renamed into place, so a loader never finds half of one.
         """
-        receipt = self._receipt(uploads)
-        landed = receipt.where("outcome = 'landed'").selectExpr(
-            "file_name", "uploaded_at", "entity", f"{_STORED_NAME} AS stored_name"
-        )
-        lines = uploads.join(landed, ["file_name", "uploaded_at"])
+        receipt = materialize(self._receipt(uploads))
+        landed = receipt.where("outcome = 'landed'").select(*UPLOAD, "entity", _stored_name().alias("stored_name"))
         for feed in FEEDS:
             (self.folder / feed.entity).create()
 
         with ScratchFolder(self.spark, self.folder.path) as scratch:
-            # An upload must become one gzip file, which only one task can write; its sort spills to disk.
-            in_order = lines.repartition("stored_name").sortWithinPartitions("entity", "stored_name", "line_number")
-            writer = in_order.select("entity", "stored_name", "line_text").write.option("maxRecordsPerFile", 0)
-            writer.partitionBy("entity", "stored_name").text(scratch.path, compression="gzip", lineSep="\n")
+            _write_compressed(uploads.join(landed, UPLOAD), scratch.path)
 
             def move_into_place(written: str) -> bool:
                 entity, name = (unquote(part.partition("=")[2]) for part in written.split("/")[:2])
@@ -81,17 +94,24 @@ class LandingFolder:
         return receipt
 
     def _receipt(self, uploads: DataFrame) -> DataFrame:
-        present = local_frame(self.spark, [(path, True) for path in self.files()], "landed_path string, present boolean")
-        outcome = "CASE WHEN entity IS NULL THEN 'ignored' WHEN present OR NOT earliest THEN 'skipped' ELSE 'landed' END"
+        taken = local_frame(self.spark, [(path, True) for path in self.files()], "landed_path string, is_taken boolean")
+        is_skipped = F.col("is_taken") | ~F.col("is_earliest")
+        outcome = F.when(F.isnull("entity"), "ignored").when(is_skipped, "skipped").otherwise("landed")
         return (
-            uploads.groupBy("file_name", "uploaded_at")
-            .agg(F.expr("count(*) AS line_count"))
-            .selectExpr(
-                "*",
-                f"if(endswith(file_name, '.csv'), {_ENTITY}, NULL) AS entity",
-                "uploaded_at = min(uploaded_at) OVER (PARTITION BY file_name) AS earliest",
-            )
-            .selectExpr("*", "concat(entity, '/', file_name, '.gz') AS landed_path")
-            .join(present, "landed_path", "left")
-            .selectExpr("file_name", "uploaded_at", "entity", "landed_path", f"{outcome} AS outcome", "line_count")
+            per_upload(uploads, F.count("*").alias("line_count"))
+            .join(taken, "landed_path", "left")
+            .select(*UPLOAD, "entity", "landed_path", outcome.alias("outcome"), "line_count")
         )
+
+
+def _stored_name() -> Column:
+    """Uploaders choose the names. Percent-encoding leaves ordinary ones alone and keeps the others in their folder."""
+    return F.expr("concat(replace(replace(url_encode(file_name), '+', '%20'), '*', '%2A'), '.gz')")
+
+
+def _write_compressed(lines: DataFrame, folder: str) -> None:
+    """An upload must become one gzip file, which only one task can write. It streams, and its sort spills to disk."""
+    in_order = lines.repartition("stored_name").sortWithinPartitions("entity", "stored_name", "line_number")
+    writer = in_order.select("entity", "stored_name", "line_text").write.partitionBy("entity", "stored_name")
+    writer.option("maxRecordsPerFile", 0).option("zlib.compress.level", "BEST_SPEED")
+    writer.text(folder, compression="gzip", lineSep="\n")

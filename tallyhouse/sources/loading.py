@@ -6,22 +6,31 @@ leave a file loaded but forgotten, or remembered but missing.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tallyhouse.feeds import FEEDS, FILE_NAME, LOADED_AT, ROW_NUMBER, Feed
 from tallyhouse.functions.instants import instant, now_after
-from tallyhouse.session import in_parallel
+from tallyhouse.parallel import in_parallel, together
 from tallyhouse.sources.csv_files import read_records
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.landing import LandingFolder, decoded
-from tallyhouse.sources.raw import RawTables, raw_path
+from tallyhouse.sources.landing import LandingFolder, decoded, read_uploads
+from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.table import Table, Version
 
+log = logging.getLogger(__name__)
+
+
+class LoadAborted(Exception):
+    """A load failed as a whole. Its table has gained no row and remembers none of its files."""
+
 
 @dataclass(frozen=True)
 class Load:
@@ -69,6 +78,27 @@ class RawZone:
         loads = in_parallel(self.spark, lambda feed: self._load(feed, landed[feed], loaded_at), landed)
         return dict(zip(landed, loads))
 
+    def attempt(self, landing: LandingFolder, feed: Feed) -> DataFrame:
+        """Try to load one feed, and tell in one row what its readers see afterwards.
+
+        The ``outcome`` is 'loaded', 'nothing_new' or 'failed'; the cause of a failure is logged. ``files_added``,
+        ``rows_added`` and ``table_rows`` are counted in the table itself.
+        """
+        mark = self.last_loaded_at()
+        is_added = F.lit(True) if mark is None else F.col(LOADED_AT) > instant(mark)
+        try:
+            self.load(landing, [feed])
+            outcome = F.when(F.count_if(is_added) > 0, "loaded").otherwise("nothing_new")
+        except LoadAborted as error:
+            log.error("%s", error)
+            outcome = F.lit("failed")
+        return self.tables()[feed].agg(
+            outcome.alias("outcome"),
+            F.count_distinct(F.when(is_added, F.col(FILE_NAME))).alias("files_added"),
+            F.count_if(is_added).alias("rows_added"),
+            F.count("*").alias("table_rows"),
+        )
+
     def _load(self, feed: Feed, landed: Mapping[str, str], loaded_at: int) -> Load:
         table = self._tables[feed]
         base = table.latest() or _empty(feed)
@@ -76,33 +106,43 @@ class RawZone:
         if not new:
             return Load([], table.read(base, []))
 
-        records = read_records(self.spark, [landed[name] for name in new], feed.source_columns)
-        rows = records.selectExpr(
+        rows = read_records(self.spark, [landed[name] for name in new], feed.source_columns).select(
             *feed.source_columns,
-            f"{landed_path(feed, 'file')} AS {FILE_NAME}",
-            f"number AS {ROW_NUMBER}",
-            f"{instant(loaded_at)} AS {LOADED_AT}",
+            _landed_path(feed, F.col("file")).alias(FILE_NAME),
+            F.col("number").alias(ROW_NUMBER),
+            instant(loaded_at).alias(LOADED_AT),
         )
-        added = table.write_files(rows)
+        try:
+            added = table.write_files(rows)
+        except (PySparkException, Py4JJavaError) as error:
+            raise LoadAborted(f"none of {len(new)} files was loaded into {feed.raw_table}: {error}") from error
         ledger = base.notes["loaded_files"] + new
         version = table.publish(base, rows.schema, base.files | added, loaded_files=ledger, last_loaded_at=loaded_at)
         return Load(new, table.read(version, added))
 
     def _adopt(self, feed: Feed, folder: str) -> None:
-        source = Folder(self.spark, folder)
-        name = f"{feed.raw_table}.parquet"
-        files = {f"{source.path}/{file}": size for file, size in (source.files(name) or source.files(f"{name}/*")).items()}
-        rows = self.spark.read.schema(feed.raw_schema).parquet(raw_path(folder, feed))
+        source, name = Folder(self.spark, folder), f"{feed.raw_table}.parquet"
+        sizes = source.files(name) or source.files(f"{name}/*")
+        files = {f"{source.path}/{file}": size for file, size in sizes.items()}
+        rows = RawTables.in_folder(self.spark, folder)[feed]
         # One row per delivered file, which is as much as a listing of the landing folder holds.
-        loads = dict(rows.groupBy(FILE_NAME).agg(F.expr(f"unix_micros(max({LOADED_AT}))")).collect())
+        loads = dict(rows.groupBy(FILE_NAME).agg(F.unix_micros(F.max(LOADED_AT))).collect())
         last_loaded_at = max(loads.values(), default=None)
         self._tables[feed].publish(None, rows.schema, files, loaded_files=sorted(loads), last_loaded_at=last_loaded_at)
 
 
-def landed_path(feed: Feed, file: str) -> str:
+def ready_to_load(spark: SparkSession, path: str, data_dir: str, feed: Feed) -> tuple[LandingFolder, RawZone]:
+    """Under ``path``, a landing folder with one feed's uploads from ``data_dir`` and a copy of its raw table."""
+    landing, zone = LandingFolder(spark, f"{path}/landing"), RawZone(spark, f"{path}/raw")
+    uploads = read_uploads(spark, data_dir).where(F.col("file_name").startswith(f"{feed.entity}_"))
+    together(spark, lambda: landing.land(uploads), lambda: zone.adopt(data_dir, [feed]))
+    return landing, zone
+
+
+def _landed_path(feed: Feed, file: Column) -> Column:
     """The landed path of a file that Spark has read. Spark encodes its stored name, which is encoded already."""
-    return f"concat('{feed.entity}/', if(contains({file}, '%'), {decoded(decoded(file))}, {file}))"
+    return F.concat(F.lit(f"{feed.entity}/"), F.when(file.contains("%"), decoded(decoded(file))).otherwise(file))
 
 
 def _empty(feed: Feed) -> Version:
-    return Version(0, DataType.fromDDL(feed.raw_schema).jsonValue(), {}, {"loaded_files": [], "last_loaded_at": None})
+    return Version(0, DataType.fromDDL(feed.raw_schema).jsonValue(), notes={"loaded_files": [], "last_loaded_at": None})

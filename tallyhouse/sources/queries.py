@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.feeds import CUSTOMERS, INVENTORY, LOADED_AT, ORDER_HEADERS, ORDER_LINES, PRODUCTS, Feed
-from tallyhouse.plans.daily import Site
 from tallyhouse.session import work_folder
 from tallyhouse.sources.drift import header_drift
 from tallyhouse.sources.landing import LandingFolder, read_uploads
+from tallyhouse.sources.loading import ready_to_load
 
 
 def land_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,10 +20,8 @@ def land_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the uploads and list the columns by which their headers differ from the raw tables."""
-    landing = LandingFolder(spark, work_folder(spark, "landing"))
-    landing.land(read_uploads(spark, data_dir))
-    return header_drift(landing)
+    """The columns by which the headers of the uploads differ from the raw tables."""
+    return header_drift(read_uploads(spark, data_dir))
 
 
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,5 +50,5 @@ def load_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _added_rows(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    site = Site.prepared(spark, work_folder(spark, "site"), data_dir, feed)
-    return site.raw.load(site.landing, [feed])[feed].rows.drop(LOADED_AT)
+    landing, zone = ready_to_load(spark, work_folder(spark, "site"), data_dir, feed)
+    return zone.load(landing, [feed])[feed].rows.drop(LOADED_AT)

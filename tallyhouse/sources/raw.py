@@ -4,26 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FILE_NAME, LOADED_AT, Feed
 from tallyhouse.functions import parsing
-from tallyhouse.functions.instants import instant, micros
+from tallyhouse.functions.instants import instant, micros, utc_date
 
 # Where the jobs that replay past builds cut the raw tables unless told otherwise: two Mondays, at 00:00 UTC.
 WEEKLY_CUTOFFS = (date(2025, 12, 22), date(2025, 12, 29))
 
 
-@dataclass(frozen=True)
-class LoadSpan:
-    """One load into a raw table, with its earliest and latest delivery. Undated ones count as ``date.max``."""
+@dataclass(frozen=True, order=True)
+class LoadDay:
+    """What was loaded into a raw table on one UTC day. Undated deliveries count as ``date.max``."""
 
-    loaded_at: int
-    earliest: date
-    latest: date
+    day: date
+    rows: int
+    first_loaded_at: int
+    last_loaded_at: int
+    earliest_delivery: date
+    latest_delivery: date
 
 
 class RawTables:
@@ -33,7 +36,7 @@ class RawTables:
         self.spark = spark
         self._open = open_table
         self._opened: dict[Feed, DataFrame] = {}
-        self._loads: dict[Feed, list[LoadSpan]] = {}
+        self._load_days: dict[Feed, list[LoadDay]] = {}
 
     @staticmethod
     def in_folder(spark: SparkSession, folder: str) -> RawTables:
@@ -45,31 +48,34 @@ class RawTables:
             self._opened[feed] = self._open(feed)
         return self._opened[feed]
 
-    def loads(self, feed: Feed) -> list[LoadSpan]:
-        """Every load of a table, found once from two lineage columns."""
-        if feed not in self._loads:
-            delivered = f"coalesce({parsing.delivery_date(FILE_NAME)}, DATE '{date.max}')"
-            files = self[feed].selectExpr(f"unix_micros({LOADED_AT}) AS loaded_at", FILE_NAME).distinct()
-            spans = files.groupBy("loaded_at").agg(F.expr(f"min({delivered})"), F.expr(f"max({delivered})"))
-            self._loads[feed] = [LoadSpan(*span) for span in spans.collect()]
-        return self._loads[feed]
+    def load_days(self, feed: Feed) -> list[LoadDay]:
+        """The days on which a table was loaded, in order. They are found once, from two lineage columns."""
+        if feed not in self._load_days:
+            loaded_at = F.unix_micros(LOADED_AT)
+            delivery = F.coalesce(parsing.delivery_date(FILE_NAME), F.lit(date.max))
+            files = self[feed].groupBy(FILE_NAME, LOADED_AT).count()
+            days = files.groupBy(utc_date(LOADED_AT)).agg(
+                F.sum("count"), F.min(loaded_at), F.max(loaded_at), F.min(delivery), F.max(delivery)
+            )
+            self._load_days[feed] = sorted(LoadDay(*day) for day in days.collect())
+        return self._load_days[feed]
 
     def last_loaded_at(self, feed: Feed) -> int | None:
-        return max((load.loaded_at for load in self.loads(feed)), default=None)
+        return max((day.last_loaded_at for day in self.load_days(feed)), default=None)
 
-    def loaded_before(self, cutoff: datetime | date | None) -> RawTables:
-        """The tables as they stood at ``cutoff``; None stands for now."""
-        return self if cutoff is None else _EarlierTables(self, micros(cutoff))
+    def loaded_before(self, cutoff: date | None) -> RawTables:
+        """The tables as they stood at 00:00 UTC on ``cutoff``; None stands for now."""
+        return self if cutoff is None else _EarlierTables(self, cutoff)
 
 
 class _EarlierTables(RawTables):
-    def __init__(self, later: RawTables, cutoff: int):
-        super().__init__(later.spark, lambda feed: later[feed].where(f"{LOADED_AT} < {instant(cutoff)}"))
+    def __init__(self, later: RawTables, cutoff: date):
+        super().__init__(later.spark, lambda feed: later[feed].where(F.col(LOADED_AT) < instant(micros(cutoff))))
         self._later = later
         self._cutoff = cutoff
 
-    def loads(self, feed: Feed) -> list[LoadSpan]:
-        return [load for load in self._later.loads(feed) if load.loaded_at < self._cutoff]
+    def load_days(self, feed: Feed) -> list[LoadDay]:
+        return [loaded for loaded in self._later.load_days(feed) if loaded.day < self._cutoff]
 
 
 def raw_path(folder: str, feed: Feed) -> str:
@@ -78,4 +84,4 @@ def raw_path(folder: str, feed: Feed) -> str:
 
 def loaded_after(rows: DataFrame, mark: int | None) -> DataFrame:
     """The rows loaded strictly after a high-water mark. The constant reaches the scan, which skips older files."""
-    return rows if mark is None else rows.where(f"{LOADED_AT} > {instant(mark)}")
+    return rows if mark is None else rows.where(F.col(LOADED_AT) > instant(mark))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,37 +23,56 @@ from tallyhouse.sources.files import Folder
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table: its files with their sizes, and the notes that its writers keep with it."""
+    """One published state of a table.
+
+    ``files`` holds the size of each file, ``notes`` what the writers keep with the table, and ``labels`` the number
+    of every version so far that was published under a label.
+    """
 
     number: int
     schema: dict[str, Any]
-    files: dict[str, int]
-    notes: dict[str, Any]
+    files: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+    labels: dict[str, int] = field(default_factory=dict)
 
     def with_columns_of(self, schema: StructType) -> Version:
         """The same files, read with those of the given columns appended that they lack."""
-        known = {field["name"] for field in self.schema["fields"]}
-        added = [field.jsonValue() for field in schema if field.name not in known]
+        known = {column["name"] for column in self.schema["fields"]}
+        added = [column.jsonValue() for column in schema if column.name not in known]
         return replace(self, schema=self.schema | {"fields": self.schema["fields"] + added})
 
 
 class Table:
+    """The table in one folder. It comes into being when its first version is published."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._commits = self.folder / "commits"
-        self._last_seen = 0
+        self._last_seen: Version | None = None
 
     def version(self, number: int) -> Version:
+        seen = self._last_seen
+        if seen and seen.number == number:
+            return seen
         return Version(**json.loads(self._commits.read(_commit_name(number))))
 
     def latest(self) -> Version | None:
         """The current version, or None if nothing was ever published."""
-        number = self._last_seen
-        while self._commits.holds(_commit_name(number + 1)):
-            number += 1
-        self._last_seen = number
-        return self.version(number) if number else None
+        # Numbers have no gaps, so a few probes find the last one without listing them all.
+        number, stride = self._last_seen.number if self._last_seen else 0, 1
+        while stride:
+            if self._commits.holds(_commit_name(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        self._last_seen = found = self.version(number) if number else None
+        return found
+
+    def labelled(self, label: str) -> Version | None:
+        """The version that was published under a label, if any. By this a restarted job tells what it has done."""
+        latest = self.latest()
+        return self.version(latest.labels[label]) if latest and label in latest.labels else None
 
     def read(self, version: Version | None = None, files: Iterable[str] | None = None) -> DataFrame:
         """The rows of a version, by default the current one, or of some of its files. Later writes don't affect them.
@@ -70,13 +89,18 @@ class Table:
         """Write rows to new files, which stay invisible until they are published."""
         target = self.folder / f"data/{uuid.uuid4().hex}"
         rows.write.parquet(target.path)
-        return {f"{target.path}/{name}": size for name, size in target.files().items()}
+        return {f"{target.path}/{name}": size for name, size in target.files("part-*").items()}
 
-    def publish(self, base: Version | None, schema: StructType, files: Mapping[str, int], **notes: Any) -> Version:
+    def publish(
+        self, base: Version | None, schema: StructType, files: Mapping[str, int], label: str | None = None, **notes: Any
+    ) -> Version:
         """Make ``files`` the version after ``base``. Notes of ``base`` that are not given again are kept."""
-        number, kept = (base.number + 1, base.notes) if base else (1, {})
-        version = Version(number, schema.jsonValue(), dict(files), kept | notes)
-        self._commits.publish(_commit_name(number), json.dumps(asdict(version)).encode())
+        base = base or Version(0, {})
+        number = base.number + 1
+        labels = base.labels | {label: number} if label else base.labels
+        version = Version(number, schema.jsonValue(), dict(files), base.notes | notes, labels)
+        self._commits.publish(_commit_name(number), json.dumps(vars(version)).encode())
+        self._last_seen = version
         return version
 
     def annotate(self, base: Version, **notes: Any) -> Version:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.feeds import FEEDS
 from tallyhouse.sources.landing import LandingFolder
 from tallyhouse.sources.loading import RawZone
-from tallyhouse.streaming.runner import start
+from tallyhouse.streaming.runner import FILES_PER_BATCH, NEVER_TOO_OLD, start
 
 
 def load_arrivals(landing: LandingFolder, zone: RawZone, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -24,7 +24,8 @@ def load_arrivals(landing: LandingFolder, zone: RawZone, checkpoint: str, every:
     arrivals = (
         landing.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter="*.csv.gz", maxFileAge="36500d", ignoreMissingFiles=True)
+        .options(pathGlobFilter="*.csv.gz", ignoreMissingFiles=True)
+        .options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=NEVER_TOO_OLD)
         .load(f"{landing.folder.path}/{{{','.join(feeds)}}}")
     )
 

@@ -4,41 +4,47 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.models import current, staging
-from tallyhouse.models.dimensions import VersionedDimension
-from tallyhouse.sources.table import Table
-from tallyhouse.streaming.runner import start
+from tallyhouse.models.dimensions import CUSTOMER, PRODUCT, VersionedDimension
+from tallyhouse.streaming.runner import StreamJob
 
 
-class LiveHistory:
-    """A late snapshot can split any version, so the typed snapshots are all kept. A batch reads them back only from
+class LiveHistory(StreamJob):
+    """Every version of the members of ``dimension``.
+
+    A late snapshot can split any version, so the typed snapshots are all kept. A batch reads them back only from
     its earliest delivery date on; the stored versions stand in for everything older.
     """
 
-    def __init__(self, spark: SparkSession, path: str, dimension: VersionedDimension):
-        self._path = path
-        self._dimension = dimension
-        self._snapshots, self._history = Table(spark, f"{path}/snapshots"), Table(spark, f"{path}/history")
-
-    def follow(self, raw_snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start(raw_snapshots.writeStream.foreachBatch(self.take), f"{self._path}/checkpoint", every)
+    dimension: VersionedDimension
 
-    def take(self, raw_snapshots: DataFrame, batch_id: int) -> None:
-        feed = self._dimension.feed
-        rows = current.identified(staging.typed(raw_snapshots, feed), feed)
-        kept = self._snapshots.latest()
+    def take(self, batch_id: int, rows: DataFrame) -> None:
+        snapshots, history = self.table("snapshots"), self.table("history")
+        kept = snapshots.latest()
         if kept is None or kept.notes["batch_id"] != batch_id:
-            kept = self._snapshots.append(rows, batch_id=batch_id)
+            snapshots.append(rows, batch_id=batch_id)
 
-        snapshots = self._snapshots.read(kept)
-        if self._history.latest() is None:
-            self._history.overwrite(self._dimension.history(snapshots))
+        if history.latest() is None:
+            history.overwrite(self.dimension.history(snapshots.read()))
         else:
-            since = rows.selectExpr("min(delivery_date)").first()[0] or date.max
-            self._history.overwrite(self._dimension.advanced_history(self._history.read(), snapshots, since))
+            since = rows.agg(F.min("delivery_date")).first()[0] or date.max
+            history.overwrite(self.dimension.advanced_history(history.read(), snapshots.read(), since))
 
     def read(self) -> DataFrame:
-        return self._history.read()
+        return self.table("history").read()
+
+
+class CustomerHistory(LiveHistory):
+    """Every version of every customer."""
+
+    dimension = CUSTOMER
+    feeds = (CUSTOMER.feed,)
+
+
+class ProductHistory(LiveHistory):
+    """Every version of every product."""
+
+    dimension = PRODUCT
+    feeds = (PRODUCT.feed,)

@@ -2,38 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.feeds import INVENTORY
-from tallyhouse.models import current, staging
-from tallyhouse.operators.merge import replace_groups
-from tallyhouse.reports.inventory import STOCK_TOTALS
-from tallyhouse.sources.table import Table
-from tallyhouse.streaming.runner import start
-from tallyhouse.streaming.state import keep_winners, stored_winners
+from tallyhouse.operators.joins import on_dates_of
+from tallyhouse.reports.inventory import stock_totals
+from tallyhouse.streaming.runner import StreamJob
+from tallyhouse.streaming.state import keep_winners
 
-_GRAIN = ["snapshot_date", "location_id"]
 
+class InventoryTotals(StreamJob):
+    """Stock per day and location.
 
-class InventoryTotals:
-    """The winning counts are stored by date, and a batch sums again only the days and locations that it mentions."""
+    The winning counts are stored by date. A batch reads them back only for the days it mentions, and sums these again.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._path = path
-        self._counts, self._totals = Table(spark, f"{path}/counts"), Table(spark, f"{path}/totals")
+    feeds = (INVENTORY,)
 
-    def follow(self, raw_counts: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start(raw_counts.writeStream.foreachBatch(self.take), f"{self._path}/checkpoint", every)
+    def take(self, batch_id: int, rows: DataFrame) -> None:
+        counts, totals = self.table("counts"), self.table("totals")
+        is_restated = on_dates_of(rows, "snapshot_date") if totals.latest() else F.lit(True)
+        keep_winners(counts, rows, INVENTORY, dated_by="snapshot_date", look_within=lambda _: is_restated)
 
-    def take(self, raw_counts: DataFrame, batch_id: int) -> None:
-        counts = stored_winners(self._counts, keep_winners(self._counts, raw_counts, INVENTORY, "snapshot_date"))
-        mentioned = current.identified(staging.typed(raw_counts, INVENTORY), INVENTORY).select(*_GRAIN).distinct()
-        if self._totals.latest():
-            counts = counts.join(mentioned, _GRAIN, "left_semi")
-        totals = counts.groupBy(*_GRAIN).agg(*(F.expr(f"{total} AS {name}") for name, total in STOCK_TOTALS.items()))
-        replace_groups(self._totals, mentioned, totals)
+        restated = counts.read().where(is_restated).groupBy("snapshot_date", "location_id").agg(*stock_totals())
+        totals.overwrite(restated.unionByName(totals.read().where(~is_restated)) if totals.latest() else restated)
 
     def read(self) -> DataFrame:
-        return self._totals.read()
+        return self.table("totals").read()

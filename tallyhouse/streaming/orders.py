@@ -2,62 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ORDER_HEADERS, ORDER_LINES
-from tallyhouse.models import current, staging
-from tallyhouse.sources.table import Table
-from tallyhouse.streaming.runner import start
+from tallyhouse.operators.joins import on_dates_of
+from tallyhouse.streaming.runner import StreamJob
 from tallyhouse.streaming.state import keep_winners, stored_winners
 
-ORDER_DAY = "CAST(ordered_at AS date)"
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-class CurrentOrders:
+class CurrentOrders(StreamJob):
     """The latest version of every order."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._path = path
-        self._orders = Table(spark, f"{path}/orders")
-
-    def follow(self, raw_headers: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start(raw_headers.writeStream.foreachBatch(self.take), f"{self._path}/checkpoint", every)
+    feeds = (ORDER_HEADERS,)
 
-    def take(self, raw_headers: DataFrame, batch_id: int) -> None:
-        keep_winners(self._orders, raw_headers, ORDER_HEADERS, cluster_by=ORDER_DAY)
+    def take(self, batch_id: int, headers: DataFrame) -> None:
+        keep_winners(self.table("orders"), headers, ORDER_HEADERS, dated_by="ordered_at")
 
     def read(self) -> DataFrame:
-        return stored_winners(self._orders)
+        return stored_winners(self.table("orders"))
 
 
-class LineVersions:
-    """An append-only log with one row per distinct content and update time of an order line."""
+class LineVersions(StreamJob):
+    """An append-only log with one row per distinct content and update time of an order line.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
+    A batch drops its own repeats before the shuffle, so a flood of copies reaches no task whole. A repeat has the
+    update time of its original, so only the stored versions of the batch's update days are compared with it.
+    """
 
-    def follow(self, raw_lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        """A repeat may come at any time, so every version stays in the state store, which is kept off the heap."""
-        versions = _line_versions(raw_lines).dropDuplicates()
-        writer = versions.writeStream.format("parquet").option("path", f"{self._path}/versions")
-        # A job copies the session's settings when it starts.
-        provider = self._spark.conf.get(_STATE_STORE)
-        self._spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return start(writer, f"{self._path}/checkpoint", every)
-        finally:
-            self._spark.conf.set(_STATE_STORE, provider)
-
-    def read(self) -> DataFrame:
-        schema = _line_versions(self._spark.read.schema(ORDER_LINES.raw_schema).parquet()).schema
-        return self._spark.read.schema(schema).parquet(f"{self._path}/versions")
+    feeds = (ORDER_LINES,)
 
+    def take(self, batch_id: int, lines: DataFrame) -> None:
+        table, day = self.table("versions"), F.col("updated_at").cast("date").alias("updated_on")
+        versions = lines.select(*ORDER_LINES.content, ORDER_LINES.changed_at, day).distinct()
+        if table.latest():
+            stored = table.read().where(F.isnull("updated_on") | on_dates_of(lines.select(day), "updated_on"))
+            is_same = [versions[column].eqNullSafe(stored[column]) for column in versions.columns]
+            versions = versions.join(stored, is_same, "left_anti")
+        table.append(versions)
 
-def _line_versions(raw_lines: DataFrame) -> DataFrame:
-    lines = current.identified(staging.typed(raw_lines, ORDER_LINES), ORDER_LINES)
-    return lines.select(*ORDER_LINES.content, ORDER_LINES.changed_at)
+    def read(self) -> DataFrame:
+        return self.table("versions").read().drop("updated_on")

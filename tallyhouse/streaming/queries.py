@@ -4,46 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.feeds import CUSTOMERS, INVENTORY, ORDER_HEADERS, ORDER_LINES
-from tallyhouse.models.dimensions import CUSTOMER
 from tallyhouse.session import work_folder
-from tallyhouse.streaming.history import LiveHistory
+from tallyhouse.streaming.history import CustomerHistory
 from tallyhouse.streaming.inventory import InventoryTotals
 from tallyhouse.streaming.orders import CurrentOrders, LineVersions
-from tallyhouse.streaming.runner import raw_stream
 from tallyhouse.streaming.sales import DailySales
 
 
 def stream_orders_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest version of each order."""
-    job = CurrentOrders(spark, work_folder(spark, "stream"))
-    job.follow(raw_stream(spark, data_dir, ORDER_HEADERS)).awaitTermination()
-    return job.read()
+    """The latest version of each order, kept current from the stream of headers."""
+    return CurrentOrders(spark, work_folder(spark, "stream")).catch_up(data_dir)
 
 
 def stream_distinct_line_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each version of each order line, once."""
-    job = LineVersions(spark, work_folder(spark, "stream"))
-    job.follow(raw_stream(spark, data_dir, ORDER_LINES)).awaitTermination()
-    return job.read()
+    """Each version of each order line, passed on once from the stream of lines."""
+    return LineVersions(spark, work_folder(spark, "stream")).catch_up(data_dir)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, units and sales per order date."""
-    job = DailySales(spark, work_folder(spark, "stream"))
-    job.follow(raw_stream(spark, data_dir, ORDER_HEADERS), raw_stream(spark, data_dir, ORDER_LINES)).awaitTermination()
-    return job.read()
+    """Orders, units and sales per order date, kept current from the streams of headers and lines."""
+    return DailySales(spark, work_folder(spark, "stream")).catch_up(data_dir)
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every customer."""
-    job = LiveHistory(spark, work_folder(spark, "stream"), CUSTOMER)
-    job.follow(raw_stream(spark, data_dir, CUSTOMERS)).awaitTermination()
-    return job.read().drop("first_seen_delivery_date", "last_seen_delivery_date")
+    """Every version of every customer, kept current from the stream of snapshots."""
+    history = CustomerHistory(spark, work_folder(spark, "stream")).catch_up(data_dir)
+    return history.drop("first_seen_delivery_date", "last_seen_delivery_date")
 
 
 def stream_inventory_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock per day and location."""
-    job = InventoryTotals(spark, work_folder(spark, "stream"))
-    job.follow(raw_stream(spark, data_dir, INVENTORY)).awaitTermination()
-    return job.read()
+    """Stock per day and location, kept current from the stream of counts."""
+    return InventoryTotals(spark, work_folder(spark, "stream")).catch_up(data_dir)

@@ -1,21 +1,78 @@
-"""Reading raw tables as streams, and starting streaming jobs."""
+"""Reading raw tables as streams, and what all streaming jobs have in common."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.feeds import Feed
+from tallyhouse.models import current, staging
+from tallyhouse.sources.table import Table
+
+FILES_PER_BATCH = 2000
 
+# A file source ignores files that are much older than its newest one, unless told to wait this long.
+NEVER_TOO_OLD = "36500d"
 
-def raw_stream(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int = 2000) -> DataFrame:
+
+def raw_stream(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The files of ``raw_<entity>.parquet`` in ``folder`` as a stream, now and as more appear."""
-    reader = spark.readStream.schema(feed.raw_schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=NEVER_TOO_OLD)
     # As a glob, the path may name a single file as well as a folder.
-    return reader.parquet(f"{folder}/{{{feed.raw_table}.parquet}}")
+    return reader.schema(feed.raw_schema).parquet(f"{folder}/{{{feed.raw_table}.parquet}}")
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start a job that looks for input at the interval ``every``, or by default takes what is there and ends."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+class StreamJob(ABC):
+    """A result that is kept current from the raw streams of ``feeds``, with its checkpoint and tables under ``path``.
+
+    No row is ever too late, so the state grows with the data. It is therefore kept in stored tables, which any
+    number of executors can read, and not in a state store, whose partitions are fixed at the first start.
+    """
+
+    feeds: tuple[Feed, ...]
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    @abstractmethod
+    def take(self, batch_id: int, *rows: DataFrame) -> None:
+        """Apply a batch: per feed, its typed rows that have a key. Taking a batch again must change nothing."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as of the last batch."""
+
+    def follow(self, folder: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+        """Start on the raw tables in ``folder``, going on from the checkpoint if there is one."""
+        streams = (
+            raw_stream(self.spark, folder, feed, files_per_batch).withColumn("_feed", F.lit(feed.entity))
+            for feed in self.feeds
+        )
+        merged = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), streams)
+
+        def take_batch(batch: DataFrame, batch_id: int) -> None:
+            def rows_of(feed: Feed) -> DataFrame:
+                return current.identified(staging.typed(batch.where(F.col("_feed") == feed.entity), feed), feed)
+
+            self.take(batch_id, *map(rows_of, self.feeds))
+
+        return start(merged.writeStream.foreachBatch(take_batch), f"{self.path}/checkpoint", every)
+
+    def catch_up(self, folder: str) -> DataFrame:
+        """Take all that the raw tables in ``folder`` hold by now, and give the result."""
+        self.follow(folder).awaitTermination()
+        return self.read()
+
+    def table(self, name: str) -> Table:
+        return Table(self.spark, f"{self.path}/{name}")

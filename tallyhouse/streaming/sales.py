@@ -2,28 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.feeds import ORDER_HEADERS, ORDER_LINES, Feed
-from tallyhouse.functions.arithmetic import money
-from tallyhouse.models import facts, staging
+from tallyhouse.feeds import ORDER_HEADERS, ORDER_LINES
+from tallyhouse.functions.arithmetic import MONEY
+from tallyhouse.models import facts
 from tallyhouse.operators.joins import having_key_in, union_all
+from tallyhouse.parallel import together
 from tallyhouse.reports.sales import unless_cancelled
-from tallyhouse.session import together
-from tallyhouse.sources.table import Table, Version
-from tallyhouse.streaming.orders import ORDER_DAY
-from tallyhouse.streaming.runner import start
+from tallyhouse.streaming.runner import StreamJob
 from tallyhouse.streaming.state import keep_winners, stored_winners
 
-_MEASURES = {"units": "quantity", "gross_sales": "gross_amount", "discounts": "discount_amount", "net_sales": "net_amount"}
+# Each total with the line measure that it sums.
+_MEASURES = {
+    "units": "quantity",
+    "gross_sales": "gross_amount",
+    "discounts": "discount_amount",
+    "net_sales": "net_amount",
+}
 
-# Lines without an order id are restated together. No typed id is empty.
-_ORDER = "coalesce(order_id, '') AS _order"
 
-
-class DailySales:
+class DailySales(StreamJob):
     """Orders, units and sales per order date, restated when orders are cancelled, corrected or moved.
 
     The current headers and lines are stored. A batch takes back what the orders it touches had contributed and adds
@@ -31,74 +31,65 @@ class DailySales:
     versions of the two tables they stand for, which makes a batch that is taken again harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
-        self._orders, self._lines, self._totals = (Table(spark, f"{path}/{name}") for name in ("orders", "lines", "totals"))
-
-    def follow(self, raw_headers: DataFrame, raw_lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        both = _tagged(raw_headers, ORDER_HEADERS).unionByName(_tagged(raw_lines, ORDER_LINES), allowMissingColumns=True)
-
-        def take(batch: DataFrame, _: int) -> None:
-            self.take(*(batch.where(f"_feed = '{feed.entity}'") for feed in (ORDER_HEADERS, ORDER_LINES)))
-
-        return start(both.writeStream.foreachBatch(take), f"{self._path}/checkpoint", every)
+    feeds = (ORDER_HEADERS, ORDER_LINES)
 
-    def take(self, raw_headers: DataFrame, raw_lines: DataFrame) -> None:
-        orders, lines = together(
-            self._spark,
-            lambda: keep_winners(self._orders, raw_headers, ORDER_HEADERS, cluster_by=ORDER_DAY),
-            lambda: keep_winners(self._lines, raw_lines, ORDER_LINES, cluster_by="CAST(updated_at AS date)"),
+    def take(self, batch_id: int, new_headers: DataFrame, new_lines: DataFrame) -> None:
+        orders, lines, totals = map(self.table, ("orders", "lines", "totals"))
+        together(
+            self.spark,
+            lambda: keep_winners(orders, new_headers, ORDER_HEADERS, dated_by="ordered_at"),
+            lambda: keep_winners(lines, new_lines, ORDER_LINES, dated_by="updated_at"),
         )
-        base = self._totals.latest()
+        lines_now, orders_now = stored_winners(lines), stored_winners(orders)
+
+        base = totals.latest()
         if base is None:
-            parts = [self._contribution(orders, lines, 1)]
+            ledger = _contributions(lines_now, orders_now, 1)
         else:
-            orders_before, lines_before = self._orders.version(base.notes["orders"]), self._lines.version(base.notes["lines"])
-            new_lines = staging.typed(raw_lines, ORDER_LINES)
-            replaced = having_key_in(stored_winners(self._lines, lines_before), new_lines, "order_line_id")
-            touched = union_all(
-                rows.selectExpr(_ORDER) for rows in (staging.typed(raw_headers, ORDER_HEADERS), new_lines, replaced)
-            )
-            parts = [
-                self._totals.read(base),
-                self._contribution(orders_before, lines_before, -1, touched),
-                self._contribution(orders, lines, 1, touched),
-            ]
-        ledger = union_all(parts)
-        sums = (F.expr(f"sum({name}) AS {name}") for name in ledger.columns[1:])
-        totals = ledger.groupBy("order_date").agg(*sums).where("lines > 0")
-        self._totals.overwrite(totals, orders=orders.number, lines=lines.number)
+            lines_before = stored_winners(lines, lines.version(base.notes["lines"]))
+            orders_before = stored_winners(orders, orders.version(base.notes["orders"]))
+            replaced = having_key_in(lines_before, new_lines, "order_line_id")
+            touched = union_all(rows.select(_order()) for rows in (new_headers, new_lines, replaced))
+            taken_back = _contributions(_within(lines_before, touched), _within(orders_before, touched), -1)
+            added = _contributions(_within(lines_now, touched), _within(orders_now, touched), 1)
+            ledger = union_all([totals.read(base), taken_back, added])
+
+        sums = (F.sum(name).alias(name) for name in ledger.columns if name != "order_date")
+        days = ledger.groupBy("order_date").agg(*sums).where("lines > 0")
+        totals.overwrite(days, orders=orders.latest().number, lines=lines.latest().number)
 
     def read(self) -> DataFrame:
-        def total(name: str) -> str:
-            value = f"if({name}_terms > 0, {name}, NULL)"
-            return f"try_cast({value} AS bigint)" if name == "units" else money(value)
-
-        sums = (f"{total(name)} AS {name}" for name in _MEASURES)
-        return self._totals.read().selectExpr("order_date", "orders", "cancelled_orders", *sums)
-
-    def _contribution(self, orders: Version, lines: Version, sign: int, touched: DataFrame | None = None) -> DataFrame:
-        """What each order adds to its date. A sum comes with its number of terms, as it is null without any."""
-        state = [stored_winners(self._lines, lines), stored_winners(self._orders, orders)]
-        if touched is not None:
-            state = [having_key_in(rows.selectExpr("*", _ORDER), touched, "_order") for rows in state]
-        figures = {"lines": "count(*)"}
-        for name, measure in _MEASURES.items():
-            figures[name] = f"coalesce(sum({money(unless_cancelled(measure))}), 0)"
-            figures[f"{name}_terms"] = f"count({unless_cancelled(measure)})"
-        return (
-            facts.sales(*state)
-            .groupBy("order_date", "order_id", "is_cancelled")
-            .agg(*(F.expr(f"{sign} * {figure} AS {name}") for name, figure in figures.items()))
-            .selectExpr(
-                "order_date",
-                f"if(order_id IS NOT NULL AND NOT is_cancelled, {sign}, 0) AS orders",
-                f"if(is_cancelled, {sign}, 0) AS cancelled_orders",
-                *figures,
-            )
+        def total(name: str) -> Column:
+            value = F.when(F.col(f"{name}_terms") > 0, F.col(name))
+            return value.try_cast("bigint" if name == "units" else MONEY).alias(name)
+
+        return self.table("totals").read().select("order_date", "orders", "cancelled_orders", *map(total, _MEASURES))
+
+
+def _contributions(lines: DataFrame, orders: DataFrame, sign: int) -> DataFrame:
+    """What each order adds to its date, times ``sign``. A sum comes with its number of terms, being null without."""
+    figures = {"lines": F.count("*")}
+    for name, measure in _MEASURES.items():
+        figures[name] = F.sum(unless_cancelled(measure).cast(MONEY))
+        figures[f"{name}_terms"] = F.count(unless_cancelled(measure))
+    is_cancelled = F.col("is_cancelled")
+    return (
+        facts.sales(lines, orders)
+        .groupBy("order_date", "order_id", is_cancelled)
+        .agg(*((figure * sign).alias(name) for name, figure in figures.items()))
+        .select(
+            "order_date",
+            F.when(F.isnotnull("order_id") & ~is_cancelled, sign).otherwise(0).alias("orders"),
+            F.when(is_cancelled, sign).otherwise(0).alias("cancelled_orders"),
+            *figures,
         )
+    )
+
+
+def _order() -> Column:
+    """What rows are restated by. Lines without an order id go together, under an id that no typed row has."""
+    return F.coalesce("order_id", F.lit("")).alias("_order")
 
 
-def _tagged(raw_rows: DataFrame, feed: Feed) -> DataFrame:
-    return raw_rows.selectExpr("*", f"'{feed.entity}' AS _feed")
+def _within(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    return having_key_in(rows.select("*", _order()), touched, "_order")

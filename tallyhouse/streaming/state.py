@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.feeds import Feed
-from tallyhouse.models import current, staging
+from tallyhouse.models import current
 from tallyhouse.operators.merge import STAMPS, outranks, upsert
 from tallyhouse.sources.table import Table, Version
 
 
-def keep_winners(table: Table, raw_rows: DataFrame, feed: Feed, cluster_by: str) -> Version:
-    """Upsert the raw rows that beat the stored row of their key. A repeat beats nothing, so it changes nothing."""
-    challengers = current.winners(staging.typed(raw_rows, feed), feed)
-    return upsert(table, challengers, feed.key, outranks(feed.recency), cluster_by)
+def keep_winners(table: Table, rows: DataFrame, feed: Feed, dated_by: str, **options: Any) -> Version:
+    """Upsert the typed rows that beat the stored row of their key. A repeat beats nothing, so it changes nothing.
+
+    Rows are clustered by the day of the column ``dated_by``. ``options`` go to ``upsert``.
+    """
+    day = F.col(dated_by).cast("date")
+    return upsert(table, current.winners(rows, feed), feed.key, outranks(feed.recency), cluster_by=day, **options)
 
 
 def stored_winners(table: Table, version: Version | None = None) -> DataFrame:

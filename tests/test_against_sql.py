@@ -11,19 +11,14 @@ from tallyhouse.quality import queries as quality
 from tests.support import PlainSql, assert_same, records
 
 JOBS = jobs()
-SQL_OF = {name: name for name in JOBS if name in crosscheck.definitions()} | {
-    "stream_orders_current": "current_orders",
-    "stream_distinct_line_versions": "line_versions",
-    "stream_daily_sales": "daily_sales_totals",
-    "stream_customer_history": "customer_versions",
-    "stream_inventory_totals": "inventory_totals",
-}
+SQL_OF = {name: result for name in JOBS if (result := crosscheck.result_of(name))}
 
 # How the reports sort their rows, with nulls last unless the first column says otherwise.
 ROW_ORDER = {
     "sales_daily_summary": "order_date",
     "sales_by_brand_category": "net_sales DESC",
     "sales_by_status": "order_status",
+    "sales_by_weekday": "year_number, month_number, iso_day_of_week",
     "sales_tier_then_vs_now": "net_sales DESC",
     "sales_top_products": "sales_rank",
     "inv_by_location": "location_id",

@@ -10,7 +10,8 @@ from tallyhouse import crosscheck
 from tallyhouse.feeds import LOADED_AT
 from tallyhouse.models.dimensions import CUSTOMER
 from tallyhouse.operators import merge
-from tallyhouse.plans import backfill, drills, queries, repair, statistics
+from tallyhouse.plans import backfill, drills, increments, queries, repair, statistics
+from tallyhouse.plans.build import replay, run_build
 from tallyhouse.plans.warehouse import HISTORIES, STAR_SCHEMA, Warehouse
 from tallyhouse.quality import issues
 from tallyhouse.reports import inventory, sales
@@ -22,9 +23,9 @@ from tests.support import PlainSql, PlainWarehouse, assert_same, records, tuples
 CUTOFFS = (*WEEKLY_CUTOFFS, None)
 
 
-def replay(spark, path, data, cutoffs=CUTOFFS):
+def replay_both(spark, path, data, cutoffs=CUTOFFS):
     raw, warehouse, plain = RawTables.in_folder(spark, data), Warehouse(spark, str(path)), PlainWarehouse(data)
-    builds = warehouse.replay({str(cutoff): raw.loaded_before(cutoff) for cutoff in cutoffs})
+    builds = replay(warehouse, {str(cutoff): raw.loaded_before(cutoff) for cutoff in cutoffs})
     for cutoff in cutoffs:
         plain.build(cutoff)
     return warehouse, builds, plain
@@ -39,18 +40,18 @@ def control_totals(plain, table, name):
 
 @pytest.fixture(scope="module", params=["messy", "sample"])
 def replayed(request, spark, tmp_path_factory):
-    return replay(spark, tmp_path_factory.mktemp("warehouse"), request.getfixturevalue(request.param))
+    return replay_both(spark, tmp_path_factory.mktemp("warehouse"), request.getfixturevalue(request.param))
 
 
 @pytest.mark.parametrize("name", STAR_SCHEMA)
 def test_merged_table_and_the_builds_that_wrote_its_rows(replayed, name):
     warehouse, builds, plain = replayed
-    assert_same(statistics.with_build_numbers(warehouse, name, builds), plain.sql(f"FROM {name}"))
+    assert_same(statistics.with_build_numbers(builds, name), plain.sql(f"FROM {name}"))
 
 
 def test_write_counts(replayed):
     warehouse, builds, plain = replayed
-    assert sorted(map(tuple, statistics.write_counts(warehouse, builds).collect())) == sorted(plain.counts)
+    assert sorted(map(tuple, statistics.write_counts(builds).collect())) == sorted(plain.counts)
 
 
 @pytest.mark.parametrize("name", HISTORIES)
@@ -58,12 +59,12 @@ def test_advanced_history_equals_history_from_scratch(replayed, name):
     warehouse, builds, plain = replayed
     for cutoff, build in zip(CUTOFFS, builds):
         plain.see_rows_before(cutoff)
-        assert_same(warehouse.read(name, build), plain.result(name))
+        assert_same(build.read(name), plain.result(name))
 
 
 def test_reports_read_the_stored_facts(replayed):
     warehouse, builds, plain = replayed
-    models = warehouse.models(builds[-1].models.raw)
+    models = warehouse.models(builds[-1].raw)
     reports = {
         "rpt_daily_sales": sales.daily_sales(models),
         "sales_tier_then_vs_now": sales.tier_then_vs_now(models),
@@ -77,27 +78,26 @@ def test_reports_read_the_stored_facts(replayed):
 
 def test_unresolved_lines_are_followed_until_repaired(replayed):
     warehouse, builds, plain = replayed
-    waiting = [
-        {line for (line,) in plain.rows(f"SELECT order_line_id FROM fct_order_lines_{n} WHERE 'UNKNOWN~0' IN (customer_key, product_key)")}
-        for n in (1, 2, 3)
-    ]
+    unresolved = "SELECT order_line_id FROM fct_order_lines_{} WHERE 'UNKNOWN~0' IN (customer_key, product_key)"
+    waiting = [{line for (line,) in plain.rows(unresolved.format(n))} for n in (1, 2, 3)]
     expected = {}
     for line in set().union(*waiting):
         first = min(n for n in (1, 2, 3) if line in waiting[n - 1])
         expected[line] = (first, min((n for n in range(first, 4) if line not in waiting[n - 1]), default=None))
-    found = records(repair.unresolved_lines(warehouse, builds))
+    found = records(repair.unresolved_lines(builds))
     assert {row["order_line_id"]: (row["first_unknown_build"], row["resolved_build"]) for row in found} == expected
     assert any(resolved for _, resolved in expected.values())
 
 
 def test_large_tables_merge_like_small_ones_and_can_be_repointed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(merge, "FOLDED_BYTES", 0)
+    monkeypatch.setattr(increments, "SMALL_INCREMENT", 1.0)
     data = made_up.write_tables(tmp_path / "data", made_up.messy_rows(seed=11))
     cutoffs = (date(2025, 12, 1), date(2025, 12, 20), date(2025, 12, 31), None)
-    warehouse, builds, plain = replay(spark, tmp_path / "warehouse", data, cutoffs)
+    warehouse, builds, plain = replay_both(spark, tmp_path / "warehouse", data, cutoffs)
     for name in STAR_SCHEMA:
-        assert_same(statistics.with_build_numbers(warehouse, name, builds), plain.sql(f"FROM {name}"))
-    assert sorted(map(tuple, statistics.write_counts(warehouse, builds).collect())) == sorted(plain.counts)
+        assert_same(statistics.with_build_numbers(builds, name), plain.sql(f"FROM {name}"))
+    assert sorted(map(tuple, statistics.write_counts(builds).collect())) == sorted(plain.counts)
 
     plain.keep("fct_order_lines", "fresh")
     moved = plain.sql(
@@ -117,8 +117,8 @@ def test_rerun_and_forced_reload_change_no_business_value(spark, tmp_path, sampl
     raw, warehouse = RawTables.in_folder(spark, sample), Warehouse(spark, str(tmp_path))
     later = f"timestamp_micros(unix_micros({LOADED_AT}) + {400 * 86_400_000_000}) AS {LOADED_AT}"
     reloaded = RawTables(spark, lambda feed: raw[feed].union(raw[feed].selectExpr(f"* EXCEPT ({LOADED_AT})", later)))
-    builds = warehouse.replay({"first": raw, "again": raw, "reloaded": reloaded})
-    runs = {(row["run_number"], row["table_name"]): row for row in records(statistics.business_changes(warehouse, builds))}
+    builds = replay(warehouse, {"first": raw, "again": raw, "reloaded": reloaded})
+    runs = {(row["run_number"], row["table_name"]): row for row in records(statistics.business_changes(builds))}
     for name in STAR_SCHEMA:
         first = runs[1, name]
         assert first["rows_inserted"] == first["row_count"] > 0
@@ -128,7 +128,7 @@ def test_rerun_and_forced_reload_change_no_business_value(spark, tmp_path, sampl
 
 def test_business_changes_are_seen_where_there_are_some(replayed):
     warehouse, builds, plain = replayed
-    found = {(row["run_number"], row["table_name"]): row for row in records(statistics.business_changes(warehouse, builds))}
+    found = {(row["run_number"], row["table_name"]): row for row in records(statistics.business_changes(builds))}
     business = "SELECT COLUMNS(lambda c: c[1] <> '_' AND c NOT LIKE '%_build')"
     for number, name, inserted, _, stored in plain.counts:
         before = f"{name}_{number - 1}" if number > 1 else f"{name}_1 WHERE false"
@@ -181,8 +181,9 @@ def test_added_column_is_filled_only_in_written_rows(spark, messy):
 
 def test_calendar_grows_when_its_end_moves(spark, tmp_path, empty):
     raw = RawTables.in_folder(spark, empty)
-    Warehouse(spark, str(tmp_path)).build(raw, ["dim_date"])
-    notes = Warehouse(spark, str(tmp_path), calendar_end=date(2031, 1, 10)).build(raw, ["dim_date"]).versions["dim_date"].notes
+    run_build(Warehouse(spark, str(tmp_path)), raw, ["dim_date"])
+    longer = Warehouse(spark, str(tmp_path), calendar_end=date(2031, 1, 10))
+    notes = run_build(longer, raw, ["dim_date"]).version("dim_date").notes
     assert (notes["rows_inserted"], notes["rows_updated"], notes["row_count"]) == (10, 0, 4028)
 
 

@@ -9,11 +9,13 @@ from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.feeds import CUSTOMERS
 from tallyhouse.functions import parsing
 from tallyhouse.functions.arithmetic import rounded_ratio
-from tallyhouse.functions.instants import micros, now_after, utc_date, utc_day
+from tallyhouse.functions.instants import instant, micros, now_after, utc_date
+from tallyhouse.functions.records import worded
 from tallyhouse.models import staging
 from tallyhouse.session import local_frame
 from tests import made_up
@@ -87,7 +89,7 @@ CASES = {
 
 def parsed(spark, parser, texts):
     rows = local_frame(spark, [(text,) for text in texts], "text string").repartition(1)
-    return {row["text"]: row["value"] for row in records(rows.selectExpr("text", f"{parser('text')} AS value"))}
+    return {row["text"]: row["value"] for row in records(rows.select("text", parser("text").alias("value")))}
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -122,7 +124,8 @@ def test_customer_fingerprint_tells_look_alikes_apart(spark):
 def test_ratio_is_rounded_once(spark):
     pairs = [("49999.99", 10_000_000), ("50000.00", 10_000_000), ("-0.03", 2), ("1.00", 3), ("-2.00", -3), ("1e25", 7)]
     rows = [(Decimal(amount), count) for amount, count in pairs] + [(Decimal(5), 0), (None, 0), (Decimal(5), None)]
-    ratios = local_frame(spark, rows, "amount decimal(38,2), n bigint").selectExpr(f"{rounded_ratio('amount', 'n', 2)} AS r")
+    ratio = rounded_ratio(F.col("amount"), F.col("n"), 2)
+    ratios = local_frame(spark, rows, "amount decimal(38,2), n bigint").select(ratio.alias("r"))
 
     def exact(amount, count):
         cents = Fraction(Decimal(amount)) * 100 / count
@@ -131,8 +134,12 @@ def test_ratio_is_rounded_once(spark):
     assert [row["r"] for row in records(ratios)] == [exact(*pair) for pair in pairs] + [0, None, None]
 
 
+def test_wording_fills_in_values_and_is_null_if_one_is(spark):
+    rows = local_frame(spark, [(Decimal("1.5"), 2), (None, 2)], "a decimal(12,2), b int")
+    assert [text for (text,) in rows.select(worded("{a} less {b} is {a - b}")).collect()] == ["1.50 less 2 is -0.50", None]
+
+
 def test_instants_are_read_in_utc(spark):
     for moment in (datetime(2025, 12, 8, 0, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 999999)):
-        assert utc_day(micros(moment)) == moment.date()
-        assert spark.sql(f"SELECT {utc_date(f'timestamp_micros({micros(moment)})')}").first()[0] == moment.date()
+        assert spark.range(1).select(utc_date(instant(micros(moment)))).first()[0] == moment.date()
     assert now_after(None, micros(date(3000, 1, 1))) == micros(date(3000, 1, 1)) + 1

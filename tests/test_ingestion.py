@@ -9,14 +9,15 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tallyhouse.feeds import CUSTOMERS, FEEDS, FILE_NAME, LOADED_AT, ORDER_LINES, PRODUCTS, ROW_NUMBER
 from tallyhouse.plans import queries as plans
 from tallyhouse.plans.daily import Site
 from tallyhouse.sources import queries
+from tallyhouse.sources.drift import header_drift
 from tallyhouse.sources.landing import read_delivery
+from tallyhouse.sources.loading import LoadAborted
 from tallyhouse.streaming.arrivals import load_arrivals
 from tests import made_up
 from tests.support import PlainSql, records, settings
@@ -97,7 +98,7 @@ def test_damaged_file_aborts_the_load_until_it_is_withdrawn(site, tmp_path, dama
     content = {"cut off": whole[: len(whole) // 2], "open quote": gzip.compress(b'line_id\n"L3\nL4'), "not gzip": b"line_id\nL3"}
     damaged = tmp_path / "site/landing/order_lines/order_lines_bad.csv.gz"
     damaged.write_bytes(content[damage])
-    with pytest.raises((PySparkException, Py4JJavaError), match="order_lines_bad"):
+    with pytest.raises(LoadAborted, match="order_lines_bad"):
         site.raw.load(site.landing)
     assert loaded(site, ORDER_LINES, "line_id") == []
 
@@ -107,6 +108,15 @@ def test_damaged_file_aborts_the_load_until_it_is_withdrawn(site, tmp_path, dama
         assert loaded(site, ORDER_LINES, "line_id") == [("L1",), ("L2",)]
 
 
+def test_attempts_tell_what_readers_see(site, tmp_path):
+    land(site, ("order_lines_good.csv", NOON, "line_id\nL1\nL2"), ("order_lines_bad.csv", NOON, 'line_id\n"L3'))
+    attempts = [site.raw.attempt(site.landing, ORDER_LINES)]
+    (tmp_path / "site/landing/order_lines/order_lines_bad.csv.gz").unlink()
+    attempts += [site.raw.attempt(site.landing, ORDER_LINES) for _ in range(2)]
+    expected = [("failed", 0, 0, 0), ("loaded", 1, 2, 2), ("nothing_new", 0, 0, 2)]
+    assert [tuple(attempt.first()) for attempt in attempts] == expected
+
+
 def test_stream_recovers_once_a_damaged_file_is_withdrawn(site, tmp_path):
     land(site, ("order_lines_good.csv", NOON, "line_id\nL1"), ("order_lines_bad.csv", NOON, 'line_id\n"L2'))
     checkpoint = str(tmp_path / "checkpoint")
@@ -148,6 +158,25 @@ def test_schema_drift(spark, tmp_path):
     assert sorted(map(tuple, found)) == [("products", "products/products_drifts.csv.gz", *each) for each in drift]
 
 
+def test_random_headers_drift_by_their_names(spark):
+    chance = random.Random(8)
+    uploads = [("products_empty.csv", NOON, "\n"), ("products_open.csv", NOON, '"sku\nbrand')]
+    expected = {(name, column, "missing") for name, _, _ in uploads for column in PRODUCTS.source_columns}
+    for number in range(200):
+        odd = ["".join(chance.choices('aÉ ,"\n\r', k=chance.randint(0, 4))) for _ in range(chance.randint(0, 3))]
+        names = chance.sample([*PRODUCTS.source_columns, *odd], 8 + len(odd))
+        must_quote = [name.startswith('"') or set(name) & set(",\n\r") or chance.random() < 0.2 for name in names]
+        header = ",".join('"' + name.replace('"', '""') + '"' if quote else name for name, quote in zip(names, must_quote))
+        text = chance.choice(["", "\n", "\r\n", "\ufeff"]) + header + chance.choice(["", "\r", '\n"1\n",2"', "\r\n1"])
+        file, delivered = f"products_{number}.csv", {name.lower() for name in names}
+        uploads.append((file, NOON, text))
+        expected |= {(file, name, "unexpected") for name in delivered - set(PRODUCTS.source_columns)}
+        expected |= {(file, name, "missing") for name in set(PRODUCTS.source_columns) - delivered}
+
+    found = header_drift(spark.createDataFrame(made_up.upload_table(uploads))).collect()
+    assert sorted(map(tuple, found)) == sorted(("products", f"products/{file}.gz", *rest) for file, *rest in expected)
+
+
 def sample_records(plain: PlainSql, entity: str) -> Counter:
     """Records per file that is due for loading. A record ends on a line that leaves no quote open."""
     return Counter(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -11,9 +12,11 @@ from tallyhouse.feeds import CUSTOMERS, ORDER_HEADERS
 from tallyhouse.models import staging
 from tallyhouse.models.dimensions import CUSTOMER
 from tallyhouse.operators.components import smallest_connected
+from tallyhouse.operators.joins import on_dates_of
 from tallyhouse.operators.point_in_time import join_as_of
+from tallyhouse.parallel import Lane
 from tallyhouse.quality.audits import repeated_orders
-from tallyhouse.session import local_frame, one_ahead
+from tallyhouse.session import local_frame
 from tallyhouse.sources.raw import RawTables
 from tests import made_up
 from tests.support import PlainSql, assert_same, records
@@ -102,6 +105,13 @@ def test_arrival_numbers_do_not_depend_on_the_piece_size(spark, messy):
     assert_same(repeated_orders(raw, rows_per_piece=2), PlainSql(messy).result("dq_trace_to_source"))
 
 
+@pytest.mark.parametrize("listed, passing", [(0, 0), (3, 3), (500, 1000)])
+def test_date_filter_passes_at_least_the_listed_dates(spark, listed, passing):
+    days = spark.range(1000).selectExpr("id", "date_add(DATE '0001-01-01', int(id) * 900) AS day")
+    passed = days.where(on_dates_of(days.where(f"id < {listed}"), "day"))
+    assert sorted(row.id for row in passed.select("id").collect()) == list(range(passing))
+
+
 def test_work_ahead_stops_at_the_first_failure(spark):
     started = []
 
@@ -109,6 +119,7 @@ def test_work_ahead_stops_at_the_first_failure(spark):
         started.append(number)
         return 1 / (2 - number)
 
-    with pytest.raises(ZeroDivisionError):
-        list(one_ahead(spark, (step(number) for number in range(5))))
+    with pytest.raises(ZeroDivisionError), Lane(spark) as lane:
+        for number in range(5):
+            lane.submit(partial(step, number))
     assert started == [0, 1, 2]

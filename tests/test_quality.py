@@ -77,6 +77,18 @@ def test_groups_of_tests(spark, messy, job, tests):
     assert sorted(map(tuple, job(spark, messy).select("model", "column_name", "failures", "status").collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize("data", ["messy", "sample"], indirect=True)
+def test_orphans_are_the_values_behind_the_failures(spark, data):
+    plain, expected = PlainSql(data), []
+    for model in SOURCES:
+        plain.keep(model)
+    for test in table_tests.RELATIONSHIPS:
+        orphans = plain.rows(f"SELECT {test.column}::VARCHAR, count(*) {failures_of(test)} GROUP BY ALL")
+        expected += [(test.model, test.column, test.parent, value, test.severity, rows) for value, rows in orphans]
+    assert expected
+    assert sorted(map(tuple, queries.orphaned_references(spark, data).collect())) == sorted(expected)
+
+
 def test_unique_counts_repeated_values_and_ignores_nulls(spark, empty):
     rows = local_frame(spark, [(value,) for value in ("a", "a", "a", "b", "b", "c", None, None)], "location_id string")
     models = Models(RawTables.in_folder(spark, empty), dim_location=rows)

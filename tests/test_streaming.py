@@ -8,23 +8,23 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.feeds import CUSTOMERS, INVENTORY, LOADED_AT, ORDER_HEADERS, ORDER_LINES
-from tallyhouse.models.dimensions import CUSTOMER
+from tallyhouse.feeds import LOADED_AT
+from tallyhouse.operators import merge
 from tallyhouse.sources.table import Table
-from tallyhouse.streaming.history import LiveHistory
+from tallyhouse.streaming.history import CustomerHistory, ProductHistory
 from tallyhouse.streaming.inventory import InventoryTotals
 from tallyhouse.streaming.orders import CurrentOrders, LineVersions
-from tallyhouse.streaming.runner import raw_stream
 from tallyhouse.streaming.sales import DailySales
 from tests import made_up
 from tests.support import PlainSql, assert_same
 
 JOBS = {
-    "current_orders": (CurrentOrders, [ORDER_HEADERS]),
-    "line_versions": (LineVersions, [ORDER_LINES]),
-    "daily_sales_totals": (DailySales, [ORDER_HEADERS, ORDER_LINES]),
-    "inventory_totals": (InventoryTotals, [INVENTORY]),
-    "customers_history": (lambda spark, path: LiveHistory(spark, path, CUSTOMER), [CUSTOMERS]),
+    "current_orders": CurrentOrders,
+    "line_versions": LineVersions,
+    "daily_sales_totals": DailySales,
+    "inventory_totals": InventoryTotals,
+    "customers_history": CustomerHistory,
+    "products_history": ProductHistory,
 }
 
 
@@ -33,19 +33,19 @@ class Feeder:
 
     def __init__(self, spark, folder: Path, name: str):
         self.spark, self.folder, self.name = spark, folder, name
-        self.make_job, self.feeds = JOBS[name]
+        self.feeds = JOBS[name].feeds
         self.sent = {feed: [] for feed in self.feeds}
         for feed in self.feeds:
             (folder / f"in/{feed.raw_table}.parquet").mkdir(parents=True)
 
     def send(self, feed, rows):
-        pq.write_table(made_up.raw_table(feed, rows), self.folder / f"in/{feed.raw_table}.parquet/{len(self.sent[feed])}.parquet")
+        file = self.folder / f"in/{feed.raw_table}.parquet/{len(self.sent[feed])}.parquet"
+        pq.write_table(made_up.raw_table(feed, rows), file)
         self.sent[feed] += rows
 
     def run(self):
-        job = self.make_job(self.spark, str(self.folder / "job"))
-        streams = [raw_stream(self.spark, str(self.folder / "in"), feed, files_per_batch=1) for feed in self.feeds]
-        job.follow(*streams).awaitTermination()
+        job = JOBS[self.name](self.spark, str(self.folder / "job"))
+        job.follow(str(self.folder / "in"), files_per_batch=1).awaitTermination()
         assert_same(job.read(), PlainSql(made_up.write_tables(self.folder / "sent", self.sent)).result(self.name))
 
     def forget_last_batch(self):
@@ -80,8 +80,12 @@ def test_stream_equals_the_batch_result_after_every_restart(spark, tmp_path, nam
     feeder.run()
 
 
-@pytest.mark.parametrize("name, last_table", [("daily_sales_totals", "totals"), ("customers_history", "history")])
+@pytest.mark.parametrize(
+    "name, last_table",
+    [("daily_sales_totals", "totals"), ("customers_history", "history"), ("inventory_totals", "totals")],
+)
 def test_crash_between_a_jobs_tables_is_made_good(spark, tmp_path, monkeypatch, name, last_table):
+    monkeypatch.setattr(merge, "FOLDED_BYTES", 0)
     rows, feeder = made_up.messy_rows(seed=6), Feeder(spark, tmp_path, name)
     for feed in feeder.feeds:
         feeder.send(feed, rows[feed][::2])

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import merge
 from tallyhouse.operators.merge import STAMPS, differs, replace_groups, upsert
@@ -52,6 +53,15 @@ def test_second_writer_is_refused(spark, table):
         table.annotate(base, writer="second")
 
 
+def test_new_reader_finds_the_latest_and_the_labelled_versions(spark, table):
+    version = table.overwrite(spark.range(1), label="first")
+    for number in range(2, 20):
+        version = table.annotate(version)
+        reopened = Table(spark, table.folder.path)
+        assert (reopened.latest().number, reopened.labelled("first").number) == (number, 1)
+    assert table.labelled("never given") is None
+
+
 def test_missing_table_says_so(table):
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -78,7 +88,7 @@ def test_upsert_adds_columns_and_keeps_dropped_ones(spark, table, any_size):
 def test_upsert_of_nothing(spark, table, any_size):
     nothing = spark.range(5).where("id < 0")
     for rows, count in ((nothing, 0), (nothing, 0), (spark.range(2), 2), (nothing, 2)):
-        assert upsert(table, rows, ["id"], cluster_by="id").notes["row_count"] == count == table.read().count()
+        assert upsert(table, rows, ["id"], cluster_by=F.col("id")).notes["row_count"] == count == table.read().count()
 
 
 def test_large_table_rewrites_only_the_files_it_must(spark, table, monkeypatch):
