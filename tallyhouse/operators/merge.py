@@ -56,6 +56,7 @@ def upsert(
     written_at = now_after(before.get("written_at"))
     stamp = instant(written_at)
     merged = rows.withColumns(dict.fromkeys(STAMPS, stamp))
+    base = base and base.with_columns_of(merged.schema)
 
     is_inserted, is_written = F.col(INSERTED_AT) == stamp, F.col(UPDATED_AT) == stamp
     counts = {"rows_inserted": F.count_if(is_inserted), "rows_updated": F.count_if(is_written & ~is_inserted)}
@@ -69,7 +70,7 @@ def upsert(
             merged, replaced = _match(searched, merged, key, update_when, scratch.path)
             kept_files = _files_without(replaced, kept_files)
         if base:
-            stored = table.read(base.with_columns_of(merged.schema), base.files.keys() - kept_files)
+            stored = table.read(base, base.files.keys() - kept_files)
             merged = _combined(stored, merged, key, F.lit(True) if update_when is None else update_when)
         # Observed in the writing stage, where a retried task is counted once.
         output = _clustered(merged, cluster_by).observe(observation, *named(**counts, **(observed or {})))
