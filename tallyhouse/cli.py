@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.feeds import FEEDS
 from tallyhouse.plans.backfill import replay_load_days
 from tallyhouse.plans.daily import QUALITY_TABLES, Site, build_and_test
-from tallyhouse.plans.repair import repoint_order_lines
+from tallyhouse.plans.repair import repoint
 from tallyhouse.plans.views import FURTHER_VIEWS, create_views
+from tallyhouse.plans.warehouse import FACTS
 from tallyhouse.quality.monitoring import freshness
 from tallyhouse.session import get_session
 from tallyhouse.sources.drift import header_drift
@@ -99,8 +100,8 @@ def _freshness(options: argparse.Namespace) -> None:
 
 
 def _repoint(options: argparse.Namespace) -> None:
-    """Tie stored order lines to the versions of today's history."""
-    _hand_over(repoint_order_lines(_site(options).warehouse), options)
+    """Tie a stored fact to the versions of today's history."""
+    _hand_over(repoint(_site(options).warehouse, options.fact), options)
 
 
 def _drift(options: argparse.Namespace) -> None:
@@ -109,9 +110,10 @@ def _drift(options: argparse.Namespace) -> None:
 
 
 def _stream(options: argparse.Namespace) -> None:
-    """Keep a result current from raw tables that grow file by file."""
-    job = STREAMS[options.name](get_session(options.master), options.state)
-    job.follow(options.data, options.every).awaitTermination()
+    """Keep a result current from the loads into the raw tables, without waiting for a build."""
+    zone = _site(options).raw
+    job = STREAMS[options.name](zone.spark, f"{options.site}/streams/{options.name}")
+    job.follow_loads(zone, options.every).awaitTermination()
     _hand_over(job.read(), options)
 
 
@@ -151,7 +153,6 @@ def _parser() -> argparse.ArgumentParser:
     result = argument("--output", help="write the whole result to this new Parquet folder")
     result.add_argument("--show", type=int, default=50, help="otherwise, how many rows to print")
     stream = argument("name", choices=STREAMS)
-    stream.add_argument("state", help="the folder for the job's checkpoint and tables")
     stream.add_argument("--every", help="keep running and look for files at this interval, such as '5 minutes'")
 
     arguments_of = {
@@ -161,9 +162,9 @@ def _parser() -> argparse.ArgumentParser:
         _sql: [site, argument("statement"), result],
         _quality: [site, result],
         _freshness: [site, result],
-        _repoint: [site, result],
+        _repoint: [site, argument("fact", choices=FACTS), result],
         _drift: [delivery, result],
-        _stream: [stream, data, result],
+        _stream: [site, stream, result],
         _job: [argument("name", choices=jobs(), metavar="name"), data, result],
         _list: [],
     }

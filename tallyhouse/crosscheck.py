@@ -17,6 +17,7 @@ _STREAMED = {
     "stream_distinct_line_versions": "line_versions",
     "stream_daily_sales": "daily_sales_totals",
     "stream_customer_history": "customer_versions",
+    "stream_product_history": "product_versions",
     "stream_inventory_totals": "inventory_totals",
 }
 

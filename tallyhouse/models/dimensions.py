@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import CUSTOMERS, INVENTORY, PRODUCTS, Feed
 from tallyhouse.functions.records import named
 from tallyhouse.models.current import identified
-from tallyhouse.operators.history import Recency, advance_history, snapshot_history
+from tallyhouse.operators.history import SEEN_DATES, Recency, advance_history, snapshot_history
 from tallyhouse.operators.point_in_time import join_as_of
 
 # The member that facts point to when no version matches, and the ends of the time line.
@@ -144,8 +144,7 @@ class VersionedDimension:
             "valid_to",
             "is_current",
             "is_deleted_in_source",
-            "first_seen_delivery_date",
-            "last_seen_delivery_date",
+            *SEEN_DATES,
         )
 
 

@@ -165,10 +165,9 @@ def valued(counts: DataFrame, dim_product: DataFrame, attributes: Mapping[str, s
     end_of_day = F.col("snapshot_date").cast("timestamp_ntz") + F.expr("INTERVAL '23:59:59' HOUR TO SECOND")
     timed = counts.withColumn("counted_at", F.coalesce("source_updated_at", end_of_day))
     matched = PRODUCT.as_of(timed, dim_product, "counted_at", {"unit_cost": "unit_cost", **(attributes or {})})
-    value = F.col("on_hand_qty") * F.col("unit_cost")
-    return matched.withColumns({"on_hand_value_at_cost": value.cast(MONEY), SOURCE_LOADED_AT: F.col("_loaded_at")})
+    return matched.withColumn("on_hand_value_at_cost", (F.col("on_hand_qty") * F.col("unit_cost")).cast(MONEY))
 
 
 def fct_inventory_snapshot(counts: DataFrame, dim_product: DataFrame) -> DataFrame:
     """One row per date, location and product. Its measures add up over locations and products, never over dates."""
-    return valued(counts, dim_product).select(*INVENTORY_COLUMNS)
+    return valued(counts, dim_product).withColumnRenamed("_loaded_at", SOURCE_LOADED_AT).select(*INVENTORY_COLUMNS)

@@ -16,6 +16,9 @@ from tallyhouse.operators.latest import latest_per_key
 
 type Recency = Sequence[Column | str]
 
+# The delivery that opened a version, and the last one that listed its key.
+SEEN_DATES = ("first_seen_delivery_date", "last_seen_delivery_date")
+
 
 def snapshot_history(snapshots: DataFrame, key: str, content: Sequence[str], recency: Recency) -> DataFrame:
     """One row per key and run of equal ``content`` over the deliveries, with undated ones last.

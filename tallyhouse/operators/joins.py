@@ -8,6 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# When a partition counts as skewed. By Spark's own limits, one task could be left with ten million narrow rows.
+SKEW_LIMITS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
 _MOST_LISTED_DATES = 400
 
 
@@ -18,7 +24,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", where
     when both sides come straight from a shuffle and nothing downstream counts on their partitioning. A table that
     was just deduplicated by the key is already partitioned by it, which silently disables the splitting. Comparing
     the keys as bytes gives the same matches and makes the join shuffle for itself.
+
+    A session that has not set its own ``SKEW_LIMITS`` is given these.
     """
+    settings = rows.sparkSession.conf
+    for name, limit in SKEW_LIMITS.items():
+        if settings.get(name, None) is None:
+            settings.set(name, limit)
+
     matches = F.col(key).cast("binary") == F.col("_lookup_key").cast("binary")
     if where is not None:
         matches &= where

@@ -20,7 +20,7 @@ STAMPS = (INSERTED_AT, UPDATED_AT)
 
 # Every merge folds a table's smallest files, up to this many bytes in all, into the files it writes. That keeps
 # daily increments from piling up, and spares a small table the search for the files that are affected.
-FOLDED_BYTES = 128 * 1024 * 1024
+FOLDED_BYTES = 32 * 1024 * 1024
 
 
 def upsert(
@@ -51,16 +51,13 @@ def upsert(
     Returns:
         The new version. It notes ``rows_inserted``, ``rows_updated``, ``row_count`` and the stamp ``written_at``.
     """
+    # Until the last step, a null stamp stands for "now". Plans without that constant share their compiled code.
+    merged = rows.withColumns(dict.fromkeys(STAMPS, F.lit(None).cast("timestamp")))
     base = table.latest()
+    if base:
+        base = base.with_columns_of(merged.schema)
     before = base.notes if base else {}
     written_at = now_after(before.get("written_at"))
-    stamp = instant(written_at)
-    merged = rows.withColumns(dict.fromkeys(STAMPS, stamp))
-    base = base and base.with_columns_of(merged.schema)
-
-    is_inserted, is_written = F.col(INSERTED_AT) == stamp, F.col(UPDATED_AT) == stamp
-    counts = {"rows_inserted": F.count_if(is_inserted), "rows_updated": F.count_if(is_written & ~is_inserted)}
-    observation = Observation()
 
     with ScratchFolder(table.spark) as scratch:
         kept_files = _large_files(base) if base and not has_most_keys else {}
@@ -70,13 +67,9 @@ def upsert(
             merged, replaced = _match(searched, merged, key, update_when, scratch.path)
             kept_files = _files_without(replaced, kept_files)
         if base:
-            stored = table.read(base, base.files.keys() - kept_files)
-            merged = _combined(stored, merged, key, F.lit(True) if update_when is None else update_when)
-        # Observed in the writing stage, where a retried task is counted once.
-        output = _clustered(merged, cluster_by).observe(observation, *named(**counts, **(observed or {})))
-        new_files = table.write_files(output)
+            merged = _combined(table.read(base, base.files.keys() - kept_files), merged, key, update_when)
+        new_files, seen = _write(table, merged, cluster_by, written_at, observed or {})
 
-    seen = observation.get
     notes |= {"written_at": written_at, "row_count": before.get("row_count", 0) + seen["rows_inserted"], **seen}
     return table.publish(base, merged.schema, kept_files | new_files, **notes)
 
@@ -137,21 +130,32 @@ def _files_without(replaced: DataFrame, files: Mapping[str, int]) -> dict[str, i
     return {path: size for path, size in files.items() if path.rpartition("/")[2] not in hit}
 
 
-def _combined(stored: DataFrame, rows: DataFrame, key: Sequence[str], update_when: Column) -> DataFrame:
+def _combined(stored: DataFrame, rows: DataFrame, key: Sequence[str], update_when: Column | None) -> DataFrame:
     """Per key the stored row or the new one. A column that the new rows lack keeps its stored value."""
-    takes_new = F.isnull(f"old.{INSERTED_AT}") | (F.isnotnull(f"new.{INSERTED_AT}") & update_when)
+    takes_new = F.isnotnull(f"new.{key[0]}")
+    if update_when is not None:
+        takes_new &= F.isnull(f"old.{key[0]}") | update_when
     values = {name: f"if(_takes_new, new.{name}, old.{name})" for name in rows.columns if name not in key}
-    values[INSERTED_AT] = f"coalesce(old.{INSERTED_AT}, new.{INSERTED_AT})"
+    values[INSERTED_AT] = f"old.{INSERTED_AT}"
     joined = stored.alias("old").join(rows.alias("new"), list(key), "full").select("*", takes_new.alias("_takes_new"))
     return joined.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in stored.columns))
 
 
-def _clustered(rows: DataFrame, cluster_by: Column | None) -> DataFrame:
-    """Rebalancing splits a value that holds many rows over several files, and packs rare values together."""
-    if cluster_by is None:
-        return rows
-    labelled = rows.withColumn("_cluster", cluster_by)
-    return labelled.hint("rebalance", "_cluster").sortWithinPartitions("_cluster").drop("_cluster")
+def _write(
+    table: Table, merged: DataFrame, cluster_by: Column | None, written_at: int, observed: Mapping[str, Column]
+) -> tuple[dict[str, int], dict[str, Any]]:
+    """Stamp and write the merged rows. Returns the new files, and the counts and aggregates seen on the way."""
+    columns = [F.coalesce(name, instant(written_at)).alias(name) if name in STAMPS else name for name in merged.columns]
+    if cluster_by is not None:
+        # Rebalancing splits a value that holds many rows over several files, and packs rare values together.
+        rebalanced = merged.withColumn("_cluster", cluster_by).hint("rebalance", "_cluster")
+        merged = rebalanced.sortWithinPartitions("_cluster")
+    is_inserted, is_written = F.isnull(INSERTED_AT), F.isnull(UPDATED_AT)
+    counts = {"rows_inserted": F.count_if(is_inserted), "rows_updated": F.count_if(is_written & ~is_inserted)}
+    # Observed in the writing stage, where a retried task is counted once.
+    observation = Observation()
+    files = table.write_files(merged.observe(observation, *named(**counts, **observed)).select(*columns))
+    return files, observation.get
 
 
 def _side(side: str, columns: Sequence[str]) -> Column:

@@ -100,6 +100,8 @@ def _advance_history(build: Build, name: str) -> None:
         history = build.models[name]
     else:
         days = build.raw.load_days(dimension.feed)
+        if not days or days[-1].last_loaded_at < mark:
+            raise ValueError(f"{name} was built from later loads than build {build.label} sees")
         since = increments.earliest_new_delivery(days, mark)
         if since is None:
             table.annotate(base, label=build.label)

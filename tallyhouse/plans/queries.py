@@ -24,9 +24,9 @@ from tallyhouse.sources.landing import read_uploads
 from tallyhouse.sources.raw import WEEKLY_CUTOFFS, RawTables
 
 
-def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, test and publish the star schema for the first time, and give each stored table's control totals."""
-    warehouse = _new_warehouse(spark)
+def warehouse_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build, test and publish the star schema, by default in a new folder, and give each table's control totals."""
+    warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else _new_warehouse(spark)
     build_and_test(warehouse, RawTables.in_folder(spark, data_dir))
     return statistics.control_totals(warehouse)
 
@@ -36,10 +36,10 @@ def warehouse_incremental_build(spark: SparkSession, data_dir: str) -> DataFrame
     return statistics.write_counts(_replayed(spark, data_dir, STAR_SCHEMA))
 
 
-def warehouse_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_daily_run(spark: SparkSession, data_dir: str, site_dir: str | None = None) -> DataFrame:
     """On top of a warehouse built from the raw tables, run one day from the uploads and report daily sales."""
-    site, raw = Site(spark, work_folder(spark, "site")), RawTables.in_folder(spark, data_dir)
-    together(spark, lambda: site.raw.adopt(data_dir), lambda: run_build(site.warehouse, raw))
+    site, raw = Site(spark, site_dir or work_folder(spark, "site")), RawTables.in_folder(spark, data_dir)
+    together(spark, lambda: site.raw.adopt(data_dir), lambda: run_build(site.warehouse, raw, label="adopted"))
     return sales.daily_summary(site.run_daily(read_uploads(spark, data_dir)).models)
 
 
@@ -109,7 +109,17 @@ def repair_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repoint_backdated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """After three builds, rewrite and list the order lines that are pinned to overturned versions."""
-    return repair.repoint_order_lines(_replayed(spark, data_dir, ["fct_order_lines"])[-1].warehouse)
+    return _repointed(spark, data_dir, "fct_order_lines")
+
+
+def repoint_backdated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After three builds, rewrite and list the orders that are pinned to an overturned customer version."""
+    return _repointed(spark, data_dir, "fct_orders")
+
+
+def repoint_backdated_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After three builds, revalue and list the stock counts that are pinned to an overturned product version."""
+    return _repointed(spark, data_dir, "fct_inventory_snapshot")
 
 
 def customer_history_changes(spark: SparkSession, data_dir: str, cutoff: date = WEEKLY_CUTOFFS[0]) -> DataFrame:
@@ -132,5 +142,9 @@ def _replayed(
     return replay(_new_warehouse(spark), states, tables)
 
 
+def _repointed(spark: SparkSession, data_dir: str, fact: str) -> DataFrame:
+    return repair.repoint(_replayed(spark, data_dir, [fact])[-1].warehouse, fact)
+
+
 def _merged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return statistics.with_build_numbers(_replayed(spark, data_dir, [name]), name)

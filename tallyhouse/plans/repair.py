@@ -11,16 +11,22 @@ from tallyhouse.functions.records import any_of
 from tallyhouse.models import facts
 from tallyhouse.models.dimensions import CUSTOMER, PRODUCT, VersionedDimension
 from tallyhouse.operators.comparison import differences
+from tallyhouse.operators.history import SEEN_DATES
 from tallyhouse.operators.joins import having_key_in, union_all
-from tallyhouse.operators.merge import replace_groups
+from tallyhouse.operators.merge import STAMPS, replace_groups
 from tallyhouse.plans.build import Build
-from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.plans.warehouse import FACT_DATES, KEYS, STOCK_FACT, Warehouse
 from tallyhouse.session import materialize
 from tallyhouse.sources.table import Table
 
 _LINES = "fct_order_lines"
-_PINNED = ("customer_key", "product_key", "cost_amount")
-_SEEN_DATES = ("first_seen_delivery_date", "last_seen_delivery_date")
+
+# What each fact takes from the versions that it is matched to. The margin follows from the cost.
+_PINNED = {
+    "fct_order_lines": ("customer_key", "product_key", "cost_amount"),
+    "fct_orders": ("customer_key",),
+    "fct_inventory_snapshot": ("product_key", "on_hand_value_at_cost"),
+}
 
 
 def unresolved_lines(builds: Sequence[Build]) -> DataFrame:
@@ -38,23 +44,29 @@ def unresolved_lines(builds: Sequence[Build]) -> DataFrame:
         F.array_min(resolved_after).alias("resolved_build"),
         "customer_id",
         "product_id",
-        *_PINNED,
+        *_PINNED[_LINES],
     )
 
 
-def repoint_order_lines(warehouse: Warehouse) -> DataFrame:
-    """Tie stored order lines to the versions that today's history gives them, and list those that moved.
+def repoint(warehouse: Warehouse, fact: str) -> DataFrame:
+    """Tie a stored fact to the versions that today's history gives it, and list the rows that moved, old and new.
 
-    Builds leave a line on the version it was first matched to, even if a late or backdated snapshot later changes
-    what was in force. The stored line holds all that matching needs, so no raw row is read.
+    Builds leave a row on the version it was first matched to, even if a late or backdated snapshot later changes
+    what was in force. The stored row holds all that matching needs, so no raw row is read.
     """
-    customers, products = (each.dimension(warehouse.read(each.history_name)) for each in (CUSTOMER, PRODUCT))
-    stored = warehouse.read(_LINES).withColumnsRenamed({name: f"old_{name}" for name in _PINNED})
-    rematched = facts.costed(facts.with_customer(stored, customers), products)
-    moved = materialize(rematched.where(any_of(~F.equal_null(f"old_{name}", name) for name in _PINNED)))
-    warehouse.merge(_LINES, moved.select(*facts.ORDER_LINE_COLUMNS))
-    sides = (side for name in _PINNED for side in (f"old_{name}", F.col(name).alias(f"new_{name}")))
-    return moved.select("order_line_id", "order_date", *sides)
+    stored, pinned = warehouse.read(fact).drop(*STAMPS), _PINNED[fact]
+    rows = stored.withColumnsRenamed({name: f"old_{name}" for name in pinned})
+    if CUSTOMER.key in pinned:
+        rows = facts.with_customer(rows, CUSTOMER.dimension(warehouse.read(CUSTOMER.history_name)))
+    if PRODUCT.key in pinned:
+        with_product = facts.valued if fact == STOCK_FACT else facts.costed
+        rows = with_product(rows, PRODUCT.dimension(warehouse.read(PRODUCT.history_name)))
+
+    moved = materialize(rows.where(any_of(~F.equal_null(f"old_{name}", name) for name in pinned)))
+    warehouse.merge(fact, moved.select(*stored.columns))
+    identity = dict.fromkeys([*KEYS[fact], FACT_DATES[fact]])
+    sides = (side for name in pinned for side in (f"old_{name}", F.col(name).alias(f"new_{name}")))
+    return moved.select(*identity, *sides)
 
 
 def publish_history(table: Table, dimension: VersionedDimension, history: DataFrame) -> DataFrame | None:
@@ -63,7 +75,7 @@ def publish_history(table: Table, dimension: VersionedDimension, history: DataFr
     Returns the versions inserted, updated or deleted, or None on the first call. Unlike the dimension, the copy
     drops a version that a late snapshot has undone. It lacks the seen dates, which move every day for every id.
     """
-    history = history.drop(*_SEEN_DATES)
+    history = history.drop(*SEEN_DATES)
     if table.latest() is None:
         table.overwrite(history)
         return None

@@ -33,6 +33,7 @@ KEYS = {
     "fct_orders": ("order_id",),
     "fct_inventory_snapshot": INVENTORY.key,
 }
+FACT_DATES = {"fct_order_lines": "order_date", "fct_orders": "order_date", "fct_inventory_snapshot": "snapshot_date"}
 
 
 class Warehouse:
@@ -95,9 +96,8 @@ class Warehouse:
         Unresolved rows are kept together instead, or their daily retry would rewrite the files of every date. Since
         a build rewrites them all, counting them in the rewritten files counts all of them.
         """
-        day = F.col("snapshot_date" if name == STOCK_FACT else "order_date")
         mark = F.greatest(F.unix_micros(F.max(SOURCE_LOADED_AT)), F.lit(self.high_water_mark(name)))
         return {
-            "cluster_by": F.when(~is_unresolved(name), day),
+            "cluster_by": F.when(~is_unresolved(name), F.col(FACT_DATES[name])),
             "observed": {"high_water_mark": mark, "rows_unresolved": F.count_if(is_unresolved(name))},
         }

@@ -17,7 +17,7 @@ from tallyhouse.functions.records import any_of, named, one_row_each, worded
 from tallyhouse.models.catalog import Models
 from tallyhouse.models.current import inventory_id
 from tallyhouse.models.dimensions import CUSTOMER, PRODUCT, UNKNOWN_KEY, VersionedDimension
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import union_all
 from tallyhouse.session import local_frame
 
 SEVERITIES = ("error", "warn", "info")
@@ -197,8 +197,9 @@ def find(models: Models, checks: Collection[str] = CHECKS) -> DataFrame:
 
 
 def most_severe_first(issues: DataFrame) -> DataFrame:
+    """Ordered by severity, check and record. The last term lets the sort split a record with a flood of issues."""
     rank = F.array_position(F.lit(list(SEVERITIES)), F.col("severity"))
-    return issues.orderBy(rank, "check_name", F.asc_nulls_last("record_key"))
+    return issues.orderBy(rank, "check_name", F.asc_nulls_last("record_key"), F.spark_partition_id())
 
 
 def summary(issues: DataFrame) -> DataFrame:

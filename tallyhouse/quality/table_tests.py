@@ -186,7 +186,7 @@ def reported(model_verdicts: DataFrame) -> list[Row]:
 def orphaned_references(models: Models, tests: Sequence[TableTest] = RELATIONSHIPS) -> DataFrame:
     """The values that fail 'relationships' tests, each with the number of rows that hold it."""
     orphans = _judged_values(models, tests).where("failures > 0").join(_declared(models.spark, tests), "test")
-    return orphans.select("model", "column_name", "parent_model", "value", "severity", F.col("tested").alias("row_count"))
+    return orphans.selectExpr("model", "column_name", "parent_model", "value", "severity", "tested AS row_count")
 
 
 def unaccepted_values(models: Models, tests: Sequence[TableTest] = ACCEPTED_VALUES) -> DataFrame:
@@ -239,7 +239,7 @@ def _declared(spark: SparkSession, tests: Sequence[TableTest]) -> DataFrame:
 
 
 def _judged_values(models: Models, tests: Sequence[TableTest]) -> DataFrame:
-    """Per test and value, the rows ``tested`` and their ``failures``. A test that judges rows has the one value null."""
+    """Per test and value, the rows ``tested`` and their ``failures``. A test that judges rows has only a null value."""
     counts = defaultdict(list)
     for number, test in enumerate(tests):
         if test.violation:

@@ -16,12 +16,6 @@ from pyspark.sql.types import DataType
 # Results never depend on these settings; they only make the jobs faster.
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    # A side whose partitions are all measured below this size is hashed, which spares the other side its sort.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # INT96 timestamps carry no statistics, so filters on load times could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A build compiles more classes than the default cache holds, and many differ only in their stage's number.

@@ -45,6 +45,7 @@ class RawZone:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.path = path
         self._tables = {feed: Table(spark, f"{path}/{feed.raw_table}") for feed in FEEDS}
 
     def tables(self) -> RawTables:
@@ -52,6 +53,11 @@ class RawZone:
         versions = {feed: table.latest() for feed, table in self._tables.items()}
         return RawTables(self.spark, lambda feed: self._tables[feed].read(versions[feed] or _empty(feed)))
 
+    def added_by(self, feed: Feed, versions: Iterable[int]) -> DataFrame:
+        """The rows that some versions of a table added to it."""
+        table = self._tables[feed]
+        return table.read(_empty(feed), set().union(*map(table.files_added_by, versions)))
+
     def last_loaded_at(self) -> int | None:
         """The instant of the latest load into any of the tables."""
         loads = [version.notes["last_loaded_at"] for table in self._tables.values() if (version := table.latest())]

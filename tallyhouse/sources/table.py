@@ -85,6 +85,11 @@ class Table:
         paths = sorted(version.files if files is None else files)
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
+    def files_added_by(self, number: int) -> set[str]:
+        """The files of a version that the one before it lacks."""
+        before = self.version(number - 1).files if number > 1 else {}
+        return self.version(number).files.keys() - before
+
     def write_files(self, rows: DataFrame) -> dict[str, int]:
         """Write rows to new files, which stay invisible until they are published."""
         target = self.folder / f"data/{uuid.uuid4().hex}"

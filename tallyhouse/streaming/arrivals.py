@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.feeds import FEEDS
 from tallyhouse.sources.landing import LandingFolder
 from tallyhouse.sources.loading import RawZone
-from tallyhouse.streaming.runner import FILES_PER_BATCH, NEVER_TOO_OLD, start
+from tallyhouse.streaming.runner import path_stream, start
 
 
 def load_arrivals(landing: LandingFolder, zone: RawZone, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -21,13 +21,7 @@ def load_arrivals(landing: LandingFolder, zone: RawZone, checkpoint: str, every:
     after a crash adds nothing, and a damaged file that has been withdrawn since is no longer asked for.
     """
     feeds = {feed.entity: feed for feed in FEEDS}
-    arrivals = (
-        landing.spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter="*.csv.gz", ignoreMissingFiles=True)
-        .options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=NEVER_TOO_OLD)
-        .load(f"{landing.folder.path}/{{{','.join(feeds)}}}")
-    )
+    arrivals = path_stream(landing.spark, f"{landing.folder.path}/{{{','.join(feeds)}}}", "*.csv.gz")
 
     def load(batch: DataFrame, _: int) -> None:
         landed = defaultdict(dict)
@@ -36,4 +30,4 @@ def load_arrivals(landing: LandingFolder, zone: RawZone, checkpoint: str, every:
             landed[feeds[entity]][f"{entity}/{unquote(name)}"] = path
         zone.load_files(landed)
 
-    return start(arrivals.select("path").writeStream.foreachBatch(load), checkpoint, every)
+    return start(arrivals.writeStream.foreachBatch(load), checkpoint, every)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.history import SEEN_DATES
 from tallyhouse.session import work_folder
-from tallyhouse.streaming.history import CustomerHistory
+from tallyhouse.streaming.history import CustomerHistory, ProductHistory
 from tallyhouse.streaming.inventory import InventoryTotals
 from tallyhouse.streaming.orders import CurrentOrders, LineVersions
 from tallyhouse.streaming.sales import DailySales
@@ -28,8 +29,12 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every customer, kept current from the stream of snapshots."""
-    history = CustomerHistory(spark, work_folder(spark, "stream")).catch_up(data_dir)
-    return history.drop("first_seen_delivery_date", "last_seen_delivery_date")
+    return CustomerHistory(spark, work_folder(spark, "stream")).catch_up(data_dir).drop(*SEEN_DATES)
+
+
+def stream_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every product, kept current from the stream of snapshots."""
+    return ProductHistory(spark, work_folder(spark, "stream")).catch_up(data_dir).drop(*SEEN_DATES)
 
 
 def stream_inventory_totals(spark: SparkSession, data_dir: str) -> DataFrame:

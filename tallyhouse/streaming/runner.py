@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import reduce
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +13,34 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.feeds import Feed
 from tallyhouse.models import current, staging
+from tallyhouse.sources.loading import RawZone
 from tallyhouse.sources.table import Table
 
 FILES_PER_BATCH = 2000
 
 # A file source ignores files that are much older than its newest one, unless told to wait this long.
-NEVER_TOO_OLD = "36500d"
+_NEVER_TOO_OLD = "36500d"
 
 
 def raw_stream(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The files of ``raw_<entity>.parquet`` in ``folder`` as a stream, now and as more appear."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=NEVER_TOO_OLD)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_NEVER_TOO_OLD)
     # As a glob, the path may name a single file as well as a folder.
     return reader.schema(feed.raw_schema).parquet(f"{folder}/{{{feed.raw_table}.parquet}}")
 
 
+def path_stream(spark: SparkSession, folders: str, names: str) -> DataFrame:
+    """The ``path`` of each file that appears under the globs ``folders`` and ``names``. No file is opened."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(pathGlobFilter=names, ignoreMissingFiles=True)
+        .options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=_NEVER_TOO_OLD)
+        .load(folders)
+        .select("path")
+    )
+
+
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start a job that looks for input at the interval ``every``, or by default takes what is there and ends."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -61,13 +76,23 @@ class StreamJob(ABC):
         )
         merged = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), streams)
 
-        def take_batch(batch: DataFrame, batch_id: int) -> None:
-            def rows_of(feed: Feed) -> DataFrame:
-                return current.identified(staging.typed(batch.where(F.col("_feed") == feed.entity), feed), feed)
+        def take_rows(batch: DataFrame, batch_id: int) -> None:
+            self._take_raw(batch_id, lambda feed: batch.where(F.col("_feed") == feed.entity))
+
+        return start(merged.writeStream.foreachBatch(take_rows), f"{self.path}/checkpoint", every)
 
-            self.take(batch_id, *map(rows_of, self.feeds))
+    def follow_loads(self, zone: RawZone, every: str | None = None) -> StreamingQuery:
+        """The same on the tables that the loader writes. It follows their commits, so it never sees a failed load."""
+        tables = ",".join(feed.raw_table for feed in self.feeds)
+        commits = path_stream(self.spark, f"{zone.path}/{{{tables}}}/commits", "*.json")
 
-        return start(merged.writeStream.foreachBatch(take_batch), f"{self.path}/checkpoint", every)
+        def take_commits(batch: DataFrame, batch_id: int) -> None:
+            numbers = {feed.raw_table: [] for feed in self.feeds}
+            for commit in (PurePosixPath(path) for (path,) in batch.collect()):
+                numbers[commit.parts[-3]].append(int(commit.stem))
+            self._take_raw(batch_id, lambda feed: zone.added_by(feed, numbers[feed.raw_table]))
+
+        return start(commits.writeStream.foreachBatch(take_commits), f"{self.path}/checkpoint", every)
 
     def catch_up(self, folder: str) -> DataFrame:
         """Take all that the raw tables in ``folder`` hold by now, and give the result."""
@@ -76,3 +101,6 @@ class StreamJob(ABC):
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")
+
+    def _take_raw(self, batch_id: int, raw_rows: Callable[[Feed], DataFrame]) -> None:
+        self.take(batch_id, *(current.identified(staging.typed(raw_rows(feed), feed), feed) for feed in self.feeds))

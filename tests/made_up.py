@@ -29,7 +29,8 @@ def delivery(feed: Feed, name: str, loaded_at: datetime, records: Sequence[Mappi
 
 def raw_table(feed: Feed, rows: Sequence[dict]) -> pa.Table:
     lineage = zip(LINEAGE, (pa.string(), pa.int64(), INSTANT))
-    return pa.Table.from_pylist(list(rows), pa.schema([*((name, pa.string()) for name in feed.source_columns), *lineage]))
+    schema = pa.schema([*((name, pa.string()) for name in feed.source_columns), *lineage])
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def upload_table(uploads: Sequence[tuple[str, str, str]]) -> pa.Table:
@@ -44,7 +45,9 @@ def upload_table(uploads: Sequence[tuple[str, str, str]]) -> pa.Table:
     return pa.Table.from_pylist(lines, pa.schema(columns))
 
 
-def write_tables(folder: Path, rows: Mapping[Feed, Sequence[dict]], uploads: Sequence[tuple[str, str, str]] = ()) -> str:
+def write_tables(
+    folder: Path, rows: Mapping[Feed, Sequence[dict]], uploads: Sequence[tuple[str, str, str]] = ()
+) -> str:
     folder.mkdir(exist_ok=True)
     for feed in FEEDS:
         pq.write_table(raw_table(feed, rows.get(feed, [])), folder / f"{feed.raw_table}.parquet")
@@ -53,7 +56,7 @@ def write_tables(folder: Path, rows: Mapping[Feed, Sequence[dict]], uploads: Seq
 
 
 def messy_rows(seed: int) -> dict[Feed, list[dict]]:
-    """Eighteen days of deliveries that come late, twice, in pieces or undated, with clocks that tie and run backwards."""
+    """Eighteen days of deliveries that come late, twice, in pieces or undated, with clocks that tie and run back."""
     chance = random.Random(seed)
 
     def dirty(clean: str, *junk: str) -> str | None:
@@ -62,12 +65,14 @@ def messy_rows(seed: int) -> dict[Feed, list[dict]]:
         return chance.choice([None, "", "  ", f" {clean} ", *junk])
 
     def time(day: date, days_back: int = 4) -> str | None:
-        moment = f"{day - timedelta(chance.randint(0, days_back))}T{chance.choice(['00:00:00', '12:00:00', '23:59:59'])}"
+        earlier = day - timedelta(chance.randint(0, days_back))
+        moment = f"{earlier}T{chance.choice(['00:00:00', '12:00:00', '23:59:59'])}"
         zone = chance.choice(["Z", "Z", "", "+05:30", "-08:00", ".25Z"])
         return dirty(moment + zone, "soon", "2025-02-30T00:00:00Z", "1970-01-01", "2025-03-09 02:30:00")
 
     def amount() -> str | None:
-        return dirty(chance.choice(["0.00", "9.50", "10", "19.00", "100.005", "-0.5"]), "$1", "1e1", "99999999999", "NaN")
+        clean = chance.choice(["0.00", "9.50", "10", "19.00", "100.005", "-0.5"])
+        return dirty(clean, "$1", "1e1", "99999999999", "NaN")
 
     def quantity() -> str | None:
         return dirty(chance.choice(["1", "1", "2", "0", "-1", "1.5", "25"]), "two", "1e30")
@@ -175,7 +180,11 @@ MESSY_UPLOADS = [
     ("customers_2026-01-20.csv", "2026-01-06T01:00:00", "EMAIL,customer_id,shoe_size\nnew@example.test,C25,44\n,C1"),
     ("customers_2026-01-20.csv", "2026-01-07T01:00:00", "customer_id\nC99"),
     ("customers_2025-12-17_a.csv", "2026-01-06T01:00:00", "customer_id\nC98"),
-    ("products_2026-01-20.csv", "2026-01-07T00:00:00", 'product_id,product_name,unit_cost\nP17,"Two\n\nlines",3\nP1,Mug,4'),
+    (
+        "products_2026-01-20.csv",
+        "2026-01-07T00:00:00",
+        'product_id,product_name,unit_cost\nP17,"Two\n\nlines",3\nP1,Mug,4',
+    ),
     (
         "order_headers_2026-01-20.csv",
         "2026-01-06T02:00:00",
@@ -190,7 +199,11 @@ MESSY_UPLOADS = [
         "L900,O500,P17,2,5.00,0,10.00,2026-01-20T00:00:00Z\nL1,O500,P1,1,7.00,,7.00,2026-01-20T00:00:00Z,surplus",
     ),
     ("inventory_2026-01-20.csv", "2026-01-08T02:00:00", "snapshot_date,location_id,product_id"),
-    ("inventory_.csv", "2026-01-08T02:00:00", "snapshot_date,location_id,product_id,on_hand_qty\n2026-01-20,north,P17,3"),
+    (
+        "inventory_.csv",
+        "2026-01-08T02:00:00",
+        "snapshot_date,location_id,product_id,on_hand_qty\n2026-01-20,north,P17,3",
+    ),
     ("Inventory_2026-01-20.csv", "2026-01-08T02:00:00", "a,b\n1,2"),
     ("products_notes.txt", "2026-01-08T02:00:00", "not a delivery"),
 ]

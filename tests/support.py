@@ -30,7 +30,7 @@ def assert_same(frame: DataFrame, expected: pa.Table) -> None:
     found = frame.toArrow()
     assert found.column_names == expected.column_names
     surplus, lacking = tuples(found) - tuples(expected), tuples(expected) - tuples(found)
-    assert not surplus and not lacking, f"surplus {sorted(surplus, key=str)[:3]}, lacking {sorted(lacking, key=str)[:3]}"
+    assert not surplus and not lacking, f"surplus {list(surplus)[:3]}, lacking {list(lacking)[:3]}"
 
 
 @contextmanager
@@ -107,10 +107,13 @@ class PlainWarehouse(PlainSql):
             is_written = " OR ".join(f"d.{column} IS DISTINCT FROM s.{column}" for column in columns)
         key = ", ".join(KEYS[name])
         self.db.execute(
-            f"CREATE OR REPLACE TABLE written AS SELECT d.*, ifnull(s.inserted_build, {self.builds}) AS inserted_build, "
+            "CREATE OR REPLACE TABLE written AS "
+            f"SELECT d.*, ifnull(s.inserted_build, {self.builds}) AS inserted_build, "
             f"{self.builds} AS updated_build FROM derived d LEFT JOIN {name} s USING ({key}) WHERE {is_written}"
         )
-        self.db.execute(f"CREATE OR REPLACE TABLE {name} AS FROM {name} ANTI JOIN written USING ({key}) UNION ALL FROM written")
+        merged = f"FROM {name} ANTI JOIN written USING ({key}) UNION ALL FROM written"
+        self.db.execute(f"CREATE OR REPLACE TABLE {name} AS {merged}")
         inserted = f"count(*) FILTER (inserted_build = {self.builds})"
         written = f"count(*) FILTER (updated_build = {self.builds})"
-        self.counts.append((self.builds, name, *self.rows(f"SELECT {inserted}, {written} - {inserted}, count(*) FROM {name}")[0]))
+        (counts,) = self.rows(f"SELECT {inserted}, {written} - {inserted}, count(*) FROM {name}")
+        self.counts.append((self.builds, name, *counts))

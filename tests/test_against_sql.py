@@ -69,7 +69,8 @@ def test_calendar_equals_its_sql(spark, empty):
 
 
 def test_received_and_kept_rows_equal_their_sql(spark, messy):
-    assert_same(quality.dq_received_vs_kept(spark, messy).drop("gold_rule"), PlainSql(messy).result("received_and_kept"))
+    counts = quality.dq_received_vs_kept(spark, messy).drop("gold_rule")
+    assert_same(counts, PlainSql(messy).result("received_and_kept"))
 
 
 def test_summary_lists_every_check_in_order_with_its_count(spark, sample):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date, timedelta
+from operator import itemgetter
 
 import pytest
 
@@ -47,7 +48,8 @@ def test_quantiles_are_totals_of_nearly_the_right_rank(spark, data):
         if order["total_amount"] is not None and order["order_status"] != "CANCELLED":
             totals[order["source_system"]].append(order["total_amount"])
     found = records(queries.approx_order_value_quantiles(spark, data))
-    assert {row["source_system"]: row["order_count"] for row in found} == {key: len(each) for key, each in totals.items()}
+    counts = {channel: len(orders) for channel, orders in totals.items()}
+    assert {row["source_system"]: row["order_count"] for row in found} == counts
     for row in found:
         ascending = sorted(totals[row["source_system"]])
         for name, level in QUANTILES.items():
@@ -62,14 +64,15 @@ def test_forecast_beats_last_week_and_zero(spark, data):
     products = {product for product, day in demand if day < START}
     found = records(queries.demand_forecast(spark, data))
     days = [START + timedelta(ahead) for ahead in range(7)]
-    assert sorted((row["product_id"], row["forecast_date"], row["baseline_units"], row["actual_units"]) for row in found) == [
+    assert sorted(map(itemgetter("product_id", "forecast_date", "baseline_units", "actual_units"), found)) == [
         (product, day, demand.get((product, day - timedelta(7)), 0), demand.get((product, day), 0))
         for product in sorted(products)
         for day in days
     ]
     assert all(0 <= row["forecast_units"] < float("inf") for row in found)
     if len(products) >= 100:
-        error, baseline_error = (sum(abs(row[c] - row["actual_units"]) for row in found) for c in ("forecast_units", "baseline_units"))
+        error = sum(abs(row["forecast_units"] - row["actual_units"]) for row in found)
+        baseline_error = sum(abs(row["baseline_units"] - row["actual_units"]) for row in found)
         assert error < 0.85 * min(baseline_error, sum(abs(row["actual_units"]) for row in found))
 
 

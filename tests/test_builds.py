@@ -108,9 +108,28 @@ def test_large_tables_merge_like_small_ones_and_can_be_repointed(spark, tmp_path
         "OR o.product_key <> n.product_key OR o.cost_amount IS DISTINCT FROM n.cost_amount"
     )
     assert moved.num_rows
-    assert_same(repair.repoint_order_lines(warehouse), moved)
+    assert_same(repair.repoint(warehouse, "fct_order_lines"), moved)
     assert_same(warehouse.read("fct_order_lines").drop(*merge.STAMPS), plain.sql("FROM fresh"))
-    assert repair.repoint_order_lines(warehouse).isEmpty()
+    assert repair.repoint(warehouse, "fct_order_lines").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job, fact, shown, pinned",
+    [
+        (queries.repoint_backdated_orders, "fct_orders", ["n.order_date"], ["customer_key"]),
+        (queries.repoint_backdated_stock, "fct_inventory_snapshot", [], ["product_key", "on_hand_value_at_cost"]),
+    ],
+)
+def test_orders_and_stock_are_repointed_to_what_a_fresh_build_gives(spark, sample, job, fact, shown, pinned):
+    plain, key = PlainWarehouse(sample), ", ".join(KEYS[fact])
+    for cutoff in CUTOFFS:
+        plain.build(cutoff)
+    plain.keep(fact, "fresh")
+    columns = ", ".join([key, *shown, *(f"o.{name} AS old_{name}, n.{name} AS new_{name}" for name in pinned)])
+    has_moved = " OR ".join(f"o.{name} IS DISTINCT FROM n.{name}" for name in pinned)
+    moved = plain.sql(f"SELECT {columns} FROM {fact} o JOIN fresh n USING ({key}) WHERE {has_moved}")
+    assert moved.num_rows
+    assert_same(job(spark, sample), moved)
 
 
 def test_rerun_and_forced_reload_change_no_business_value(spark, tmp_path, sample):
@@ -132,7 +151,7 @@ def test_business_changes_are_seen_where_there_are_some(replayed):
     business = "SELECT COLUMNS(lambda c: c[1] <> '_' AND c NOT LIKE '%_build')"
     for number, name, inserted, _, stored in plain.counts:
         before = f"{name}_{number - 1}" if number > 1 else f"{name}_1 WHERE false"
-        changed = plain.rows(f"SELECT count(*) FROM ({business} FROM {before} EXCEPT {business} FROM {name}_{number})")[0][0]
+        changed = plain.sql(f"{business} FROM {before} EXCEPT {business} FROM {name}_{number}").num_rows
         row = found[number, name]
         assert (row["row_count"], row["rows_inserted"], row["rows_changed"]) == (stored, inserted, changed)
 
@@ -142,7 +161,8 @@ def test_stopped_build_shows_whole_tables_and_resumes(spark, tmp_path, messy):
     plain.build(WEEKLY_CUTOFFS[-1])
     plain.build()
     behind = ("fct_order_lines", "fct_inventory_snapshot")
-    expected = [("stopped", *control_totals(plain, f"{name}_{1 if name in behind else 2}", name)) for name in STAR_SCHEMA]
+    at_the_stop = {name: f"{name}_{1 if name in behind else 2}" for name in STAR_SCHEMA}
+    expected = [("stopped", *control_totals(plain, table, name)) for name, table in at_the_stop.items()]
     expected += [("resumed", *control_totals(plain, name, name)) for name in STAR_SCHEMA]
 
     found = drills.restart_build(spark, str(tmp_path), raw.loaded_before(WEEKLY_CUTOFFS[-1]), raw)
@@ -179,6 +199,14 @@ def test_added_column_is_filled_only_in_written_rows(spark, messy):
     assert_same(found, plain.sql(f"SELECT {', '.join(found.columns)} FROM fct_orders"))
 
 
+def test_build_refuses_raw_tables_that_are_behind_the_warehouse(spark, tmp_path, messy):
+    raw, warehouse = RawTables.in_folder(spark, messy), Warehouse(spark, str(tmp_path))
+    run_build(warehouse, raw, ["dim_product"])
+    with pytest.raises(ValueError, match="later loads"):
+        run_build(warehouse, raw.loaded_before(WEEKLY_CUTOFFS[0]), ["dim_product"])
+    assert warehouse.table("dim_product").latest().number == 1
+
+
 def test_calendar_grows_when_its_end_moves(spark, tmp_path, empty):
     raw = RawTables.in_folder(spark, empty)
     run_build(Warehouse(spark, str(tmp_path)), raw, ["dim_date"])
@@ -193,9 +221,11 @@ def test_published_history_replaces_changed_customers(spark, tmp_path, messy):
     plain.see_rows_before(WEEKLY_CUTOFFS[0])
     plain.keep("customer_versions", "old")
     expected = plain.sql(
-        "SELECT customer_version_id, if(customer_version_id IN (SELECT customer_version_id FROM old), 'update', 'insert') "
+        "SELECT customer_version_id, "
+        "if(customer_version_id IN (SELECT customer_version_id FROM old), 'update', 'insert') "
         "AS change_type, * EXCLUDE (customer_version_id) FROM (FROM new EXCEPT FROM old) UNION ALL "
-        "SELECT customer_version_id, 'delete', * EXCLUDE (customer_version_id) FROM old ANTI JOIN new USING (customer_version_id)"
+        "SELECT customer_version_id, 'delete', * EXCLUDE (customer_version_id) "
+        "FROM old ANTI JOIN new USING (customer_version_id)"
     )
     assert_same(queries.customer_history_changes(spark, messy), expected)
 

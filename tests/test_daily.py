@@ -88,13 +88,15 @@ def shop(spark, tmp_path_factory) -> Shop:
     shop = Shop(tmp_path_factory.mktemp("shop"))
     assert shop.deliver("2026-03-02", FIRST_DAY) == 0
     assert shop.sql("SELECT order_line_id FROM fct_order_lines WHERE customer_key = 'UNKNOWN~0'") == [("C1",)]
+    assert [day[1:] for day in shop.run("stream", shop.site, "daily-sales")] == [(3, 0, 5, 130, 5, 125)]
     for _ in range(2):
         assert shop.deliver("2026-03-03", SECOND_DAY) == 0
     return shop
 
 
 def test_lines_are_tied_to_the_versions_of_their_time(shop):
-    assert shop.sql("SELECT order_line_id, customer_key, product_key, is_cancelled, cost_amount FROM fct_order_lines") == [
+    columns = "order_line_id, customer_key, product_key, is_cancelled, cost_amount"
+    assert shop.sql(f"SELECT {columns} FROM fct_order_lines") == [
         ("A1", "K1~1", "MUG~1", False, 8),
         ("A2", "K1~1", "RUG~1", False, 30),
         ("B1", "K2~1", "RUG~1", True, 30),
@@ -111,6 +113,11 @@ def test_reports_restate_the_first_day_and_show_the_latest_stock(shop):
     assert shop.sql("SELECT * EXCEPT (snapshot_date) FROM inv_by_location") == [("BARN", 2, 106, 0, 106, 755)]
 
 
+def test_stream_goes_on_with_the_loads_of_the_second_day(shop):
+    days = shop.run("stream", shop.site, "daily-sales")
+    assert [day[1:] for day in days] == [(2, 1, 4, 80, 5, 75), (1, 0, 3, 36, 0, 36)]
+
+
 def test_issue_log_holds_exactly_the_planted_issues(shop):
     assert shop.sql("SELECT check_name, record_key FROM dq_issues") == [
         ("cancelled_order_with_amount", "B"),
@@ -133,7 +140,7 @@ def test_upkeep_commands(shop):
     assert ({row[0] for row in trend}, sum(row[3] for row in trend)) == ({3}, 4)
     assert shop.sql("SELECT count(*) FROM rejects") == [(0,)]
     assert all(0 <= age < 3600 for _, _, _, age, _ in shop.run("freshness", shop.site))
-    assert shop.run("repoint", shop.site) == shop.run("drift", str(shop.folder / "2026-03-03")) == []
+    assert shop.run("repoint", shop.site, "fct_orders") == shop.run("drift", str(shop.folder / "2026-03-03")) == []
 
 
 def test_every_further_view_opens_on_stored_tables(spark, shop):
@@ -143,14 +150,17 @@ def test_every_further_view_opens_on_stored_tables(spark, shop):
 
 def test_row_without_a_key_fails_the_run_but_withholds_no_table(spark, tmp_path):
     shop = Shop(tmp_path)
-    assert shop.deliver("2026-03-02", {"order_lines": [",A,MUG,1,10.00,0.00,10.00,", "A1,A,MUG,1,10.00,0.00,10.00,"]}) == 1
+    lines = [",A,MUG,1,10.00,0.00,10.00,", "A1,A,MUG,1,10.00,0.00,10.00,"]
+    assert shop.deliver("2026-03-02", {"order_lines": lines}) == 1
     assert shop.sql("SELECT order_line_id FROM fct_order_lines") == [("A1",)]
 
 
 def test_existing_raw_tables_can_be_backfilled_streamed_and_queried(spark, tmp_path):
     loaded_at = made_up.at("2026-03-03T02:00:00")
     rows = {
-        feed: made_up.delivery(feed, "2026-03-02", loaded_at, list(csv.DictReader(FIRST_DAY[feed.entity], feed.source_columns)))
+        feed: made_up.delivery(
+            feed, "2026-03-02", loaded_at, list(csv.DictReader(FIRST_DAY[feed.entity], feed.source_columns))
+        )
         for feed in FEEDS
     }
     shop, data = Shop(tmp_path), made_up.write_tables(tmp_path / "data", rows)
@@ -158,7 +168,7 @@ def test_existing_raw_tables_can_be_backfilled_streamed_and_queried(spark, tmp_p
     (day,) = shop.sql("SELECT * FROM sales_daily_summary")
     assert day[1:] == (3, 0, 5, 130, 5, 125, 53, Decimal("41.67"))
     assert shop.run("job", "sales_daily_summary", data) == [day]
-    assert shop.run("stream", "daily-sales", str(tmp_path / "state"), data) == [day[:7]]
+    assert shop.run("stream", shop.site, "daily-sales") == [day[:7]]
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -183,12 +193,13 @@ def rows_to_load(plain: PlainSql, feed: Feed) -> list[dict]:
     return rows
 
 
-@pytest.mark.parametrize("data", ["messy", "sample"], indirect=True)
-def test_daily_run_equals_a_plain_second_build(spark, data):
+@pytest.mark.parametrize("data, runs", [("messy", 2), ("sample", 1)], indirect=["data"])
+def test_daily_run_equals_a_plain_second_build(spark, tmp_path, data, runs):
     plain = PlainWarehouse(data)
     plain.build()
     for feed in FEEDS:
         plain.db.from_arrow(made_up.raw_table(feed, rows_to_load(plain, feed))).insert_into(f"all_{feed.entity}")
     plain.build()
     expected = plain.sql(crosscheck.statement("sales_daily_summary", stored=STAR_SCHEMA))
-    assert_same(queries.warehouse_daily_run(spark, data), expected)
+    for _ in range(runs):
+        assert_same(queries.warehouse_daily_run(spark, data, str(tmp_path)), expected)

@@ -41,9 +41,11 @@ CASES = {
         "0" * 60 + "1": Decimal("1.00"),
         "9999999999.994": Decimal("9999999999.99"),
     }
-    | dict.fromkeys(["9999999999.995", "1e99999999999", "$19.90", "1,204.00", "NaN", ".", "1e", "1\n", "\t1", "١٢", "1d"]),
+    | dict.fromkeys(["9999999999.995", "1e99999999999"])
+    | dict.fromkeys(["$19.90", "1,204.00", "NaN", ".", "1e", "1\n", "\t1", "١٢", "1d"]),
     "quantity": UNREADABLE
-    | {"1.5": 2, "-2.5": -3, "0.4": 0, "1e3": 1000, "9223372036854775807": 2**63 - 1, "-9223372036854775808.4": -(2**63)}
+    | {"1.5": 2, "-2.5": -3, "0.4": 0, "1e3": 1000}
+    | {"9223372036854775807": 2**63 - 1, "-9223372036854775808.4": -(2**63)}
     | dict.fromkeys(["9223372036854775807.5", "1e19", "3 pcs"]),
     "flag": UNREADABLE
     | dict.fromkeys(["true", "T", " Yes ", "y", "ON", "1"], True)
@@ -116,7 +118,8 @@ def test_customer_fingerprint_tells_look_alikes_apart(spark):
     names = [("a||", "b"), ("a", "||b"), ("<null>", "b"), (None, "b"), ("", "b"), (" a|| ", "b")]
     rows = [{"customer_id": "C1", "first_name": first, "last_name": last} for first, last in names]
     rows += [{"customer_id": "C1", "created_at": f"2025-01-01T00:00:00.00000{digit}Z"} for digit in (1, 2)]
-    raw = spark.createDataFrame(made_up.raw_table(CUSTOMERS, made_up.delivery(CUSTOMERS, "x", made_up.at("2025-01-02"), rows)))
+    delivered = made_up.delivery(CUSTOMERS, "x", made_up.at("2025-01-02"), rows)
+    raw = spark.createDataFrame(made_up.raw_table(CUSTOMERS, delivered))
     hashes = [row["_record_hash"] for row in records(staging.fingerprinted(staging.typed(raw, CUSTOMERS), CUSTOMERS))]
     assert [hashes.index(value) for value in hashes] == [0, 1, 2, 3, 3, 0, 6, 7]
 
@@ -136,7 +139,8 @@ def test_ratio_is_rounded_once(spark):
 
 def test_wording_fills_in_values_and_is_null_if_one_is(spark):
     rows = local_frame(spark, [(Decimal("1.5"), 2), (None, 2)], "a decimal(12,2), b int")
-    assert [text for (text,) in rows.select(worded("{a} less {b} is {a - b}")).collect()] == ["1.50 less 2 is -0.50", None]
+    texts = [text for (text,) in rows.select(worded("{a} less {b} is {a - b}")).collect()]
+    assert texts == ["1.50 less 2 is -0.50", None]
 
 
 def test_instants_are_read_in_utc(spark):

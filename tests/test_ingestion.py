@@ -34,6 +34,10 @@ def land(site, *uploads):
     return records(site.landing.land(site.landing.spark.createDataFrame(made_up.upload_table(uploads))))
 
 
+def quoted(value):
+    return '"' + value.replace('"', '""') + '"'
+
+
 def loaded(site, feed, *columns):
     rows = sorted(records(site.raw.tables()[feed]), key=lambda row: (row[FILE_NAME], row[ROW_NUMBER]))
     return [tuple(row[column] for column in columns) for row in rows]
@@ -55,7 +59,7 @@ def test_landed_files_hold_their_lines_and_are_never_overwritten(site, tmp_path)
 def test_any_file_name_stays_inside_its_folder_and_survives_the_load(site, tmp_path):
     names = [f"customers_{tag}.csv" for tag in ("../../../out", "a b+c", "50%25", "{x,y}[*]?", "ü:=#'\\", "")]
     land(site, *((name, NOON, "customer_id\nC1") for name in names))
-    assert len(list((tmp_path / "site/landing/customers").glob("*.gz"))) == len(names) == len(list(tmp_path.rglob("*.gz")))
+    assert [file.parent for file in tmp_path.rglob("*.gz")] == [tmp_path / "site/landing/customers"] * len(names)
     site.raw.load(site.landing)
     assert loaded(site, CUSTOMERS, FILE_NAME) == sorted((f"customers/{name}.gz",) for name in names)
     assert not any(load.files for load in site.raw.load(site.landing).values())
@@ -71,7 +75,7 @@ def test_random_records_survive_the_trip_through_csv(spark, site):
             size = chance.choice([len(header)] * 3 + [chance.randint(1, len(header) + 2)])
             values = ["".join(chance.choices('ab ,"\n\r\\#é', k=chance.randint(0, 4))) for _ in range(size)]
             must_quote = [size == 1 or set(value) & set(',"\n\r') or chance.random() < 0.2 for value in values]
-            fields = ('"' + value.replace('"', '""') + '"' if quote else value for value, quote in zip(values, must_quote))
+            fields = (quoted(value) if quote else value for value, quote in zip(values, must_quote))
             lines += [",".join(fields)] + [""] * (chance.random() < 0.1)
             by_name = dict(zip(header, values))
             expected.append((*(by_name.get(column) for column in PRODUCTS.source_columns), number))
@@ -95,7 +99,11 @@ def test_long_fields_and_byte_order_marks(site):
 def test_damaged_file_aborts_the_load_until_it_is_withdrawn(site, tmp_path, damage):
     land(site, ("order_lines_good.csv", NOON, "line_id\nL1\nL2"))
     whole = gzip.compress("\n".join(["line_id", *(f"L{number}" for number in range(5000))]).encode())
-    content = {"cut off": whole[: len(whole) // 2], "open quote": gzip.compress(b'line_id\n"L3\nL4'), "not gzip": b"line_id\nL3"}
+    content = {
+        "cut off": whole[: len(whole) // 2],
+        "open quote": gzip.compress(b'line_id\n"L3\nL4'),
+        "not gzip": b"line_id\nL3",
+    }
     damaged = tmp_path / "site/landing/order_lines/order_lines_bad.csv.gz"
     damaged.write_bytes(content[damage])
     with pytest.raises(LoadAborted, match="order_lines_bad"):
@@ -152,7 +160,8 @@ def test_delivery_folder_lands_in_order_even_when_split(spark, site, tmp_path):
 def test_schema_drift(spark, tmp_path):
     fitting = ",".join(reversed(PRODUCTS.source_columns)).upper()
     drifting = '\n"two\nlines",' + ",".join(PRODUCTS.source_columns).replace("sku", " sku") + ",x,X\n1"
-    uploads = [("products_fits.csv", NOON, fitting), ("products_drifts.csv", NOON, drifting), ("other_1.csv", NOON, "a")]
+    texts = {"products_fits.csv": fitting, "products_drifts.csv": drifting, "other_1.csv": "a"}
+    uploads = [(name, NOON, text) for name, text in texts.items()]
     found = queries.schema_drift(spark, made_up.write_tables(tmp_path, {}, uploads)).collect()
     drift = [(" sku", "unexpected"), ("sku", "missing"), ("two\nlines", "unexpected"), ("x", "unexpected")]
     assert sorted(map(tuple, found)) == [("products", "products/products_drifts.csv.gz", *each) for each in drift]
@@ -166,7 +175,7 @@ def test_random_headers_drift_by_their_names(spark):
         odd = ["".join(chance.choices('aÉ ,"\n\r', k=chance.randint(0, 4))) for _ in range(chance.randint(0, 3))]
         names = chance.sample([*PRODUCTS.source_columns, *odd], 8 + len(odd))
         must_quote = [name.startswith('"') or set(name) & set(",\n\r") or chance.random() < 0.2 for name in names]
-        header = ",".join('"' + name.replace('"', '""') + '"' if quote else name for name, quote in zip(names, must_quote))
+        header = ",".join(quoted(name) if quote else name for name, quote in zip(names, must_quote))
         text = chance.choice(["", "\n", "\r\n", "\ufeff"]) + header + chance.choice(["", "\r", '\n"1\n",2"', "\r\n1"])
         file, delivered = f"products_{number}.csv", {name.lower() for name in names}
         uploads.append((file, NOON, text))

@@ -26,14 +26,20 @@ def snapshots(spark, days):
     """Typed customer rows from the tier that each customer has on each day of December."""
     rows = []
     for day, tiers in days.items():
-        sent = [{"customer_id": key, "loyalty_tier": tier, "updated_at": f"2025-12-{day:02}"} for key, tier in tiers.items()]
+        changed = {"updated_at": f"2025-12-{day:02}"}
+        sent = [{"customer_id": key, "loyalty_tier": tier, **changed} for key, tier in tiers.items()]
         rows += made_up.delivery(CUSTOMERS, f"2025-12-{day:02}", made_up.at("2026-01-01"), sent)
     return staging.typed(spark.createDataFrame(made_up.raw_table(CUSTOMERS, rows)), CUSTOMERS)
 
 
 def outline(history):
     return {
-        row["customer_version_id"]: (row["loyalty_tier"], row["valid_from"].day, row["is_current"], row["is_deleted_in_source"])
+        row["customer_version_id"]: (
+            row["loyalty_tier"],
+            row["valid_from"].day,
+            row["is_current"],
+            row["is_deleted_in_source"],
+        )
         for row in records(history)
     }
 
@@ -80,7 +86,8 @@ def test_as_of_join_takes_the_highest_version_that_fits(spark):
 
     dimension = local_frame(spark, versions, "id string, version_number int, effective_from int, effective_to int")
     joined = join_as_of(local_frame(spark, facts, "id string, at int"), dimension, "id", "at", ["version_number"])
-    assert sorted(map(tuple, joined.collect()), key=str) == sorted(((*fact, in_force(*fact)) for fact in facts), key=str)
+    expected = [(*fact, in_force(*fact)) for fact in facts]
+    assert sorted(map(tuple, joined.collect()), key=str) == sorted(expected, key=str)
 
 
 @pytest.mark.parametrize("shape", ["chain", "shuffled chain", "random"])
@@ -97,7 +104,8 @@ def test_components_match_a_flood_fill(spark, shape):
             smallest[a] = smallest[b] = min(smallest[a], smallest[b])
 
     links = local_frame(spark, [(max(pair), min(pair)) for pair in pairs], "node string, parent string")
-    assert sorted(map(tuple, smallest_connected(links).collect())) == sorted(p for p in smallest.items() if p[0] != p[1])
+    expected = [(node, root) for node, root in smallest.items() if node != root]
+    assert sorted(map(tuple, smallest_connected(links).collect())) == sorted(expected)
 
 
 def test_arrival_numbers_do_not_depend_on_the_piece_size(spark, messy):

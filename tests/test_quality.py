@@ -27,8 +27,10 @@ def failures_of(test: TableTest) -> str:
         "not_null": f"FROM {model} WHERE {column} IS NULL",
         "unique": f"SELECT {column} FROM {model} WHERE {column} IS NOT NULL GROUP BY ALL HAVING count(*) > 1",
         "accepted_values": f"FROM {model} WHERE NOT list_contains({list(test.accepted)}, {column})",
-        "relationships": f"FROM {model} c ANTI JOIN {test.parent} p ON c.{column} = p.{parent_column} WHERE c.{column} IS NOT NULL",
-        "has_one_current_version": f"SELECT {column} FROM {model} GROUP BY ALL HAVING count(*) FILTER (is_current) <> 1",
+        "relationships": f"FROM {model} c ANTI JOIN {test.parent} p ON c.{column} = p.{parent_column} "
+        f"WHERE c.{column} IS NOT NULL",
+        "has_one_current_version": f"SELECT {column} FROM {model} GROUP BY ALL "
+        "HAVING count(*) FILTER (is_current) <> 1",
         "valid_period": f"FROM {model} WHERE valid_to <= valid_from",
     }[test.kind]
 
@@ -39,7 +41,7 @@ def expected_results(data: str) -> list[tuple]:
         plain.keep(model)
     results = []
     for test in ALL_TESTS:
-        rows, failures = (plain.rows(f"SELECT count(*) FROM ({sql})")[0][0] for sql in (f"FROM {test.model}", failures_of(test)))
+        rows, failures = (plain.sql(statement).num_rows for statement in (f"FROM {test.model}", failures_of(test)))
         status = test.severity if failures else "pass"
         results.append((test.model, test.column, test.kind, test.parent, test.severity, rows, failures, status))
     return results
@@ -73,8 +75,9 @@ def test_tests_run_together_equal_tests_run_one_by_one(spark, data):
     ],
 )
 def test_groups_of_tests(spark, messy, job, tests):
-    expected = [(row[0], row[1], row[6], row[7]) for test, row in zip(ALL_TESTS, expected_results(messy)) if test in tests]
-    assert sorted(map(tuple, job(spark, messy).select("model", "column_name", "failures", "status").collect())) == sorted(expected)
+    expected = [(*row[:2], *row[6:]) for test, row in zip(ALL_TESTS, expected_results(messy)) if test in tests]
+    found = job(spark, messy).select("model", "column_name", "failures", "status").collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
 
 
 @pytest.mark.parametrize("data", ["messy", "sample"], indirect=True)
@@ -98,7 +101,8 @@ def test_unique_counts_repeated_values_and_ignores_nulls(spark, empty):
 
 def test_errors_block_everything_downstream_and_warnings_nothing(spark, caplog):
     statuses = [(model, "pass") for model in SOURCES]
-    statuses += [("stg_products", "error"), ("stg_products", "warn"), ("stg_order_headers", "warn"), ("fct_orders", "error")]
+    statuses += [("stg_products", "error"), ("stg_products", "warn")]
+    statuses += [("stg_order_headers", "warn"), ("fct_orders", "error")]
     with caplog.at_level(logging.ERROR):
         rows = table_tests.reported(table_tests.verdicts(local_frame(spark, statuses, "model string, status string")))
     verdicts = {row.model: tuple(row)[1:] for row in rows}
@@ -131,8 +135,12 @@ def test_trend_follows_the_summary_of_each_build(spark, messy):
     for cutoff in (*WEEKLY_CUTOFFS, None):
         plain.see_rows_before(cutoff)
         counts.append(Counter({name: count for name, _, count in plain.rows(crosscheck.statement("issue_counts"))}))
+
+    def change(n, name):
+        return counts[n][name] - counts[n - 1][name] if n else None
+
     expected = [
-        (n + 1, name, severity, now[name], now[name] - counts[n - 1][name] if n else None, severity == "error" and now[name] > 0)
+        (n + 1, name, severity, now[name], change(n, name), severity == "error" and now[name] > 0)
         for n, now in enumerate(counts)
         for name, (severity, _) in issues.CHECKS.items()
     ]
@@ -142,8 +150,10 @@ def test_trend_follows_the_summary_of_each_build(spark, messy):
 def test_repeated_build_leaves_one_snapshot(spark, tmp_path):
     history = Table(spark, str(tmp_path))
     for build, count in ((1, 5), (2, 9), (2, 3)):
-        trend.record(history, build, local_frame(spark, [("c", "warn", count)], "check_name string, severity string, issue_count bigint"))
-    assert sorted((row.build_number, row.issue_count, row.count_change) for row in trend.movements(history).collect()) == [
+        summary = local_frame(spark, [("c", "warn", count)], "check_name string, severity string, issue_count bigint")
+        trend.record(history, build, summary)
+    found = trend.movements(history).collect()
+    assert sorted((row.build_number, row.issue_count, row.count_change) for row in found) == [
         (1, 5, None),
         (2, 3, -2),
     ]
@@ -154,10 +164,13 @@ def test_alerts_fire_on_jumps_but_not_on_weekends(spark, tmp_path):
     for offset in range(28):
         day = date(2025, 12, 1) + timedelta(offset)
         count = {10: 400, 16: 40}.get(offset, 270 if day.weekday() >= 5 else 200 + offset % 3)
-        header = {"customer_id": "C1", "order_ts": str(day), "updated_at": str(day), "total": "1000" if offset == 21 else "10"}
+        total = "1000" if offset == 21 else "10"
+        header = {"customer_id": "C1", "order_ts": str(day), "updated_at": str(day), "total": total}
         statuses = ["HELD" if number < (60 if offset == 24 else 2) else "PAID" for number in range(count)]
-        rows += made_up.delivery(ORDER_HEADERS, str(day), made_up.at("2026-01-01"), [header | {"status": s} for s in statuses])
-    alerts = records(monitoring.jump_alerts(Models.in_folder(spark, made_up.write_tables(tmp_path, {ORDER_HEADERS: rows}))))
+        headers = [header | {"status": status} for status in statuses]
+        rows += made_up.delivery(ORDER_HEADERS, str(day), made_up.at("2026-01-01"), headers)
+    data = made_up.write_tables(tmp_path, {ORDER_HEADERS: rows})
+    alerts = records(monitoring.jump_alerts(Models.in_folder(spark, data)))
     assert [(row["delivery_date"].day, row["metric"], row["direction"]) for row in alerts] == [
         (11, "control_total", "up"),
         (11, "row_count", "up"),
