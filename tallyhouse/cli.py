@@ -17,8 +17,9 @@ from tallyhouse.plans.daily import QUALITY_TABLES, Site, build_and_test
 from tallyhouse.plans.repair import repoint
 from tallyhouse.plans.views import FURTHER_VIEWS, create_views
 from tallyhouse.plans.warehouse import FACTS
+from tallyhouse.quality.expectations import evaluate, read_expectations
 from tallyhouse.quality.monitoring import freshness
-from tallyhouse.session import get_session
+from tallyhouse.session import get_session, materialize
 from tallyhouse.sources.drift import header_drift
 from tallyhouse.sources.landing import read_delivery
 from tallyhouse.streaming.history import CustomerHistory, ProductHistory
@@ -26,6 +27,8 @@ from tallyhouse.streaming.inventory import InventoryTotals
 from tallyhouse.streaming.orders import CurrentOrders, LineVersions
 from tallyhouse.streaming.sales import DailySales
 
+log = logging.getLogger("tallyhouse")
+
 _PACKAGES = ("sources", "models", "reports", "plans", "quality", "streaming", "analytics")
 
 STREAMS = {
@@ -50,11 +53,15 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Returns 1 if a build ends with a failed test of severity 'error', and otherwise 0."""
+    """Returns 1 if a test of severity 'error' or an expectation fails, 2 if a table or file is missing, else 0."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    return options.command(options) or 0
+    log.setLevel(logging.INFO)
+    try:
+        return options.command(options) or 0
+    except FileNotFoundError as error:
+        log.error("%s", error)
+        return 2
 
 
 def _daily(options: argparse.Namespace) -> int:
@@ -81,12 +88,15 @@ def _backfill(options: argparse.Namespace) -> None:
 
 def _sql(options: argparse.Namespace) -> None:
     """Query the models, reports and quality tables."""
-    site = _site(options)
-    create_views(site.models(), [name for name in FURTHER_VIEWS if name in options.statement.lower()])
-    for name in QUALITY_TABLES:
-        if site.warehouse.table(name).latest():
-            site.warehouse.read(name).createOrReplaceTempView(name)
-    _hand_over(site.warehouse.spark.sql(options.statement), options)
+    _hand_over(_with_views(options, options.statement).sql(options.statement), options)
+
+
+def _expect(options: argparse.Namespace) -> int:
+    """Compare the results of your own SQL statements with the values you expect."""
+    checks = read_expectations(options.checks)
+    results = materialize(evaluate(_with_views(options, " ".join(each.statement for each in checks)), checks))
+    _hand_over(results.orderBy("status", "check_name"), options)
+    return int(not results.where("status = 'FAIL'").isEmpty())
 
 
 def _quality(options: argparse.Namespace) -> None:
@@ -132,6 +142,16 @@ def _site(options: argparse.Namespace) -> Site:
     return Site(get_session(options.master), options.site)
 
 
+def _with_views(options: argparse.Namespace, sql: str) -> SparkSession:
+    """The session with the site's views. The further ones take time to set up, so only those named in ``sql`` are."""
+    site = _site(options)
+    create_views(site.models(), [name for name in FURTHER_VIEWS if name in sql.lower()])
+    for name in QUALITY_TABLES:
+        if site.warehouse.table(name).latest():
+            site.warehouse.read(name).createOrReplaceTempView(name)
+    return site.warehouse.spark
+
+
 def _hand_over(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -160,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
         _build: [site, adopt, label],
         _backfill: [site, adopt],
         _sql: [site, argument("statement"), result],
+        _expect: [site, argument("checks", help="a CSV file of check_name, expected and statement"), result],
         _quality: [site, result],
         _freshness: [site, result],
         _repoint: [site, argument("fact", choices=FACTS), result],

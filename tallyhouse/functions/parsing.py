@@ -26,15 +26,18 @@ _VANISHING = rf"[+-]?(?:(?:0+\.?0*|\.0+)[eE][+-]?\d+|{_MANTISSA}[eE]-\d+)"
 
 
 def text(delivered: Column | str) -> Column:
+    """Text with its case and inner white space kept."""
     value = F.trim(delivered)
     return F.when(value != "", value)
 
 
 def code(delivered: Column | str) -> Column:
+    """Text in upper case."""
     return F.upper(text(delivered))
 
 
 def email(delivered: Column | str) -> Column:
+    """Text in lower case."""
     return F.lower(text(delivered))
 
 
@@ -49,11 +52,13 @@ def quantity(delivered: Column | str) -> Column:
 
 
 def flag(delivered: Column | str) -> Column:
+    """One of ``TRUE_WORDS`` or ``FALSE_WORDS``, in any case."""
     word = F.lower(F.trim(delivered))
     return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
 
 
 def date(delivered: Column | str) -> Column:
+    """A real day as ``YYYY-MM-DD``."""
     value = F.trim(delivered)
     return F.when(_fits(value, _NOT_YEAR_ZERO + _DATE), value.try_cast("date"))
 

@@ -56,7 +56,11 @@ def upstream_of(model: str) -> set[str]:
 
 
 class Models:
-    """The models derived in one go from the raw tables. A DataFrame passed by name takes that model's place."""
+    """The models derived in one go from the raw tables. A DataFrame passed by name takes that model's place.
+
+    Those in ``SOURCES`` are published; the others are cheaper cuts of them for reports and checks. This class only
+    wires them together: their rules are in ``staging``, ``current``, ``dimensions`` and ``facts``.
+    """
 
     def __init__(self, raw: RawTables, **given: DataFrame):
         self.spark = raw.spark

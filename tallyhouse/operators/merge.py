@@ -30,7 +30,7 @@ def upsert(
     update_when: Column | None = None,
     *,
     cluster_by: Column | None = None,
-    has_most_keys: bool = False,
+    rewrite_all: bool = False,
     look_within: Callable[[DataFrame], Column] | None = None,
     observed: Mapping[str, Column] | None = None,
     **notes: Any,
@@ -43,7 +43,7 @@ def upsert(
     Args:
         update_when: When to replace a stored row, in terms of ``old.<column>`` and ``new.<column>``. By default always.
         cluster_by: Rows with equal values share files, so choose one that the changes of a day have few values of.
-        has_most_keys: Whether ``rows`` reach into every file anyway, which makes the search for them pointless.
+        rewrite_all: Skip the search for the affected files, because ``rows`` reach into most of them anyway.
         look_within: Gives, for the rows, a filter that their stored counterparts pass. The search skips other files.
         observed: Aggregates over the rewritten files, to be noted under these names.
         notes: Further notes for the new version.
@@ -60,7 +60,7 @@ def upsert(
     written_at = now_after(before.get("written_at"))
 
     with ScratchFolder(table.spark) as scratch:
-        kept_files = _large_files(base) if base and not has_most_keys else {}
+        kept_files = _large_files(base) if base and not rewrite_all else {}
         if kept_files:
             merged = materialize(merged, scratch.path)
             searched = _with_file_names(table, base, kept_files).where(look_within(merged) if look_within else "true")

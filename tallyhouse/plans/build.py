@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import INVENTORY, ORDER_HEADERS, ORDER_LINES
 from tallyhouse.models import current, dimensions, facts
-from tallyhouse.models.catalog import SOURCES, Models, upstream_of
+from tallyhouse.models.catalog import Models, upstream_of
 from tallyhouse.models.dimensions import CUSTOMER, PRODUCT
 from tallyhouse.models.facts import SOURCE_LOADED_AT, is_unresolved
 from tallyhouse.operators.joins import on_dates_of
@@ -54,6 +54,10 @@ class Build:
         """A table as this build leaves it."""
         return self.warehouse.table(name).read(self.version(name))
 
+    def dimensions(self) -> dict[str, DataFrame]:
+        """This build's dimensions, once all are published. So no fact points to a member that readers cannot find."""
+        return {name: self.read(name) for name in DIMENSIONS if name in self._steps}
+
     def start(self, lane: Lane, step: Callable[..., None], names: Sequence[str]) -> None:
         """Queue a step for those of the named tables that have not been through this build yet."""
         tables = {name: self.warehouse.table(name) for name in names}
@@ -143,38 +147,35 @@ def _extend_calendar(build: Build, name: str) -> None:
 
 
 def _merge_sales(build: Build, *names: str) -> None:
-    """Merge one or both of the sales facts. If both need the current orders and lines, these are computed once."""
+    """Merge one or both of the sales facts. If both need the current orders and lines, these are computed once.
+
+    A small increment is narrowed to the orders and files that it touches. A large one touches most of both.
+    """
     spark, warehouse = build.warehouse.spark, build.warehouse
-    sold = _current_sales(build, names)
+    marks = [warehouse.high_water_mark(name) for name in names]
+    is_small = None not in marks and increments.is_small(build.raw.load_days(ORDER_LINES), min(marks))
 
-    def merge(name: str) -> None:
-        stored_dimensions = {source: build.read(source) for source in SOURCES[name] if source in DIMENSIONS}
-        rows, mark = Models(build.raw, **sold, **stored_dimensions)[name], warehouse.high_water_mark(name)
-        if mark is not None:
-            (key,) = KEYS[name]
-            rows = rows.where(increments.is_newly_loaded(mark) | F.col(key).isin(_retried(warehouse, name).select(key)))
-        warehouse.merge(name, rows, label=build.label)
+    headers, lines = build.models.typed(ORDER_HEADERS), build.models.typed(ORDER_LINES)
+    if is_small:
+        retried = [_retried(warehouse, name) for name in names]
+        headers, lines = increments.touched_sales(headers, lines, min(marks), retried)
+    sold = {"orders": current.winners(headers, ORDER_HEADERS), "lines": current.winners(lines, ORDER_LINES)}
 
     with ScratchFolder(spark) as scratch:
         if len(names) > 1:
             sold = dict(zip(sold, in_parallel(spark, lambda rows: materialize(rows, scratch.path), sold.values())))
-        in_parallel(spark, merge, names)
+        models = Models(build.raw, **sold, **build.dimensions())
 
+        def merge(name: str) -> None:
+            warehouse.merge(name, _due(warehouse, name, models[name]), rewrite_all=not is_small, label=build.label)
 
-def _current_sales(build: Build, names: Sequence[str]) -> dict[str, DataFrame]:
-    """The current ``orders`` and ``lines``, or at least those that the due rows of the named facts come from."""
-    headers, lines = build.models.typed(ORDER_HEADERS), build.models.typed(ORDER_LINES)
-    marks = [build.warehouse.high_water_mark(name) for name in names]
-    if None not in marks and increments.is_small(build.raw.load_days(ORDER_LINES), min(marks)):
-        retried = [_retried(build.warehouse, name) for name in names]
-        headers, lines = increments.touched_sales(headers, lines, min(marks), retried)
-    return {"orders": current.winners(headers, ORDER_HEADERS), "lines": current.winners(lines, ORDER_LINES)}
+        in_parallel(spark, merge, names)
 
 
 def _merge_stock(build: Build, name: str) -> None:
     """A new count replaces the stored one only if it wins against it, so old raw rows are never read again."""
     warehouse, mark = build.warehouse, build.warehouse.high_water_mark(name)
-    products = build.read("dim_product")
+    products = build.dimensions()["dim_product"]
     if mark is None:
         warehouse.merge(name, facts.fct_inventory_snapshot(build.models.counts, products), label=build.label)
         return
@@ -192,6 +193,14 @@ def _merge_stock(build: Build, name: str) -> None:
     )
 
 
+def _due(warehouse: Warehouse, fact: str, rows: DataFrame) -> DataFrame:
+    """The derived rows of a sales fact that are newly loaded or retried. An empty table takes all."""
+    mark, (key,) = warehouse.high_water_mark(fact), KEYS[fact]
+    if mark is None:
+        return rows
+    return rows.where(increments.is_newly_loaded(mark) | F.col(key).isin(_retried(warehouse, fact).select(key)))
+
+
 def _retried(warehouse: Warehouse, fact: str) -> DataFrame:
     return warehouse.read(fact).where(is_unresolved(fact))
 

@@ -88,7 +88,7 @@ class Warehouse:
     def _dimension_options(self, name: str, rows: DataFrame) -> dict[str, Any]:
         """A dimension is handed all its rows, and writes those that are new or have changed."""
         values = [column for column in rows.columns if column not in KEYS[name]]
-        return {"update_when": differs(values), "has_most_keys": True}
+        return {"update_when": differs(values), "rewrite_all": True}
 
     def _fact_options(self, name: str) -> dict[str, Any]:
         """A fact is clustered by date, as a day's changes mostly concern the last few days.

@@ -49,9 +49,9 @@ class RawZone:
         self._tables = {feed: Table(spark, f"{path}/{feed.raw_table}") for feed in FEEDS}
 
     def tables(self) -> RawTables:
-        """The tables as they are now. One that has not been loaded yet is empty."""
-        versions = {feed: table.latest() for feed, table in self._tables.items()}
-        return RawTables(self.spark, lambda feed: self._tables[feed].read(versions[feed] or _empty(feed)))
+        """The tables as they are now, with the columns that their feeds declare. One never loaded is empty."""
+        files = {feed: (table.latest() or _empty(feed)).files for feed, table in self._tables.items()}
+        return RawTables(self.spark, lambda feed: self._tables[feed].read(_empty(feed), files[feed]))
 
     def added_by(self, feed: Feed, versions: Iterable[int]) -> DataFrame:
         """The rows that some versions of a table added to it."""

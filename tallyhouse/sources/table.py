@@ -113,9 +113,11 @@ class Table:
         return self.publish(base, StructType.fromJson(base.schema), base.files, **notes)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> Version:
+        """Publish a version with just these rows."""
         return self.publish(self.latest(), rows.schema, self.write_files(rows), **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> Version:
+        """Publish a version with these rows added."""
         base = self.latest()
         return self.publish(base, rows.schema, (base.files if base else {}) | self.write_files(rows), **notes)
 

@@ -207,6 +207,18 @@ def test_build_refuses_raw_tables_that_are_behind_the_warehouse(spark, tmp_path,
     assert warehouse.table("dim_product").latest().number == 1
 
 
+def test_no_fact_is_published_ahead_of_a_dimension(spark, tmp_path, messy, monkeypatch):
+    def fail(counts):
+        raise OSError("made-up crash")
+
+    monkeypatch.setattr("tallyhouse.models.dimensions.dim_location", fail)
+    warehouse = Warehouse(spark, str(tmp_path))
+    with pytest.raises(OSError, match="made-up crash"):
+        run_build(warehouse, RawTables.in_folder(spark, messy))
+    published = [name for name in STAR_SCHEMA if warehouse.table(name).latest()]
+    assert published == ["dim_customer", "dim_product", "dim_date"]
+
+
 def test_calendar_grows_when_its_end_moves(spark, tmp_path, empty):
     raw = RawTables.in_folder(spark, empty)
     run_build(Warehouse(spark, str(tmp_path)), raw, ["dim_date"])

@@ -135,6 +135,24 @@ def test_repeated_delivery_loads_and_writes_nothing(spark, shop):
     assert {warehouse.noted(name, count) for name in STAR_SCHEMA for count in ("rows_inserted", "rows_updated")} == {0}
 
 
+def test_own_expectations_pass_or_fail(shop, tmp_path):
+    checks = [
+        "check_name,expected,statement",
+        "net sales,111.00,SELECT sum(net_sales_amount) FROM rpt_daily_sales",
+        "promotion,\"K1~1:Bronze,K1~2:Gold\",SELECT tier_trail FROM customer_change_trail WHERE customer_id = 'K1'",
+        "orders,5,SELECT count(*) FROM fct_orders",
+        "absent order,PAID,SELECT order_status FROM fct_orders WHERE order_id = 'Z'",
+    ]
+    (tmp_path / "checks.csv").write_text("\n".join(checks))
+    assert cli.main(["expect", shop.site, str(tmp_path / "checks.csv"), "--output", str(tmp_path / "out")]) == 1
+    assert set(tuples(pq.read_table(tmp_path / "out"))) == {
+        ("net sales", "111.00", "111.00", "PASS"),
+        ("promotion", "K1~1:Bronze,K1~2:Gold", "K1~1:Bronze,K1~2:Gold", "PASS"),
+        ("orders", "5", "4", "FAIL"),
+        ("absent order", "PAID", None, "FAIL"),
+    }
+
+
 def test_upkeep_commands(shop):
     trend = shop.run("quality", shop.site)
     assert ({row[0] for row in trend}, sum(row[3] for row in trend)) == ({3}, 4)
@@ -171,6 +189,11 @@ def test_existing_raw_tables_can_be_backfilled_streamed_and_queried(spark, tmp_p
     assert shop.run("stream", shop.site, "daily-sales") == [day[:7]]
 
 
+def test_site_that_was_never_built_says_so(spark, tmp_path, caplog):
+    assert cli.main(["sql", str(tmp_path), "SELECT * FROM fct_orders"]) == 2
+    assert "no table has been published" in caplog.text
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert cli.main(["list"]) == 0
     assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(cli.jobs())
