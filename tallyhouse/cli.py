@@ -66,7 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _daily(options: argparse.Namespace) -> int:
     """Land, load, build and test one delivery."""
-    uploads = read_delivery(get_session(options.master), options.delivery)
+    uploads = read_delivery(_session(options), options.delivery)
     return int(_site(options).run_daily(uploads, options.label).failed)
 
 
@@ -116,7 +116,7 @@ def _repoint(options: argparse.Namespace) -> None:
 
 def _drift(options: argparse.Namespace) -> None:
     """List the columns by which the files of a delivery differ from the raw tables."""
-    _hand_over(header_drift(read_delivery(get_session(options.master), options.delivery)), options)
+    _hand_over(header_drift(read_delivery(_session(options), options.delivery)), options)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -129,7 +129,7 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _job(options: argparse.Namespace) -> None:
     """Run one job over a folder of raw tables, which is only read."""
-    _hand_over(jobs()[options.name](get_session(options.master), options.data), options)
+    _hand_over(jobs()[options.name](_session(options), options.data), options)
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -138,8 +138,13 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    """A session that is running already keeps its settings."""
+    return SparkSession.getActiveSession() or get_session(options.master)
+
+
 def _site(options: argparse.Namespace) -> Site:
-    return Site(get_session(options.master), options.site)
+    return Site(_session(options), options.site)
 
 
 def _with_views(options: argparse.Namespace, sql: str) -> SparkSession:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from tallyhouse.models.dimensions import CUSTOMER, PRODUCT
 from tallyhouse.operators.joins import lookup
 from tallyhouse.parallel import in_parallel
 from tallyhouse.session import materialize
+from tallyhouse.sources.files import ScratchFolder
 from tallyhouse.sources.raw import RawTables
 
 # The models that each published model is computed from.
@@ -77,11 +79,15 @@ class Models:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def sharing(self, *names: str) -> Models:
-        """The same models, with the named ones computed once into shared storage. By default, ``INTERMEDIATE``."""
-        names = [name for name in names or INTERMEDIATE if name not in self._given]
-        stored = in_parallel(self.spark, lambda name: materialize(self[name]), names)
-        return type(self)(self.raw, **self._given, **dict(zip(names, stored)))
+    def computed_once_for(self, job: Callable[[Models], DataFrame]) -> DataFrame:
+        """The result of a job that reads the models several times.
+
+        The ``INTERMEDIATE`` ones are computed once into shared storage, and removed when the result is written.
+        """
+        names = [name for name in INTERMEDIATE if name not in self._given]
+        with ScratchFolder(self.spark) as scratch:
+            stored = in_parallel(self.spark, lambda name: materialize(self[name], scratch.path), names)
+            return materialize(job(type(self)(self.raw, **self._given, **dict(zip(names, stored)))))
 
     def typed(self, feed: Feed) -> DataFrame:
         """A staging model without its fingerprint."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,19 +12,19 @@ from tallyhouse.feeds import ORDER_HEADERS
 from tallyhouse.models.catalog import Models
 from tallyhouse.parallel import in_parallel
 from tallyhouse.quality import audits, issues, monitoring, profile, rejects, table_tests, trend
-from tallyhouse.session import local_frame, materialize, work_folder
+from tallyhouse.session import local_frame, work_folder
 from tallyhouse.sources.raw import WEEKLY_CUTOFFS, RawTables
 from tallyhouse.sources.table import Table
 
 
 def dq_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole issue log, most severe first."""
-    return issues.most_severe_first(materialize(issues.find(Models.in_folder(spark, data_dir).sharing())))
+    return issues.most_severe_first(Models.in_folder(spark, data_dir).computed_once_for(issues.find))
 
 
 def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check with its number of issues."""
-    return issues.summary(issues.find(Models.in_folder(spark, data_dir).sharing()))
+    return Models.in_folder(spark, data_dir).computed_once_for(_summary).orderBy("list_position")
 
 
 def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def dq_subtotal_convention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected against actual control figures."""
-    return audits.acceptance(Models.in_folder(spark, data_dir).sharing())
+    return Models.in_folder(spark, data_dir).computed_once_for(audits.acceptance)
 
 
 def dq_trend(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = WEEKLY_CUTOFFS) -> DataFrame:
@@ -82,7 +83,7 @@ def dq_trend(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = WEEKL
     raw, history = RawTables.in_folder(spark, data_dir), Table(spark, work_folder(spark, "quality-history"))
 
     def summary_at(cutoff: date | None) -> DataFrame:
-        return materialize(issues.summary(issues.find(Models(raw.loaded_before(cutoff)).sharing())))
+        return Models(raw.loaded_before(cutoff)).computed_once_for(_summary)
 
     for build_number, summary in enumerate(in_parallel(spark, summary_at, (*cutoffs, None)), 1):
         trend.record(history, build_number, summary)
@@ -107,18 +108,18 @@ def unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_key_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unique and not-null tests on the keys of all later models."""
-    return table_tests.run(Models.in_folder(spark, data_dir).sharing(), table_tests.MODEL_KEYS).drop("parent_model")
+    return _test_results(spark, data_dir, table_tests.MODEL_KEYS).drop("parent_model")
 
 
 def relationship_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The referential tests."""
-    results = table_tests.run(Models.in_folder(spark, data_dir).sharing(), table_tests.RELATIONSHIPS)
+    results = _test_results(spark, data_dir, table_tests.RELATIONSHIPS)
     return results.select("model", "column_name", "parent_model", "severity", "failures", "status")
 
 
 def orphaned_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and dates that fail the referential tests, for asking the source to send what is missing."""
-    return table_tests.orphaned_references(Models.in_folder(spark, data_dir).sharing())
+    return Models.in_folder(spark, data_dir).computed_once_for(table_tests.orphaned_references)
 
 
 def broken_histories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +129,12 @@ def broken_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table test with the rows it looked at and its failures, for finding out why a model has failed."""
-    return table_tests.run(Models.in_folder(spark, data_dir).sharing())
+    return _test_results(spark, data_dir, table_tests.ALL_TESTS)
 
 
 def build_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all table tests, log whether the build has failed, and give the verdict on each model."""
-    verdicts = table_tests.verdicts(table_tests.run(Models.in_folder(spark, data_dir).sharing()))
+    verdicts = table_tests.verdicts(table_test_results(spark, data_dir))
     return local_frame(spark, table_tests.reported(verdicts), verdicts.schema.toDDL())
 
 
@@ -166,3 +167,11 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, length and distinct values of every delivered column."""
     return profile.raw_profile(RawTables.in_folder(spark, data_dir))
+
+
+def _summary(models: Models) -> DataFrame:
+    return issues.summary(issues.find(models))
+
+
+def _test_results(spark: SparkSession, data_dir: str, tests: Sequence[table_tests.TableTest]) -> DataFrame:
+    return Models.in_folder(spark, data_dir).computed_once_for(partial(table_tests.run, tests=tests))

@@ -29,9 +29,21 @@ TUNING = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# A local session plans, compiles and runs everything in one JVM.
+# A local session plans, compiles and runs everything in one JVM, mostly on little data.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:InitialRAMPercentage=20",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=768m",
+)
 LOCAL_TUNING = {
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=768m",
+    "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
+    "spark.driver.memory": "4g",
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.artifact.isolation.enabled": "false",
 }
 

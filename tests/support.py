@@ -25,9 +25,9 @@ def tuples(table: pa.Table) -> Counter:
     return Counter(tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in rows)
 
 
-def assert_same(frame: DataFrame, expected: pa.Table) -> None:
+def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns in the same order, and the same rows equally often."""
-    found = frame.toArrow()
+    found = result.toArrow() if isinstance(result, DataFrame) else result
     assert found.column_names == expected.column_names
     surplus, lacking = tuples(found) - tuples(expected), tuples(expected) - tuples(found)
     assert not surplus and not lacking, f"surplus {list(surplus)[:3]}, lacking {list(lacking)[:3]}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse import crosscheck
@@ -31,17 +33,27 @@ ROW_ORDER = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The results that the selected comparisons need. On so little data a job uses one core, so several run at once."""
+    selected = (item.callspec.params for item in request.session.items if "results" in item.fixturenames)
+    runs = [(params["name"], request.getfixturevalue(params["data"])) for params in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {run: pool.submit(lambda name, data: JOBS[name](spark, data).toArrow(), *run) for run in runs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["messy", "sample"], indirect=True)
 @pytest.mark.parametrize("name", SQL_OF)
-def test_job_equals_its_sql(spark, data, name):
+def test_job_equals_its_sql(results, data, name):
     plain = PlainSql(data)
-    found = JOBS[name](spark, data)
+    found = results[name, data].result()
     plain.keep(SQL_OF[name], "expected")
     assert_same(found, plain.sql("FROM expected"))
     if name in ROW_ORDER and data.endswith("sf0.001"):
         in_order = plain.sql(f"FROM expected ORDER BY {ROW_ORDER[name]}")
         columns = [column for column in in_order.column_names if column in ROW_ORDER[name].replace(",", " ").split()]
-        assert found.toArrow().select(columns).to_pylist() == in_order.select(columns).to_pylist()
+        assert found.select(columns).to_pylist() == in_order.select(columns).to_pylist()
 
 
 @pytest.mark.parametrize(

@@ -12,7 +12,7 @@ from tallyhouse.models.dimensions import CUSTOMER
 from tallyhouse.operators import merge
 from tallyhouse.plans import backfill, drills, increments, queries, repair, statistics
 from tallyhouse.plans.build import replay, run_build
-from tallyhouse.plans.warehouse import HISTORIES, STAR_SCHEMA, Warehouse
+from tallyhouse.plans.warehouse import HISTORIES, KEYS, STAR_SCHEMA, Warehouse
 from tallyhouse.quality import issues
 from tallyhouse.reports import inventory, sales
 from tallyhouse.sources.raw import WEEKLY_CUTOFFS, RawTables

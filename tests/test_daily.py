@@ -194,6 +194,10 @@ def test_site_that_was_never_built_says_so(spark, tmp_path, caplog):
     assert "no table has been published" in caplog.text
 
 
+def test_commands_leave_a_running_session_its_time_zone(spark, shop):
+    assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert cli.main(["list"]) == 0
     assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(cli.jobs())
