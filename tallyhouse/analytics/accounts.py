@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.components import smallest_connected
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import materialize
+from tallyhouse.sources.files import ScratchFolder
 
 
 def linked_accounts(customers: DataFrame) -> DataFrame:
@@ -16,10 +17,15 @@ def linked_accounts(customers: DataFrame) -> DataFrame:
     The holders of an address are linked to the smallest of them instead of to each other, so a placeholder address
     costs one link per holder.
     """
-    held = materialize(customers.where("customer_id IS NOT NULL").select("customer_id", "email").distinct())
+    held = customers.where("customer_id IS NOT NULL").select("customer_id", "email").distinct()
+    with ScratchFolder(customers.sparkSession) as scratch:
+        return materialize(_groups(materialize(held, scratch.path), scratch.path))
+
+
+def _groups(held: DataFrame, folder: str) -> DataFrame:
     shared = held.groupBy("email").agg(F.min("customer_id").alias("parent"), F.count("*").alias("holders"))
     links = lookup(held, shared.where("holders > 1"), "email", "inner").where("parent < customer_id")
-    roots = smallest_connected(links.selectExpr("customer_id AS node", "parent"))
+    roots = smallest_connected(links.selectExpr("customer_id AS node", "parent"), folder)
 
     sizes = roots.groupBy(F.col("parent").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
     members = (

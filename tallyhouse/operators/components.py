@@ -13,14 +13,14 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.session import materialize
 
 
-def smallest_connected(links: DataFrame) -> DataFrame:
-    """For text columns ``node`` and ``parent``, with ``parent < node``: each node with its component's smallest node.
+def smallest_connected(links: DataFrame, folder: str) -> DataFrame:
+    """For columns ``node`` and ``parent``, with ``parent < node``: each node with its component's smallest node.
 
-    That smallest node has no row of its own.
+    That smallest node has no row of its own. Every step, the last included, is written under ``folder``.
     """
-    links = materialize(links.distinct())
+    links = materialize(links.distinct(), folder)
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links)), folder)
     return links
 
 

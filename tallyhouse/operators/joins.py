@@ -7,32 +7,22 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-# When a partition counts as skewed. By Spark's own limits, one task could be left with ten million narrow rows.
-SKEW_LIMITS = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-}
+from pyspark.sql.types import StringType
 
 _MOST_LISTED_DATES = 400
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", where: Column | None = None) -> DataFrame:
-    """Join ``rows`` to ``table`` on a text column, in a shape that adaptive execution can repair for skew.
+    """Join ``rows`` to ``table`` on a text or integer column, in a shape that adaptive execution can repair for skew.
 
     Spark broadcasts ``table`` if it measures it as small. Otherwise it splits a hot key over many tasks, but only
     when both sides come straight from a shuffle and nothing downstream counts on their partitioning. A table that
     was just deduplicated by the key is already partitioned by it, which silently disables the splitting. Comparing
-    the keys as bytes gives the same matches and makes the join shuffle for itself.
-
-    A session that has not set its own ``SKEW_LIMITS`` is given these.
+    the keys in another form gives the same matches and makes the join shuffle for itself.
     """
-    settings = rows.sparkSession.conf
-    for name, limit in SKEW_LIMITS.items():
-        if settings.get(name, None) is None:
-            settings.set(name, limit)
-
-    matches = F.col(key).cast("binary") == F.col("_lookup_key").cast("binary")
+    is_text = isinstance(table.schema[key].dataType, StringType)
+    left, right = (F.col(name).cast("binary") if is_text else F.bitwise_not(name) for name in (key, "_lookup_key"))
+    matches = left == right
     if where is not None:
         matches &= where
     return rows.join(table.withColumnRenamed(key, "_lookup_key"), matches, how).drop("_lookup_key")

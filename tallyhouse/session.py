@@ -23,6 +23,9 @@ TUNING = {
     "spark.sql.codegen.useIdInClassName": "false",
     # The not-null filters that Spark would infer on typed columns parse their text a second time.
     "spark.sql.constraintPropagation.enabled": "false",
+    # By Spark's own limits for a skewed partition, one task could be left with ten million narrow rows.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
@@ -78,14 +81,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, parent: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a new folder under ``parent``, by default the shared folder, and read them back.
 
     There they outlive any executor, and have a size on disk by which Spark can choose how to join them.
     """
     spark = rows.sparkSession
     folder = f"{parent or shared_folder(spark)}/step-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
