@@ -47,22 +47,22 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int)
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, offsets = encoder_for(definition).encode(batch["text"], end_id)
-        n_pieces = -(-np.diff(offsets) // capacity)
-        piece = tasks.places_in(n_pieces)
-        cuts = np.append(np.repeat(offsets[:-1], n_pieces) + piece * capacity, len(ids))
-        return pa.record_batch(
-            {
-                "doc_id": np.repeat(batch["doc_id"].to_numpy(), n_pieces),
-                "piece": piece.astype(np.int32),
-                "start": piece * capacity,
-                "length": np.diff(cuts),
-                "ids": tasks.to_binary(ids, cuts),
-            }
-        )
-
-    return tasks.map_slices(texts_of(docs), cut, "doc_id long, piece int, start long, length long, ids binary")
+    def cut(batches: tasks.Batches) -> tasks.Batches:
+        for rows, ids, offsets in encoder_for(definition).encode(batches, end_id):
+            n_pieces = -(-np.diff(offsets) // capacity)
+            piece = tasks.places_in(n_pieces)
+            cuts = np.append(np.repeat(offsets[:-1], n_pieces) + piece * capacity, len(ids))
+            yield pa.record_batch(
+                {
+                    "doc_id": np.repeat(rows["doc_id"].to_numpy(), n_pieces),
+                    "piece": piece.astype(np.int32),
+                    "start": piece * capacity,
+                    "length": np.diff(cuts),
+                    "ids": tasks.to_binary(ids, cuts),
+                }
+            )
+
+    return tasks.map_batches(texts_of(docs), cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack(pieces: DataFrame, capacity: int, lane_rows: int = 4096) -> DataFrame:

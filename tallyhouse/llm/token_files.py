@@ -51,12 +51,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     target = Folder(spark, folder)
     target.create()
 
-    def tokenize(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, offsets = encoder_for(definition).encode(batch["text"], end_id)
-        return pa.record_batch({"doc_id": batch["doc_id"], "ids": to_binary(ids.astype(narrow), offsets)})
+    def tokenize(batches: Batches) -> Batches:
+        for rows, ids, offsets in encoder_for(definition).encode(batches, end_id):
+            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": to_binary(ids.astype(narrow), offsets)})
 
     with ScratchFolder(spark) as scratch:
-        tokens = tasks.map_slices(texts_of(docs), tokenize, "doc_id long, ids binary")
+        tokens = tasks.map_batches(texts_of(docs), tokenize, "doc_id long, ids binary")
         tokens = materialize(tokens, scratch.path, compression="zstd")
         by_rank = _ids_by_frequency(tokens, narrow, n_ids)
         rank_of = np.zeros(n_ids, "<u4")

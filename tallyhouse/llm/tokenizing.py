@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched, chain, islice, pairwise
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.tasks import from_binary, offsets_of
+from tallyhouse.llm.tasks import Batches, from_binary, offsets_of, slices, to_binary
 
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_BYTES = 64 << 20
+_SLICES_AT_ONCE = 16
+_WORDS_PER_CALL = 512
 _SEPARATOR = "\x00"
 _SPACING_PROBE = " One two,\n\nthree\t4  5 . it 's\r\n"
 
@@ -44,44 +47,52 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self.n_ids: int = self._tokenizer.get_vocab_size()
 
-        self._known: dict[str, bytes] = {}
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
         self._separator, whole, *words = self._ids([_SEPARATOR, _SPACING_PROBE, *_SPACING_PROBE.split()])
         self._by_word = len(self._separator) == 1 and whole == list(chain(*words))
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by ``end_id``, and the offsets at which the texts begin."""
-        ids, offsets = self._encode_words(texts) if self._by_word else self._encode_whole(texts)
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return from_binary(pa.array(self._packed(texts.to_pylist()), pa.large_binary()), "<u4")
-
-    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        ids, word_offsets = from_binary(self._look_up(words.dictionary).take(words.indices), "<u4")
-        return ids, word_offsets[offsets_of(split.value_lengths().to_numpy())]
+    def encode(self, batches: Batches, end_id: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Slices of the rows, each with the ids of its texts followed by ``end_id``, and where the texts begin."""
+        for some in batched(slices(batches, "text"), _SLICES_AT_ONCE):
+            texts = [rows["text"].cast(pa.string()) for rows in some]
+            whole = (from_binary(self._packed(part.to_pylist()), "<u4") for part in texts)
+            for rows, (ids, offsets) in zip(some, self._encode_words(texts) if self._by_word else whole):
+                yield rows, np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+
+    def _encode_words(self, texts: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        split = [pc.ascii_split_whitespace(part) for part in texts]
+        words = pa.chunked_array([part.flatten() for part in split]).dictionary_encode()
+        ids_by_word = self._look_up(words.chunk(0).dictionary)
+        for part, coded in zip(split, words.chunks, strict=True):
+            ids, word_offsets = from_binary(ids_by_word.take(coded.indices), "<u4")
+            yield ids, word_offsets[offsets_of(part.value_lengths().to_numpy())]
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words are met early, so the older half is the one to keep.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        for new in batched([word for word in words if word not in self._known], 256):
-            self._known.update(zip(new, self._packed_words(new)))
-        return pa.array([self._known[word] for word in words], pa.large_binary())
-
-    def _packed_words(self, words: tuple[str, ...]) -> list[bytes]:
+        places = pc.index_in(self._known["word"], distinct)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), found)
+        words = distinct.take(missing)
+        calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+        new = pa.table({"word": words, "ids": pa.chunked_array(list(map(self._packed_words, calls)), pa.binary())})
+
+        ids = pa.concat_tables([self._known.filter(places.is_valid()), new])["ids"].combine_chunks()
+        # Frequent words are met early, so nothing has to be forgotten to make room for them.
+        if self._known.nbytes < _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, new.combine_chunks()])
+        return ids.take(np.argsort(np.concatenate([found, missing])))
+
+    def _packed_words(self, words: pa.Array) -> pa.Array:
         """Encode many words in one call, with a separator between them that shows where each one's ids end."""
-        ids = np.array(self._ids([f" {_SEPARATOR} ".join(words)])[0], "<u4")
-        cuts = np.flatnonzero(ids == self._separator[0]).tolist()
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        ids = np.array(self._ids([f" {_SEPARATOR} ".join(listed)])[0], "<u4")
+        cuts = np.flatnonzero(ids == self._separator[0])
         if len(cuts) != len(words) - 1:
-            return self._packed(list(words))
-        packed = ids.tobytes()
-        return [packed[4 * (before + 1) : 4 * after] for before, after in pairwise([-1, *cuts, len(ids)])]
+            return self._packed(listed)
+        ends = np.append(cuts, len(ids)) - np.arange(len(words))
+        return to_binary(np.delete(ids, cuts), np.append(0, ends))
 
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        return [np.array(ids, "<u4").tobytes() for ids in self._ids(texts)]
+    def _packed(self, texts: list[str]) -> pa.Array:
+        return pa.array([np.array(ids, "<u4").tobytes() for ids in self._ids(texts)], pa.binary())
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
