@@ -106,7 +106,8 @@ def _assessed(rows: DataFrame, carried: list[str], model: QualityModel, threshol
 def _measure(carried: list[str], model: QualityModel, batch: pa.RecordBatch) -> pa.RecordBatch:
     texts = batch["text"].to_pylist()
     counts = dict(zip(COUNTS, np.array([_counts(text) for text in texts], np.int64).T))
-    return pa.record_batch({name: batch[name] for name in carried} | counts | {"probability": model.probabilities(texts)})
+    columns = {name: batch[name] for name in carried}
+    return pa.record_batch(columns | counts | {"probability": model.probabilities(texts)})
 
 
 def _counts(text: str) -> tuple[int, ...]:
@@ -147,7 +148,8 @@ def _buckets(text: str) -> np.ndarray:
     """The feature of every n-gram. A text is framed by spaces, so even an empty one has a feature."""
     characters = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
     words = np.fromiter(map(zlib.crc32, text.encode().split()), np.uint32)
-    hashes = []
+    # All bigrams of a doubled word also share one feature, so that stutter is recognised in words never seen.
+    hashes = [np.zeros(np.count_nonzero(words[1:] == words[:-1]), np.uint32)]
     for units, orders in ((characters, CHARACTER_ORDERS), (words, WORD_ORDERS)):
         grams = units * _MULTIPLIER
         for order in range(1, max(orders) + 1):

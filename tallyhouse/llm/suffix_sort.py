@@ -79,7 +79,8 @@ def _merge_sort(suffixes: _HashedSuffixes, place: np.ndarray) -> np.ndarray:
             before = suffixes.precedes(movers, order[middle]) | (low == high)
             low, high = np.where(before, low, middle + 1), np.where(before, middle, high)
         merged = np.full(len(order), -1)
-        merged[low + depth] = movers
+        # After a collision the places may run backwards. That must spoil only the order, and lose no suffix.
+        merged[np.maximum.accumulate(low) + depth] = movers
         merged[merged < 0] = order[~in_right_run]
         order = merged
     return order
