@@ -1,8 +1,8 @@
 """The capture history of every URL in a set of WARC archives, by an external merge of their index lines.
 
 Each archive's lines are sorted where the archive is read, and stored as a run. Sampled splitters cut all runs into
-the same key ranges, and each range merges its stretch of every run through a loser tree. Splitters are whole lines,
-so a URL with very many captures is spread over several ranges.
+the same key ranges, and each range merges its stretch of every run through a loser tree. Splitters include date
+and page id, so a URL with very many captures is spread over several ranges.
 """
 
 from __future__ import annotations
@@ -28,12 +28,12 @@ _LINES_PER_PAGE = 4096
 _SAMPLES_PER_RANGE = 32
 
 
-def capture_histories(spark: SparkSession, folder: str, range_rows: int = 1 << 15) -> DataFrame:
+def capture_histories(spark: SparkSession, folder: str, range_rows: int = 1 << 17) -> DataFrame:
     """A row per record of the archives in ``folder``: the ``warc.Record`` without its payload, and three more columns.
 
     ``position`` is its place from 0 in the order of ``url_key``, date and page id, and ``capture_number`` its place
-    from 1 among the captures of its ``url_key``. A task merges about ``range_rows`` lines at a time, and Spark's
-    coordinating process holds one line per range.
+    from 1 among the captures of its ``url_key``. A task merges up to about ``range_rows`` lines at a time. As in
+    any range partitioning, every task is sent one key per range.
     """
     with ScratchFolder(spark) as scratch:
         runs = warc.map_archives(spark, folder, _sorted_run, "run string, page long, lines array<string>")
@@ -104,10 +104,12 @@ def _sorted_run(records: Iterator[warc.Record]) -> tasks.Batches:
 
 
 def _splitters(runs: DataFrame, range_rows: int, folder: str) -> list[str]:
+    """The keys between the ranges, of which there is at least one per core, from a sample that is sorted by Spark."""
+    keys = runs.select(F.explode("lines").alias("line")).select(F.substring_index("line", " ", 3).alias("key"))
+    range_rows = min(range_rows, keys.count() // runs.sparkSession.sparkContext.defaultParallelism + 1)
     samples = min(_SAMPLES_PER_RANGE, range_rows)
-    lines = runs.select(F.explode("lines").alias("line"))
-    sample = ranked(lines.where(F.pmod(F.xxhash64("line"), F.lit(range_rows)) < samples), ["line"], folder)
-    return sorted(row.line for row in sample.where((F.col("rank") + 1) % samples == 0).collect())
+    sample = ranked(keys.where(F.pmod(F.xxhash64("key"), F.lit(range_rows)) < samples), ["key"], folder)
+    return sorted(row.key for row in sample.where((F.col("rank") + 1) % samples == 0).collect())
 
 
 def _cut(runs: DataFrame, splitters: list[str]) -> DataFrame:
@@ -116,7 +118,8 @@ def _cut(runs: DataFrame, splitters: list[str]) -> DataFrame:
             for run, page, lines in zip(*batch.columns):
                 stretches = groupby(lines.as_py(), lambda line: bisect_right(splitters, line))
                 origin = {"run": run.as_py(), "page": page.as_py()}
-                yield pa.RecordBatch.from_pylist([{"range": at, **origin, "lines": list(some)} for at, some in stretches])
+                rows = [{"range": number, **origin, "lines": list(stretch)} for number, stretch in stretches]
+                yield pa.RecordBatch.from_pylist(rows)
 
     return tasks.map_batches(runs, cut, "range long, run string, page long, lines array<string>")
 

@@ -37,7 +37,7 @@ class VectorIndex:
     @classmethod
     def build(cls, vectors: DataFrame, n_partitions: int | None = None, sample_size: int = 16384) -> VectorIndex:
         """Learn the partitions from at most ``sample_size`` vectors, and index all of them."""
-        vectors = usable(vectors)
+        vectors = _sound(vectors)
         total, dimension = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
         sample = sample_of(vectors, "vec_id", sample_size, total).toArrow()
         n_partitions = n_partitions or min(math.isqrt(total) // 2, sample_size // 32)
@@ -48,11 +48,11 @@ class VectorIndex:
                 yield batch.append_column("partition", pa.array(router.home(_matrix(batch, len(router.weights)))))
 
         schema = vectors.withColumn("partition", F.lit(None).cast("long")).schema
-        return cls(router, materialize(tasks.map_batches(vectors, assign, schema)))
+        return cls(router, materialize(tasks.map_batches(_once_each(vectors), assign, schema)))
 
     def recall_by_probes(self, queries: DataFrame, k: int, sample_size: int = 256) -> np.ndarray:
         """The share of true neighbours that 1, 2, ... probes find, by brute force for ``sample_size`` queries."""
-        queries, router = usable(queries), self.router
+        queries, router = _once_each(_sound(queries)), self.router
         sample = sample_of(queries, "vec_id", sample_size, queries.count()).toArrow().sort_by("vec_id")
 
         def scan(batches: tasks.Batches) -> tasks.Batches:
@@ -87,7 +87,7 @@ class VectorIndex:
         router, sizes = self.router, np.zeros(self.router.n_partitions, np.int64)
         for partition, size in self.rows.groupBy("partition").count().collect():
             sizes[partition] = size
-        queries = usable(queries)
+        queries = _once_each(_sound(queries))
 
         def route(batches: tasks.Batches) -> tasks.Batches:
             for batch in batches:
@@ -119,11 +119,15 @@ class VectorIndex:
         )
 
 
-def usable(vectors: DataFrame) -> DataFrame:
+def _sound(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the vectors that take part."""
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     kept = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
-    return kept.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
+    return kept.select(F.col("vec_id").cast("long"), "embedding")
+
+
+def _once_each(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _tiled(visits: DataFrame, members: DataFrame, tile_rows: int) -> tuple:

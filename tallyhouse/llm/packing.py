@@ -77,7 +77,7 @@ def pack(pieces: DataFrame, capacity: int, lane_rows: int = 4096) -> DataFrame:
     length = F.col("length").cast("long")
     size = F.when(length.between(1, capacity), length).otherwise(F.raise_error(f"lengths must be 1 to {capacity}"))
     identity = [F.xxhash64("doc_id", "piece").alias("tie"), F.monotonically_increasing_id().alias("key")]
-    keyed = materialize(pieces.select(F.struct("*").alias("row"), size.alias("size"), *identity))
+    keyed = materialize(pieces.select(F.struct("*").alias("row"), size.alias("size"), *identity), compression="zstd")
 
     is_long = F.col("size") * 2 > capacity
     placed = [keyed.where(is_long).selectExpr("key", "key AS sequence_id", "0L AS offset")]

@@ -190,4 +190,5 @@ def _replacements(near: DataFrame, revealing: DataFrame) -> DataFrame:
     risky = lookup(near.withColumn("pair", F.xxhash64("entity", "term")), revealing, "pair", "left_semi")
     as_stems = lookup(risky.withColumn("pair", F.xxhash64("entity", _stem())), revealing, "pair")
     stem_is_safe = F.max("disclosure").isNull() & (F.length("term") > STEM_CHARS)
-    return as_stems.groupBy(*TEXT_KEY, "term").agg(F.when(stem_is_safe, _stem()).otherwise(REMOVED).alias("replacement"))
+    replacement = F.when(stem_is_safe, _stem()).otherwise(REMOVED)
+    return as_stems.groupBy(*TEXT_KEY, "term").agg(replacement.alias("replacement"))

@@ -44,9 +44,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages as WARC archives, and list their records from the merged capture index."""
     folder = work_folder(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
-    return capture_histories(spark, folder).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "position", "url_key", "capture_number"
-    )
+    record = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return capture_histories(spark, folder).select(*record, "position", "url_key", "capture_number")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,12 +77,12 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    return packing.pack(token_pieces(read_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
+def token_pieces(docs: DataFrame) -> DataFrame:
     pieces = packing.cut_pieces(docs, tokenizer_path(WORD_TOKENIZER), end_id=0, capacity=SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,7 +136,8 @@ def _links(max_distance: int, batches: tasks.Batches) -> tasks.Batches:
         table, root, left = pivot_table(bits), np.arange(len(nodes)), np.arange(len(cell))
         for stride in count(1):
             left = left[left + stride < len(cell)]
-            left = left[(cell[left + stride] == cell[left]) & (table[left + stride, 0] - table[left, 0] <= max_distance)]
+            left = left[cell[left + stride] == cell[left]]
+            left = left[table[left + stride, 0] - table[left, 0] <= max_distance]
             if not len(left):
                 break
             survivors = left[np.abs(table[left + stride] - table[left]).max(axis=1) <= max_distance]

@@ -8,6 +8,7 @@ import string
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.session import local_frame
 
@@ -19,6 +20,9 @@ SCHEMAS = {
     "embeddings": pa.schema({"vec_id": _ID, "embedding": pa.list_(pa.float32()), "label": pa.int32()}),
 }
 
+# Names that the operators use for columns of their own, and one that needs quoting.
+CLASHING = ("row", "kind", "start", "kept", "bits", "block", "text_hash", "edits", "copy", "ids", "spans", "a.b c")
+
 
 def prose(seed: int, n_words: int) -> str:
     chance = random.Random(seed)
@@ -47,6 +51,10 @@ def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
     return local_frame(spark, list(enumerate(texts)), "doc_id long, text string")
 
 
+def with_clashing_columns(docs: DataFrame) -> DataFrame:
+    return docs.select("*", *(F.lit(name).alias(name) for name in CLASHING))
+
+
 def column_by_id(data_dir: str, table: str, column: str) -> dict:
     stored = pq.read_table(f"{data_dir}/{table}.parquet")
     return dict(zip(stored[0].to_pylist(), stored[column].to_pylist()))

@@ -72,7 +72,7 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
         "card": (r"[0-9]([ -]?[0-9])+", lambda match: 13 <= len(digits(match)) <= 19 and luhn(digits(match))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (shape, holds) in kinds.items() for m in re.finditer(shape, text) if holds(m[0])]
+    return [(kind, *m.span()) for kind, (form, fits) in kinds.items() for m in re.finditer(form, text) if fits(m[0])]
 
 
 def listing(spans: list[tuple[str, int, int]]) -> str:
