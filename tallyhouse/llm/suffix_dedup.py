@@ -15,11 +15,13 @@ start at anchors are sorted. The documents are shuffled once, into blocks, which
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -192,14 +194,16 @@ def _send_contexts(block: _Block, parcels: pa.Table) -> pa.Table:
         contexts=np.concatenate([contexts[whole], windows[is_open]]),
         texts=np.concatenate([texts[whole], window_texts[is_open]]),
     )
+    sent = _recoded(sent, zstandard.ZstdCompressor(level=1).compress)
     # What the block has decided alone comes back to it by way of the bucket with its own number.
     settled = np.concatenate([contexts[is_settled], windows[~is_open]])
     removals = _removals(settled, settled["left"], settled["right"])
-    note = {"to": [block.number], "sender": [block.number], "removals": [removals.tobytes()], "echoes": [echoes.tobytes()]}
-    return pa.concat_tables([sent, pa.table(note)], promote_options="default")
+    note = {"to": block.number, "sender": block.number, "removals": removals.tobytes(), "echoes": echoes.tobytes()}
+    return pa.concat_tables([sent, pa.Table.from_pylist([note])], promote_options="default")
 
 
 def _judge_contexts(parcels: pa.Table, shape: _Shape) -> pa.Table:
+    parcels = _recoded(parcels, zstandard.ZstdDecompressor().decompress)
     contexts, senders = _opened(parcels, "contexts", _CONTEXT)
     texts = from_binary(parcels["texts"], np.uint8)[0].reshape(-1, shape.reach + shape.window)
     order = np.lexsort((contexts["doc_id"], contexts["tag"]))
@@ -337,6 +341,14 @@ def _parcels(addressees: np.ndarray, sender: int, **contents: np.ndarray) -> pa.
     return pa.table({"to": addressees[order[starts]], "sender": np.full(len(starts), sender), **packed})
 
 
+def _recoded(parcels: pa.Table, codec: Callable[[bytes], bytes]) -> pa.Table:
+    """Pack or unpack contexts and their texts. These hold no long repeats, so the shuffle's own LZ4 gains little."""
+    for name in ("contexts", "texts"):
+        values = [content and codec(content) for content in parcels[name].to_pylist()]
+        parcels = parcels.set_column(parcels.column_names.index(name), name, pa.array(values, pa.binary()))
+    return parcels
+
+
 def _opened(parcels: pa.Table, name: str, dtype: np.typing.DTypeLike) -> tuple[np.ndarray, np.ndarray]:
     """One array out of all parcels, and the sender of each of its elements."""
     values, offsets = from_binary(parcels[name], dtype)
