@@ -3,25 +3,25 @@
 A product's own days are too few and too noisy to show a weekly pattern, so the pattern is learned from all
 products together. The expected demand is the product's recent share of all units times the usual total of that
 weekday. Absolute error is least at the median, which for slow sellers lies well below the mean; how far below is
-learned by trying corrections on the last known week.
+learned by trying corrections on the last known week. All earlier demand counts, with a weight that fades with age.
+
+Days are numbered from the first day of the forecast, so the known ones are negative.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
-from itertools import product
-from math import sumprod
-from statistics import fmean, median
+from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import unit_sum
 from tallyhouse.session import materialize
+from tallyhouse.sources.files import ScratchFolder
 
 WEEK = 7
-HISTORY_DAYS = 4 * WEEK
 HALF_LIFE_DAYS = 14
 
 # The corrections tried, as ``scale * expected - offset``. The first changes nothing and wins a tie.
@@ -33,68 +33,79 @@ def forecast_week(sales: DataFrame, start: date) -> DataFrame:
 
     The baseline is the demand a week earlier. Nothing from ``start`` on has any effect on the forecast.
     """
-    series, units = materialize(_daily_units(sales, start)), F.col("units")
-    sums = series.agg(*(unit_sum(units[day]) for day in range(HISTORY_DAYS))).first()
-    totals = [float(max(total or 0, 0)) for total in sums]
-    scale, offset = _best_correction(series, totals)
-
-    day = F.col("ahead") + HISTORY_DAYS
-    return _expected_units(series, totals, _usual_totals(totals)).select(
-        "product_id",
-        F.date_add(F.lit(start), "ahead").alias("forecast_date"),
-        _corrected(scale, offset).alias("forecast_units"),
-        units[day - WEEK].alias("baseline_units"),
-        units[day].alias("actual_units"),
-    )
+    with ScratchFolder(sales.sparkSession) as scratch:
+        demand = materialize(_daily_units(sales, start), scratch.path)
+        sums = demand.where("day < 0").groupBy("day").agg(unit_sum("units")).collect()
+        totals = {day: float(max(total or 0, 0)) for day, total in sorted(sums)}
+        scale, offset = _best_correction(demand, totals)
+        forecast = _expected_units(demand, totals, 0, _usual_totals(totals)).select(
+            "product_id",
+            F.date_add(F.lit(start), "ahead").alias("forecast_date"),
+            _corrected(scale, offset).alias("forecast_units"),
+            _units_on(F.col("ahead") - WEEK).alias("baseline_units"),
+            _units_on(F.col("ahead")).alias("actual_units"),
+        )
+        return materialize(forecast)
 
 
 def _daily_units(sales: DataFrame, start: date) -> DataFrame:
-    """Per product sold before ``start``, the uncancelled ``units`` of each day of the history and the forecast week."""
-    day, last_day = F.col("day"), HISTORY_DAYS + WEEK - 1
-    in_view = F.when(day.between(0, last_day), F.struct(day, "units"))
-    products = (
+    return (
         sales.where("NOT is_cancelled")
         .dropna(subset=["product_id", "order_date", "quantity"])
-        .groupBy("product_id", (F.datediff("order_date", F.lit(start)) + HISTORY_DAYS).alias("day"))
+        .groupBy("product_id", F.datediff("order_date", F.lit(start)).alias("day"))
         .agg(unit_sum("quantity").alias("units"))
-        .groupBy("product_id")
-        .agg(F.min(day).alias("first_day"), F.map_from_entries(F.collect_list(in_view)).alias("sold"))
     )
-    every_day = F.sequence(F.lit(0), F.lit(last_day))
-    units = F.transform(every_day, lambda each: F.coalesce(F.try_element_at("sold", each), F.lit(0)))
-    return products.where(F.col("first_day") < HISTORY_DAYS).select("product_id", units.alias("units"))
 
 
-def _expected_units(series: DataFrame, known_totals: Sequence[float], coming_totals: Sequence[float]) -> DataFrame:
-    """One row per product and day ``ahead``, with the units ``expected`` from its share of the known days' totals.
+def _expected_units(
+    demand: DataFrame, totals: Mapping[int, float], first_day: int, coming: Sequence[float]
+) -> DataFrame:
+    """Per product and day ``ahead``, the units ``expected`` of the coming totals by its share before ``first_day``."""
+    day = F.col("day")
+    # Summed as decimals, so that the result does not depend on the order of the rows.
+    weighted = F.when(day < first_day, F.col("units") * F.pow(2.0, day / HALF_LIFE_DAYS)).cast("decimal(38,12)")
+    weighted_total = sum(total * _weight(each) for each, total in totals.items() if each < first_day)
+    products = demand.groupBy("product_id").agg(
+        F.min(day).alias("first_sold"),
+        F.map_from_entries(F.collect_list(F.when(day.between(-WEEK, WEEK - 1), F.struct(day, "units")))).alias("sold"),
+        (F.coalesce(F.sum(weighted), F.lit(0)).cast("double") / max(weighted_total, 1e-9)).alias("share"),
+    )
+    days = products.where("first_sold < 0").select("*", F.posexplode(F.lit(list(coming))).alias("ahead", "total"))
+    return days.withColumn("expected", F.col("share") * F.col("total"))
+
 
-    Recent days weigh more.
-    """
-    weights = [0.5 ** ((len(known_totals) - day) / HALF_LIFE_DAYS) for day in range(len(known_totals))]
-    weighted_units = sum(F.col("units")[day] * weight for day, weight in enumerate(weights))
-    share = weighted_units / (sumprod(weights, known_totals) or 1.0)
-    coming = F.posexplode(F.lit(list(coming_totals))).alias("ahead", "total")
-    return series.withColumn("share", share).select("*", coming).withColumn("expected", F.col("share") * F.col("total"))
+def _usual_totals(totals: Mapping[int, float]) -> list[float]:
+    """The weighted median total of each weekday, without the days on which there was next to no trade."""
+    least = 0.1 * sum(_last_week(totals)) / WEEK
 
+    def median(weekday: int) -> float:
+        days = sorted((total, _weight(day)) for day, total in totals.items() if day % WEEK == weekday and total > least)
+        up_to = list(accumulate(weight for _, weight in days))
+        return next((total for (total, _), weight in zip(days, up_to) if 2 * weight >= up_to[-1]), 0.0)
 
-def _usual_totals(totals: Sequence[float]) -> list[float]:
-    """The median total of each weekday, without the days on which there was next to no trade."""
-    least = 0.1 * fmean(totals[-WEEK:])
-    return [median([total for total in totals[weekday::WEEK] if total > least] or [0.0]) for weekday in range(WEEK)]
+    return [median(weekday) for weekday in range(WEEK)]
 
 
-def _best_correction(series: DataFrame, totals: Sequence[float]) -> tuple[float, float]:
+def _best_correction(demand: DataFrame, totals: Mapping[int, float]) -> tuple[float, float]:
     """The correction that would have done best in the last known week, given the weeks before it."""
-    known = HISTORY_DAYS - WEEK
-    if not any(totals[:known]):
-        return _CORRECTIONS[0]
-    trial = _expected_units(series, totals[:known], totals[known:])
-    actual = F.col("units")[F.col("ahead") + known]
-    misses = (F.abs(actual - _corrected(*correction)) for correction in _CORRECTIONS)
-    # Summed in whole thousandths, so that the choice does not depend on the order of the rows.
-    errors = trial.agg(*(F.sum(F.floor(miss * 1000).cast("decimal(20,0)")) for miss in misses)).first()
+    trial = _expected_units(demand, totals, -WEEK, _last_week(totals))
+    misses = (F.abs(_units_on(F.col("ahead") - WEEK) - _corrected(*correction)) for correction in _CORRECTIONS)
+    sums = trial.agg(*(F.sum(F.floor(miss * 1000).cast("decimal(20,0)")) for miss in misses)).first()
+    errors = [error or 0 for error in sums]
     return _CORRECTIONS[errors.index(min(errors))]
 
 
+def _last_week(totals: Mapping[int, float]) -> list[float]:
+    return [totals.get(day, 0.0) for day in range(-WEEK, 0)]
+
+
+def _weight(day: int) -> float:
+    return 2.0 ** (day / HALF_LIFE_DAYS)
+
+
+def _units_on(day: Column) -> Column:
+    return F.coalesce(F.try_element_at("sold", day), F.lit(0))
+
+
 def _corrected(scale: float, offset: float) -> Column:
     return F.greatest(F.col("expected") * scale - offset, F.lit(0.0))

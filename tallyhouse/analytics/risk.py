@@ -13,6 +13,7 @@ from tallyhouse.feeds import ORDER_HEADERS
 from tallyhouse.models.current import identified
 from tallyhouse.models.facts import is_cancelled
 from tallyhouse.session import materialize
+from tallyhouse.sources.files import ScratchFolder
 
 _CHANNEL_SLOTS = 251
 _MEASURES = ("size", "pays_shipping", "is_discounted")
@@ -26,10 +27,11 @@ def cancellation_risk(headers: DataFrame, cutoff: date) -> DataFrame:
 
     Features come from an order's earliest version, since later ones may already give the cancellation away.
     """
-    orders = materialize(_orders(headers))
     is_earlier = F.col("ordered_at") < F.lit(cutoff).cast("timestamp_ntz")
-    risk = _learn(orders.where(is_earlier))
-    return orders.where(~is_earlier).select("order_id", risk.alias("risk"), "is_cancelled")
+    with ScratchFolder(headers.sparkSession) as scratch:
+        orders = materialize(_orders(headers), scratch.path)
+        risk = _learn(orders.where(is_earlier), scratch.path)
+        return materialize(orders.where(~is_earlier).select("order_id", risk.alias("risk"), "is_cancelled"))
 
 
 def _features() -> Column:
@@ -57,11 +59,11 @@ def _orders(headers: DataFrame) -> DataFrame:
     return ends.select("order_id", "last.ordered_at", "last.is_cancelled", "first.features.*")
 
 
-def _learn(orders: DataFrame) -> Column:
+def _learn(orders: DataFrame, folder: str) -> Column:
     """The fitted chance of cancellation as a column, so that scoring needs no model on the executors."""
     cell = ["channel", *_MEASURES, "is_cancelled"]
     # The features bound the number of cells. In one sorted partition, the fit always adds them in the same order.
-    cells = materialize(orders.groupBy(*cell).count().repartition(1).sortWithinPartitions(*cell))
+    cells = materialize(orders.groupBy(*cell).count().repartition(1).sortWithinPartitions(*cell), folder)
     label = F.col("is_cancelled").cast("int")
     seen, cancelled = (total or 0 for total in cells.agg(F.sum("count"), F.sum(label * F.col("count"))).first())
     if cancelled in (0, seen):

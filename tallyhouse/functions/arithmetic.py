@@ -14,8 +14,12 @@ def money_sum(value: Column | str) -> Column:
 
 
 def unit_sum(value: Column | str) -> Column:
-    """A sum of quantities. One that leaves the 64-bit range is null, so absurd rows cannot fail a whole report."""
-    return F.try_sum(value)
+    """A sum of quantities. One that leaves the 64-bit range is null, so absurd rows cannot fail a whole report.
+
+    It is added up as a decimal, since an overflow on the way would depend on the order of the rows.
+    """
+    quantity = F.col(value) if isinstance(value, str) else value
+    return F.sum(quantity.cast("decimal(28,0)")).try_cast("bigint")
 
 
 def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column:

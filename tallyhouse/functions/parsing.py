@@ -64,12 +64,13 @@ def date(delivered: Column | str) -> Column:
 
 
 def time(delivered: Column | str) -> Column:
-    """An ISO 8601 time as ``timestamp_ntz`` in UTC. No zone means UTC."""
+    """An ISO 8601 time as ``timestamp_ntz`` in UTC. No zone means UTC. It must lie in the years 1 to 9999 there."""
     value = F.trim(delivered)
     wall_clock = F.substring_index(value, "Z", 1).try_cast("timestamp_ntz")
     has_offset = ~value.endswith("Z") & value.rlike(rf"{_OFFSET}\z")
     offset = F.substring(value, -6, 6).try_cast("interval hour to minute")
-    in_utc = F.when(has_offset, wall_clock - offset).otherwise(wall_clock)
+    shifted = wall_clock - offset
+    in_utc = F.when(has_offset, F.when(F.year(shifted).between(1, 9999), shifted)).otherwise(wall_clock)
     return F.when(_fits(value, f"{_NOT_YEAR_ZERO}{_DATE}(?:{_CLOCK})?"), in_utc)
 
 

@@ -16,6 +16,7 @@ from tallyhouse.analytics.forecast import forecast_week
 from tallyhouse.analytics.risk import cancellation_risk
 from tallyhouse.feeds import ORDER_HEADERS
 from tallyhouse.models.catalog import Models
+from tallyhouse.session import local_frame
 from tests.support import PlainSql, records
 
 START = date(2025, 12, 29)
@@ -85,6 +86,19 @@ def test_forecast_ignores_the_week_it_forecasts(spark, sample):
     assert forecasts[0] == forecasts[1]
 
 
+def test_old_demand_moves_the_forecast(spark):
+    steady = [(product, days_back, 10) for product in ("A", "B") for days_back in range(1, 120)]
+
+    def weekly_units(sold: list[tuple[str, int, int]]) -> dict[str, float]:
+        rows = [(product, START - timedelta(days_back), units, False) for product, days_back, units in sold]
+        sales = local_frame(spark, rows, "product_id string, order_date date, quantity long, is_cancelled boolean")
+        return dict(forecast_week(sales, START).groupBy("product_id").sum("forecast_units").collect())
+
+    assert weekly_units(steady) == pytest.approx({"A": 70, "B": 70})
+    moved = weekly_units(steady + [("A", days_back, 20) for days_back in range(40, 120)])
+    assert moved["A"] > 1.2 * moved["B"]
+
+
 @pytest.mark.parametrize("data, least", [("medium", 0.58), ("large", 0.64)], indirect=["data"])
 def test_cancelled_orders_rank_higher(spark, data, least):
     found = records(queries.cancellation_risk(spark, data))

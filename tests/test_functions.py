@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import CUSTOMERS
 from tallyhouse.functions import parsing
-from tallyhouse.functions.arithmetic import rounded_ratio
+from tallyhouse.functions.arithmetic import rounded_ratio, unit_sum
 from tallyhouse.functions.instants import instant, micros, now_after, utc_date
 from tallyhouse.functions.records import worded
 from tallyhouse.models import staging
@@ -77,6 +77,8 @@ CASES = {
             "2025-12-08T10:00:00+25:00",
             "2025-12-08T10:00:00 UTC",
             "2025-12-08t10:00:00z",
+            "9999-12-31T23:59:59-05:00",
+            "0001-01-01T00:00:00+05:00",
         ]
     ),
     "delivery_date": {
@@ -124,6 +126,13 @@ def test_customer_fingerprint_tells_look_alikes_apart(spark):
     assert [hashes.index(value) for value in hashes] == [0, 1, 2, 3, 3, 0, 6, 7]
 
 
+def test_unit_sum_does_not_depend_on_the_order_of_the_rows(spark):
+    huge = 9 * 10**18
+    for values, total in (([huge, huge, -huge], huge), ([huge, -huge, huge], huge), ([huge, huge], None)):
+        rows = local_frame(spark, [(value,) for value in values], "units long").coalesce(1)
+        assert rows.agg(unit_sum("units")).first()[0] == total
+
+
 def test_ratio_is_rounded_once(spark):
     pairs = [("49999.99", 10_000_000), ("50000.00", 10_000_000), ("-0.03", 2), ("1.00", 3), ("-2.00", -3), ("1e25", 7)]
     rows = [(Decimal(amount), count) for amount, count in pairs] + [(Decimal(5), 0), (None, 0), (Decimal(5), None)]
