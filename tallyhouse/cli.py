@@ -6,20 +6,22 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from importlib import import_module
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.feeds import FEEDS
 from tallyhouse.plans.backfill import replay_load_days
-from tallyhouse.plans.daily import QUALITY_TABLES, Site, build_and_test
+from tallyhouse.plans.daily import Site, build_and_test
+from tallyhouse.plans.maintenance import KEPT_FOR, TARGET_FILE_BYTES, maintain
 from tallyhouse.plans.repair import repoint
-from tallyhouse.plans.views import FURTHER_VIEWS, create_views
 from tallyhouse.plans.warehouse import FACTS
 from tallyhouse.quality.expectations import evaluate, read_expectations
 from tallyhouse.quality.monitoring import freshness
-from tallyhouse.session import get_session, materialize
+from tallyhouse.reports.extracts import MASK, BrandExtracts, brand_lines
+from tallyhouse.session import get_session
 from tallyhouse.sources.drift import header_drift
 from tallyhouse.sources.landing import read_delivery
 from tallyhouse.streaming.history import CustomerHistory, ProductHistory
@@ -88,13 +90,13 @@ def _backfill(options: argparse.Namespace) -> None:
 
 def _sql(options: argparse.Namespace) -> None:
     """Query the models, reports and quality tables."""
-    _hand_over(_with_views(options, options.statement).sql(options.statement), options)
+    _hand_over(_site(options).reader().sql(options.statement), options)
 
 
 def _expect(options: argparse.Namespace) -> int:
     """Compare the results of your own SQL statements with the values you expect."""
-    checks = read_expectations(options.checks)
-    results = materialize(evaluate(_with_views(options, " ".join(each.statement for each in checks)), checks))
+    spark = _session(options)
+    results = evaluate(spark, _site(options).reader().sql, read_expectations(spark, options.checks))
     _hand_over(results.orderBy("status", "check_name"), options)
     return int(not results.where("status = 'FAIL'").isEmpty())
 
@@ -127,9 +129,30 @@ def _stream(options: argparse.Namespace) -> None:
     _hand_over(job.read(), options)
 
 
-def _job(options: argparse.Namespace) -> None:
+def _compact(options: argparse.Namespace) -> None:
+    """Combine the star schema's small files, and print the expired files that can be deleted."""
+    for path in maintain(_site(options).warehouse, options.target_mb << 20, timedelta(days=options.keep_days)):
+        print(path)
+
+
+def _partition(options: argparse.Namespace) -> None:
+    """Start the site's raw tables from existing ones, written anew with one folder per load date."""
+    _site(options).raw.adopt(options.data, move=True)
+
+
+def _extracts(options: argparse.Namespace) -> None:
+    """Publish each brand's masked order lines, and print the superseded files that can be deleted."""
+    lines = brand_lines(_site(options).models(), options.mask)
+    for path in BrandExtracts(_session(options), options.folder).publish(lines):
+        print(path)
+
+
+def _job(options: argparse.Namespace) -> int:
     """Run one job over a folder of raw tables, which is only read."""
-    _hand_over(jobs()[options.name](_session(options), options.data), options)
+    job, failed = jobs()[options.name], Event()
+    alarm = {"on_failure": failed.set} if "on_failure" in inspect.signature(job).parameters else {}
+    _hand_over(job(_session(options), options.data, **alarm), options)
+    return int(failed.is_set())
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -147,16 +170,6 @@ def _site(options: argparse.Namespace) -> Site:
     return Site(_session(options), options.site)
 
 
-def _with_views(options: argparse.Namespace, sql: str) -> SparkSession:
-    """The session with the site's views. The further ones take time to set up, so only those named in ``sql`` are."""
-    site = _site(options)
-    create_views(site.models(), [name for name in FURTHER_VIEWS if name in sql.lower()])
-    for name in QUALITY_TABLES:
-        if site.warehouse.table(name).latest():
-            site.warehouse.read(name).createOrReplaceTempView(name)
-    return site.warehouse.spark
-
-
 def _hand_over(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -179,18 +192,25 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--show", type=int, default=50, help="otherwise, how many rows to print")
     stream = argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running and look for files at this interval, such as '5 minutes'")
+    sizes = argument("--target-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="the size that files should have")
+    sizes.add_argument("--keep-days", type=float, default=KEPT_FOR.days, help="how long superseded files are needed")
+    extracts = argument("folder", help="holds one table per brand")
+    extracts.add_argument("--mask", default=MASK, help="what stands in for names and emails")
 
     arguments_of = {
         _daily: [site, delivery, label],
         _build: [site, adopt, label],
         _backfill: [site, adopt],
         _sql: [site, argument("statement"), result],
-        _expect: [site, argument("checks", help="a CSV file of check_name, expected and statement"), result],
+        _expect: [site, argument("checks", help="a CSV file of requirement, check_name, expected, statement"), result],
         _quality: [site, result],
         _freshness: [site, result],
         _repoint: [site, argument("fact", choices=FACTS), result],
         _drift: [delivery, result],
         _stream: [site, stream, result],
+        _compact: [site, sizes],
+        _partition: [site, data],
+        _extracts: [site, extracts],
         _job: [argument("name", choices=jobs(), metavar="name"), data, result],
         _list: [],
     }

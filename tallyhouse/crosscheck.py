@@ -11,8 +11,9 @@ from collections.abc import Collection
 from functools import cache
 from pathlib import Path
 
-# The streaming jobs end in a result that has a name of its own.
-_STREAMED = {
+# The jobs whose result has a name of its own.
+_RESULTS = {
+    "publish_brand_extracts": "brand_lines",
     "stream_orders_current": "current_orders",
     "stream_distinct_line_versions": "line_versions",
     "stream_daily_sales": "daily_sales_totals",
@@ -29,7 +30,7 @@ def definitions() -> dict[str, str]:
 
 def result_of(job: str) -> str | None:
     """The result that states all of what a job returns, if there is one."""
-    name = _STREAMED.get(job, job)
+    name = _RESULTS.get(job, job)
     return name if name in definitions() else None
 
 

@@ -201,11 +201,16 @@ class Models:
         """``fct_orders``, at least in the columns that need no dimension."""
         return facts.order_totals(self.orders, self.lines)
 
+    @cached_property
+    def placed_orders(self) -> DataFrame:
+        """``fct_orders``, at least in the columns of its header."""
+        return self.orders
+
     @cached_property
     def orders_with_signup(self) -> DataFrame:
         """The orders of listed customers, with the ``created_at`` of their customer's first version."""
         signups = self.dim_customer.where("version_number = 1").select("customer_id", "created_at")
-        return lookup(self.orders, signups, "customer_id", "inner")
+        return lookup(self.placed_orders, signups, "customer_id", "inner")
 
     @cached_property
     def stock(self) -> DataFrame:
@@ -238,6 +243,10 @@ class StoredModels(Models):
     def order_totals(self) -> DataFrame:
         return self.fct_orders
 
+    @cached_property
+    def placed_orders(self) -> DataFrame:
+        return self.fct_orders
+
     @cached_property
     def stock(self) -> DataFrame:
         return self.fct_inventory_snapshot

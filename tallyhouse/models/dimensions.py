@@ -67,9 +67,9 @@ class VersionedDimension:
         """Every version found in the typed snapshots, identified as ``id~version_number``."""
         return self._arranged(snapshot_history(snapshots, self.id, self.tracked, self._recency))
 
-    def advanced_history(self, history: DataFrame, snapshots: DataFrame, since: date) -> DataFrame:
-        """The same result from an earlier history and only the deliveries from ``since`` on."""
-        return self._arranged(advance_history(history, snapshots, since, self.id, self.tracked, self._recency))
+    def advanced_history(self, history: DataFrame, snapshots: DataFrame) -> DataFrame:
+        """The same result from an earlier history and only the rows that ``advance_history`` asks for."""
+        return self._arranged(advance_history(history, snapshots, self.id, self.tracked, self._recency))
 
     def dimension(self, history: DataFrame) -> DataFrame:
         """The versions with the periods that facts are matched to, plus the unknown member.

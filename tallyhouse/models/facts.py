@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arithmetic import MONEY, money_sum, unit_sum
 from tallyhouse.functions.records import any_of
 from tallyhouse.models.dimensions import CUSTOMER, PRODUCT, UNKNOWN_KEY
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import having_key_in, lookup
 
 # When the newest raw row behind a fact row was loaded.
 SOURCE_LOADED_AT = "_source_loaded_at"
@@ -90,6 +90,16 @@ def is_unresolved(fact: str, prefix: str = "") -> Column:
     return any_of(F.col(prefix + key) == UNKNOWN_KEY for key in _MEMBERS[fact])
 
 
+def order_group() -> Column:
+    """What rows are restated by. Lines without an order id go together, under an id that no typed row has."""
+    return F.coalesce("order_id", F.lit("")).alias("_order")
+
+
+def of_orders(groups: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows whose ``order_group`` is among ``groups``."""
+    return having_key_in(rows.select("*", order_group()), groups, "_order").drop("_order")
+
+
 def with_customer(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Orders plus ``customer_key``. It is looked up once per order, ahead of the join to the lines."""
     return CUSTOMER.as_of(orders, dim_customer, "ordered_at")

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+def differences(old: DataFrame, new: DataFrame, key: Sequence[str], minor: Sequence[str] = ()) -> DataFrame:
     """One row per key that differs, nulls being equal: the key, ``change_type``, and the other columns of ``new``.
 
-    The type is 'insert', 'update' or 'delete'. A deleted row shows its old values.
+    The type is 'insert', 'update' or 'delete', or 'touch' if only ``minor`` columns differ. A deleted row shows its
+    old values.
     """
     values = F.struct(*(column for column in new.columns if column not in key))
-    change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    is_minor = F.col("old").dropFields(*minor) == F.col("new").dropFields(*minor) if minor else F.lit(False)
+    change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete")
+    change_type = change_type.when(is_minor, "touch").otherwise("update")
     return (
         old.select(*key, values.alias("old"))
         .join(new.select(*key, values.alias("new")), list(key), "full")

@@ -13,14 +13,15 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.session import materialize
 
 
-def smallest_connected(links: DataFrame, folder: str) -> DataFrame:
+def smallest_connected(links: DataFrame, folder: str, about_rows: int | None = None) -> DataFrame:
     """For columns ``node`` and ``parent``, with ``parent < node``: each node with its component's smallest node.
 
-    That smallest node has no row of its own. Every step, the last included, is written under ``folder``.
+    That smallest node has no row of its own. Every step, the last included, is written under ``folder``, in
+    files sized for ``about_rows`` links.
     """
-    links = materialize(links.distinct(), folder)
+    links = materialize(links.distinct(), folder, about_rows=about_rows)
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), folder)
+        links = materialize(_small_star(_large_star(links)), folder, about_rows=about_rows)
     return links
 
 

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import having_key_in
 from tallyhouse.operators.latest import latest_per_key
 
 type Recency = Sequence[Column | str]
@@ -27,37 +28,42 @@ def snapshot_history(snapshots: DataFrame, key: str, content: Sequence[str], rec
     ``is_deleted_in_source`` if its key is missing from the latest delivery. ``recency`` picks the row that speaks
     for a key that one delivery holds several times.
     """
-    sightings, dates = _sightings(snapshots, key, content, recency)
-    return _versions(sightings, dates, key, content)
+    return _versions(*_sightings(_dated(snapshots, key), key, content, recency), key, content)
 
 
 def advance_history(
-    history: DataFrame, snapshots: DataFrame, since: date, key: str, content: Sequence[str], recency: Recency
+    history: DataFrame, snapshots: DataFrame, key: str, content: Sequence[str], recency: Recency
 ) -> DataFrame:
-    """Bring ``history`` up to date after rows arrived for deliveries from ``since`` on, or for undated ones.
+    """Bring ``history`` up to date. Its versions stand in for all the rows that ``snapshots`` does not hold.
 
-    Versions that opened earlier stand in for all the older snapshots, so ``snapshots`` needs to hold only these
-    deliveries, though in full. On an ordinary day that is one snapshot; a late one brings in those that follow it.
+    For each key with new rows, ``snapshots`` must hold all its rows from their earliest delivery on, undated ones
+    included. On an ordinary day that is one snapshot; a late one brings in those that follow it.
     """
-    boundary = F.lit(since.isoformat()).cast("date")
-    reopened = snapshots.where((F.col("delivery_date") >= boundary) | F.isnull("delivery_date"))
-    sightings, dates = _sightings(reopened, key, content, recency)
-    settled = history.where(F.col("first_seen_delivery_date") < boundary).selectExpr(
+    settled = history.selectExpr(
         key,
         *content,
         "valid_from AS updated_at",
         "first_seen_delivery_date AS delivery_date",
         "last_seen_delivery_date AS seen_until",
     )
-    return _versions(sightings.unionByName(settled), dates.union(settled.select("seen_until")), key, content)
+    rows = _dated(snapshots, key).withColumn("is_delivered", F.lit(True)).unionByName(settled, allowMissingColumns=True)
+    return _versions(*_sightings(rows, key, content, ["is_delivered", *recency]), key, content)
 
 
-def _sightings(snapshots: DataFrame, key: str, content: Sequence[str], recency: Recency) -> tuple[DataFrame, DataFrame]:
+def with_later_rows(new: DataFrame, earlier: DataFrame, key: str, since: date) -> DataFrame:
+    """The ``new`` rows, delivered from ``since`` on, with what ``advance_history`` needs of the ``earlier`` ones."""
+    is_recent = (F.col("delivery_date") >= F.lit(since.isoformat()).cast("date")) | F.isnull("delivery_date")
+    return new.unionByName(having_key_in(earlier.where(is_recent), new, key))
+
+
+def _dated(snapshots: DataFrame, key: str) -> DataFrame:
+    return snapshots.where(F.col(key).isNotNull()).withColumn("seen_until", F.col("delivery_date"))
+
+
+def _sightings(rows: DataFrame, key: str, content: Sequence[str], recency: Recency) -> tuple[DataFrame, DataFrame]:
     """One row per key and delivery, and the delivery dates on their own, which can be had without a shuffle."""
-    keyed = snapshots.where(F.col(key).isNotNull())
-    kept = latest_per_key(keyed, [key, "delivery_date"], recency)
-    seen_until = F.col("delivery_date").alias("seen_until")
-    return kept.select(key, *content, "updated_at", "delivery_date", seen_until), keyed.select(seen_until)
+    kept = latest_per_key(rows, [key, "delivery_date"], recency)
+    return kept.select(key, *content, "updated_at", "delivery_date", "seen_until"), rows.select("seen_until")
 
 
 def _versions(sightings: DataFrame, dates: DataFrame, key: str, content: Sequence[str]) -> DataFrame:

@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-_MOST_LISTED_DATES = 400
-
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", where: Column | None = None) -> DataFrame:
     """Join ``rows`` to ``table`` on a text or integer column, in a shape that adaptive execution can repair for skew.
@@ -34,14 +32,13 @@ def having_key_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 def on_dates_of(rows: DataFrame, column: str) -> Column:
-    """A filter that passes at least the dates that ``rows`` have in ``column``.
+    """A filter that passes the dates that ``rows`` have in ``column``, of which the calendar holds only so many.
 
-    Unlike a join, it names them as constants, by which a scan skips files. If they are too many, everything passes.
+    Unlike a join, it names them as constants, by which a scan skips files.
     """
-    days = rows.select(F.unix_date(column)).dropna().distinct().take(_MOST_LISTED_DATES + 1)
-    if len(days) > _MOST_LISTED_DATES:
-        return F.lit(True)
-    return F.col(column).isin([F.date_from_unix_date(F.lit(day)) for (day,) in days])
+    days = rows.select(F.unix_date(column)).dropna().distinct().collect()
+    listed = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
+    return F.expr(f"{column} IN ({listed})") if days else F.lit(False)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -33,12 +33,13 @@ def latest_with_counts(
     counts = {"_source_row_count": F.count("*")}
     if content is not None:
         version = list(dict.fromkeys([*key, *content]))
-        rows = _keep_greatest(rows, version, recency, _copies=F.count("*"))
+        rows = keep_greatest(rows, version, recency, _copies=F.count("*"))
         counts = {"_source_row_count": F.sum("_copies"), "_version_count": F.count("*")}
-    return _keep_greatest(rows, key, recency, **counts).select(*columns, *counts)
+    return keep_greatest(rows, key, recency, **counts).select(*columns, *counts)
 
 
-def _keep_greatest(rows: DataFrame, key: Sequence[str], recency: Sequence[str], **totals: Column) -> DataFrame:
+def keep_greatest(rows: DataFrame, key: Sequence[str], recency: Sequence[str], **totals: Column) -> DataFrame:
+    """Per key, the row that is greatest in ``recency`` and some ``totals`` over all its rows, combined map-side."""
     others = [column for column in rows.columns if column not in (*key, *recency)]
     kept = rows.groupBy(*key).agg(*named(_kept=F.max(F.struct(*recency, *others)), **totals))
     return kept.select(*key, "_kept.*", *totals)

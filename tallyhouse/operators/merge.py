@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -18,10 +18,6 @@ INSERTED_AT = "_inserted_at"
 UPDATED_AT = "_updated_at"
 STAMPS = (INSERTED_AT, UPDATED_AT)
 
-# Every merge folds a table's smallest files, up to this many bytes in all, into the files it writes. That keeps
-# daily increments from piling up, and spares a small table the search for the files that are affected.
-FOLDED_BYTES = 32 * 1024 * 1024
-
 
 def upsert(
     table: Table,
@@ -29,9 +25,10 @@ def upsert(
     key: Sequence[str],
     update_when: Column | None = None,
     *,
+    summed: Collection[str] = (),
     cluster_by: Column | None = None,
-    rewrite_all: bool = False,
     look_within: Callable[[DataFrame], Column] | None = None,
+    counted: Mapping[str, Callable[[str], Column]] | None = None,
     observed: Mapping[str, Column] | None = None,
     **notes: Any,
 ) -> Version:
@@ -42,9 +39,10 @@ def upsert(
 
     Args:
         update_when: When to replace a stored row, in terms of ``old.<column>`` and ``new.<column>``. By default always.
+        summed: Columns in which the new value is added to the stored one, whether or not the row is replaced.
         cluster_by: Rows with equal values share files, so choose one that the changes of a day have few values of.
-        rewrite_all: Skip the search for the affected files, because ``rows`` reach into most of them anyway.
         look_within: Gives, for the rows, a filter that their stored counterparts pass. The search skips other files.
+        counted: Conditions, given a prefix for their columns. How many of the table's rows meet each is noted.
         observed: Aggregates over the rewritten files, to be noted under these names.
         notes: Further notes for the new version.
 
@@ -53,25 +51,34 @@ def upsert(
     """
     # Until the last step, a null stamp stands for "now". Plans without that constant share their compiled code.
     merged = rows.withColumns(dict.fromkeys(STAMPS, F.lit(None).cast("timestamp")))
-    base = table.latest()
-    if base:
-        base = base.with_columns_of(merged.schema)
-    before = base.notes if base else {}
-    written_at = now_after(before.get("written_at"))
+    base = (table.latest() or Version.before_first()).with_columns_of(merged.schema)
+    written_at, counted = now_after(base.notes.get("written_at")), counted or {}
+
+    is_inserted, is_written = F.isnull(INSERTED_AT), F.isnull(UPDATED_AT)
+    figures = {"rows_inserted": F.count_if(is_inserted), "rows_updated": F.count_if(is_written & ~is_inserted)}
+    gains = {"row_count": F.count_if(is_inserted)} | {name: F.count_if(meets("")) for name, meets in counted.items()}
 
     with ScratchFolder(table.spark) as scratch:
-        kept_files = _large_files(base) if base and not rewrite_all else {}
-        if kept_files:
+        replaced: set[str] = set()
+        if base.files:
             merged = materialize(merged, scratch.path)
-            searched = _with_file_names(table, base, kept_files).where(look_within(merged) if look_within else "true")
-            merged, replaced = _match(searched, merged, key, update_when, scratch.path)
-            kept_files = _files_without(replaced, kept_files)
-        if base:
-            merged = _combined(table.read(base, base.files.keys() - kept_files), merged, key, update_when)
-        new_files, seen = _write(table, merged, cluster_by, written_at, observed or {})
+            searched = _with_file_names(table, base).where(look_within(merged) if look_within else "true")
+            merged, matches = _match(searched, merged, key, None if summed else update_when, scratch.path)
+            replaced = _files_of(matches, base)
+            did_meet = {f"_was_{name}": meets("old.") for name, meets in counted.items()}
+            gains |= {name: gains[name] - F.count_if(f"_was_{name}") for name in counted}
+            merged = _combined(table.read(base, replaced), merged, key, update_when, summed, did_meet)
+
+        # Observed in the writing stage, where a retried task is counted once.
+        observation = Observation()
+        merged = clustered(merged, cluster_by).observe(observation, *named(**figures, **gains, **observed or {}))
+        stamped = merged.withColumns({name: F.coalesce(name, instant(written_at)) for name in STAMPS})
+        written = table.write_files(stamped.select(*base.struct.names))
 
-    notes |= {"written_at": written_at, "row_count": before.get("row_count", 0) + seen["rows_inserted"], **seen}
-    return table.publish(base, merged.schema, kept_files | new_files, **notes)
+    seen = observation.get
+    notes |= seen | {name: base.notes.get(name, 0) + seen[name] for name in gains}
+    files = base.files_except(replaced) | written if replaced or seen["rows_inserted"] else base.files
+    return table.publish(base, base.struct, files, written_at=written_at, **notes)
 
 
 def differs(columns: Sequence[str]) -> Column:
@@ -84,31 +91,32 @@ def outranks(recency: Sequence[str]) -> Column:
     return _side("new", recency) > _side("old", recency)
 
 
-def replace_groups(table: Table, groups: DataFrame, rows: DataFrame) -> Version:
-    """Delete the stored rows that match one of the distinct ``groups`` in all its columns, and add ``rows``."""
+def replace_groups(
+    table: Table, groups: DataFrame, rows: DataFrame, cluster_by: Column | None = None, **notes: Any
+) -> Version:
+    """Delete the stored rows that match one of ``groups`` in all its columns, and add ``rows``."""
     base = table.latest()
-    if base is None:
-        return table.overwrite(rows)
-    kept_files = _large_files(base)
-    if kept_files:
-        replaced = _with_file_names(table, base, kept_files).join(groups, groups.columns, "left_semi")
-        kept_files = _files_without(replaced, kept_files)
-    others = table.read(base, base.files.keys() - kept_files).join(groups, groups.columns, "left_anti")
-    return table.publish(base, rows.schema, kept_files | table.write_files(rows.unionByName(others)))
+    replaced = _files_of(_with_file_names(table, base).join(groups, groups.columns, "left_semi"), base)
+    others = table.read(base, replaced).join(groups, groups.columns, "left_anti")
+    written = table.write_files(clustered(rows.unionByName(others), cluster_by))
+    return table.publish(base, rows.schema, base.files_except(replaced) | written, **notes)
 
 
-def _large_files(version: Version) -> dict[str, int]:
-    """The files that are left when the smallest ones are folded."""
-    large, budget = {}, FOLDED_BYTES
-    for path, size in sorted(version.files.items(), key=lambda file: file[1]):
-        budget -= size
-        if budget < 0:
-            large[path] = size
-    return large
+def narrowed(table: Table, version: Version, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``pick`` keeps. Of a file without any, only the columns that it goes by are read."""
+    return pick(table.read(version, _files_of(pick(_with_file_names(table, version)), version)))
 
 
-def _with_file_names(table: Table, version: Version, files: Mapping[str, int]) -> DataFrame:
-    return table.read(version, files).withColumn("_file", F.col("_metadata.file_name"))
+def clustered(rows: DataFrame, cluster_by: Column | None) -> DataFrame:
+    """Rebalancing splits a value that holds many rows over several files, and packs rare values together."""
+    if cluster_by is None:
+        return rows
+    rebalanced = rows.withColumn("_cluster", cluster_by).hint("rebalance", "_cluster")
+    return rebalanced.sortWithinPartitions("_cluster").drop("_cluster")
+
+
+def _with_file_names(table: Table, version: Version) -> DataFrame:
+    return table.read(version).withColumn("_file", F.col("_metadata.file_name"))
 
 
 def _match(
@@ -125,37 +133,29 @@ def _match(
     return rows.join(matches.where("NOT _wins"), list(key), "left_anti"), matches.where("_wins")
 
 
-def _files_without(replaced: DataFrame, files: Mapping[str, int]) -> dict[str, int]:
-    hit = {name for (name,) in replaced.select("_file").distinct().collect()}
-    return {path: size for path, size in files.items() if path.rpartition("/")[2] not in hit}
+def _files_of(matches: DataFrame, version: Version) -> set[str]:
+    hit = {name for (name,) in matches.select("_file").distinct().collect()}
+    return {path for path in version.files if path.rpartition("/")[2] in hit}
 
 
-def _combined(stored: DataFrame, rows: DataFrame, key: Sequence[str], update_when: Column | None) -> DataFrame:
+def _combined(
+    stored: DataFrame,
+    rows: DataFrame,
+    key: Sequence[str],
+    update_when: Column | None,
+    summed: Collection[str],
+    further: Mapping[str, Column],
+) -> DataFrame:
     """Per key the stored row or the new one. A column that the new rows lack keeps its stored value."""
     takes_new = F.isnotnull(f"new.{key[0]}")
     if update_when is not None:
         takes_new &= F.isnull(f"old.{key[0]}") | update_when
     values = {name: f"if(_takes_new, new.{name}, old.{name})" for name in rows.columns if name not in key}
+    values |= {name: f"ifnull(new.{name}, 0) + ifnull(old.{name}, 0)" for name in summed}
     values[INSERTED_AT] = f"old.{INSERTED_AT}"
-    joined = stored.alias("old").join(rows.alias("new"), list(key), "full").select("*", takes_new.alias("_takes_new"))
-    return joined.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in stored.columns))
-
-
-def _write(
-    table: Table, merged: DataFrame, cluster_by: Column | None, written_at: int, observed: Mapping[str, Column]
-) -> tuple[dict[str, int], dict[str, Any]]:
-    """Stamp and write the merged rows. Returns the new files, and the counts and aggregates seen on the way."""
-    columns = [F.coalesce(name, instant(written_at)).alias(name) if name in STAMPS else name for name in merged.columns]
-    if cluster_by is not None:
-        # Rebalancing splits a value that holds many rows over several files, and packs rare values together.
-        rebalanced = merged.withColumn("_cluster", cluster_by).hint("rebalance", "_cluster")
-        merged = rebalanced.sortWithinPartitions("_cluster")
-    is_inserted, is_written = F.isnull(INSERTED_AT), F.isnull(UPDATED_AT)
-    counts = {"rows_inserted": F.count_if(is_inserted), "rows_updated": F.count_if(is_written & ~is_inserted)}
-    # Observed in the writing stage, where a retried task is counted once.
-    observation = Observation()
-    files = table.write_files(merged.observe(observation, *named(**counts, **observed)).select(*columns))
-    return files, observation.get
+    joined = stored.alias("old").join(rows.alias("new"), list(key), "full")
+    judged = joined.select("*", *named(_takes_new=takes_new, **further))
+    return judged.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in stored.columns), *further)
 
 
 def _side(side: str, columns: Sequence[str]) -> Column:

@@ -1,39 +1,45 @@
 """The build that keeps the stored star schema up to date.
 
-A build advances the two histories, merges the dimensions and then merges the facts. A table that is absent is built
-in full. Every table is published in one step under the build's label, so a build that was stopped is resumed by
-starting it again with the same label.
+A build takes the newly loaded raw rows into the stored current state and histories, and merges the dimensions and
+then the facts from those. A table that is absent is built in full. Every table is published in one step under the
+build's label, so a build that was stopped is resumed by starting it again with the same label.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import Future
 from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import INVENTORY, ORDER_HEADERS, ORDER_LINES
-from tallyhouse.models import current, dimensions, facts
+from tallyhouse.feeds import INVENTORY, Feed
+from tallyhouse.models import dimensions, facts, staging, stored
 from tallyhouse.models.catalog import Models, upstream_of
-from tallyhouse.models.dimensions import CUSTOMER, PRODUCT
-from tallyhouse.models.facts import SOURCE_LOADED_AT, is_unresolved
+from tallyhouse.models.facts import is_unresolved
 from tallyhouse.operators.joins import on_dates_of
-from tallyhouse.operators.merge import outranks
-from tallyhouse.parallel import Lane, in_parallel, together
+from tallyhouse.parallel import Lane
 from tallyhouse.plans import increments
-from tallyhouse.plans.warehouse import DIMENSIONS, KEYS, SALES_FACTS, STAR_SCHEMA, STOCK_FACT, Warehouse
-from tallyhouse.session import materialize
+from tallyhouse.plans.warehouse import (
+    CURRENT_STATE,
+    DIMENSIONS,
+    HISTORIES,
+    KEYS,
+    SALES_FACTS,
+    STAR_SCHEMA,
+    STOCK_FACT,
+    Warehouse,
+)
 from tallyhouse.sources.files import ScratchFolder
-from tallyhouse.sources.raw import RawTables, loaded_after
+from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.table import Version
 
 log = logging.getLogger(__name__)
 
-_VERSIONED = {name: each for each in (CUSTOMER, PRODUCT) for name in (each.history_name, each.table_name)}
+_NOTHING_WRITTEN = {"rows_inserted": 0, "rows_updated": 0, "rows_deleted": 0}
 
 
 class Build:
@@ -43,33 +49,40 @@ class Build:
         self.warehouse = warehouse
         self.raw = raw
         self.label = label
-        self.models = Models(raw)
-        self._steps: dict[str, Future[dict[str, Version]]] = {}
+        self._steps: dict[str, Future[Version]] = {}
 
     def version(self, name: str) -> Version:
         """The version that this build gives a table. While the build runs, this waits until it is published."""
-        return self._steps[name].result()[name]
+        return self._steps[name].result()
 
     def read(self, name: str) -> DataFrame:
         """A table as this build leaves it."""
-        return self.warehouse.table(name).read(self.version(name))
+        return self.warehouse.read(name, self.version(name))
 
-    def dimensions(self) -> dict[str, DataFrame]:
-        """This build's dimensions, once all are published. So no fact points to a member that readers cannot find."""
-        return {name: self.read(name) for name in DIMENSIONS if name in self._steps}
+    def backlog(self, source: str, reader: str) -> increments.Backlog:
+        """What ``source`` has gained, up to this build, since the table ``reader`` was last merged from it."""
+        table, seen = self.warehouse.table(source), self.warehouse.noted(reader, f"{source}_version")
+        return increments.Backlog(table, table.version(seen) if seen else Version.before_first(), self.version(source))
 
-    def start(self, lane: Lane, step: Callable[..., None], names: Sequence[str]) -> None:
-        """Queue a step for those of the named tables that have not been through this build yet."""
-        tables = {name: self.warehouse.table(name) for name in names}
+    def notes(self, *sources: str) -> dict[str, int | str]:
+        """What a table that is merged from ``sources`` has to note: the label, and what ``backlog`` goes by."""
+        return {"label": self.label} | {f"{source}_version": self.version(source).number for source in sources}
 
-        def run() -> dict[str, Version]:
-            due = [name for name, table in tables.items() if table.labelled(self.label) is None]
-            if due:
-                step(self, *due)
-                log.info("build %s published %s", self.label, " and ".join(due))
-            return {name: table.labelled(self.label) for name, table in tables.items()}
+    def published(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Those of the named tables that this build writes, once all of them are published."""
+        return {name: self.read(name) for name in names if name in self._steps}
 
-        self._steps |= dict.fromkeys(names, lane.submit(run))
+    def start(self, lane: Lane, name: str) -> None:
+        """Queue the step of a table. It does nothing if the table has been through this build already."""
+        table = self.warehouse.table(name)
+
+        def run() -> Version:
+            if table.labelled(self.label) is None:
+                _STEPS[name](self, name)
+                log.info("build %s published %s", self.label, name)
+            return table.labelled(self.label)
+
+        self._steps[name] = lane.submit(run)
 
 
 def run_build(
@@ -89,49 +102,49 @@ def replay(warehouse: Warehouse, states: Mapping[str, RawTables], tables: Collec
     wanted = set(tables).union(*map(upstream_of, tables))
     builds = [Build(warehouse, raw, label) for label, raw in states.items()]
     with ExitStack() as running:
-        for names, step in _STEPS.items():
+        for name in (name for name in _STEPS if name in wanted):
             lane = running.enter_context(Lane(warehouse.spark))
             for build in builds:
-                build.start(lane, step, [name for name in names if name in wanted])
+                build.start(lane, name)
     return builds
 
 
-def _advance_history(build: Build, name: str) -> None:
-    """Read the snapshots from the earliest newly loaded delivery on; the stored versions stand in for older ones."""
-    dimension, table = _VERSIONED[name], build.warehouse.table(name)
-    base, mark = table.latest(), build.warehouse.noted(name, "loaded_until")
-    if mark is None:
-        history = build.models[name]
+def _take_loads(build: Build, name: str) -> None:
+    """Bring a table of current state or history up to the last load. Without a new load nothing is written."""
+    feed = CURRENT_STATE.get(name) or HISTORIES[name].feed
+    table, mark = build.warehouse.table(name), build.warehouse.noted(name, "loaded_until")
+    last = build.raw.last_loaded_at(feed)
+    if mark is not None and (last is None or last < mark):
+        raise ValueError(f"{name} was built from later loads than build {build.label} sees")
+
+    notes = {"label": build.label, "loaded_until": last}
+    if table.latest() and last == mark:
+        table.annotate(table.latest(), **notes, **_NOTHING_WRITTEN)
+    elif name in HISTORIES:
+        build.warehouse.history(name).take(increments.reopened_snapshots(build.raw, feed, mark), **notes)
+    elif feed == INVENTORY:
+        stored.merge_counts(table, _new_rows(build, feed, mark), **notes)
     else:
-        days = build.raw.load_days(dimension.feed)
-        if not days or days[-1].last_loaded_at < mark:
-            raise ValueError(f"{name} was built from later loads than build {build.label} sees")
-        since = increments.earliest_new_delivery(days, mark)
-        if since is None:
-            table.annotate(base, label=build.label)
-            return
-        reopened = build.models.typed(dimension.feed).where(increments.loads_reaching(days, since))
-        history = dimension.advanced_history(table.read(base), reopened, since)
-    files, loaded_until = together(
-        table.spark, lambda: table.write_files(history), lambda: build.raw.last_loaded_at(dimension.feed)
-    )
-    table.publish(base, history.schema, files, build.label, loaded_until=loaded_until)
+        stored.merge_latest(table, _new_rows(build, feed, mark), feed, **notes)
+
+
+def _new_rows(build: Build, feed: Feed, mark: int | None) -> DataFrame:
+    return staging.typed(build.raw.loaded_after(feed, mark), feed)
 
 
 def _merge_versions(build: Build, name: str) -> None:
-    dimension = _VERSIONED[name]
-    build.warehouse.merge(name, dimension.dimension(build.read(dimension.history_name)), label=build.label)
+    (dimension,) = (each for each in HISTORIES.values() if each.table_name == name)
+    versions = build.backlog(dimension.history_name, name).added()
+    build.warehouse.merge(name, dimension.dimension(versions), **build.notes(dimension.history_name))
 
 
 def _merge_locations(build: Build, name: str) -> None:
     """A location's first date can only move back, so the new counts are all that has to be read."""
-    counts = loaded_after(build.models.typed(INVENTORY), build.warehouse.noted(name, "loaded_until"))
     build.warehouse.merge(
         name,
-        dimensions.dim_location(counts),
+        dimensions.dim_location(build.backlog("inventory_snapshots", name).added()),
         update_when=F.col("new.first_snapshot_date") < F.col("old.first_snapshot_date"),
-        label=build.label,
-        loaded_until=build.raw.last_loaded_at(INVENTORY),
+        **build.notes("inventory_snapshots"),
     )
 
 
@@ -143,76 +156,61 @@ def _extend_calendar(build: Build, name: str) -> None:
         days = dimensions.dim_date(warehouse.spark, end=end)
         warehouse.merge(name, days, label=build.label, calendar_end=end.isoformat())
     else:
-        table.annotate(table.latest(), label=build.label, rows_inserted=0, rows_updated=0)
-
-
-def _merge_sales(build: Build, *names: str) -> None:
-    """Merge one or both of the sales facts. If both need the current orders and lines, these are computed once.
+        table.annotate(table.latest(), label=build.label, **_NOTHING_WRITTEN)
 
-    A small increment is narrowed to the orders and files that it touches. A large one touches most of both.
-    """
-    spark, warehouse = build.warehouse.spark, build.warehouse
-    marks = [warehouse.high_water_mark(name) for name in names]
-    is_small = None not in marks and increments.is_small(build.raw.load_days(ORDER_LINES), min(marks))
 
-    headers, lines = build.models.typed(ORDER_HEADERS), build.models.typed(ORDER_LINES)
-    if is_small:
-        retried = [_retried(warehouse, name) for name in names]
-        headers, lines = increments.touched_sales(headers, lines, min(marks), retried)
-    sold = {"orders": current.winners(headers, ORDER_HEADERS), "lines": current.winners(lines, ORDER_LINES)}
+def _merge_sales(build: Build, name: str) -> None:
+    """Derive a sales fact for the orders that the new and the retried rows touch, and merge the rows that are due."""
+    warehouse, sources = build.warehouse, ("orders_current", "order_lines_current")
+    orders, lines = (build.backlog(source, name) for source in sources)
 
-    with ScratchFolder(spark) as scratch:
-        if len(names) > 1:
-            sold = dict(zip(sold, in_parallel(spark, lambda rows: materialize(rows, scratch.path), sold.values())))
-        models = Models(build.raw, **sold, **build.dimensions())
+    def derived(**sold: DataFrame) -> DataFrame:
+        # All dimensions are awaited, so that no fact points to a member that readers cannot find.
+        return Models(build.raw, **sold, **build.published(DIMENSIONS))[name]
 
-        def merge(name: str) -> None:
-            warehouse.merge(name, _due(warehouse, name, models[name]), rewrite_all=not is_small, label=build.label)
+    if (mark := warehouse.high_water_mark(name)) is None:
+        everything = derived(orders=build.read(sources[0]), lines=build.read(sources[1]))
+        warehouse.merge(name, everything, **build.notes(*sources))
+        return
 
-        in_parallel(spark, merge, names)
+    (key,), retried, mark = KEYS[name], _retried(warehouse, name), orders.covering(lines.covering(mark))
+    is_due = increments.is_newly_loaded(mark) | F.col(key).isin(retried.select(key))
+    with ScratchFolder(warehouse.spark) as scratch:
+        increment = increments.SalesIncrement(orders, lines, mark, retried, scratch.path)
+        warehouse.merge(
+            name,
+            derived(orders=increment.orders, lines=increment.lines).where(is_due),
+            look_within=lambda _: is_unresolved(name) | increment.on_stored_dates(),
+            **build.notes(*sources),
+        )
 
 
 def _merge_stock(build: Build, name: str) -> None:
-    """A new count replaces the stored one only if it wins against it, so old raw rows are never read again."""
-    warehouse, mark = build.warehouse, build.warehouse.high_water_mark(name)
-    products = build.dimensions()["dim_product"]
-    if mark is None:
-        warehouse.merge(name, facts.fct_inventory_snapshot(build.models.counts, products), label=build.label)
-        return
+    """Value the new and the retried counts. Sales matter more, so a build that cannot publish them stops here."""
+    warehouse, source = build.warehouse, "inventory_snapshots"
+    products, mark = build.published([*DIMENSIONS, *SALES_FACTS])["dim_product"], warehouse.high_water_mark(name)
 
     def where_stored(rows: DataFrame) -> Column:
         return is_unresolved(name) | on_dates_of(rows.where(increments.is_newly_loaded(mark)), "snapshot_date")
 
-    counts = increments.touched_counts(build.models.typed(INVENTORY), mark, _retried(warehouse, name))
-    warehouse.merge(
-        name,
-        facts.fct_inventory_snapshot(counts, products),
-        update_when=outranks([INVENTORY.changed_at, SOURCE_LOADED_AT]) | is_unresolved(name, "old."),
-        look_within=where_stored,
-        label=build.label,
-    )
-
-
-def _due(warehouse: Warehouse, fact: str, rows: DataFrame) -> DataFrame:
-    """The derived rows of a sales fact that are newly loaded or retried. An empty table takes all."""
-    mark, (key,) = warehouse.high_water_mark(fact), KEYS[fact]
-    if mark is None:
-        return rows
-    return rows.where(increments.is_newly_loaded(mark) | F.col(key).isin(_retried(warehouse, fact).select(key)))
+    counts = build.backlog(source, name).added()
+    if mark is not None:
+        counts = increments.touched_counts(counts, mark, _retried(warehouse, name))
+    rows = facts.fct_inventory_snapshot(counts, products)
+    warehouse.merge(name, rows, look_within=where_stored, **build.notes(source))
 
 
 def _retried(warehouse: Warehouse, fact: str) -> DataFrame:
     return warehouse.read(fact).where(is_unresolved(fact))
 
 
-# The tables that each step writes. A step comes after those whose tables it reads.
-_STEPS: dict[tuple[str, ...], Callable[..., None]] = {
-    ("customers_history",): _advance_history,
-    ("products_history",): _advance_history,
-    ("dim_customer",): _merge_versions,
-    ("dim_product",): _merge_versions,
-    ("dim_location",): _merge_locations,
-    ("dim_date",): _extend_calendar,
-    SALES_FACTS: _merge_sales,
-    (STOCK_FACT,): _merge_stock,
+# The step that writes each table. A table comes after those that its step waits for.
+_STEPS: dict[str, Callable[[Build, str], None]] = {
+    **dict.fromkeys([*CURRENT_STATE, *HISTORIES], _take_loads),
+    "dim_customer": _merge_versions,
+    "dim_product": _merge_versions,
+    "dim_location": _merge_locations,
+    "dim_date": _extend_calendar,
+    **dict.fromkeys(SALES_FACTS, _merge_sales),
+    STOCK_FACT: _merge_stock,
 }

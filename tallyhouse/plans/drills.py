@@ -6,45 +6,38 @@ system before trusting it with the daily run.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.errors import StreamingQueryException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import Feed
 from tallyhouse.functions.instants import instant, micros
-from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.build import run_build
-from tallyhouse.plans.statistics import control_totals
-from tallyhouse.plans.warehouse import DIMENSIONS, SALES_FACTS, Warehouse
+from tallyhouse.plans.statistics import StageLog, control_totals
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.landing import LandingFolder
 from tallyhouse.sources.loading import Load, RawZone
 from tallyhouse.sources.raw import RawTables
-from tallyhouse.sources.table import Table
 from tallyhouse.streaming.arrivals import load_arrivals
 
-
-class DrillStop(Exception):
-    """The stop that a drill causes."""
+_STOP = "stopped by a recovery drill"
 
 
 def restart_load(spark: SparkSession, path: str, uploads: DataFrame, stop_at: date) -> RawZone:
     """Land uploads and load them as a stream, under ``path``, with one stop.
 
-    The uploads before ``stop_at`` are written, but the stream dies before its checkpoint records them, so the
-    restart is handed the same files again. It goes on with the rest, and a last run finds nothing new.
+    The rows of the uploads before ``stop_at`` are written, but the stream dies before any table remembers them. The
+    restart loads those files again and goes on with the rest, and a last run finds nothing new.
     """
     landing, zone, checkpoint = LandingFolder(spark, f"{path}/landing"), f"{path}/raw", f"{path}/checkpoint"
     is_early = F.col("uploaded_at") < instant(micros(stop_at))
     landing.land(uploads.where(is_early))
-    try:
-        load_arrivals(landing, _ZoneThatStops(spark, zone), checkpoint).awaitTermination()
-    except StreamingQueryException as error:
-        if DrillStop.__name__ not in str(error):
-            raise
+    with _until_stopped():
+        load_arrivals(landing, RawZone(spark, zone, before_publish=_stop_load), checkpoint).awaitTermination()
 
     landing.land(uploads.where(~is_early))
     for _ in range(2):
@@ -53,33 +46,36 @@ def restart_load(spark: SparkSession, path: str, uploads: DataFrame, stop_at: da
 
 
 def restart_build(spark: SparkSession, path: str, earlier: RawTables, raw: RawTables) -> DataFrame:
-    """Build from ``earlier``, then stop the build from ``raw`` while it writes the order lines, and resume it.
+    """Build from ``earlier``, fail a task of the build from ``raw`` while it writes the order lines, and run it again.
 
     Returns the control totals that a reader finds at the stages 'stopped' and 'resumed'. Every stage opens the
     warehouse anew, so that it knows only what is stored.
     """
+    stages = StageLog(spark)
     run_build(Warehouse(spark, path), earlier)
-    with suppress(DrillStop):
-        run_build(_WarehouseThatStops(spark, path), raw, (*DIMENSIONS, *SALES_FACTS), label="drill")
-    stages = {"stopped": control_totals(Warehouse(spark, path))}
+    with _until_stopped():
+        run_build(Warehouse(spark, path, on_write={"fct_order_lines": _with_failing_task}), raw, label="drill")
+    stages.record("stopped", control_totals(Warehouse(spark, path)))
     run_build(Warehouse(spark, path), raw, label="drill")
-    stages["resumed"] = control_totals(Warehouse(spark, path))
-    return union_all(totals.select(F.lit(stage).alias("stage"), "*") for stage, totals in stages.items())
+    stages.record("resumed", control_totals(Warehouse(spark, path)))
+    return stages.rows()
 
 
-class _ZoneThatStops(RawZone):
-    def load_files(self, landed: Mapping[Feed, Mapping[str, str]]) -> dict[Feed, Load]:
-        super().load_files(landed)
-        raise DrillStop
+def _stop_load(load: Load) -> None:
+    raise RuntimeError(f"{_STOP} after writing {len(load.files)} files")
 
 
-class _TableThatStops(Table):
-    def write_files(self, rows: DataFrame) -> dict[str, int]:
-        """Leave files with part of the rows behind, as a writer that is killed does."""
-        super().write_files(rows.where("is_cancelled"))
-        raise DrillStop
+def _with_failing_task(rows: DataFrame) -> DataFrame:
+    """The same rows and a last partition, whose task fails while the others write or after they have."""
+    failing = rows.sparkSession.range(0, 1, numPartitions=1).where(F.assert_true(F.col("id") < 0, _STOP).isNotNull())
+    return rows.unionByName(failing.drop("id"), allowMissingColumns=True)
 
 
-class _WarehouseThatStops(Warehouse):
-    def table(self, name: str) -> Table:
-        return _TableThatStops(self.spark, f"{self.path}/{name}") if name == "fct_order_lines" else super().table(name)
+@contextmanager
+def _until_stopped() -> Iterator[None]:
+    """Swallow the drill's own failure, and no other."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if _STOP not in str(error):
+            raise

@@ -1,77 +1,103 @@
 """What an incremental build has to look at.
 
 A fact row is due if it was loaded after the fact's high-water mark, or if it is stored on an unknown member. These
-functions narrow the input to the keys that can be due, ahead of typing, deduplication and the dimension joins.
+functions narrow the input to the keys that can be due, ahead of the joins.
 
 They rely on what the loader guarantees: a later load has a later ``_loaded_at``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import INVENTORY, LOADED_AT
+from tallyhouse.feeds import INVENTORY, LOADED_AT, Feed
 from tallyhouse.functions.instants import instant
 from tallyhouse.functions.records import any_of
-from tallyhouse.models import current
-from tallyhouse.models.facts import SOURCE_LOADED_AT
-from tallyhouse.operators.joins import having_key_in, union_all
-from tallyhouse.sources.raw import LoadDay, loaded_after
+from tallyhouse.models import current, staging
+from tallyhouse.models.facts import SOURCE_LOADED_AT, of_orders, order_group
+from tallyhouse.operators.history import with_later_rows
+from tallyhouse.operators.joins import having_key_in, on_dates_of, union_all
+from tallyhouse.operators.merge import narrowed
+from tallyhouse.parallel import in_parallel
+from tallyhouse.session import materialize
+from tallyhouse.sources.raw import RawTables, loaded_after
+from tallyhouse.sources.table import Table, Version
 
-# Finding the touched orders takes a pass of its own, which pays while at most this share of the rows is new.
-SMALL_INCREMENT = 0.1
 
+def reopened_snapshots(raw: RawTables, feed: Feed, mark: int | None) -> DataFrame:
+    """The typed rows loaded after ``mark``, of which there must be some, and the earlier rows that history needs.
 
-def earliest_new_delivery(days: Sequence[LoadDay], mark: int) -> date | None:
-    """A delivery date that no row loaded after ``mark`` precedes, or None if there is no such row."""
-    return min((day.earliest_delivery for day in days if day.last_loaded_at > mark), default=None)
+    Only the loads that hold a delivery as recent as the earliest new one are read back.
+    """
+    new = staging.typed(raw.loaded_after(feed, mark), feed)
+    if mark is None:
+        return new
+    days = raw.load_days(feed)
+    since = min(day.earliest_delivery for day in days if day.last_loaded_at > mark)
+    needed = {day.day for day in days if day.latest_delivery >= since and day.first_loaded_at <= mark}
+    runs = (list(run) for is_needed, run in groupby(days, lambda day: day.day in needed) if is_needed)
+    spans = ((instant(run[0].first_loaded_at), instant(min(run[-1].last_loaded_at, mark))) for run in runs)
+    earlier = raw.holding(feed, needed.__contains__).where(any_of(F.col(LOADED_AT).between(*span) for span in spans))
+    return with_later_rows(new, staging.typed(earlier, feed), feed.key[0], since)
 
 
-def loads_reaching(days: Sequence[LoadDay], since: date) -> Column:
-    """A filter for the loads that hold a delivery from ``since`` on, by which the scan skips the other files."""
-    runs = (list(run) for is_needed, run in groupby(days, lambda day: day.latest_delivery >= since) if is_needed)
-    loaded_at = F.col(LOADED_AT)
-    return any_of(loaded_at.between(instant(run[0].first_loaded_at), instant(run[-1].last_loaded_at)) for run in runs)
+def is_newly_loaded(mark: int) -> Column:
+    return F.col(SOURCE_LOADED_AT) > instant(mark)
 
 
-def is_small(days: Sequence[LoadDay], mark: int) -> bool:
-    """Whether few of a table's rows were loaded after ``mark``."""
-    new_rows = sum(day.rows for day in days if day.last_loaded_at > mark)
-    return new_rows <= SMALL_INCREMENT * sum(day.rows for day in days)
+@dataclass(frozen=True)
+class Backlog:
+    """How a table has moved on since a reader was last merged from it: from the version ``seen`` to ``now``."""
 
+    table: Table
+    seen: Version
+    now: Version
 
-def is_newly_loaded(mark: int) -> Column:
-    return F.col(SOURCE_LOADED_AT) > instant(mark)
+    def added(self) -> DataFrame:
+        """The rows of the new files: those inserted or replaced, and their unchanged neighbours."""
+        return self.table.read(self.now, self.now.files_except(self.seen.files))
 
+    def removed(self) -> DataFrame:
+        return self.table.read(self.now, self.seen.files_except(self.now.files))
 
-def touched_sales(
-    headers: DataFrame, lines: DataFrame, mark: int, retried: Sequence[DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """All typed rows of the orders that are new or ``retried``, and of every line that one of them ever had.
+    def covering(self, mark: int) -> int:
+        """``mark``, or less if one load reached the raw tables on both sides of a build and has rows here still."""
+        notes = (self.table.version(number).notes for number in range(self.seen.number + 1, self.now.number + 1))
+        written = (each["earliest_written"] for each in notes if each["rows_inserted"] + each["rows_updated"])
+        return min([mark, *(loaded_at - 1 for loaded_at in written)])
 
-    Such a line may since have moved to an order outside this set. It then comes out without a header, but it is
-    neither new nor retried, so it is not due.
-    """
-    new_lines = loaded_after(lines, mark)
-    orders = union_all(rows.select("order_id") for rows in (loaded_after(headers, mark), new_lines, *retried))
-    line_ids = union_all(
-        rows.select("order_line_id")
-        for rows in (having_key_in(lines, orders, "order_id"), new_lines, *retried)
-        if "order_line_id" in rows.columns
-    )
-    return having_key_in(headers, orders, "order_id"), having_key_in(lines, line_ids, "order_line_id")
+
+class SalesIncrement:
+    """The current ``orders`` and ``lines`` of every order with a new header or line, or with a ``retried`` fact row."""
+
+    def __init__(self, orders: Backlog, lines: Backlog, mark: int, retried: DataFrame, folder: str):
+        new_orders, new_lines = (loaded_after(backlog.added(), mark) for backlog in (orders, lines))
+        left_behind = having_key_in(lines.removed(), new_lines, "order_line_id")
+        changed = union_all(rows.select(order_group()) for rows in (new_orders, new_lines, left_behind))
+        self._changed = materialize(changed.distinct(), folder)
+        self._former_orders = orders.removed()
+
+        touched = partial(of_orders, self._changed.unionByName(retried.select(order_group())))
+        self.orders, self.lines = in_parallel(
+            retried.sparkSession, lambda backlog: narrowed(backlog.table, backlog.now, touched), [orders, lines]
+        )
+
+    def on_stored_dates(self) -> Column:
+        """A filter on ``order_date`` that the stored facts of the changed orders pass, wherever they have moved."""
+        headers = of_orders(self._changed, self.orders.unionByName(self._former_orders))
+        return on_dates_of(headers.select(F.col("ordered_at").cast("date").alias("order_date")), "order_date")
 
 
 def touched_counts(counts: DataFrame, mark: int, retried: DataFrame) -> DataFrame:
     """The best of the new and the ``retried`` stock counts, per key.
 
-    A stored fact row is the winner among all earlier loads, so it stands in for them and no old raw row is read.
+    A stored fact row is the winner among all earlier loads, so it stands in for them.
     """
     as_counts = retried.select(*INVENTORY.content, INVENTORY.changed_at, F.col(SOURCE_LOADED_AT).alias(LOADED_AT))
     candidates = loaded_after(counts, mark).unionByName(as_counts, allowMissingColumns=True)
-    return current.with_inventory_id(current.winners(candidates, INVENTORY))
+    return current.with_inventory_id(current.winners(candidates.drop("inventory_snapshot_id"), INVENTORY))

@@ -6,28 +6,32 @@ loaded before it, and a last build sees all.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from datetime import date
+from collections.abc import Callable, Collection, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models.dimensions import CUSTOMER
-from tallyhouse.parallel import together
-from tallyhouse.plans import backfill, drills, repair, statistics
+from tallyhouse.feeds import FEEDS
+from tallyhouse.functions.instants import micros
+from tallyhouse.parallel import in_parallel, together
+from tallyhouse.plans import backfill, drills, maintenance, repair, statistics
 from tallyhouse.plans.build import Build, replay, run_build
 from tallyhouse.plans.daily import Site, build_and_test
-from tallyhouse.plans.warehouse import STAR_SCHEMA, Warehouse
-from tallyhouse.quality import monitoring
+from tallyhouse.plans.warehouse import INTERMEDIATE_TABLES, STAR_SCHEMA, Warehouse
+from tallyhouse.quality import expectations, monitoring
 from tallyhouse.reports import sales
 from tallyhouse.session import work_folder
 from tallyhouse.sources.landing import read_uploads
 from tallyhouse.sources.raw import WEEKLY_CUTOFFS, RawTables
 
 
-def warehouse_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def warehouse_build(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, on_failure: Callable[[], None] | None = None
+) -> DataFrame:
     """Build, test and publish the star schema, by default in a new folder, and give each table's control totals."""
     warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else _new_warehouse(spark)
-    build_and_test(warehouse, RawTables.in_folder(spark, data_dir))
+    if build_and_test(warehouse, RawTables.in_folder(spark, data_dir)).failed and on_failure:
+        on_failure()
     return statistics.control_totals(warehouse)
 
 
@@ -36,17 +40,72 @@ def warehouse_incremental_build(spark: SparkSession, data_dir: str) -> DataFrame
     return statistics.write_counts(_replayed(spark, data_dir, STAR_SCHEMA))
 
 
-def warehouse_daily_run(spark: SparkSession, data_dir: str, site_dir: str | None = None) -> DataFrame:
-    """On top of a warehouse built from the raw tables, run one day from the uploads and report daily sales."""
-    site, raw = Site(spark, site_dir or work_folder(spark, "site")), RawTables.in_folder(spark, data_dir)
-    together(spark, lambda: site.raw.adopt(data_dir), lambda: run_build(site.warehouse, raw, label="adopted"))
-    return sales.daily_summary(site.run_daily(read_uploads(spark, data_dir)).models)
+def merge_intermediate_tables(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = (date(2025, 12, 22), date(2026, 1, 5))
+) -> DataFrame:
+    """The rows that each of three builds inserts, updates and deletes in the stored current state and histories."""
+    builds = _replayed(spark, data_dir, [*INTERMEDIATE_TABLES, "dim_customer", "dim_product"], cutoffs)
+    return statistics.write_counts(builds, INTERMEDIATE_TABLES)
 
 
-def warehouse_build_restart(spark: SparkSession, data_dir: str, cutoff: date = WEEKLY_CUTOFFS[-1]) -> DataFrame:
+def warehouse_daily_run(
+    spark: SparkSession, data_dir: str, site_dir: str | None = None, on_failure: Callable[[], None] | None = None
+) -> DataFrame:
+    """On top of a warehouse built from the raw tables, run one day from the uploads and report daily sales."""
+    run = _built_site(spark, data_dir, site_dir).run_daily(read_uploads(spark, data_dir))
+    if run.failed and on_failure:
+        on_failure()
+    return sales.daily_summary(run.models)
+
+
+def warehouse_live_views(spark: SparkSession, data_dir: str, cutoff: date = WEEKLY_CUTOFFS[-1]) -> DataFrame:
+    """What one open reader finds in the views after a build, after more rows are loaded, and after the next build."""
+    site, given = Site(spark, work_folder(spark, "site")), RawTables.in_folder(spark, data_dir)
+    in_parallel(spark, lambda feed: site.raw.append(feed, given.loaded_before(cutoff)[feed]), FEEDS)
+    build_and_test(site.warehouse, site.raw.tables())
+
+    reader, stages = site.reader(), statistics.StageLog(spark)
+    stages.record("built", statistics.view_totals(reader))
+    in_parallel(spark, lambda feed: site.raw.append(feed, given.loaded_after(feed, micros(cutoff) - 1)), FEEDS)
+    stages.record("loaded", statistics.view_totals(reader))
+    run_build(site.warehouse, site.raw.tables())
+    stages.record("merged", statistics.view_totals(reader))
+    return stages.rows()
+
+
+def warehouse_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals and files per table after two builds, after maintenance that keeps no old file, and after a third."""
+    raw, warehouse, stages = RawTables.in_folder(spark, data_dir), _new_warehouse(spark), statistics.StageLog(spark)
+    replay(warehouse, {f"before {cutoff}": raw.loaded_before(cutoff) for cutoff in WEEKLY_CUTOFFS})
+    stages.record("before", statistics.storage_totals(warehouse))
+    maintenance.maintain(warehouse, kept_for=timedelta(0))
+    stages.record("compacted", statistics.storage_totals(warehouse))
+    run_build(warehouse, raw)
+    stages.record("next_build", statistics.storage_totals(warehouse))
+    return stages.rows()
+
+
+def partition_raw_tables(spark: SparkSession, data_dir: str, site_dir: str | None = None) -> DataFrame:
+    """Move the raw tables to a folder per load date and load the uploads, whose rows are listed under a null date."""
+    site, uploads = Site(spark, site_dir or work_folder(spark, "site")), read_uploads(spark, data_dir)
+    together(spark, lambda: site.raw.adopt(data_dir, move=True), lambda: site.landing.land(uploads))
+    site.raw.load(site.landing)
+    moved_until = {feed: site.raw.table(feed).version(1).notes["last_loaded_at"] for feed in FEEDS}
+    return monitoring.rows_by_load_date(site.raw.tables(), moved_until)
+
+
+def user_acceptance_checks(spark: SparkSession, data_dir: str, checks_file: str | None = None) -> DataFrame:
+    """Build the warehouse and run a file of checks against it, by default the example that comes with the library."""
+    checks = expectations.read_expectations(spark, checks_file)
+    return expectations.evaluate(spark, _built_site(spark, data_dir).reader().sql, checks)
+
+
+def warehouse_build_restart(
+    spark: SparkSession, data_dir: str, cutoff: date = WEEKLY_CUTOFFS[-1], warehouse_dir: str | None = None
+) -> DataFrame:
     """What readers see after an incremental build is stopped midway, and after it is resumed."""
     raw = RawTables.in_folder(spark, data_dir)
-    return drills.restart_build(spark, work_folder(spark, "warehouse"), raw.loaded_before(cutoff), raw)
+    return drills.restart_build(spark, warehouse_dir or work_folder(spark, "warehouse"), raw.loaded_before(cutoff), raw)
 
 
 def load_restart(spark: SparkSession, data_dir: str, stop_at: date = date(2026, 1, 7)) -> DataFrame:
@@ -124,10 +183,15 @@ def repoint_backdated_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_history_changes(spark: SparkSession, data_dir: str, cutoff: date = WEEKLY_CUTOFFS[0]) -> DataFrame:
     """Store customer history as of the cutoff, bring it up to date, and list the versions that changed."""
-    old, new = _replayed(spark, data_dir, [CUSTOMER.history_name], [cutoff])
-    published = new.warehouse.table("customer_versions")
-    repair.publish_history(published, CUSTOMER, old.read(CUSTOMER.history_name))
-    return repair.publish_history(published, CUSTOMER, new.read(CUSTOMER.history_name))
+    name = "customers_history"
+    old, new = _replayed(spark, data_dir, [name], [cutoff])
+    return new.warehouse.history(name).changes(old.version(name), new.version(name))
+
+
+def _built_site(spark: SparkSession, data_dir: str, site_dir: str | None = None) -> Site:
+    site, raw = Site(spark, site_dir or work_folder(spark, "site")), RawTables.in_folder(spark, data_dir)
+    together(spark, lambda: site.raw.adopt(data_dir), lambda: run_build(site.warehouse, raw, label="adopted"))
+    return site
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:

@@ -1,4 +1,4 @@
-"""Late data: follow facts that wait for a dimension, re-point facts that history has overturned, publish history."""
+"""Late data: follow facts that wait for a dimension, and re-point facts that history has overturned."""
 
 from __future__ import annotations
 
@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.records import any_of
 from tallyhouse.models import facts
-from tallyhouse.models.dimensions import CUSTOMER, PRODUCT, VersionedDimension
-from tallyhouse.operators.comparison import differences
-from tallyhouse.operators.history import SEEN_DATES
-from tallyhouse.operators.joins import having_key_in, union_all
-from tallyhouse.operators.merge import STAMPS, replace_groups
+from tallyhouse.models.dimensions import CUSTOMER, PRODUCT
+from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.merge import STAMPS
 from tallyhouse.plans.build import Build
 from tallyhouse.plans.warehouse import FACT_DATES, KEYS, STOCK_FACT, Warehouse
 from tallyhouse.session import materialize
-from tallyhouse.sources.table import Table
 
 _LINES = "fct_order_lines"
 
@@ -67,19 +64,3 @@ def repoint(warehouse: Warehouse, fact: str) -> DataFrame:
     identity = dict.fromkeys([*KEYS[fact], FACT_DATES[fact]])
     sides = (side for name in pinned for side in (f"old_{name}", F.col(name).alias(f"new_{name}")))
     return moved.select(*identity, *sides)
-
-
-def publish_history(table: Table, dimension: VersionedDimension, history: DataFrame) -> DataFrame | None:
-    """Keep a copy of a history in step, replacing only the versions of the ids that changed.
-
-    Returns the versions inserted, updated or deleted, or None on the first call. Unlike the dimension, the copy
-    drops a version that a late snapshot has undone. It lacks the seen dates, which move every day for every id.
-    """
-    history = history.drop(*SEEN_DATES)
-    if table.latest() is None:
-        table.overwrite(history)
-        return None
-    changes = materialize(differences(table.read(), history, [dimension.version_id]))
-    affected = changes.select(dimension.id).distinct()
-    replace_groups(table, affected, having_key_in(history, affected, dimension.id))
-    return changes

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.feeds import FEEDS
 from tallyhouse.functions.arithmetic import MONEY, money_sum
 from tallyhouse.functions.instants import instant
 from tallyhouse.functions.records import any_of
@@ -14,7 +15,8 @@ from tallyhouse.models.dimensions import CUSTOMER, PRODUCT, UNKNOWN_KEY
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.merge import INSERTED_AT, STAMPS, UPDATED_AT
 from tallyhouse.plans.build import Build
-from tallyhouse.plans.warehouse import KEYS, STAR_SCHEMA, Warehouse
+from tallyhouse.plans.views import Reader
+from tallyhouse.plans.warehouse import HISTORIES, INTERMEDIATE_TABLES, KEYS, STAR_SCHEMA, Warehouse
 from tallyhouse.session import local_frame
 
 CONTROL_AMOUNTS = {
@@ -22,15 +24,26 @@ CONTROL_AMOUNTS = {
     "fct_orders": "total_amount",
     "fct_inventory_snapshot": "on_hand_value_at_cost",
 }
+# The main views, each with the column that its control amount sums.
+VIEW_AMOUNTS = {
+    **dict.fromkeys([*(f"stg_{feed.entity}" for feed in FEEDS), *INTERMEDIATE_TABLES, "dq_issues"], "NULL"),
+    "rpt_daily_sales": "net_sales_amount",
+    "rpt_inventory_position": "on_hand_value_at_cost",
+    "dq_summary": "issue_count",
+}
+
 
+def write_counts(builds: Sequence[Build], tables: Sequence[str] = STAR_SCHEMA) -> DataFrame:
+    """Per build, counted from 1, and table: the rows it inserted and rewrote, and the rows stored afterwards.
 
-def write_counts(builds: Sequence[Build]) -> DataFrame:
-    """Per build, counted from 1, and table: the rows it inserted and rewrote, and the rows stored afterwards."""
-    counts = ("rows_inserted", "rows_updated", "row_count")
+    Only a history ever loses rows. If there is one among the tables, the rows deleted are told as well.
+    """
+    deleted = ["rows_deleted"] if HISTORIES.keys() & tables else []
+    counts = ("rows_inserted", "rows_updated", *deleted, "row_count")
     rows = [
-        (number, name, *(build.version(name).notes[count] for count in counts))
+        (number, name, *(build.version(name).notes.get(count, 0) for count in counts))
         for number, build in enumerate(builds, 1)
-        for name in STAR_SCHEMA
+        for name in tables
     ]
     schema = ", ".join(["build_number int", "table_name string", *(f"{count} bigint" for count in counts)])
     return local_frame(builds[0].warehouse.spark, rows, schema)
@@ -52,6 +65,39 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     return union_all(map(measured, STAR_SCHEMA))
 
 
+def storage_totals(warehouse: Warehouse) -> DataFrame:
+    """``control_totals``, with the data files that make up each table and the others that it still stores."""
+    tables = {name: warehouse.table(name) for name in STAR_SCHEMA}
+    files = [(name, len(table.current().files), len(table.unreferenced_files())) for name, table in tables.items()]
+    counted = local_frame(warehouse.spark, files, "table_name string, file_count bigint, stale_file_count bigint")
+    return control_totals(warehouse).join(counted, "table_name")
+
+
+def view_totals(reader: Reader) -> DataFrame:
+    """Per main view, its rows and its control amount as the reader finds them now."""
+    totals = (
+        f"SELECT '{view}' AS view_name, count(*) AS row_count, sum(CAST({amount} AS {MONEY})) AS control_amount "
+        f"FROM {view}"
+        for view, amount in VIEW_AMOUNTS.items()
+    )
+    return reader.sql(" UNION ALL ".join(totals))
+
+
+class StageLog:
+    """Totals per table or view, read at once at each stage of a job, since later stages change what they describe."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._stages: list[DataFrame] = []
+
+    def record(self, stage: str, totals: DataFrame) -> None:
+        staged = totals.select(F.lit(stage).alias("stage"), "*")
+        self._stages.append(self._spark.createDataFrame(staged.toArrow(), staged.schema))
+
+    def rows(self) -> DataFrame:
+        return union_all(self._stages)
+
+
 def business_changes(builds: Sequence[Build]) -> DataFrame:
     """Per run, counted from 1, and table: its rows and control amount, and what the run added and changed.
 

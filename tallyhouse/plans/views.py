@@ -1,18 +1,19 @@
-"""Offer the warehouse to SQL users.
-
-A view is computed when it is queried, from the table versions that its models were opened on.
-"""
+"""Offer the warehouse to SQL users, as named views that follow later loads and builds."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.feeds import FEEDS, ORDER_HEADERS
 from tallyhouse.models.catalog import SOURCES, Models
+from tallyhouse.plans.warehouse import QUALITY_TABLES, STAR_SCHEMA, Warehouse
 from tallyhouse.quality import audits, issues, monitoring, table_tests
 from tallyhouse.reports import inventory, sales, trails
+from tallyhouse.sources.loading import RawZone
 
 type View = Callable[[Models], DataFrame]
 
@@ -24,7 +25,7 @@ CORE_VIEWS: dict[str, View] = {
     "rpt_inventory_position": inventory.position,
     "sales_daily_summary": sales.daily_summary,
     "dq_issues": issues.find,
-    "dq_summary": lambda models: issues.summary(models.spark.table("dq_issues")),
+    "dq_summary": lambda models: issues.summary(issues.find(models)),
 }
 
 FURTHER_VIEWS: dict[str, View] = {
@@ -50,8 +51,46 @@ FURTHER_VIEWS: dict[str, View] = {
     "dq_jump_alerts": monitoring.jump_alerts,
 }
 
+VIEWS = CORE_VIEWS | FURTHER_VIEWS
+
+
+def create_views(models: Models) -> None:
+    """Register ``CORE_VIEWS`` in the models' own session, fixed on the table versions that they were opened on."""
+    for name in CORE_VIEWS.keys() - {"dq_summary"}:
+        CORE_VIEWS[name](models).createOrReplaceTempView(name)
+    issues.summary(models.spark.table("dq_issues")).createOrReplaceTempView("dq_summary")
+
+
+class Reader:
+    """SQL over all ``VIEWS`` and ``QUALITY_TABLES``, for a session that shares only storage with the writer.
+
+    Staging, current state and history follow the raw tables, and the reports follow the star schema. A Spark scan
+    is fixed on a list of files, so each statement first looks for new commits, and the views that it names are
+    bound to the newest versions. A DataFrame that was handed out keeps its versions.
+    """
+
+    def __init__(self, spark: SparkSession, raw_path: str, warehouse_path: str):
+        self.spark = spark
+        self._zone = RawZone(spark, raw_path)
+        self._warehouse = Warehouse(spark, warehouse_path)
+        self._versions: list[int] = []
+        self._models: Models | None = None
+        self._bound: dict[str, DataFrame] = {}
+        self._lock = Lock()
+
+    def sql(self, statement: str) -> DataFrame:
+        with self._lock:
+            self._follow_commits()
+            for name in set(re.findall(r"\w+", statement.lower())) & {*VIEWS, *self._bound}:
+                if name not in self._bound:
+                    self._bound[name] = VIEWS[name](self._models)
+                self._bound[name].createOrReplaceTempView(name)
+            return self.spark.sql(statement)
 
-def create_views(models: Models, further: Iterable[str] = ()) -> None:
-    """Register ``CORE_VIEWS``, and the named ones of ``FURTHER_VIEWS``, as temporary views."""
-    for name, view in (CORE_VIEWS | {name: FURTHER_VIEWS[name] for name in further}).items():
-        view(models).createOrReplaceTempView(name)
+    def _follow_commits(self) -> None:
+        warehouse = self._warehouse
+        tables = [*map(self._zone.table, FEEDS), *map(warehouse.table, (*STAR_SCHEMA, *QUALITY_TABLES))]
+        versions = [version.number if (version := table.latest()) else 0 for table in tables]
+        if self._models is None or versions != self._versions:
+            self._models, self._versions = warehouse.live_models(self._zone.tables()), versions
+            self._bound = {name: warehouse.read(name) for name in QUALITY_TABLES if warehouse.table(name).latest()}

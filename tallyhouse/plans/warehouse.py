@@ -1,29 +1,40 @@
-"""The stored star schema: its tables, their keys, and how rows are merged into them."""
+"""The stored warehouse: its tables, their keys, and how rows are merged into them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import INVENTORY
+from tallyhouse.feeds import INVENTORY, ORDER_HEADERS, ORDER_LINES
 from tallyhouse.models.catalog import StoredModels
-from tallyhouse.models.dimensions import CALENDAR_END
+from tallyhouse.models.dimensions import CALENDAR_END, CUSTOMER, PRODUCT
 from tallyhouse.models.facts import SOURCE_LOADED_AT, is_unresolved
-from tallyhouse.operators.merge import differs, upsert
+from tallyhouse.models.stored import StoredHistory
+from tallyhouse.operators.merge import STAMPS, differs, upsert
 from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.table import Table, Version
 
-HISTORIES = ("customers_history", "products_history")
+CURRENT_STATE = {"orders_current": ORDER_HEADERS, "order_lines_current": ORDER_LINES, "inventory_snapshots": INVENTORY}
+HISTORIES = {"customers_history": CUSTOMER, "products_history": PRODUCT}
+INTERMEDIATE_TABLES = (*CURRENT_STATE, *HISTORIES)
+
 DIMENSIONS = ("dim_customer", "dim_product", "dim_location", "dim_date")
 SALES_FACTS = ("fct_order_lines", "fct_orders")
 STOCK_FACT = "fct_inventory_snapshot"
 FACTS = (*SALES_FACTS, STOCK_FACT)
 STAR_SCHEMA = (*DIMENSIONS, *FACTS)
 
+# The tables in which a warehouse keeps what is known about its own quality.
+TEST_RESULTS = "test_results"
+REJECTS = "rejects"
+QUALITY_HISTORY = "quality_history"
+QUALITY_TABLES = (TEST_RESULTS, REJECTS, QUALITY_HISTORY)
+
 KEYS = {
     "dim_customer": ("customer_key",),
     "dim_product": ("product_key",),
@@ -41,6 +52,7 @@ class Warehouse:
 
     ``omit`` names columns to leave out of a table. Once a column is no longer omitted, builds append it.
     Moving ``calendar_end`` forward makes the next build append the new days.
+    ``on_write`` gives some tables the hook of that name.
     """
 
     def __init__(
@@ -49,25 +61,37 @@ class Warehouse:
         path: str,
         omit: Mapping[str, Sequence[str]] | None = None,
         calendar_end: date = CALENDAR_END,
+        on_write: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.calendar_end = calendar_end
         self._omit = omit or {}
+        self._on_write = on_write or {}
         self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, f"{self.path}/{name}")
+            self._tables[name] = Table(self.spark, f"{self.path}/{name}", self._on_write.get(name))
         return self._tables[name]
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it is now."""
-        return self.table(name).read()
+    def history(self, name: str) -> StoredHistory:
+        return StoredHistory(self.table(name), HISTORIES[name])
+
+    def read(self, name: str, version: Version | None = None) -> DataFrame:
+        """A table in the given version, or as it is now."""
+        return (self.history(name) if name in HISTORIES else self.table(name)).read(version)
 
     def models(self, raw: RawTables) -> StoredModels:
-        """All models, with the stored ones read from storage."""
-        return StoredModels(raw, **{name: self.read(name) for name in (*HISTORIES, *STAR_SCHEMA)})
+        """All models as of the last build, which saw ``raw``. Only the staging models read raw rows."""
+        stored = {name: self.read(name) for name in (*INTERMEDIATE_TABLES, *STAR_SCHEMA)}
+        stored |= {name: stored[name].drop(*STAMPS) for name in CURRENT_STATE}
+        orders, lines, counts = (stored[name] for name in CURRENT_STATE)
+        return StoredModels(raw, orders=orders, lines=lines, counts=counts, **stored)
+
+    def live_models(self, raw: RawTables) -> StoredModels:
+        """All models, with current state and history following ``raw`` even where it is ahead of the last build."""
+        return StoredModels(raw, **{name: self.read(name) for name in STAR_SCHEMA})
 
     def noted(self, name: str, note: str) -> Any:
         """A note of a table's current version, or None if the table is absent."""
@@ -86,18 +110,19 @@ class Warehouse:
         return upsert(self.table(name), rows, KEYS[name], **(own | options))
 
     def _dimension_options(self, name: str, rows: DataFrame) -> dict[str, Any]:
-        """A dimension is handed all its rows, and writes those that are new or have changed."""
+        """A dimension writes only the rows that are new or have changed. Closed versions are kept together."""
         values = [column for column in rows.columns if column not in KEYS[name]]
-        return {"update_when": differs(values), "rewrite_all": True}
+        is_open = F.col("is_current") if "is_current" in values else F.lit(False)
+        return {"update_when": differs(values), "cluster_by": F.when(is_open, F.hash(*KEYS[name]))}
 
     def _fact_options(self, name: str) -> dict[str, Any]:
         """A fact is clustered by date, as a day's changes mostly concern the last few days.
 
-        Unresolved rows are kept together instead, or their daily retry would rewrite the files of every date. Since
-        a build rewrites them all, counting them in the rewritten files counts all of them.
+        Unresolved rows are kept together instead, or their daily retry would rewrite the files of every date.
         """
         mark = F.greatest(F.unix_micros(F.max(SOURCE_LOADED_AT)), F.lit(self.high_water_mark(name)))
         return {
             "cluster_by": F.when(~is_unresolved(name), F.col(FACT_DATES[name])),
-            "observed": {"high_water_mark": mark, "rows_unresolved": F.count_if(is_unresolved(name))},
+            "counted": {"rows_unresolved": partial(is_unresolved, name)},
+            "observed": {"high_water_mark": mark},
         }

@@ -3,40 +3,59 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
+import io
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from importlib.resources import files
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import union_all
+from tallyhouse.parallel import in_parallel
+from tallyhouse.session import local_frame
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Expectation:
-    """``statement`` gives at most one value, which is compared with ``expected`` as text."""
+    """``statement`` is a query that gives at most one value, which is compared with ``expected`` as text."""
 
     check_name: str
     expected: str
     statement: str
+    requirement: str | None = None
+
 
+def read_expectations(spark: SparkSession, path: str | None = None) -> list[Expectation]:
+    """The checks in a CSV file with the columns of ``Expectation``, by default ``example_checks.csv`` beside this."""
+    if path:
+        content = bytes(spark.read.format("binaryFile").load(path).first().content)
+    else:
+        content = files(__package__).joinpath("example_checks.csv").read_bytes()
+    rows = csv.DictReader(io.StringIO(content.decode("utf-8-sig"), newline=""))
+    return [Expectation(row["check_name"], row["expected"], row["statement"], row.get("requirement")) for row in rows]
 
-def read_expectations(path: str) -> list[Expectation]:
-    """The checks in a local CSV file with the columns ``check_name``, ``expected`` and ``statement``."""
-    with open(path, newline="", encoding="utf-8-sig") as file:
-        return [Expectation(**row) for row in csv.DictReader(file)]
 
+def evaluate(spark: SparkSession, sql: Callable[[str], DataFrame], expectations: Sequence[Expectation]) -> DataFrame:
+    """Per check, its expected and actual value and PASS or FAIL, with the statements run by ``sql``.
 
-def evaluate(spark: SparkSession, expectations: Sequence[Expectation]) -> DataFrame:
-    """Per check, its expected and actual value and PASS or FAIL. A statement that gives no value fails its check."""
+    A statement that gives no value, or cannot be run, fails its own check and no other. It is run as a subquery,
+    so it cannot change anything.
+    """
     if not expectations:
         raise ValueError("there are no checks to evaluate")
-    compared = union_all(
-        spark.range(0, 1, numPartitions=1).select(
-            F.lit(each.check_name).alias("check_name"),
-            F.lit(each.expected).alias("expected"),
-            spark.sql(each.statement).scalar().cast("string").alias("actual"),
-        )
-        for each in expectations
-    )
-    return compared.withColumn("status", F.when(F.col("expected") == F.col("actual"), "PASS").otherwise("FAIL"))
+
+    def outcome(check: Expectation) -> tuple[str | None, ...]:
+        try:
+            (actual,) = sql(f"SELECT CAST((\n{check.statement.strip().rstrip(';')}\n) AS string)").first()
+        except (PySparkException, Py4JJavaError) as error:
+            log.error("check %s could not be run: %s", check.check_name, error)
+            actual = None
+        status = "PASS" if actual is not None and actual == check.expected else "FAIL"
+        return check.requirement, check.check_name, check.expected, actual, status
+
+    schema = "requirement string, check_name string, expected string, actual string, status string"
+    return local_frame(spark, in_parallel(spark, outcome, expectations), schema)

@@ -102,7 +102,7 @@ def _unknown_members(fact: str, entity: str, key: str, dimensions: Sequence[Vers
 def _deleted(dimension: VersionedDimension) -> Rule:
     return Rule(
         "deleted_in_source",
-        model=dimension.history_name,
+        model=dimension.table_name,
         entity=dimension.name,
         key=dimension.id,
         fails="is_deleted_in_source",
@@ -172,7 +172,7 @@ RULES = (
     ),
     Rule(
         "cancelled_order_with_amount",
-        model="orders",
+        model="placed_orders",
         entity="order",
         key="order_id",
         fails="order_status = 'CANCELLED' AND total_amount <> 0",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -132,10 +132,13 @@ def table_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_results(spark, data_dir, table_tests.ALL_TESTS)
 
 
-def build_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_verdicts(spark: SparkSession, data_dir: str, on_failure: Callable[[], None] | None = None) -> DataFrame:
     """Run all table tests, log whether the build has failed, and give the verdict on each model."""
     verdicts = table_tests.verdicts(table_test_results(spark, data_dir))
-    return local_frame(spark, table_tests.reported(verdicts), verdicts.schema.toDDL())
+    rows = table_tests.reported(verdicts)
+    if table_tests.any_error(rows) and on_failure:
+        on_failure()
+    return local_frame(spark, rows, verdicts.schema.toDDL())
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:

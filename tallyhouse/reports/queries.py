@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.catalog import Models
-from tallyhouse.reports import inventory, sales, trails
+from tallyhouse.reports import extracts, inventory, sales, trails
+from tallyhouse.session import work_folder
 
 
 def rpt_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +77,10 @@ def inv_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def inv_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current stock that is inactive or running low."""
     return inventory.attention(Models.in_folder(spark, data_dir))
+
+
+def publish_brand_extracts(spark: SparkSession, data_dir: str, extracts_dir: str | None = None) -> DataFrame:
+    """Store each brand's order lines apart, with names and emails masked, and read them all back."""
+    published = extracts.BrandExtracts(spark, extracts_dir or work_folder(spark, "extracts"))
+    published.publish(extracts.brand_lines(Models.in_folder(spark, data_dir)))
+    return published.read()

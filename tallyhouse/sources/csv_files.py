@@ -1,80 +1,121 @@
 """Read landed CSV files, matching columns by each file's own header.
 
 Spark's CSV source matches columns by position, reads an empty field and a missing one alike, has no record numbers
-and accepts a quote that never closes. Working around that takes a pass for the headers, a scan per header layout
-and a shuffle for the numbers. So Spark lists, distributes and decompresses the files as text, and each task cuts
-its lines into fields as they stream by: one pass, no shuffle, and no file held in memory.
+and accepts a quote that never closes. So the files are read as text, and cut up by the grammar of RFC 4180.
+
+One task per gzip file only unpacks its lines. Where a record begins depends on the few lines that are empty or
+that open or close a quoted field, so only those are put in order per file. All else is done by any number of tasks.
 """
 
 from __future__ import annotations
 
-import csv
-import sys
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, chain, groupby, zip_longest
-from operator import itemgetter
+from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# The helpers below travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_RECORDS_PER_BATCH = 2_000
-_LONGEST_FIELD = 2**31 - 1
+from tallyhouse.operators.joins import lookup
+from tallyhouse.session import materialize
 
+# The grammar of RFC 4180. A line that goes on from the one before begins inside a quoted field.
+_REST_OF_QUOTED = r'[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'(?:"{_REST_OF_QUOTED}|(?!")[^,]*+)'
+_REST_OF_RECORD = rf"(?:,{_FIELD})*+\r?\z"
+WHOLE_RECORD = rf"^\uFEFF?+{_FIELD}{_REST_OF_RECORD}"
+ENDS_RECORD = rf"^{_REST_OF_QUOTED}{_REST_OF_RECORD}"
 
-def read_records(spark: SparkSession, paths: Iterable[str], columns: Sequence[str]) -> DataFrame:
-    """The data records of gzip files as text ``columns``, plus their ``file`` and their ``number`` in it, from 1.
+_STRETCH_BITS = 8
 
-    Quoting follows RFC 4180. Header names match in any case and order; unknown columns and surplus fields are
-    dropped. An empty field is '', and a field that the header or the record lacks is null. A file that cannot be
-    decompressed or parsed fails the job.
-    """
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, pieces in groupby(_cut_at_file_ends(batches), itemgetter(0)):
-            records = _records(file, chain.from_iterable(lines for _, lines in pieces))
-            yield from _by_header(file, records, columns)
+def read_records(spark: SparkSession, paths: Iterable[str], columns: Sequence[str], folder: str) -> DataFrame:
+    """The data records of gzip files as text ``columns``, plus their ``file`` URI and their ``number`` in it, from 1.
 
-    # Gzip files are never split, so each reaches one task whole and in order.
+    Header names match in any case and order, and of two equal ones the first counts. Unknown columns and surplus
+    fields are dropped. An empty field is '', and a field that the header or the record lacks is null. A file that
+    cannot be decompressed or parsed fails the job. The unpacked lines are kept under ``folder``.
+    """
+    # Gzip files are never split, so the lines of each get consecutive ids.
     text = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False).text(list(paths), lineSep="\n")
-    lines = text.select("_metadata.file_name", F.concat("value", F.lit("\n")).alias("line"))
-    schema = ", ".join([*(f"{name} string" for name in columns), "file string", "number bigint"])
-    return lines.mapInArrow(parse, schema)
-
-
-def _cut_at_file_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Sequence[str]]]:
-    """The lines of the batches in pieces that lie within one file, each with that file's name."""
-    for batch in batches:
-        files, lines = pc.run_end_encode(batch["file_name"]), batch["line"].to_numpy(zero_copy_only=False)
-        ends = files.run_ends.to_pylist()
-        for file, start, end in zip(files.values.to_pylist(), [0, *ends], ends):
-            yield file, lines[start:end]
-
-
-def _records(file: str, lines: Iterator[str]) -> Iterator[list[str]]:
-    """The records of a file, without the empty lines between them."""
-    csv.field_size_limit(_LONGEST_FIELD)
-    reader = csv.reader(lines, strict=True)
-    try:
-        yield from filter(None, reader)
-    except csv.Error as error:
-        raise ValueError(f"{file}, line {reader.line_num}: {error}") from error
-
-
-def _by_header(file: str, records: Iterator[list[str]], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """The data records in ``columns``, placed by the first record. Of two equal names the first counts."""
-    header = [name.lower() for name in next(records, [])]
-    first = 1
-    for batch in batched(records, _RECORDS_PER_BATCH):
-        size, delivered = len(batch), {}
-        for name, values in zip(header, zip_longest(*batch)):
-            delivered.setdefault(name, values)
-        arrays = {name: pa.array(delivered.get(name, [None] * size), pa.string()) for name in columns}
-        numbers = pa.array(range(first, first + size), pa.int64())
-        yield pa.record_batch({**arrays, "file": pa.repeat(file, size), "number": numbers})
-        first += size
+    lines = text.selectExpr("_metadata.file_path AS file", "monotonically_increasing_id() AS id", "value AS line")
+    records = _records(materialize(lines, folder))
+
+    record = F.col("record")
+    is_sound = ~record.contains('"') | record.rlike(WHOLE_RECORD)
+    fields = F.when(is_sound, fields_of(record)).otherwise(_damage("text follows a closing quote"))
+    parsed = records.select("file", "number", fields.alias("fields"))
+    names = F.transform("fields", lambda name: F.lower(name))
+    places = F.transform(F.lit(list(columns)), lambda column: F.array_position(names, column).cast("int") - 1)
+    headers = parsed.where("number = 0").select("file", places.alias("places"))
+    values = (F.get("fields", F.col("places")[at]).alias(column) for at, column in enumerate(columns))
+    return lookup(parsed.where("number > 0"), headers, "file").select(*values, "file", "number")
+
+
+def fields_of(record: Column) -> Column:
+    """The unquoted fields of a well-formed record."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.substring(field, 2, F.length(field) - 2)
+        return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    record = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    by_grammar = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),")), unquoted)
+    return F.when(record.contains('"'), by_grammar).otherwise(F.split(record, ","))
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """The text of each ``record`` with its ``number`` in its ``file``, where the header is 0."""
+    lines = lines.withColumn("stretch", F.shiftright("id", _STRETCH_BITS))
+    placed = (
+        lines.join(_landmarks(lines), ["file", "stretch"], "left")
+        .withColumn("mark", F.expr("element_at(filter(marks, mark -> mark.id <= id), -1)"))
+        .selectExpr(
+            "file",
+            "id",
+            "line",
+            "mark.number + if(mark.ends_open, 0, id - mark.id) AS number",
+            "mark.ends_open OR (id = mark.id AND mark.begins_open) AS is_part",
+        )
+    )
+    whole = placed.where(~F.col("is_part") & ~_is_empty()).select("file", "number", F.col("line").alias("record"))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("id", "line")))["line"], "\n")
+    return whole.unionByName(placed.where("is_part").groupBy("file", "number").agg(joined.alias("record")))
+
+
+def _landmarks(lines: DataFrame) -> DataFrame:
+    """Per stretch of lines, its unusual lines and its first usual one, with their record and whether quotes are open.
+
+    A usual line is a record if it begins outside quotes, and otherwise stays inside them.
+    """
+    has_quote = F.col("line").contains('"')
+    effects = {
+        "opens": has_quote & ~F.col("line").rlike(WHOLE_RECORD),
+        "closes": has_quote & F.col("line").rlike(ENDS_RECORD),
+        "is_empty": _is_empty(),
+    }
+    alone = F.expr("if(opens OR closes OR is_empty, id, NULL)")
+    marks = lines.withColumns(effects).groupBy("file", "stretch", *effects, alone).agg(F.min("id").alias("id"))
+
+    # A line that could both open and close swaps the state. One that can do only either settles it.
+    in_order = Window.partitionBy("file").orderBy("id")
+    is_swapped = F.count_if(F.col("opens") & F.col("closes")).over(in_order) % 2 == 1
+    settled = F.last(F.expr("if(opens <> closes, opens <> is_swapped, NULL)"), ignorenulls=True).over(in_order)
+    usual_before = F.coalesce(F.col("id") - F.lag("id").over(in_order) - 1, F.lit(0))
+    begun = F.expr("if(begins_open, 0, usual_before + if(is_empty, 0, 1))")
+    never_closes = F.col("ends_open") & F.lead("id").over(in_order).isNull()
+    number = F.when(never_closes, _damage("a quote is never closed")).otherwise(F.sum(begun).over(in_order) - 1)
+    return (
+        marks.withColumns({"is_swapped": is_swapped, "usual_before": usual_before})
+        .withColumn("ends_open", F.coalesce(settled, F.lit(False)) != F.col("is_swapped"))
+        .withColumn("begins_open", F.lag("ends_open", default=False).over(in_order))
+        .withColumn("number", number)
+        .groupBy("file", "stretch")
+        .agg(F.sort_array(F.collect_list(F.struct("id", "number", "begins_open", "ends_open"))).alias("marks"))
+    )
+
+
+def _is_empty() -> Column:
+    return F.col("line").isin("", "\r")
+
+
+def _damage(what: str) -> Column:
+    return F.raise_error(F.concat("file", F.lit(f": {what}")))

@@ -11,15 +11,10 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import FEEDS
 from tallyhouse.functions.records import named
 from tallyhouse.session import materialize
+from tallyhouse.sources.csv_files import ENDS_RECORD, WHOLE_RECORD, fields_of
+from tallyhouse.sources.files import ScratchFolder
 from tallyhouse.sources.landing import UPLOAD, per_upload
 
-# The grammar of RFC 4180. A line that goes on from the one before begins inside a quoted field.
-_REST_OF_QUOTED = r'[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf'(?:"{_REST_OF_QUOTED}|(?!")[^,]*+)'
-_REST_OF_RECORD = rf"(?:,{_FIELD})*+\r?\z"
-_WHOLE_RECORD = rf"^\uFEFF?+{_FIELD}{_REST_OF_RECORD}"
-_ENDS_RECORD = rf"^{_REST_OF_QUOTED}{_REST_OF_RECORD}"
-
 
 def header_drift(uploads: DataFrame) -> DataFrame:
     """Per file that lands, the columns that only its header has ('unexpected') or only its raw table ('missing').
@@ -27,49 +22,40 @@ def header_drift(uploads: DataFrame) -> DataFrame:
     A file without a readable header misses every column.
     """
     expected = F.coalesce(*(F.when(F.col("entity") == feed.entity, F.lit(feed.source_columns)) for feed in FEEDS))
-    delivered = F.coalesce(_names(F.col("header")), F.array())
+    delivered = F.coalesce(fields_of(F.lower(F.regexp_replace("header", r"^\uFEFF", ""))), F.array())
 
     def only_in(one: Column, other: Column, drift: str) -> Column:
         columns = F.array_except(one, other)
         return F.transform(columns, lambda column: F.struct(*named(column_name=column, drift=F.lit(drift))))
 
     drifts = F.concat(only_in(delivered, expected, "unexpected"), only_in(expected, delivered, "missing"))
-    return _headers(uploads).select("entity", "landed_path", F.inline(drifts))
+    with ScratchFolder(uploads.sparkSession) as scratch:
+        return materialize(_headers(uploads, scratch.path).select("entity", "landed_path", F.inline(drifts)))
 
 
-def _headers(uploads: DataFrame) -> DataFrame:
+def _headers(uploads: DataFrame, folder: str) -> DataFrame:
     """The uploads that land, each with the text of its first record as ``header``."""
     is_empty = F.col("line_text").isin("", "\r")
     first_line = F.min(F.when(~is_empty, F.struct("line_number", "line_text"))).alias("first")
     files = materialize(
         per_upload(uploads, first_line)
         .where("entity IS NOT NULL AND is_earliest")
-        .selectExpr(*UPLOAD, "entity", "landed_path", "first.line_number AS starts_at", "first.line_text AS header")
+        .selectExpr(*UPLOAD, "entity", "landed_path", "first.line_number AS starts_at", "first.line_text AS header"),
+        folder,
     )
-    is_unfinished = F.isnotnull("header") & ~F.col("header").rlike(_WHOLE_RECORD)
+    is_unfinished = F.isnotnull("header") & ~F.col("header").rlike(WHOLE_RECORD)
     unfinished = files.where(is_unfinished).drop("header")
     if unfinished.isEmpty():
         return files
-    finished = unfinished.join(_records_over_lines(uploads, unfinished), UPLOAD, "left")
+    finished = unfinished.join(_records_over_lines(uploads, unfinished, folder), UPLOAD, "left")
     return files.where(~is_unfinished).unionByName(finished)
 
 
-def _records_over_lines(uploads: DataFrame, starts: DataFrame) -> DataFrame:
+def _records_over_lines(uploads: DataFrame, starts: DataFrame, folder: str) -> DataFrame:
     """The records that begin on the line ``starts_at`` of an upload and have line breaks inside quotes."""
     number = F.col("line_number")
-    closing = uploads.join(starts, UPLOAD).where((number > F.col("starts_at")) & F.col("line_text").rlike(_ENDS_RECORD))
-    spans = materialize(closing.groupBy(*UPLOAD, "starts_at").agg(F.min(number).alias("ends_at")))
+    closing = uploads.join(starts, UPLOAD).where((number > F.col("starts_at")) & F.col("line_text").rlike(ENDS_RECORD))
+    spans = materialize(closing.groupBy(*UPLOAD, "starts_at").agg(F.min(number).alias("ends_at")), folder)
     lines = uploads.join(spans, UPLOAD).where("line_number BETWEEN starts_at AND ends_at")
     in_order = F.sort_array(F.collect_list(F.struct(number, "line_text")))
     return lines.groupBy(*UPLOAD).agg(F.array_join(in_order["line_text"], "\n").alias("header"))
-
-
-def _names(header: Column) -> Column:
-    """The fields of a header, unquoted and in lower case."""
-
-    def unquoted(field: Column) -> Column:
-        inside = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    record = F.concat(F.regexp_replace(header, r"^\uFEFF|\r\z", ""), F.lit(","))
-    return F.transform(F.regexp_extract_all(record, F.lit(f"({_FIELD}),")), lambda field: F.lower(unquoted(field)))

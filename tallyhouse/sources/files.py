@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,12 @@ class Folder:
                 sizes[name] = status.getLen()
         return sizes
 
+    def subfolders(self) -> list[str]:
+        """The names of the visible folders directly in this one."""
+        entries = self._fs.globStatus(self._to_path(f"{self.path}/*")) or ()
+        names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._inside(name))
 
@@ -56,9 +64,11 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
     def take_in(self, source: str, name: str) -> bool:
-        """Move a file of the same file system here, unless the name is taken. Tells whether it was moved."""
+        """Move a file or folder of the same file system here, unless the name is taken. Tells whether it was moved."""
         if self.holds(name):
             return False
+        if "/" in name:
+            self._fs.mkdirs(self._inside(name).getParent())
         if not self._fs.rename(self._to_path(source), self._inside(name)):
             raise OSError(f"could not move {source} to {self.path}/{name}")
         return True
@@ -67,6 +77,30 @@ class Folder:
         return self._to_path(f"{self.path}/{name}")
 
 
+class OwnFiles:
+    """The files that this process has written. They are the only stored files that the library ever removes."""
+
+    def __init__(self) -> None:
+        self._folders: dict[str, Folder] = {}
+
+    def add(self, folder: Folder, pattern: str) -> dict[str, int]:
+        """Note the files just written under a glob that holds a unique name, and give their sizes by full path."""
+        sizes = {f"{folder.path}/{name}": size for name, size in folder.files(pattern).items()}
+        self._folders.update(dict.fromkeys(sizes, folder))
+        return sizes
+
+    def remove_among(self, paths: Collection[str]) -> list[str]:
+        """Remove those of ``paths`` that were noted, and return the others."""
+        own = self._folders.keys() & paths
+        for path in own:
+            folder = self._folders.pop(path)
+            folder._fs.delete(folder._to_path(path), False)
+        return sorted(set(paths) - own)
+
+
+own_files = OwnFiles()
+
+
 class ScratchFolder(Folder):
     """A new, uniquely named folder for one step's intermediate files, removed when the ``with`` block ends.
 
@@ -76,7 +110,7 @@ class ScratchFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str | None = None):
         super().__init__(spark, f"{parent or shared_folder(spark)}/_scratch-{uuid.uuid4().hex}")
 
-    def __enter__(self) -> ScratchFolder:
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *failure: object) -> None:

@@ -7,7 +7,8 @@ Uploads are passed as a DataFrame of lines: ``file_name``, ``uploaded_at``, ``li
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,12 +16,17 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import FEEDS
 from tallyhouse.functions.records import worded
 from tallyhouse.parallel import in_parallel
-from tallyhouse.session import local_frame, materialize
+from tallyhouse.session import materialize
 from tallyhouse.sources.files import Folder, ScratchFolder
 
 UPLOAD_SCHEMA = "file_name string, uploaded_at timestamp, line_number bigint, line_text string"
 UPLOAD = ["file_name", "uploaded_at"]
 
+# File systems allow 255 bytes in a name, some of which go to the name of its checksum file.
+_LONGEST_NAME = 240
+# A gzip member without content, as RFC 1952 lays it out. Its last byte is zero.
+_EMPTY_MEMBER = bytes.fromhex("1f8b 08 00 00000000 00 ff 0300 00000000 00000000")
+
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The uploads that a folder keeps as the table ``delivery_lines.parquet``."""
@@ -68,9 +74,21 @@ class LandingFolder:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def files(self, entity: str = "*") -> dict[str, str]:
-        """The full path of each landed file, by its landed path ``<entity>/<file_name>.gz``."""
-        return {unquote(name): f"{self.folder.path}/{name}" for name in self.folder.files(f"{entity}/*.csv.gz")}
+    def files(self, entity: str | None = None) -> DataFrame:
+        """The landed files of one entity or all, as ``described`` gives them. None is opened."""
+        folder = self.folder / entity if entity else self.folder
+        folder.create()
+        listing = self.spark.read.format("binaryFile").options(recursiveFileLookup=True)
+        return self.described(listing.load(folder.path))
+
+    def described(self, files: DataFrame) -> DataFrame:
+        """Each full ``path`` of a file in here with its ``landed_path``, which is ``<entity>/<file_name>.gz``."""
+        named = files.select("path", self.landed_path(F.col("path")).alias("landed_path"))
+        return named.where(F.col("landed_path").endswith(".csv.gz"))
+
+    @staticmethod
+    def landed_path(path: Column) -> Column:
+        return decoded(F.substring_index(F.replace(path, F.lit("/+"), F.lit("")), "/", -2))
 
     def land(self, uploads: DataFrame) -> DataFrame:
         """Land the earliest upload of every new name, and tell what became of each upload.
@@ -78,40 +96,58 @@ class LandingFolder:
         The outcome is 'landed', 'skipped' if the name was taken, or 'ignored' if it names no entity. Files are
         written aside and then renamed into place, so a loader never finds half of one.
         """
-        receipt = materialize(self._receipt(uploads))
-        landed = receipt.where("outcome = 'landed'").select(*UPLOAD, "entity", _stored_name().alias("stored_name"))
         for feed in FEEDS:
             (self.folder / feed.entity).create()
+        receipt = materialize(self._receipt(uploads))
+        landed = receipt.where("outcome = 'landed'").withColumn("upload", F.md5("landed_path"))
+        places = dict(landed.select("upload", _stored_path()).collect())
 
         with ScratchFolder(self.spark, self.folder.path) as scratch:
-            _write_compressed(uploads.join(landed, UPLOAD), scratch.path)
-
-            def move_into_place(written: str) -> bool:
-                entity, name = (unquote(part.partition("=")[2]) for part in written.split("/")[:2])
-                return self.folder.take_in(f"{scratch.path}/{written}", f"{entity}/{name}")
-
-            in_parallel(self.spark, move_into_place, scratch.files("entity=*/stored_name=*/part-*"))
+            written = _write_compressed(uploads.join(landed.select(*UPLOAD, "upload"), UPLOAD), scratch)
+            in_parallel(self.spark, lambda upload: self.folder.take_in(written[upload], places[upload]), places)
         return receipt
 
     def _receipt(self, uploads: DataFrame) -> DataFrame:
-        taken = local_frame(self.spark, [(path, True) for path in self.files()], "landed_path string, is_taken boolean")
-        is_skipped = F.col("is_taken") | ~F.col("is_earliest")
+        is_skipped = F.isnotnull("path") | ~F.col("is_earliest")
         outcome = F.when(F.isnull("entity"), "ignored").when(is_skipped, "skipped").otherwise("landed")
         return (
             per_upload(uploads, F.count("*").alias("line_count"))
-            .join(taken, "landed_path", "left")
+            .join(self.files(), "landed_path", "left")
             .select(*UPLOAD, "entity", "landed_path", outcome.alias("outcome"), "line_count")
         )
 
 
-def _stored_name() -> Column:
-    """Uploaders choose the names. Percent-encoding leaves ordinary ones alone and keeps the others in their folder."""
-    return F.expr("concat(replace(replace(url_encode(file_name), '+', '%20'), '*', '%2A'), '.gz')")
+def _stored_path() -> Column:
+    """Uploaders choose the names. Percent-encoding leaves ordinary ones alone and keeps the others in their folder.
 
-
-def _write_compressed(lines: DataFrame, folder: str) -> None:
-    """An upload must become one gzip file, which only one task can write. It streams, and its sort spills to disk."""
-    in_order = lines.repartition("stored_name").sortWithinPartitions("entity", "stored_name", "line_number")
-    writer = in_order.select("entity", "stored_name", "line_text").write.partitionBy("entity", "stored_name")
-    writer.option("maxRecordsPerFile", 0).option("zlib.compress.level", "BEST_SPEED")
-    writer.text(folder, compression="gzip", lineSep="\n")
+    A name that is then too long for a file system goes on below a folder, after a plus sign.
+    """
+    encoded = F.expr("concat(replace(replace(url_encode(file_name), '+', '%20'), '*', '%2A'), '.gz')")
+    return F.concat_ws("/", "entity", F.regexp_replace(encoded, f"(.{{{_LONGEST_NAME}}})(?=.)", "$1/+"))
+
+
+def _write_compressed(lines: DataFrame, scratch: Folder) -> dict[str, str]:
+    """One gzip file per ``upload``. Ranges of lines are compressed side by side, and become that file's members."""
+    ranges = lines.repartitionByRange("upload", "line_number").sortWithinPartitions("upload", "line_number")
+    options = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "lineSep": "\n"}
+    parts = _write_by_upload(ranges.select("upload", "line_text"), scratch / "parts", options)
+    if apart := [path for paths in parts.values() if len(paths) > 1 for path in paths]:
+        parts |= _write_by_upload(_as_members(lines.sparkSession, apart), scratch / "joined", {"lineSep": "\0"})
+    return {upload: path for upload, (path,) in parts.items()}
+
+
+def _as_members(spark: SparkSession, parts: Iterable[str]) -> DataFrame:
+    """The bytes of gzip files in order. Spark ends each row with a separator, which completes an empty member."""
+    files = spark.read.format("binaryFile").load(list(parts))
+    upload = F.regexp_extract("path", r"upload=(\w+)/[^/]+$", 1).alias("upload")
+    content = F.concat("content", F.lit(_EMPTY_MEMBER[:-1])).cast("string").alias("content")
+    members = files.select(upload, "path", content)
+    return members.repartition("upload").sortWithinPartitions("upload", "path").drop("path")
+
+
+def _write_by_upload(rows: DataFrame, folder: Folder, options: dict[str, str]) -> dict[str, list[str]]:
+    rows.write.partitionBy("upload").options(maxRecordsPerFile=0, **options).format("text").save(folder.path)
+    files = defaultdict(list)
+    for name in folder.files("upload=*/part-*"):
+        files[name.removeprefix("upload=").partition("/")[0]].append(f"{folder.path}/{name}")
+    return files

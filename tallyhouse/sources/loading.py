@@ -1,32 +1,40 @@
 """Load landed files into the append-only raw tables: each file once, and a whole load or nothing of it.
 
-A table's version lists the files it has loaded. Rows and list are published in the same step, so no failure can
-leave a file loaded but forgotten, or remembered but missing.
+A table keeps its rows in one folder per UTC load date, and the names of the files it has loaded in a Parquet ledger.
+Rows and ledger are published in the same step, so no failure can leave a file loaded but forgotten, or remembered
+but missing.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tallyhouse.feeds import FEEDS, FILE_NAME, LOADED_AT, ROW_NUMBER, Feed
-from tallyhouse.functions.instants import instant, now_after
+from tallyhouse.functions.instants import instant, now_after, utc_date
 from tallyhouse.parallel import in_parallel, together
+from tallyhouse.session import local_frame
 from tallyhouse.sources.csv_files import read_records
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import ScratchFolder
 from tallyhouse.sources.landing import LandingFolder, decoded, read_uploads
-from tallyhouse.sources.raw import RawTables
+from tallyhouse.sources.raw import RawTables, has_columns_in_paths
 from tallyhouse.sources.table import Table, Version
 
 log = logging.getLogger(__name__)
 
+LOAD_DATE = "load_date"
+_DATE_FOLDER = re.compile(rf"/{LOAD_DATE}=(\d{{4}}-\d\d-\d\d)/write=\w+/[^/]+$")
+
 
 class LoadAborted(Exception):
     """A load failed as a whole. Its table has gained no row and remembers none of its files."""
@@ -41,17 +49,20 @@ class Load:
 
 
 class RawZone:
-    """The stored raw tables, in one folder."""
+    """The stored raw tables, in one folder. ``before_publish`` is called when a load is written, and may stop it."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, before_publish: Callable[[Load], None] | None = None):
         self.spark = spark
         self.path = path
+        self._before_publish = before_publish
         self._tables = {feed: Table(spark, f"{path}/{feed.raw_table}") for feed in FEEDS}
 
+    def table(self, feed: Feed) -> Table:
+        return self._tables[feed]
+
     def tables(self) -> RawTables:
         """The tables as they are now, with the columns that their feeds declare. One never loaded is empty."""
-        files = {feed: (table.latest() or _empty(feed)).files for feed, table in self._tables.items()}
-        return RawTables(self.spark, lambda feed: self._tables[feed].read(_empty(feed), files[feed]))
+        return _StoredTables(self, {feed: self._latest(feed) for feed in FEEDS})
 
     def added_by(self, feed: Feed, versions: Iterable[int]) -> DataFrame:
         """The rows that some versions of a table added to it."""
@@ -63,20 +74,26 @@ class RawZone:
         loads = [version.notes["last_loaded_at"] for table in self._tables.values() if (version := table.latest())]
         return max((load for load in loads if load is not None), default=None)
 
-    def adopt(self, folder: str, feeds: Iterable[Feed] = FEEDS) -> None:
+    def adopt(self, folder: str, feeds: Iterable[Feed] = FEEDS, move: bool = False) -> None:
         """Start each missing table as a copy of ``raw_<entity>.parquet`` in ``folder``; existing tables stay.
 
-        The copy shares the original's files instead of rewriting them. They are only ever read, and must stay.
+        The copy shares the original's files, which are only ever read and must stay. With ``move``, or if a column
+        is held in the folder names, the rows are instead written anew by load date.
         """
+        given = RawTables.in_folder(self.spark, folder)
         missing = [feed for feed in feeds if self._tables[feed].latest() is None]
-        in_parallel(self.spark, lambda feed: self._adopt(feed, folder), missing)
+        in_parallel(self.spark, lambda feed: self._adopt(feed, given[feed], move), missing)
+
+    def append(self, feed: Feed, rows: DataFrame) -> None:
+        """Add rows that were loaded elsewhere, with their lineage as it is. They must be later than those stored."""
+        self._register(feed, rows, lambda: self._write(feed, _dated(rows).hint("rebalance", LOAD_DATE)))
 
     def load(self, landing: LandingFolder, feeds: Iterable[Feed] = FEEDS) -> dict[Feed, Load]:
         """Load the landed files that the feeds' tables have not seen."""
         return self.load_files({feed: landing.files(feed.entity) for feed in feeds})
 
-    def load_files(self, landed: Mapping[Feed, Mapping[str, str]]) -> dict[Feed, Load]:
-        """Load the unseen ones of these files, given as full path by landed path. Each table succeeds or fails alone.
+    def load_files(self, landed: Mapping[Feed, DataFrame]) -> dict[Feed, Load]:
+        """Load the unseen ones of these files, as a landing folder lists them. Each table succeeds or fails alone.
 
         All rows share one ``_loaded_at``, later than any in the zone, which is what incremental builds go by.
         """
@@ -105,36 +122,75 @@ class RawZone:
             F.count("*").alias("table_rows"),
         )
 
-    def _load(self, feed: Feed, landed: Mapping[str, str], loaded_at: int) -> Load:
-        table = self._tables[feed]
-        base = table.latest() or _empty(feed)
-        new = sorted(landed.keys() - base.notes["loaded_files"])
+    def _latest(self, feed: Feed) -> Version:
+        return self._tables[feed].latest() or _empty(feed)
+
+    def _load(self, feed: Feed, landed: DataFrame, loaded_at: int) -> Load:
+        table, base = self._tables[feed], self._latest(feed)
+        unseen = landed.join(_ledger(self.spark, base), F.col("landed_path") == F.col(FILE_NAME), "left_anti")
+        new = dict(unseen.select("landed_path", "path").collect())
         if not new:
             return Load([], table.read(base, []))
 
-        rows = read_records(self.spark, [landed[name] for name in new], feed.source_columns).select(
-            *feed.source_columns,
-            _landed_path(feed, F.col("file")).alias(FILE_NAME),
-            F.col("number").alias(ROW_NUMBER),
-            instant(loaded_at).alias(LOADED_AT),
-        )
+        stamp = instant(loaded_at).alias(LOADED_AT)
+        name = LandingFolder.landed_path(decoded(F.col("file"))).alias(FILE_NAME)
         try:
-            added = table.write_files(rows)
+            with ScratchFolder(self.spark) as scratch:
+                records = read_records(self.spark, new.values(), feed.source_columns, scratch.path)
+                rows = records.select(*feed.source_columns, name, F.col("number").alias(ROW_NUMBER), stamp)
+                added = self._write(feed, _dated(rows))
         except (PySparkException, Py4JJavaError) as error:
             raise LoadAborted(f"none of {len(new)} files was loaded into {feed.raw_table}: {error}") from error
-        ledger = base.notes["loaded_files"] + new
-        version = table.publish(base, rows.schema, base.files | added, loaded_files=ledger, last_loaded_at=loaded_at)
-        return Load(new, table.read(version, added))
 
-    def _adopt(self, feed: Feed, folder: str) -> None:
-        source, name = Folder(self.spark, folder), f"{feed.raw_table}.parquet"
-        sizes = source.files(name) or source.files(f"{name}/*")
-        files = {f"{source.path}/{file}": size for file, size in sizes.items()}
-        rows = RawTables.in_folder(self.spark, folder)[feed]
-        # One row per delivered file, which is as much as a listing of the landing folder holds.
-        loads = dict(rows.groupBy(FILE_NAME).agg(F.unix_micros(F.max(LOADED_AT))).collect())
-        last_loaded_at = max(loads.values(), default=None)
-        self._tables[feed].publish(None, rows.schema, files, loaded_files=sorted(loads), last_loaded_at=last_loaded_at)
+        load = Load(sorted(new), table.read(_empty(feed), added))
+        if self._before_publish:
+            self._before_publish(load)
+        entries = local_frame(self.spark, [(file,) for file in new], f"{FILE_NAME} string").select("*", stamp)
+        self._publish(feed, base, added, table.write_aside(entries.coalesce(1)), loaded_at)
+        return load
+
+    def _adopt(self, feed: Feed, rows: DataFrame, move: bool) -> None:
+        if move or has_columns_in_paths(rows):
+            self.append(feed, rows)
+        else:
+            # Shared files take up no room of the table's own.
+            self._register(feed, rows, lambda: dict.fromkeys(map(unquote, rows.inputFiles()), 0))
+
+    def _register(self, feed: Feed, rows: DataFrame, files_of_rows: Callable[[], dict[str, int]]) -> None:
+        base = self._latest(feed)
+
+        def enter() -> tuple[str, int | None]:
+            entries = rows.select(FILE_NAME, LOADED_AT).distinct()
+            folder = self._tables[feed].write_aside(entries)
+            last = F.greatest(F.unix_micros(F.max(LOADED_AT)), F.lit(base.notes["last_loaded_at"]))
+            return folder, self.spark.read.schema(entries.schema).parquet(folder).agg(last).first()[0]
+
+        files, entered = together(self.spark, files_of_rows, enter)
+        self._publish(feed, base, files, *entered)
+
+    def _write(self, feed: Feed, dated_rows: DataFrame) -> dict[str, int]:
+        return self._tables[feed].write_files(dated_rows, folder_by=LOAD_DATE)
+
+    def _publish(self, feed: Feed, base: Version, added: dict[str, int], entries: str, loaded_at: int | None) -> None:
+        notes = {"ledger": [*base.notes["ledger"], entries], "last_loaded_at": loaded_at}
+        self._tables[feed].publish(base, _empty(feed).struct, base.files | added, **notes)
+
+
+class _StoredTables(RawTables):
+    """One version of each table of a zone. What was loaded when is read from the ledgers, not from the rows."""
+
+    def __init__(self, zone: RawZone, versions: Mapping[Feed, Version]):
+        super().__init__(zone.spark, lambda feed: self.holding(feed, lambda day: True))
+        self._zone = zone
+        self._versions = versions
+
+    def loads(self, feed: Feed) -> DataFrame:
+        return _ledger(self.spark, self._versions[feed])
+
+    def holding(self, feed: Feed, is_wanted: Callable[[date], bool]) -> DataFrame:
+        folders = {path: _DATE_FOLDER.search(path) for path in self._versions[feed].files}
+        files = [path for path, folder in folders.items() if not folder or is_wanted(date.fromisoformat(folder[1]))]
+        return self._zone.table(feed).read(_empty(feed), files)
 
 
 def ready_to_load(spark: SparkSession, path: str, data_dir: str, feed: Feed) -> tuple[LandingFolder, RawZone]:
@@ -145,10 +201,13 @@ def ready_to_load(spark: SparkSession, path: str, data_dir: str, feed: Feed) ->
     return landing, zone
 
 
-def _landed_path(feed: Feed, file: Column) -> Column:
-    """The landed path of a file that Spark has read. Spark encodes its stored name, which is encoded already."""
-    return F.concat(F.lit(f"{feed.entity}/"), F.when(file.contains("%"), decoded(decoded(file))).otherwise(file))
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(LOAD_DATE, utc_date(LOADED_AT))
+
+
+def _ledger(spark: SparkSession, version: Version) -> DataFrame:
+    return spark.read.schema(f"{FILE_NAME} string, {LOADED_AT} timestamp").parquet(*version.notes["ledger"])
 
 
 def _empty(feed: Feed) -> Version:
-    return Version(0, DataType.fromDDL(feed.raw_schema).jsonValue(), notes={"loaded_files": [], "last_loaded_at": None})
+    return Version(0, DataType.fromDDL(feed.raw_schema).jsonValue(), notes={"ledger": [], "last_loaded_at": None})

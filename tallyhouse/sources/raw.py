@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FILE_NAME, LOADED_AT, Feed
 from tallyhouse.functions import parsing
-from tallyhouse.functions.instants import instant, micros, utc_date
+from tallyhouse.functions.instants import instant, micros, utc_date, utc_day
 
 # Where the jobs that replay past builds cut the raw tables unless told otherwise: two Mondays, at 00:00 UTC.
 WEEKLY_CUTOFFS = (date(2025, 12, 22), date(2025, 12, 29))
@@ -22,7 +23,6 @@ class LoadDay:
     """What was loaded into a raw table on one UTC day. Undated deliveries count as ``date.max``."""
 
     day: date
-    rows: int
     first_loaded_at: int
     last_loaded_at: int
     earliest_delivery: date
@@ -40,26 +40,36 @@ class RawTables:
 
     @staticmethod
     def in_folder(spark: SparkSession, folder: str) -> RawTables:
-        """Tables kept as ``raw_<entity>.parquet``, each a file or a folder of files."""
-        return RawTables(spark, lambda feed: spark.read.schema(feed.raw_schema).parquet(raw_path(folder, feed)))
+        """Tables kept as ``raw_<entity>.parquet``, each a file or a folder with files at any depth."""
+        return RawTables(spark, lambda feed: _read_folder(spark, folder, feed))
 
     def __getitem__(self, feed: Feed) -> DataFrame:
         if feed not in self._opened:
             self._opened[feed] = self._open(feed)
         return self._opened[feed]
 
+    def loads(self, feed: Feed) -> DataFrame:
+        """Each delivered file's name with each time at which it was loaded."""
+        return self[feed].select(FILE_NAME, LOADED_AT).distinct()
+
     def load_days(self, feed: Feed) -> list[LoadDay]:
-        """The days on which a table was loaded, in order. They are found once, from two lineage columns."""
+        """The days on which a table was loaded, in order. They are found once."""
         if feed not in self._load_days:
             loaded_at = F.unix_micros(LOADED_AT)
             delivery = F.coalesce(parsing.delivery_date(FILE_NAME), F.lit(date.max))
-            files = self[feed].groupBy(FILE_NAME, LOADED_AT).count()
-            days = files.groupBy(utc_date(LOADED_AT)).agg(
-                F.sum("count"), F.min(loaded_at), F.max(loaded_at), F.min(delivery), F.max(delivery)
-            )
+            by_day = self.loads(feed).groupBy(utc_date(LOADED_AT))
+            days = by_day.agg(F.min(loaded_at), F.max(loaded_at), F.min(delivery), F.max(delivery))
             self._load_days[feed] = sorted(LoadDay(*day) for day in days.collect())
         return self._load_days[feed]
 
+    def holding(self, feed: Feed, is_wanted: Callable[[date], bool]) -> DataFrame:
+        """At least the rows of the wanted load days. Tables with a folder per day open no other folder."""
+        return self[feed]
+
+    def loaded_after(self, feed: Feed, mark: int | None) -> DataFrame:
+        """The rows loaded strictly after a high-water mark."""
+        return loaded_after(self.holding(feed, lambda day: mark is None or day >= utc_day(mark)), mark)
+
     def last_loaded_at(self, feed: Feed) -> int | None:
         return max((day.last_loaded_at for day in self.load_days(feed)), default=None)
 
@@ -70,18 +80,35 @@ class RawTables:
 
 class _EarlierTables(RawTables):
     def __init__(self, later: RawTables, cutoff: date):
-        super().__init__(later.spark, lambda feed: later[feed].where(F.col(LOADED_AT) < instant(micros(cutoff))))
+        super().__init__(later.spark, lambda feed: self.holding(feed, lambda day: True))
         self._later = later
         self._cutoff = cutoff
 
     def load_days(self, feed: Feed) -> list[LoadDay]:
         return [loaded for loaded in self._later.load_days(feed) if loaded.day < self._cutoff]
 
+    def holding(self, feed: Feed, is_wanted: Callable[[date], bool]) -> DataFrame:
+        rows = self._later.holding(feed, lambda day: day < self._cutoff and is_wanted(day))
+        return rows.where(F.col(LOADED_AT) < instant(micros(self._cutoff)))
+
 
 def raw_path(folder: str, feed: Feed) -> str:
     return f"{folder}/{feed.raw_table}.parquet"
 
 
+def has_columns_in_paths(rows: DataFrame) -> bool:
+    """Whether a table is partitioned by one of its own columns, whose values are then in no file."""
+    in_path = re.compile(f"/(?:{'|'.join(rows.columns)})=")
+    return any(map(in_path.search, rows.inputFiles()))
+
+
+def _read_folder(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    rows = spark.read.schema(feed.raw_schema).parquet(raw_path(folder, feed), recursiveFileLookup=True)
+    if has_columns_in_paths(rows):
+        return spark.read.schema(feed.raw_schema).parquet(raw_path(folder, feed)).select(*rows.columns)
+    return rows
+
+
 def loaded_after(rows: DataFrame, mark: int | None) -> DataFrame:
     """The rows loaded strictly after a high-water mark. The constant reaches the scan, which skips older files."""
     return rows if mark is None else rows.where(F.col(LOADED_AT) > instant(mark))

@@ -11,14 +11,17 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Container, Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.files import Folder
+from tallyhouse.functions.instants import now_after
+from tallyhouse.sources.files import Folder, own_files
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,17 @@ class Version:
     notes: dict[str, Any] = field(default_factory=dict)
     labels: dict[str, int] = field(default_factory=dict)
 
+    @staticmethod
+    def before_first() -> Version:
+        return Version(0, StructType().jsonValue())
+
+    @property
+    def struct(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+    def files_except(self, paths: Container[str]) -> dict[str, int]:
+        return {path: size for path, size in self.files.items() if path not in paths}
+
     def with_columns_of(self, schema: StructType) -> Version:
         """The same files, read with those of the given columns appended that they lack."""
         known = {column["name"] for column in self.schema["fields"]}
@@ -43,10 +57,14 @@ class Version:
 
 
 class Table:
-    """The table in one folder. It comes into being when its first version is published."""
+    """The table in one folder. It comes into being when its first version is published.
 
-    def __init__(self, spark: SparkSession, path: str):
+    All rows pass through ``on_write`` on their way into its files, which may watch them or make the write fail.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, on_write: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
+        self._on_write = on_write or (lambda rows: rows)
         self.folder = Folder(spark, path)
         self._commits = self.folder / "commits"
         self._last_seen: Version | None = None
@@ -69,6 +87,12 @@ class Table:
         self._last_seen = found = self.version(number) if number else None
         return found
 
+    def current(self) -> Version:
+        """The current version of a table that has to exist."""
+        if (version := self.latest()) is None:
+            raise FileNotFoundError(f"no table has been published at {self.folder.path}")
+        return version
+
     def labelled(self, label: str) -> Version | None:
         """The version that was published under a label, if any. By this a restarted job tells what it has done."""
         latest = self.latest()
@@ -79,30 +103,40 @@ class Table:
 
         A column that was added after a file was written reads as null there.
         """
-        version = version or self.latest()
-        if version is None:
-            raise FileNotFoundError(f"no table has been published at {self.folder.path}")
-        paths = sorted(version.files if files is None else files)
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        version = version or self.current()
+        return self.spark.read.schema(version.struct).parquet(*sorted(version.files if files is None else files))
 
     def files_added_by(self, number: int) -> set[str]:
         """The files of a version that the one before it lacks."""
         before = self.version(number - 1).files if number > 1 else {}
         return self.version(number).files.keys() - before
 
-    def write_files(self, rows: DataFrame) -> dict[str, int]:
-        """Write rows to new files, which stay invisible until they are published."""
-        target = self.folder / f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(target.path)
-        return {f"{target.path}/{name}": size for name, size in target.files("part-*").items()}
+    def write_files(self, rows: DataFrame, folder_by: str | None = None) -> dict[str, int]:
+        """Write rows to new files, which stay invisible until they are published.
+
+        The column ``folder_by`` is not stored but gives each of its values a folder, which later writes add to.
+        """
+        data, write, rows = self.folder / "data", uuid.uuid4().hex, self._on_write(rows)
+        if folder_by is None:
+            rows.write.parquet(f"{data.path}/{write}")
+            return own_files.add(data, f"{write}/part-*")
+        rows.withColumn("write", F.lit(write)).write.parquet(data.path, "append", partitionBy=[folder_by, "write"])
+        return own_files.add(data, f"{folder_by}=*/write={write}/part-*")
+
+    def write_aside(self, rows: DataFrame) -> str:
+        """Write what a version has to remember but is too large for its notes. Returns the folder, to be noted."""
+        folder = f"{self.folder.path}/aside/{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        return folder
 
     def publish(
         self, base: Version | None, schema: StructType, files: Mapping[str, int], label: str | None = None, **notes: Any
     ) -> Version:
         """Make ``files`` the version after ``base``. Notes of ``base`` that are not given again are kept."""
-        base = base or Version(0, {})
+        base = base or Version.before_first()
         number = base.number + 1
         labels = base.labels | {label: number} if label else base.labels
+        notes["published_at"] = now_after(base.notes.get("published_at"))
         version = Version(number, schema.jsonValue(), dict(files), base.notes | notes, labels)
         self._commits.publish(_commit_name(number), json.dumps(vars(version)).encode())
         self._last_seen = version
@@ -110,7 +144,7 @@ class Table:
 
     def annotate(self, base: Version, **notes: Any) -> Version:
         """Publish the same rows again with other notes."""
-        return self.publish(base, StructType.fromJson(base.schema), base.files, **notes)
+        return self.publish(base, base.struct, base.files, **notes)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> Version:
         """Publish a version with just these rows."""
@@ -121,12 +155,16 @@ class Table:
         base = self.latest()
         return self.publish(base, rows.schema, (base.files if base else {}) | self.write_files(rows), **notes)
 
-    def unreferenced_files(self, versions_kept: int = 7) -> list[str]:
-        """The table's own files that none of its last versions lists. Deleting them is left to the operator."""
-        latest = self.latest()
-        newest = latest.number if latest else 0
-        listed = set().union(*(self.version(n).files for n in range(max(1, newest - versions_kept + 1), newest + 1)))
-        return sorted({f"{self.folder.path}/{name}" for name in self.folder.files("data/*/*")} - listed)
+    def unreferenced_files(self, kept_for: timedelta = timedelta(0)) -> list[str]:
+        """The table's own data files that no version lists which was current at some time within ``kept_for``."""
+        horizon = now_after() - kept_for // timedelta(microseconds=1)
+        version, listed = self.latest(), set()
+        while version:
+            listed.update(version.files)
+            replaced_lately = version.number > 1 and version.notes.get("published_at", 0) > horizon
+            version = self.version(version.number - 1) if replaced_lately else None
+        stored = self.folder.files("data/*/part-*") | self.folder.files("data/*/write=*/part-*")
+        return sorted({f"{self.folder.path}/{name}" for name in stored} - listed)
 
 
 def _commit_name(number: int) -> str:

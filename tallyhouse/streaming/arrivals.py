@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.feeds import FEEDS
@@ -20,14 +18,11 @@ def load_arrivals(landing: LandingFolder, zone: RawZone, checkpoint: str, every:
     The stream only discovers paths. Each table knows which files it holds, so a batch that is handed over again
     after a crash adds nothing, and a damaged file that has been withdrawn since is no longer asked for.
     """
-    feeds = {feed.entity: feed for feed in FEEDS}
-    arrivals = path_stream(landing.spark, f"{landing.folder.path}/{{{','.join(feeds)}}}", "*.csv.gz")
+    entities = ",".join(feed.entity for feed in FEEDS)
+    arrivals = path_stream(landing.spark, f"{landing.folder.path}/{{{entities}}}", "*")
 
     def load(batch: DataFrame, _: int) -> None:
-        landed = defaultdict(dict)
-        for (path,) in batch.collect():
-            entity, name = path.split("/")[-2:]
-            landed[feeds[entity]][f"{entity}/{unquote(name)}"] = path
-        zone.load_files(landed)
+        files = landing.described(batch)
+        zone.load_files({feed: files.where(F.col("landed_path").startswith(f"{feed.entity}/")) for feed in FEEDS})
 
     return start(arrivals.writeStream.foreachBatch(load), checkpoint, every)

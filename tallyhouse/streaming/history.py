@@ -8,32 +8,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.dimensions import CUSTOMER, PRODUCT, VersionedDimension
+from tallyhouse.models.stored import StoredHistory
+from tallyhouse.operators.history import with_later_rows
 from tallyhouse.streaming.runner import StreamJob
 
 
 class LiveHistory(StreamJob):
     """Every version of the members of ``dimension``.
 
-    A late snapshot can split any version, so the typed snapshots are all kept. A batch reads them back only from
-    its earliest delivery date on; the stored versions stand in for everything older.
+    A late snapshot can split any version, so the typed snapshots are all kept. A batch reads them back only for its
+    own ids and from its earliest delivery date on, and rewrites only the versions that change.
     """
 
     dimension: VersionedDimension
 
     def take(self, batch_id: int, rows: DataFrame) -> None:
-        snapshots, history = self.table("snapshots"), self.table("history")
+        snapshots = self.table("snapshots")
         kept = snapshots.latest()
         if kept is None or kept.notes["batch_id"] != batch_id:
-            snapshots.append(rows, batch_id=batch_id)
+            kept = snapshots.append(rows, batch_id=batch_id)
 
-        if history.latest() is None:
-            history.overwrite(self.dimension.history(snapshots.read()))
-        else:
-            since = rows.agg(F.min("delivery_date")).first()[0] or date.max
-            history.overwrite(self.dimension.advanced_history(history.read(), snapshots.read(), since))
+        added = snapshots.files_added_by(kept.number)
+        new, earlier = snapshots.read(kept, added), snapshots.read(kept, kept.files_except(added))
+        since = new.agg(F.min("delivery_date")).first()[0] or date.max
+        self._history().take(with_later_rows(new, earlier, self.dimension.id, since))
 
     def read(self) -> DataFrame:
-        return self.table("history").read()
+        return self._history().read()
+
+    def _history(self) -> StoredHistory:
+        return StoredHistory(self.table("history"), self.dimension)
 
 
 class CustomerHistory(LiveHistory):

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyhouse.feeds import Feed
 from tallyhouse.models import current, staging
 from tallyhouse.sources.loading import RawZone
+from tallyhouse.sources.raw import RawTables, has_columns_in_paths, raw_path
 from tallyhouse.sources.table import Table
 
 FILES_PER_BATCH = 2000
@@ -23,10 +24,16 @@ _NEVER_TOO_OLD = "36500d"
 
 
 def raw_stream(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The files of ``raw_<entity>.parquet`` in ``folder`` as a stream, now and as more appear."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_NEVER_TOO_OLD)
+    """The files of ``raw_<entity>.parquet`` in ``folder``, at any depth, as a stream: now and as more appear."""
+    table = RawTables.in_folder(spark, folder)[feed]
+    reader = spark.readStream.schema(feed.raw_schema)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_NEVER_TOO_OLD)
+    if has_columns_in_paths(table):
+        path = raw_path(folder, feed)
+        with_partitions = spark.read.schema(feed.raw_schema).parquet(path).schema
+        return reader.schema(with_partitions).parquet(path).select(table.columns)
     # As a glob, the path may name a single file as well as a folder.
-    return reader.schema(feed.raw_schema).parquet(f"{folder}/{{{feed.raw_table}.parquet}}")
+    return reader.parquet(f"{folder}/{{{feed.raw_table}.parquet}}", recursiveFileLookup=True)
 
 
 def path_stream(spark: SparkSession, folders: str, names: str) -> DataFrame:
@@ -34,7 +41,7 @@ def path_stream(spark: SparkSession, folders: str, names: str) -> DataFrame:
     return (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter=names, ignoreMissingFiles=True)
+        .options(pathGlobFilter=names, recursiveFileLookup=True, ignoreMissingFiles=True)
         .options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=_NEVER_TOO_OLD)
         .load(folders)
         .select("path")

@@ -9,8 +9,11 @@ from tallyhouse.feeds import ORDER_HEADERS, ORDER_LINES
 from tallyhouse.functions.arithmetic import MONEY
 from tallyhouse.models import facts
 from tallyhouse.operators.joins import having_key_in, union_all
-from tallyhouse.parallel import together
+from tallyhouse.parallel import in_parallel, together
 from tallyhouse.reports.sales import unless_cancelled
+from tallyhouse.session import materialize
+from tallyhouse.sources.files import ScratchFolder
+from tallyhouse.sources.table import Table
 from tallyhouse.streaming.runner import StreamJob
 from tallyhouse.streaming.state import keep_winners, stored_winners
 
@@ -40,23 +43,21 @@ class DailySales(StreamJob):
             lambda: keep_winners(orders, new_headers, ORDER_HEADERS, dated_by="ordered_at"),
             lambda: keep_winners(lines, new_lines, ORDER_LINES, dated_by="updated_at"),
         )
-        lines_now, orders_now = stored_winners(lines), stored_winners(orders)
-
         base = totals.latest()
-        if base is None:
-            ledger = _contributions(lines_now, orders_now, 1)
-        else:
-            lines_before = stored_winners(lines, lines.version(base.notes["lines"]))
-            orders_before = stored_winners(orders, orders.version(base.notes["orders"]))
-            replaced = having_key_in(lines_before, new_lines, "order_line_id")
-            touched = union_all(rows.select(_order()) for rows in (new_headers, new_lines, replaced))
-            taken_back = _contributions(_within(lines_before, touched), _within(orders_before, touched), -1)
-            added = _contributions(_within(lines_now, touched), _within(orders_now, touched), 1)
-            ledger = union_all([totals.read(base), taken_back, added])
-
-        sums = (F.sum(name).alias(name) for name in ledger.columns if name != "order_date")
-        days = ledger.groupBy("order_date").agg(*sums).where("lines > 0")
-        totals.overwrite(days, orders=orders.latest().number, lines=lines.latest().number)
+        with ScratchFolder(self.spark) as scratch:
+            if base is None:
+                ledger = _contributions(stored_winners(lines), stored_winners(orders), 1)
+            else:
+                changes = [_Change(lines, base.notes["lines"]), _Change(orders, base.notes["orders"])]
+                replaced = having_key_in(changes[0].removed, new_lines, "order_line_id")
+                touched = union_all(rows.select(facts.order_group()) for rows in (new_headers, new_lines, replaced))
+                touched = materialize(touched.distinct(), scratch.path)
+                before, now = zip(*in_parallel(self.spark, lambda each: each.within(touched, scratch.path), changes))
+                ledger = union_all([totals.read(base), _contributions(*before, -1), _contributions(*now, 1)])
+
+            sums = (F.sum(name).alias(name) for name in ledger.columns if name != "order_date")
+            days = ledger.groupBy("order_date").agg(*sums).where("lines > 0")
+            totals.overwrite(days, orders=orders.latest().number, lines=lines.latest().number)
 
     def read(self) -> DataFrame:
         def total(name: str) -> Column:
@@ -66,6 +67,21 @@ class DailySales(StreamJob):
         return self.table("totals").read().select("order_date", "orders", "cancelled_orders", *map(total, _MEASURES))
 
 
+class _Change:
+    """A table in an earlier version and now, as the files that both list and those that only one does."""
+
+    def __init__(self, table: Table, earlier: int):
+        before, now = table.version(earlier), table.current()
+        self.shared = table.read(now, before.files.keys() & now.files.keys())
+        self.removed = table.read(now, before.files_except(now.files))
+        self.added = table.read(now, now.files_except(before.files))
+
+    def within(self, touched: DataFrame, folder: str) -> list[DataFrame]:
+        """The rows of the touched orders before and now. The shared files, which are nearly all, are read once."""
+        unchanged = materialize(facts.of_orders(touched, self.shared), folder)
+        return [unchanged.unionByName(facts.of_orders(touched, rows)) for rows in (self.removed, self.added)]
+
+
 def _contributions(lines: DataFrame, orders: DataFrame, sign: int) -> DataFrame:
     """What each order adds to its date, times ``sign``. A sum comes with its number of terms, being null without."""
     figures = {"lines": F.count("*")}
@@ -84,12 +100,3 @@ def _contributions(lines: DataFrame, orders: DataFrame, sign: int) -> DataFrame:
             *figures,
         )
     )
-
-
-def _order() -> Column:
-    """What rows are restated by. Lines without an order id go together, under an id that no typed row has."""
-    return F.coalesce("order_id", F.lit("")).alias("_order")
-
-
-def _within(rows: DataFrame, touched: DataFrame) -> DataFrame:
-    return having_key_in(rows.select("*", _order()), touched, "_order")

@@ -22,5 +22,5 @@ def keep_winners(table: Table, rows: DataFrame, feed: Feed, dated_by: str, **opt
     return upsert(table, current.winners(rows, feed), feed.key, outranks(feed.recency), cluster_by=day, **options)
 
 
-def stored_winners(table: Table, version: Version | None = None) -> DataFrame:
-    return table.read(version).drop(*STAMPS)
+def stored_winners(table: Table) -> DataFrame:
+    return table.read().drop(*STAMPS)

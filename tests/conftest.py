@@ -1,11 +1,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tallyhouse.session import get_session
 from tests import made_up
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -25,9 +28,19 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds the sample tables")
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd(data_root) -> str:
+    """The optional sample with nulls, repeated rows and repeated keys."""
+    if not os.path.isdir(f"{data_root}/odd"):
+        pytest.skip("TEST_DATA_DIR holds no folder 'odd'")
+    return f"{data_root}/odd"
+
+
 @pytest.fixture(scope="session")
 def sample(data_root) -> str:
     return f"{data_root}/sf0.001"
@@ -48,3 +61,28 @@ def empty(tmp_path_factory) -> str:
 def data(request) -> str:
     """The data folder whose fixture a test is parametrized with."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def plan_of(spark, capsys):
+    def explained(frame: DataFrame) -> str:
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+            frame.explain()
+        return capsys.readouterr().out
+
+    return explained
+
+
+@pytest.fixture
+def written_plans(spark, plan_of, monkeypatch):
+    """The plans of all that a job writes."""
+
+    def of(job: Callable[[], object]) -> str:
+        frames, frame_class = [], type(spark.range(0))
+        writer_of = frame_class.write.fget
+        with monkeypatch.context() as patch:
+            patch.setattr(frame_class, "write", property(lambda frame: frames.append(frame) or writer_of(frame)))
+            job()
+        return "\n".join(map(plan_of, frames))
+
+    return of

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import threading
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -12,8 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import crosscheck
-from tallyhouse.feeds import FEEDS
+from tallyhouse.feeds import FEEDS, FILE_NAME, LINEAGE, Feed
 from tallyhouse.plans.warehouse import DIMENSIONS, FACTS, KEYS
+from tests import made_up
+
+# Under these settings even a few rows are spread over several tasks and files.
+MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def records(frame: DataFrame) -> list[dict]:
@@ -48,6 +55,22 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def losing_executors(spark, after_seconds: list[float]) -> Iterator[None]:
+    """Forget all shuffle output at these times, as Spark does when it loses executors, so that stages run again."""
+    environment = spark.sparkContext._jsc.sc().env()
+    host = environment.blockManager().blockManagerId().host()
+    forget = environment.mapOutputTracker().removeOutputsOnHost
+    losses = [threading.Timer(seconds, forget, [host]) for seconds in after_seconds]
+    for loss in losses:
+        loss.start()
+    try:
+        yield
+    finally:
+        for loss in losses:
+            loss.cancel()
+
+
 class PlainSql:
     """DuckDB over the tables of a data folder."""
 
@@ -77,6 +100,27 @@ class PlainSql:
         """Store a result as a table."""
         self.db.execute(f"CREATE OR REPLACE TABLE {table or name} AS {crosscheck.statement(name)}")
 
+    def load_uploads(self) -> None:
+        """Add the records of the new uploads to the raw tables, as loaded in the year 2100."""
+        for feed in FEEDS:
+            self.db.from_arrow(made_up.raw_table(feed, self._rows_to_load(feed))).insert_into(f"all_{feed.entity}")
+
+    def _rows_to_load(self, feed: Feed) -> list[dict]:
+        files = self.rows(
+            f"""SELECT '{feed.entity}/' || file_name || '.gz' AS path,
+                string_agg(line_text, chr(10) ORDER BY line_number)
+            FROM delivery_lines
+            WHERE file_name LIKE '{feed.entity}_%.csv' AND path NOT IN (SELECT {FILE_NAME} FROM {feed.raw_table})
+            GROUP BY file_name, uploaded_at QUALIFY uploaded_at = min(uploaded_at) OVER (PARTITION BY file_name)"""
+        )
+        rows = []
+        for path, text in files:
+            header, *data_records = filter(None, csv.reader(io.StringIO(text, newline="")))
+            for number, record in enumerate(data_records, 1):
+                lineage = zip(LINEAGE, (path, number, made_up.at("2100-01-01")))
+                rows.append(dict([*zip(map(str.lower, header), record), *lineage]))
+        return rows
+
 
 class PlainWarehouse(PlainSql):
     """Every build derives every table from all the rows it sees, and then picks the rows to write."""
@@ -97,6 +141,13 @@ class PlainWarehouse(PlainSql):
             self._merge(name)
             self.db.execute(f"CREATE TABLE {name}_{self.builds} AS FROM {name}")
 
+    def control_totals(self, name: str, build: int) -> tuple:
+        """A table's name, rows, rows on an unknown member and main amount after a build."""
+        columns = self.sql(f"FROM {name} LIMIT 0").column_names
+        unknown = " OR ".join(f"{key} = 'UNKNOWN~0'" for key in columns if key.endswith("_key")) or "false"
+        (amount,) = {"net_amount", "total_amount", "on_hand_value_at_cost"} & set(columns) or {"NULL"}
+        return (name, *self.rows(f"SELECT count(*), count(*) FILTER ({unknown}), sum({amount}) FROM {name}_{build}")[0])
+
     def _merge(self, name: str) -> None:
         columns = self.sql("FROM derived LIMIT 0").column_names
         if name in FACTS:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -37,13 +38,16 @@ ROW_ORDER = {
 def results(request, spark):
     """The results that the selected comparisons need. On so little data a job uses one core, so several run at once."""
     selected = (item.callspec.params for item in request.session.items if "results" in item.fixturenames)
-    runs = [(params["name"], request.getfixturevalue(params["data"])) for params in selected]
+    runs = []
+    for params in selected:
+        with suppress(pytest.skip.Exception):
+            runs.append((params["name"], request.getfixturevalue(params["data"])))
     pool = ThreadPoolExecutor(5)
     yield {run: pool.submit(lambda name, data: JOBS[name](spark, data).toArrow(), *run) for run in runs}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["messy", "sample"], indirect=True)
+@pytest.mark.parametrize("data", ["messy", "sample", "odd"], indirect=True)
 @pytest.mark.parametrize("name", SQL_OF)
 def test_job_equals_its_sql(results, data, name):
     plain = PlainSql(data)

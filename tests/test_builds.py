@@ -7,18 +7,16 @@ from datetime import date, timedelta
 import pytest
 
 from tallyhouse import crosscheck
-from tallyhouse.feeds import LOADED_AT
-from tallyhouse.models.dimensions import CUSTOMER
+from tallyhouse.feeds import LOADED_AT, ORDER_HEADERS
 from tallyhouse.operators import merge
-from tallyhouse.plans import backfill, drills, increments, queries, repair, statistics
+from tallyhouse.plans import backfill, queries, repair, statistics
 from tallyhouse.plans.build import replay, run_build
-from tallyhouse.plans.warehouse import HISTORIES, KEYS, STAR_SCHEMA, Warehouse
+from tallyhouse.plans.warehouse import INTERMEDIATE_TABLES, KEYS, STAR_SCHEMA, Warehouse
 from tallyhouse.quality import issues
 from tallyhouse.reports import inventory, sales
 from tallyhouse.sources.raw import WEEKLY_CUTOFFS, RawTables
-from tallyhouse.sources.table import Table
 from tests import made_up
-from tests.support import PlainSql, PlainWarehouse, assert_same, records, tuples
+from tests.support import MANY_FILES, PlainSql, PlainWarehouse, assert_same, records, settings, tuples
 
 CUTOFFS = (*WEEKLY_CUTOFFS, None)
 
@@ -31,13 +29,6 @@ def replay_both(spark, path, data, cutoffs=CUTOFFS):
     return warehouse, builds, plain
 
 
-def control_totals(plain, table, name):
-    columns = plain.sql(f"FROM {table} LIMIT 0").column_names
-    unknown = " OR ".join(f"{key} = 'UNKNOWN~0'" for key in columns if key.endswith("_key")) or "false"
-    amount = statistics.CONTROL_AMOUNTS.get(name, "NULL")
-    return (name, *plain.rows(f"SELECT count(*), count(*) FILTER ({unknown}), sum({amount}) FROM {table}")[0])
-
-
 @pytest.fixture(scope="module", params=["messy", "sample"])
 def replayed(request, spark, tmp_path_factory):
     return replay_both(spark, tmp_path_factory.mktemp("warehouse"), request.getfixturevalue(request.param))
@@ -54,12 +45,12 @@ def test_write_counts(replayed):
     assert sorted(map(tuple, statistics.write_counts(builds).collect())) == sorted(plain.counts)
 
 
-@pytest.mark.parametrize("name", HISTORIES)
-def test_advanced_history_equals_history_from_scratch(replayed, name):
+@pytest.mark.parametrize("name", INTERMEDIATE_TABLES)
+def test_stored_state_and_history_equal_those_from_scratch(replayed, name):
     warehouse, builds, plain = replayed
     for cutoff, build in zip(CUTOFFS, builds):
         plain.see_rows_before(cutoff)
-        assert_same(build.read(name), plain.result(name))
+        assert_same(build.read(name).drop(*merge.STAMPS), plain.result(name))
 
 
 def test_reports_read_the_stored_facts(replayed):
@@ -76,25 +67,42 @@ def test_reports_read_the_stored_facts(replayed):
         assert_same(report, plain.sql(crosscheck.statement(name, stored=STAR_SCHEMA)))
 
 
-def test_unresolved_lines_are_followed_until_repaired(replayed):
-    warehouse, builds, plain = replayed
-    unresolved = "SELECT order_line_id FROM fct_order_lines_{} WHERE 'UNKNOWN~0' IN (customer_key, product_key)"
-    waiting = [{line for (line,) in plain.rows(unresolved.format(n))} for n in (1, 2, 3)]
-    expected = {}
-    for line in set().union(*waiting):
-        first = min(n for n in (1, 2, 3) if line in waiting[n - 1])
-        expected[line] = (first, min((n for n in range(first, 4) if line not in waiting[n - 1]), default=None))
-    found = records(repair.unresolved_lines(builds))
-    assert {row["order_line_id"]: (row["first_unknown_build"], row["resolved_build"]) for row in found} == expected
-    assert any(resolved for _, resolved in expected.values())
-
-
-def test_large_tables_merge_like_small_ones_and_can_be_repointed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(merge, "FOLDED_BYTES", 0)
-    monkeypatch.setattr(increments, "SMALL_INCREMENT", 1.0)
+@pytest.fixture(scope="module")
+def three_plain_builds(messy):
+    plain = PlainWarehouse(messy)
+    for cutoff in CUTOFFS:
+        plain.build(cutoff)
+    return plain
+
+
+@pytest.mark.parametrize("name", [name for name in STAR_SCHEMA if name != "dim_date"])
+def test_merge_job_gives_its_table_after_three_builds(spark, messy, three_plain_builds, name):
+    assert_same(getattr(queries, f"merge_{name}")(spark, messy), three_plain_builds.sql(f"FROM {name}"))
+
+
+def test_unresolved_lines_are_followed_until_repaired(spark, messy, three_plain_builds):
+    states = " UNION ALL ".join(
+        f"SELECT order_line_id, {n} AS build, 'UNKNOWN~0' IN (customer_key, product_key) AS waits "
+        f"FROM fct_order_lines_{n}"
+        for n in (1, 2, 3)
+    )
+    expected = three_plain_builds.sql(
+        f"WITH states AS ({states}), "
+        "firsts AS (SELECT order_line_id, min(build) AS first_unknown_build FROM states WHERE waits GROUP BY ALL) "
+        "SELECT order_line_id, first_unknown_build, "
+        "min(build) FILTER (build > first_unknown_build AND NOT waits) AS resolved_build, "
+        "customer_id, product_id, customer_key, product_key, cost_amount "
+        "FROM firsts JOIN states USING (order_line_id) JOIN fct_order_lines USING (order_line_id) GROUP BY ALL"
+    )
+    assert_same(queries.repair_unknown_members(spark, messy), expected)
+    assert any(expected["resolved_build"].to_pylist())
+
+
+def test_tables_that_start_empty_are_merged_and_can_be_repointed(spark, tmp_path):
     data = made_up.write_tables(tmp_path / "data", made_up.messy_rows(seed=11))
-    cutoffs = (date(2025, 12, 1), date(2025, 12, 20), date(2025, 12, 31), None)
-    warehouse, builds, plain = replay_both(spark, tmp_path / "warehouse", data, cutoffs)
+    cutoffs = (date(2025, 12, 1), date(2025, 12, 20), date(2025, 12, 31), date(2026, 1, 1), None)
+    with settings(spark, MANY_FILES):
+        warehouse, builds, plain = replay_both(spark, tmp_path / "warehouse", data, cutoffs)
     for name in STAR_SCHEMA:
         assert_same(statistics.with_build_numbers(builds, name), plain.sql(f"FROM {name}"))
     assert sorted(map(tuple, statistics.write_counts(builds).collect())) == sorted(plain.counts)
@@ -111,16 +119,24 @@ def test_large_tables_merge_like_small_ones_and_can_be_repointed(spark, tmp_path
     assert_same(repair.repoint(warehouse, "fct_order_lines"), moved)
     assert_same(warehouse.read("fct_order_lines").drop(*merge.STAMPS), plain.sql("FROM fresh"))
     assert repair.repoint(warehouse, "fct_order_lines").isEmpty()
+    unresolved = plain.rows("SELECT count(*) FROM fresh WHERE 'UNKNOWN~0' IN (customer_key, product_key)")
+    assert [(warehouse.noted("fct_order_lines", "rows_unresolved"),)] == unresolved
 
 
 @pytest.mark.parametrize(
     "job, fact, shown, pinned",
     [
+        (
+            queries.repoint_backdated_facts,
+            "fct_order_lines",
+            ["n.order_date"],
+            ["customer_key", "product_key", "cost_amount"],
+        ),
         (queries.repoint_backdated_orders, "fct_orders", ["n.order_date"], ["customer_key"]),
         (queries.repoint_backdated_stock, "fct_inventory_snapshot", [], ["product_key", "on_hand_value_at_cost"]),
     ],
 )
-def test_orders_and_stock_are_repointed_to_what_a_fresh_build_gives(spark, sample, job, fact, shown, pinned):
+def test_facts_are_repointed_to_what_a_fresh_build_gives(spark, sample, job, fact, shown, pinned):
     plain, key = PlainWarehouse(sample), ", ".join(KEYS[fact])
     for cutoff in CUTOFFS:
         plain.build(cutoff)
@@ -157,18 +173,18 @@ def test_business_changes_are_seen_where_there_are_some(replayed):
 
 
 def test_stopped_build_shows_whole_tables_and_resumes(spark, tmp_path, messy):
-    raw, plain = RawTables.in_folder(spark, messy), PlainWarehouse(messy)
+    plain = PlainWarehouse(messy)
     plain.build(WEEKLY_CUTOFFS[-1])
     plain.build()
     behind = ("fct_order_lines", "fct_inventory_snapshot")
-    at_the_stop = {name: f"{name}_{1 if name in behind else 2}" for name in STAR_SCHEMA}
-    expected = [("stopped", *control_totals(plain, table, name)) for name, table in at_the_stop.items()]
-    expected += [("resumed", *control_totals(plain, name, name)) for name in STAR_SCHEMA]
+    expected = [("stopped", *plain.control_totals(name, 1 if name in behind else 2)) for name in STAR_SCHEMA]
+    expected += [("resumed", *plain.control_totals(name, 2)) for name in STAR_SCHEMA]
 
-    found = drills.restart_build(spark, str(tmp_path), raw.loaded_before(WEEKLY_CUTOFFS[-1]), raw)
+    found = queries.warehouse_build_restart(spark, messy, warehouse_dir=str(tmp_path))
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
     warehouse = Warehouse(spark, str(tmp_path))
-    assert warehouse.table("fct_order_lines").unreferenced_files()
+    assert len(list((tmp_path / "fct_order_lines/data").iterdir())) == 3
+    assert len(list((tmp_path / "fct_inventory_snapshot/data").iterdir())) == 2
     assert warehouse.table("fct_orders").latest().number == 2
 
 
@@ -188,6 +204,7 @@ def test_backfill_goes_on_after_its_last_finished_day(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "w"))
     assert list(map(tuple, backfill.backfill_inventory(warehouse, raw).collect())) == expected
     assert warehouse.table("fct_inventory_snapshot").latest().number == len(expected)
+    assert list(map(tuple, queries.backfill_daily_merges(spark, data).collect())) == expected
 
 
 def test_added_column_is_filled_only_in_written_rows(spark, messy):
@@ -207,6 +224,14 @@ def test_build_refuses_raw_tables_that_are_behind_the_warehouse(spark, tmp_path,
     assert warehouse.table("dim_product").latest().number == 1
 
 
+def test_load_that_straddles_a_build_is_merged_by_the_next(spark, tmp_path, messy):
+    raw, warehouse = RawTables.in_folder(spark, messy), Warehouse(spark, str(tmp_path))
+    earlier = raw.loaded_before(WEEKLY_CUTOFFS[-1])
+    for state in (RawTables(spark, lambda feed: (earlier if feed == ORDER_HEADERS else raw)[feed]), raw):
+        run_build(warehouse, state, ["fct_order_lines"])
+    assert_same(warehouse.read("fct_order_lines").drop(*merge.STAMPS), PlainSql(messy).result("fct_order_lines"))
+
+
 def test_no_fact_is_published_ahead_of_a_dimension(spark, tmp_path, messy, monkeypatch):
     def fail(counts):
         raise OSError("made-up crash")
@@ -227,8 +252,8 @@ def test_calendar_grows_when_its_end_moves(spark, tmp_path, empty):
     assert (notes["rows_inserted"], notes["rows_updated"], notes["row_count"]) == (10, 0, 4028)
 
 
-def test_published_history_replaces_changed_customers(spark, tmp_path, messy):
-    plain, table = PlainSql(messy), Table(spark, str(tmp_path / "history"))
+def test_history_changes_are_read_from_the_stored_history(spark, messy):
+    plain = PlainSql(messy)
     plain.keep("customer_versions", "new")
     plain.see_rows_before(WEEKLY_CUTOFFS[0])
     plain.keep("customer_versions", "old")
@@ -241,17 +266,12 @@ def test_published_history_replaces_changed_customers(spark, tmp_path, messy):
     )
     assert_same(queries.customer_history_changes(spark, messy), expected)
 
-    for state in ("new", "old"):
-        plain.db.execute(f"COPY {state} TO '{tmp_path}/{state}.parquet'")
-        repair.publish_history(table, CUSTOMER, spark.read.parquet(f"{tmp_path}/{state}.parquet"))
-        assert_same(table.read(), plain.sql(f"FROM {state}"))
-
 
 @pytest.mark.parametrize("data", ["messy", "empty"], indirect=True)
 def test_first_build_stores_tables_and_offers_views(spark, data):
     plain = PlainWarehouse(data)
     plain.build()
     found = tuples(queries.warehouse_build(spark, data).toArrow())
-    assert sorted(found, key=str) == sorted((control_totals(plain, name, name) for name in STAR_SCHEMA), key=str)
+    assert sorted(found, key=str) == sorted((plain.control_totals(name, 1) for name in STAR_SCHEMA), key=str)
     for view in ("stg_customers", "orders_current", "rpt_inventory_position"):
         assert_same(spark.sql(f"SELECT * FROM {view}"), plain.result(view))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import csv
-import io
 import uuid
 from decimal import Decimal
 from pathlib import Path
@@ -12,13 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import cli, crosscheck
-from tallyhouse.feeds import FEEDS, FILE_NAME, LINEAGE, Feed
+from tallyhouse.feeds import FEEDS
 from tallyhouse.plans import queries
 from tallyhouse.plans.daily import Site
-from tallyhouse.plans.views import FURTHER_VIEWS, create_views
+from tallyhouse.plans.views import VIEWS
 from tallyhouse.plans.warehouse import STAR_SCHEMA
 from tests import made_up
-from tests.support import PlainSql, PlainWarehouse, assert_same, tuples
+from tests.support import PlainWarehouse, assert_same, tuples
 
 FIRST_DAY = {
     "customers": [
@@ -137,19 +136,23 @@ def test_repeated_delivery_loads_and_writes_nothing(spark, shop):
 
 def test_own_expectations_pass_or_fail(shop, tmp_path):
     checks = [
-        "check_name,expected,statement",
-        "net sales,111.00,SELECT sum(net_sales_amount) FROM rpt_daily_sales",
-        "promotion,\"K1~1:Bronze,K1~2:Gold\",SELECT tier_trail FROM customer_change_trail WHERE customer_id = 'K1'",
-        "orders,5,SELECT count(*) FROM fct_orders",
-        "absent order,PAID,SELECT order_status FROM fct_orders WHERE order_id = 'Z'",
+        "requirement,check_name,expected,statement",
+        "Sales,net,111.00,SELECT sum(net_sales_amount) FROM rpt_daily_sales;",
+        "Tiers,up,\"K1~1:Bronze,K1~2:Gold\",SELECT tier_trail FROM customer_change_trail WHERE customer_id = 'K1'",
+        "Sales,orders,5,SELECT count(*) FROM fct_orders",
+        "Sales,absent order,PAID,SELECT order_status FROM fct_orders WHERE order_id = 'Z'",
+        "Slips,many values,A,SELECT order_id FROM fct_orders",
+        "Slips,no query,1,DROP VIEW fct_orders",
     ]
     (tmp_path / "checks.csv").write_text("\n".join(checks))
     assert cli.main(["expect", shop.site, str(tmp_path / "checks.csv"), "--output", str(tmp_path / "out")]) == 1
     assert set(tuples(pq.read_table(tmp_path / "out"))) == {
-        ("net sales", "111.00", "111.00", "PASS"),
-        ("promotion", "K1~1:Bronze,K1~2:Gold", "K1~1:Bronze,K1~2:Gold", "PASS"),
-        ("orders", "5", "4", "FAIL"),
-        ("absent order", "PAID", None, "FAIL"),
+        ("Sales", "net", "111.00", "111.00", "PASS"),
+        ("Tiers", "up", "K1~1:Bronze,K1~2:Gold", "K1~1:Bronze,K1~2:Gold", "PASS"),
+        ("Sales", "orders", "5", "4", "FAIL"),
+        ("Sales", "absent order", "PAID", None, "FAIL"),
+        ("Slips", "many values", "A", None, "FAIL"),
+        ("Slips", "no query", "1", None, "FAIL"),
     }
 
 
@@ -161,9 +164,17 @@ def test_upkeep_commands(shop):
     assert shop.run("repoint", shop.site, "fct_orders") == shop.run("drift", str(shop.folder / "2026-03-03")) == []
 
 
-def test_every_further_view_opens_on_stored_tables(spark, shop):
-    create_views(Site(spark, shop.site).models(), FURTHER_VIEWS)
-    assert all(spark.table(name).columns for name in FURTHER_VIEWS)
+def test_compaction_and_extracts_from_the_command_line(shop, tmp_path):
+    lines = shop.sql("SELECT * FROM fct_order_lines")
+    assert cli.main(["compact", shop.site]) == cli.main(["extracts", shop.site, str(tmp_path), "--mask", "?"]) == 0
+    assert shop.sql("SELECT * FROM fct_order_lines") == lines
+    (loom,) = tmp_path.glob("brand-loom-*/data")
+    assert set(tuples(pq.read_table(loom, columns=["order_line_id", "email"]))) == {("A2", "?"), ("B1", "?")}
+
+
+def test_every_view_opens_on_stored_tables(spark, shop):
+    reader = Site(spark, shop.site).reader()
+    assert all(reader.sql(f"SELECT * FROM {name}").columns for name in VIEWS)
 
 
 def test_row_without_a_key_fails_the_run_but_withholds_no_table(spark, tmp_path):
@@ -189,6 +200,11 @@ def test_existing_raw_tables_can_be_backfilled_streamed_and_queried(spark, tmp_p
     assert shop.run("stream", shop.site, "daily-sales") == [day[:7]]
 
 
+@pytest.mark.parametrize("job", ["build_verdicts", "warehouse_build"])
+def test_job_exits_with_one_after_a_failed_build(spark, messy, empty, job):
+    assert [cli.main(["job", job, data]) for data in (messy, empty)] == [1, 0]
+
+
 def test_site_that_was_never_built_says_so(spark, tmp_path, caplog):
     assert cli.main(["sql", str(tmp_path), "SELECT * FROM fct_orders"]) == 2
     assert "no table has been published" in caplog.text
@@ -203,29 +219,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(cli.jobs())
 
 
-def rows_to_load(plain: PlainSql, feed: Feed) -> list[dict]:
-    """The raw rows in a feed's new uploads, with each file read whole."""
-    files = plain.rows(
-        f"""SELECT '{feed.entity}/' || file_name || '.gz' AS path, string_agg(line_text, chr(10) ORDER BY line_number)
-        FROM delivery_lines
-        WHERE file_name LIKE '{feed.entity}_%.csv' AND path NOT IN (SELECT {FILE_NAME} FROM {feed.raw_table})
-        GROUP BY file_name, uploaded_at QUALIFY uploaded_at = min(uploaded_at) OVER (PARTITION BY file_name)"""
-    )
-    rows = []
-    for path, text in files:
-        header, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
-        for number, record in enumerate(records, 1):
-            lineage = zip(LINEAGE, (path, number, made_up.at("2100-01-01")))
-            rows.append(dict([*zip(map(str.lower, header), record), *lineage]))
-    return rows
-
-
 @pytest.mark.parametrize("data, runs", [("messy", 2), ("sample", 1)], indirect=["data"])
 def test_daily_run_equals_a_plain_second_build(spark, tmp_path, data, runs):
     plain = PlainWarehouse(data)
     plain.build()
-    for feed in FEEDS:
-        plain.db.from_arrow(made_up.raw_table(feed, rows_to_load(plain, feed))).insert_into(f"all_{feed.entity}")
+    plain.load_uploads()
     plain.build()
     expected = plain.sql(crosscheck.statement("sales_daily_summary", stored=STAR_SCHEMA))
     for _ in range(runs):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import random
+import zlib
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -17,10 +18,10 @@ from tallyhouse.plans.daily import Site
 from tallyhouse.sources import queries
 from tallyhouse.sources.drift import header_drift
 from tallyhouse.sources.landing import read_delivery
-from tallyhouse.sources.loading import LoadAborted
+from tallyhouse.sources.loading import LoadAborted, RawZone
 from tallyhouse.streaming.arrivals import load_arrivals
 from tests import made_up
-from tests.support import PlainSql, records, settings
+from tests.support import MANY_FILES, PlainSql, records, settings
 
 NOON = "2026-01-06T12:00:00"
 
@@ -65,6 +66,46 @@ def test_any_file_name_stays_inside_its_folder_and_survives_the_load(site, tmp_p
     assert not any(load.files for load in site.raw.load(site.landing).values())
 
 
+def test_long_names_land_and_load_in_any_script(site, tmp_path):
+    names = [f"customers_{tag}.csv" for tag in ("выгрузка" * 3, "выгрузка" * 15, "x" * 224, "_." * 200)]
+    land(site, *((name, NOON, "customer_id\nC1") for name in names))
+    load_arrivals(site.landing, site.raw, str(tmp_path / "checkpoint")).awaitTermination()
+    assert loaded(site, CUSTOMERS, FILE_NAME) == sorted((f"customers/{name}.gz",) for name in names)
+    assert {row["outcome"] for row in land(site, *((name, NOON, "again") for name in names))} == {"skipped"}
+    assert not any(load.files for load in site.raw.load(site.landing).values())
+
+
+def test_one_upload_is_compressed_by_many_tasks(spark, site, tmp_path):
+    ids = [f"C{number}" for number in range(4000)]
+    text = "\n".join(["customer_id", *ids])
+    with settings(spark, MANY_FILES):
+        land(site, ("customers_a.csv", NOON, text))
+    content = (tmp_path / "site/landing/customers/customers_a.csv.gz").read_bytes()
+    assert gzip.decompress(content).decode() == text + "\n"
+    assert len(zlib.decompressobj(wbits=31).decompress(content)) < len(text) / 2
+    site.raw.load(site.landing)
+    assert loaded(site, CUSTOMERS, "customer_id") == [(each,) for each in ids]
+
+
+def test_quote_inside_a_bare_field_is_text(site):
+    land(site, ("products_a.csv", NOON, 'product_id,product_name\nP1,12" pan\nP2,pan 12"\nP3,"\n"\nP4,'))
+    site.raw.load(site.landing)
+    assert loaded(site, PRODUCTS, "product_name") == [('12" pan',), ('pan 12"',), ("\n",), ("",)]
+
+
+def test_load_that_stops_between_writing_and_publishing_leaves_nothing_visible(spark, site):
+    def stop(load):
+        assert load.rows.count() == 2
+        raise OSError("made-up crash")
+
+    land(site, ("order_lines_a.csv", NOON, "line_id\nL1\nL2"))
+    with pytest.raises(OSError, match="made-up crash"):
+        RawZone(spark, site.raw.path, before_publish=stop).load(site.landing)
+    assert loaded(site, ORDER_LINES, "line_id") == [] and site.raw.table(ORDER_LINES).unreferenced_files()
+    site.raw.load(site.landing)
+    assert loaded(site, ORDER_LINES, "line_id") == [("L1",), ("L2",)]
+
+
 def test_random_records_survive_the_trip_through_csv(spark, site):
     chance = random.Random(4)
     uploads, expected = [], []
@@ -82,8 +123,8 @@ def test_random_records_survive_the_trip_through_csv(spark, site):
         uploads.append((f"products_{file}.csv", NOON, chance.choice(["\n", "\r\n"]).join(lines)))
 
     land(site, *uploads)
-    # Several files to a task, and batches that end in the middle of a record.
-    with settings(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+    # Several files to a task, and the lines of a record in different tasks.
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         site.raw.load(site.landing)
     assert loaded(site, PRODUCTS, *PRODUCTS.source_columns, ROW_NUMBER) == expected
 
@@ -95,13 +136,14 @@ def test_long_fields_and_byte_order_marks(site):
     assert loaded(site, PRODUCTS, "product_id", "product_name") == [("P1", name)]
 
 
-@pytest.mark.parametrize("damage", ["cut off", "open quote", "not gzip"])
+@pytest.mark.parametrize("damage", ["cut off", "open quote", "text after a quote", "not gzip"])
 def test_damaged_file_aborts_the_load_until_it_is_withdrawn(site, tmp_path, damage):
     land(site, ("order_lines_good.csv", NOON, "line_id\nL1\nL2"))
     whole = gzip.compress("\n".join(["line_id", *(f"L{number}" for number in range(5000))]).encode())
     content = {
         "cut off": whole[: len(whole) // 2],
         "open quote": gzip.compress(b'line_id\n"L3\nL4'),
+        "text after a quote": gzip.compress(b'line_id\n"L3"x\nL4"'),
         "not gzip": b"line_id\nL3",
     }
     damaged = tmp_path / "site/landing/order_lines/order_lines_bad.csv.gz"
@@ -152,8 +194,8 @@ def test_delivery_folder_lands_in_order_even_when_split(spark, site, tmp_path):
     (tmp_path / "in/customers_a b.csv").write_text(text)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         site.landing.land(read_delivery(spark, str(tmp_path / "in")))
-    (path,) = site.landing.files().values()
-    assert list(site.landing.files()) == ["customers/customers_a b.csv.gz"]
+    ((path, landed_path),) = site.landing.files().collect()
+    assert landed_path == "customers/customers_a b.csv.gz"
     assert gzip.decompress(Path(path.removeprefix("file:")).read_bytes()).decode() == text
 
 

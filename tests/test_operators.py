@@ -62,7 +62,7 @@ def test_history_opens_versions_on_change_only(spark):
 def test_late_snapshot_splits_a_version_without_the_older_snapshots(spark):
     early, late = {1: {"a": "Gold", "b": "Gold"}, 2: {"a": "Gold"}, 5: {"a": "Gold"}}, {4: {"a": "Silver"}}
     history = CUSTOMER.history(snapshots(spark, early))
-    advanced = CUSTOMER.advanced_history(history, snapshots(spark, {5: early[5], **late}), date(2025, 12, 4))
+    advanced = CUSTOMER.advanced_history(history, snapshots(spark, {5: early[5], **late}))
     assert outline(advanced) == {
         "a~1": ("Gold", 1, False, False),
         "a~2": ("Silver", 4, False, False),
@@ -91,7 +91,7 @@ def test_as_of_join_takes_the_highest_version_that_fits(spark):
 
 
 @pytest.mark.parametrize("shape", ["chain", "shuffled chain", "random"])
-def test_components_match_a_flood_fill(spark, shape):
+def test_components_match_a_flood_fill(spark, tmp_path, shape):
     chance = random.Random(2)
     nodes = [f"n{number:03}" for number in range(120)]
     if shape != "chain":
@@ -105,7 +105,7 @@ def test_components_match_a_flood_fill(spark, shape):
 
     links = local_frame(spark, [(max(pair), min(pair)) for pair in pairs], "node string, parent string")
     expected = [(node, root) for node, root in smallest.items() if node != root]
-    assert sorted(map(tuple, smallest_connected(links).collect())) == sorted(expected)
+    assert sorted(map(tuple, smallest_connected(links, str(tmp_path)).collect())) == sorted(expected)
 
 
 def test_arrival_numbers_do_not_depend_on_the_piece_size(spark, messy):
@@ -113,11 +113,11 @@ def test_arrival_numbers_do_not_depend_on_the_piece_size(spark, messy):
     assert_same(repeated_orders(raw, rows_per_piece=2), PlainSql(messy).result("dq_trace_to_source"))
 
 
-@pytest.mark.parametrize("listed, passing", [(0, 0), (3, 3), (500, 1000)])
-def test_date_filter_passes_at_least_the_listed_dates(spark, listed, passing):
+@pytest.mark.parametrize("listed", [0, 3, 500])
+def test_date_filter_passes_exactly_the_listed_dates(spark, listed):
     days = spark.range(1000).selectExpr("id", "date_add(DATE '0001-01-01', int(id) * 900) AS day")
     passed = days.where(on_dates_of(days.where(f"id < {listed}"), "day"))
-    assert sorted(row.id for row in passed.select("id").collect()) == list(range(passing))
+    assert sorted(row.id for row in passed.select("id").collect()) == list(range(listed))
 
 
 def test_work_ahead_stops_at_the_first_failure(spark):

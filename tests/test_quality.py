@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections import Counter
+from collections.abc import Iterator
 from datetime import date, timedelta
 
 import pytest
@@ -19,6 +21,51 @@ from tallyhouse.sources.table import Table
 from tests import made_up
 from tests.support import PlainSql, assert_same, records
 
+# Every table test by model and severity. A bare column must not be null, "!" adds that it is unique, ">" names the
+# model it refers to, "=" lists its accepted values, and ":" names any other kind.
+SPELLED_OUT = """
+stg_customers error customer_id delivery_date
+stg_customers warn email is_active created_at updated_at loyalty_tier=Bronze,Silver,Gold
+stg_products error product_id delivery_date
+stg_products warn list_price unit_cost is_active updated_at
+stg_order_headers error order_id delivery_date
+stg_order_headers warn customer_id total_amount ordered_at updated_at order_status=PAID,CANCELLED currency_code=USD
+stg_order_lines error order_line_id delivery_date
+stg_order_lines warn order_id product_id quantity unit_price line_total_amount updated_at
+stg_inventory error snapshot_date location_id product_id delivery_date
+stg_inventory warn on_hand_qty reserved_qty available_qty
+orders_current error order_id!
+orders_current warn customer_id>customers_history
+order_lines_current error order_line_id!
+order_lines_current warn order_id>orders_current product_id>products_history
+inventory_snapshots error inventory_snapshot_id!
+inventory_snapshots warn product_id>products_history
+customers_history error customer_version_id! customer_id valid_from
+customers_history error customer_id:has_one_current_version valid_from:valid_period
+products_history error product_version_id! product_id valid_from
+products_history error product_id:has_one_current_version valid_from:valid_period
+dim_customer error customer_key! customer_id
+dim_product error product_key! product_id
+dim_location error location_id!
+dim_date error date_day!
+fct_orders error order_id! customer_key order_date>dim_date customer_key>dim_customer
+fct_order_lines error order_line_id! customer_key product_key
+fct_order_lines error order_date>dim_date customer_key>dim_customer product_key>dim_product
+fct_order_lines warn order_id>fct_orders
+fct_inventory_snapshot error inventory_snapshot_id! snapshot_date location_id product_key
+fct_inventory_snapshot error snapshot_date>dim_date location_id>dim_location product_key>dim_product
+"""
+
+
+def spelled_out_tests() -> Iterator[TableTest]:
+    for model, severity, *entries in map(str.split, SPELLED_OUT.strip().splitlines()):
+        for column, sign, detail in (re.fullmatch(r"(\w+)(\W?)(.*)", entry).groups() for entry in entries):
+            if sign == "!":
+                yield TableTest("unique", model, column, severity)
+            kind = {">": "relationships", "=": "accepted_values", ":": detail}.get(sign, "not_null")
+            accepted, parent = tuple(detail.split(",")) if sign == "=" else (), detail if sign == ">" else None
+            yield TableTest(kind, model, column, severity, accepted, parent)
+
 
 def failures_of(test: TableTest) -> str:
     model, column = test.model, test.column
@@ -40,7 +87,7 @@ def expected_results(data: str) -> list[tuple]:
     for model in SOURCES:
         plain.keep(model)
     results = []
-    for test in ALL_TESTS:
+    for test in spelled_out_tests():
         rows, failures = (plain.sql(statement).num_rows for statement in (f"FROM {test.model}", failures_of(test)))
         status = test.severity if failures else "pass"
         results.append((test.model, test.column, test.kind, test.parent, test.severity, rows, failures, status))
@@ -48,7 +95,7 @@ def expected_results(data: str) -> list[tuple]:
 
 
 def test_catalogue_of_table_tests():
-    assert len(set(ALL_TESTS)) == 89
+    assert len(ALL_TESTS) == 89 and set(ALL_TESTS) == set(spelled_out_tests())
     assert Counter(test.kind for test in ALL_TESTS) == {
         "not_null": 57,
         "relationships": 13,
@@ -75,7 +122,7 @@ def test_tests_run_together_equal_tests_run_one_by_one(spark, data):
     ],
 )
 def test_groups_of_tests(spark, messy, job, tests):
-    expected = [(*row[:2], *row[6:]) for test, row in zip(ALL_TESTS, expected_results(messy)) if test in tests]
+    expected = [(*row[:2], *row[6:]) for test, row in zip(spelled_out_tests(), expected_results(messy)) if test in tests]
     found = job(spark, messy).select("model", "column_name", "failures", "status").collect()
     assert sorted(map(tuple, found)) == sorted(expected)
 
@@ -170,7 +217,7 @@ def test_alerts_fire_on_jumps_but_not_on_weekends(spark, tmp_path):
         headers = [header | {"status": status} for status in statuses]
         rows += made_up.delivery(ORDER_HEADERS, str(day), made_up.at("2026-01-01"), headers)
     data = made_up.write_tables(tmp_path, {ORDER_HEADERS: rows})
-    alerts = records(monitoring.jump_alerts(Models.in_folder(spark, data)))
+    alerts = records(queries.dq_jump_alerts(spark, data))
     assert [(row["delivery_date"].day, row["metric"], row["direction"]) for row in alerts] == [
         (11, "control_total", "up"),
         (11, "row_count", "up"),

@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.feeds import LOADED_AT
-from tallyhouse.operators import merge
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.history import CustomerHistory, ProductHistory
 from tallyhouse.streaming.inventory import InventoryTotals
@@ -85,7 +84,6 @@ def test_stream_equals_the_batch_result_after_every_restart(spark, tmp_path, nam
     [("daily_sales_totals", "totals"), ("customers_history", "history"), ("inventory_totals", "totals")],
 )
 def test_crash_between_a_jobs_tables_is_made_good(spark, tmp_path, monkeypatch, name, last_table):
-    monkeypatch.setattr(merge, "FOLDED_BYTES", 0)
     rows, feeder = made_up.messy_rows(seed=6), Feeder(spark, tmp_path, name)
     for feed in feeder.feeds:
         feeder.send(feed, rows[feed][::2])

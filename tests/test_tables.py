@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import merge
 from tallyhouse.operators.merge import STAMPS, differs, replace_groups, upsert
 from tallyhouse.session import local_frame, shared_folder
 from tallyhouse.sources.table import Table
@@ -20,12 +19,6 @@ def table(spark, tmp_path):
     return Table(spark, str(tmp_path / "table"))
 
 
-@pytest.fixture(params=["small", "large"])
-def any_size(request, monkeypatch):
-    if request.param == "large":
-        monkeypatch.setattr(merge, "FOLDED_BYTES", 0)
-
-
 def contents(table):
     return sorted(map(tuple, table.read().drop(*STAMPS).collect()))
 
@@ -35,7 +28,7 @@ def test_reader_keeps_its_version(spark, table):
     earlier = table.read()
     table.overwrite(spark.range(5))
     assert (earlier.count(), table.read().count(), table.read(table.version(1)).count()) == (3, 5, 3)
-    assert set(table.unreferenced_files(versions_kept=1)) == set(table.version(1).files)
+    assert set(table.unreferenced_files()) == set(table.version(1).files)
 
 
 def test_failed_write_publishes_nothing(spark, table):
@@ -67,7 +60,7 @@ def test_missing_table_says_so(table):
         table.read()
 
 
-def test_upsert_keeps_the_first_stamp_and_unchanged_rows(spark, table, any_size):
+def test_upsert_keeps_the_first_stamp_and_unchanged_rows(spark, table):
     upsert(table, local_frame(spark, [(1, "a"), (2, None), (3, "c"), (4, "d")], "id int, v string"), ["id"])
     rows = local_frame(spark, [(1, "a"), (2, None), (3, None), (5, "e")], "id int, v string")
     notes = upsert(table, rows, ["id"], differs(["v"])).notes
@@ -79,20 +72,19 @@ def test_upsert_keeps_the_first_stamp_and_unchanged_rows(spark, table, any_size)
     assert stored == {1: (first, first), 2: (first, first), 3: (first, second), 4: (first, first), 5: (second, second)}
 
 
-def test_upsert_adds_columns_and_keeps_dropped_ones(spark, table, any_size):
+def test_upsert_adds_columns_and_keeps_dropped_ones(spark, table):
     upsert(table, local_frame(spark, [(1, "a"), (2, "b")], "id int, old_only string"), ["id"])
     upsert(table, local_frame(spark, [(2, 20), (3, 30)], "id int, added int"), ["id"], differs(["added"]))
     assert contents(table) == [(1, "a", None), (2, "b", 20), (3, None, 30)]
 
 
-def test_upsert_of_nothing(spark, table, any_size):
+def test_upsert_of_nothing(spark, table):
     nothing = spark.range(5).where("id < 0")
     for rows, count in ((nothing, 0), (nothing, 0), (spark.range(2), 2), (nothing, 2)):
         assert upsert(table, rows, ["id"], cluster_by=F.col("id")).notes["row_count"] == count == table.read().count()
 
 
-def test_large_table_rewrites_only_the_files_it_must(spark, table, monkeypatch):
-    monkeypatch.setattr(merge, "FOLDED_BYTES", 0)
+def test_merge_rewrites_only_the_files_it_must(spark, table):
     first = upsert(table, spark.range(0, 400, numPartitions=4).selectExpr("id", "0 AS v"), ["id"])
     rows = local_frame(spark, [(5, 1), (150, 0), (1000, 1)], "id bigint, v int")
     second = upsert(table, rows, ["id"], differs(["v"]))
@@ -100,14 +92,14 @@ def test_large_table_rewrites_only_the_files_it_must(spark, table, monkeypatch):
     assert contents(table) == [(number, int(number in (5, 1000))) for number in (*range(400), 1000)]
 
 
-def test_replace_groups(spark, table, any_size):
+def test_replace_groups(spark, table):
     table.overwrite(local_frame(spark, [("a", 1), ("a", 2), ("b", 3), ("c", 4)], "g string, v int").repartition(3))
     groups = local_frame(spark, [("a",), ("c",), ("d",)], "g string")
     replace_groups(table, groups, local_frame(spark, [("a", 9), ("d", 5)], "g string, v int"))
     assert contents(table) == [("a", 9), ("b", 3), ("d", 5)]
 
 
-def test_merge_leaves_no_scratch_files_in_the_shared_folder(spark, table, any_size):
+def test_merge_leaves_no_scratch_files_in_the_shared_folder(spark, table):
     for _ in range(2):
         upsert(table, spark.range(3), ["id"])
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
