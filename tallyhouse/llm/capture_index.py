@@ -19,8 +19,8 @@ from pyspark.sql.types import DataType
 
 from tallyhouse.llm import tasks, warc
 from tallyhouse.llm.ranking import ranked
-from tallyhouse.session import local_frame, materialize
-from tallyhouse.sources.files import ScratchFolder
+from tallyhouse.llm.steps import Steps
+from tallyhouse.session import local_frame
 
 _URL = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*)://(?:[^/?#@]*@)?(?P<host>[^/?#]*)(?P<path>[^?#]*)\??(?P<query>[^#]*)")
 _DEFAULT_PORTS = {"http": ":80", "https": ":443"}
@@ -35,12 +35,12 @@ def capture_histories(spark: SparkSession, folder: str, range_rows: int = 1 << 1
     from 1 among the captures of its ``url_key``. A task merges up to about ``range_rows`` lines at a time. As in
     any range partitioning, every task is sent one key per range.
     """
-    with ScratchFolder(spark) as scratch:
-        runs = warc.map_archives(spark, folder, _sorted_run, "run string, page long, lines array<string>")
-        runs = materialize(runs, scratch.path)
-        splitters = _splitters(runs, range_rows, scratch.path)
+    n_records = warc.read_manifest(spark, folder).agg(F.sum("n_records")).first()[0] or 0
+    with Steps(spark, n_records) as steps:
+        runs = steps.store(warc.map_archives(spark, folder, _sorted_run, "run string, page long, lines array<string>"))
+        splitters = _splitters(runs, range_rows, steps)
         ranges = _cut(runs, splitters).repartition(len(splitters) + 1, "range").groupBy("range")
-        merged = materialize(ranges.applyInArrow(_merge_range, "range long, place long, number long, line string"))
+        merged = steps.result(ranges.applyInArrow(_merge_range, "range long, place long, number long, line string"))
 
     parts = merged.withColumn("parts", F.split("line", " ")).withColumn("url_key", F.col("parts")[0])
     fields = enumerate(DataType.fromDDL(warc.RECORD_COLUMNS), 3)
@@ -103,12 +103,12 @@ def _sorted_run(records: Iterator[warc.Record]) -> tasks.Batches:
             yield pa.record_batch({"run": [file], "page": [page], "lines": [lines]})
 
 
-def _splitters(runs: DataFrame, range_rows: int, folder: str) -> list[str]:
+def _splitters(runs: DataFrame, range_rows: int, steps: Steps) -> list[str]:
     """The keys between the ranges, of which there is at least one per core, from a sample that is sorted by Spark."""
     keys = runs.select(F.explode("lines").alias("line")).select(F.substring_index("line", " ", 3).alias("key"))
-    range_rows = min(range_rows, keys.count() // runs.sparkSession.sparkContext.defaultParallelism + 1)
+    range_rows = min(range_rows, steps.n_rows // runs.sparkSession.sparkContext.defaultParallelism + 1)
     samples = min(_SAMPLES_PER_RANGE, range_rows)
-    sample = ranked(keys.where(F.pmod(F.xxhash64("key"), F.lit(range_rows)) < samples), ["key"], folder)
+    sample = ranked(keys.where(F.pmod(F.xxhash64("key"), F.lit(range_rows)) < samples), ["key"], steps)
     return sorted(row.key for row in sample.where((F.col("rank") + 1) % samples == 0).collect())
 
 

@@ -48,7 +48,7 @@ class VectorIndex:
                 yield batch.append_column("partition", pa.array(router.home(_matrix(batch, len(router.weights)))))
 
         schema = vectors.withColumn("partition", F.lit(None).cast("long")).schema
-        return cls(router, materialize(tasks.map_batches(_once_each(vectors), assign, schema)))
+        return cls(router, materialize(tasks.map_batches(_once_each(vectors), assign, schema), about_rows=total))
 
     def recall_by_probes(self, queries: DataFrame, k: int, sample_size: int = 256) -> np.ndarray:
         """The share of true neighbours that 1, 2, ... probes find, by brute force for ``sample_size`` queries."""
@@ -104,8 +104,8 @@ class VectorIndex:
             return pa.table({"query_id": visitors["vec_id"], "hits": pa.ListArray.from_arrays(offsets, hits)})
 
         schema = queries.withColumn("partition", F.lit(None).cast("array<long>")).schema
-        visits = materialize(tasks.map_batches(queries, route, schema)).withColumn("partition", F.explode("partition"))
-        visitors, members = _tiled(visits, self.rows, tile_rows)
+        visits = materialize(tasks.map_batches(queries, route, schema), about_rows=queries.count() * probes)
+        visitors, members = _tiled(visits.withColumn("partition", F.explode("partition")), self.rows, tile_rows)
         by_tile = visitors.cogroup(members).applyInArrow(
             rerank, "query_id long, hits array<struct<loss: double, vec_id: long>>"
         )

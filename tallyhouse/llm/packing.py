@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import tasks
 from tallyhouse.llm.documents import texts_of
 from tallyhouse.llm.ranking import ranked
+from tallyhouse.llm.steps import Steps
 from tallyhouse.llm.tokenizing import encoder_for
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import materialize
-from tallyhouse.sources.files import ScratchFolder
 
 # A row of the state is a gap (``key`` is its sequence) or a piece (``key`` is its own). ``tie`` orders equal sizes.
 _GAP, _WAITING, _PLACED = range(3)
@@ -87,7 +87,7 @@ def pack(pieces: DataFrame, capacity: int, lane_rows: int = 4096) -> DataFrame:
         "tie",
         "key",
     )
-    with ScratchFolder(spark) as scratch:
+    with Steps(spark, keyed.count()) as steps:
         for step in count():
             gaps, waiting = _sizes(state, capacity)
             if not waiting.any():
@@ -95,10 +95,10 @@ def pack(pieces: DataFrame, capacity: int, lane_rows: int = 4096) -> DataFrame:
             shortest = int(np.flatnonzero(waiting)[0])
             lanes = math.ceil((gaps[shortest:].sum() + waiting.sum()) / lane_rows)
             ration = sequences_needed(gaps, waiting) // lanes if step < _RATIONED_STEPS else lane_rows
-            swept = _match(state.where(F.col("size") >= shortest), capacity, lanes, ration, scratch.path)
+            swept = _match(state.where(F.col("size") >= shortest), capacity, lanes, ration, steps)
             placed.append(swept.where(F.col("kind") == _PLACED).select("key", "sequence_id", "offset"))
             state = swept.where(F.col("kind") != _PLACED).drop("sequence_id", "offset")
-        places = materialize(union_all(placed))
+        places = steps.result(union_all(placed))
 
     row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
     return keyed.join(places, "key").select(row.alias("row")).select("row.*")
@@ -132,14 +132,14 @@ def _sizes(state: DataFrame, capacity: int) -> np.ndarray:
     return counts
 
 
-def _match(state: DataFrame, capacity: int, lanes: int, ration: int, folder: str) -> DataFrame:
+def _match(state: DataFrame, capacity: int, lanes: int, ration: int, steps: Steps) -> DataFrame:
     def sweep(lane: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         # The first lane is never rationed, so every step places pieces.
         return _sweep(rows.sort_by("rank"), capacity, ration if lane[0].as_py() else len(rows))
 
-    in_order = ranked(state, ["kind", F.desc("size"), "tie", "key"], folder)
+    in_order = ranked(state, ["kind", F.desc("size"), "tie", "key"], steps)
     dealt = in_order.withColumn("lane", F.col("rank") % lanes).repartition(lanes, "lane").groupBy("lane")
-    return materialize(dealt.applyInArrow(sweep, ", ".join(f"{name} long" for name in _STATE)), folder)
+    return steps.store(dealt.applyInArrow(sweep, ", ".join(f"{name} long" for name in _STATE)))
 
 
 def _sweep(lane: pa.Table, capacity: int, ration: int) -> pa.Table:

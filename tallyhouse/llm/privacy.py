@@ -25,9 +25,8 @@ from pyspark.sql.types import DataType
 
 from tallyhouse.llm import tasks
 from tallyhouse.llm.documents import TEXT_KEY, keyed_texts, replace_spans, texts_of
+from tallyhouse.llm.steps import Steps
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import materialize
-from tallyhouse.sources.files import ScratchFolder
 
 KINDS = ("email", "ip", "card", "phone", "term")
 REMOVED = "[REMOVED]"
@@ -61,19 +60,18 @@ def find_personal_data(
     """
     schema = DataType.fromDDL(_FINDINGS)
     search = partial(_search, context_terms, to_arrow_schema(schema))
-    with ScratchFolder(docs.sparkSession) as scratch:
+    with Steps(docs.sparkSession, texts_of(docs).count()) as steps:
         findings = tasks.map_slices(keyed_texts(docs), search, schema)
-        findings = findings.groupBy(*findings.columns).agg(F.count("*").alias("copies"))
-        findings = materialize(findings, scratch.path)
+        findings = steps.store(findings.groupBy(*findings.columns).agg(F.count("*").alias("copies")))
         mentions, terms = findings.where("kind <> 'term'"), findings.where("kind = 'term'")
 
         near = terms.select(*TEXT_KEY, "copies", "term", F.explode("entities").alias("entity"))
-        disclosures = _disclosures(texts_of(docs), mentions, near, min_documents, scratch.path)
-        revealing = materialize(disclosures.where(F.col("disclosure") > max_disclosure), scratch.path)
+        disclosures = _disclosures(texts_of(docs), mentions, near, min_documents, steps)
+        revealing = steps.store(disclosures.where(F.col("disclosure") > max_disclosure))
         hidden = terms.join(_replacements(near, revealing), [*TEXT_KEY, "term"])
 
         spans = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind"))).unionByName(hidden)
-        return materialize(spans.select(*TEXT_KEY, "kind", F.inline("places"), "replacement"))
+        return steps.result(spans.select(*TEXT_KEY, "kind", F.inline("places"), "replacement"))
 
 
 def sanitise(docs: DataFrame, **limits: float) -> DataFrame:
@@ -168,17 +166,17 @@ def _stem() -> Column:
     return F.concat(F.substring("term", 1, STEM_CHARS), F.lit("*"))
 
 
-def _disclosures(texts: DataFrame, mentions: DataFrame, near: DataFrame, min_documents: int, folder: str) -> DataFrame:
+def _disclosures(texts: DataFrame, mentions: DataFrame, near: DataFrame, min_documents: int, steps: Steps) -> DataFrame:
     """Per ``pair`` of an entity and a form, which is a term or a stem: how much of the entity the form discloses."""
     forms = near.select(*TEXT_KEY, "copies", "entity", F.explode(F.array("term", _stem())).alias("form")).distinct()
     pairs = forms.groupBy("entity", "form").agg(F.sum("copies").alias("n_both"))
-    pairs = materialize(pairs.where(F.col("n_both") >= min_documents), folder)
+    pairs = steps.store(pairs.where(F.col("n_both") >= min_documents))
 
     counts = tasks.map_batches(texts.select("text"), _document_counts, "form string, n_form long")
     by_form = counts.groupBy("form").agg(F.sum("n_form").alias("n_form"))
     by_entity = mentions.groupBy(F.col("entities")[0].alias("entity")).agg(F.sum("copies").alias("n_entity"))
 
-    information = F.log2(F.lit(float(texts.count())) / F.col("n_entity"))
+    information = F.log2(F.lit(float(steps.n_rows)) / F.col("n_entity"))
     mutual_information = information + F.log2(F.col("n_both") / F.col("n_form"))
     return lookup(lookup(pairs, by_form, "form"), by_entity, "entity").select(
         F.xxhash64("entity", "form").alias("pair"), F.try_divide(mutual_information, information).alias("disclosure")

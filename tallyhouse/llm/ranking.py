@@ -7,16 +7,17 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import local_frame, materialize
+from tallyhouse.llm.steps import Steps
+from tallyhouse.session import local_frame
 
 # monotonically_increasing_id() keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
 
-def ranked(rows: DataFrame, order: list[Column | str], folder: str) -> DataFrame:
-    """``rows`` with ``rank``, their gapless place from 0 in ``order``. The sorted rows are kept under ``folder``."""
+def ranked(rows: DataFrame, order: list[Column | str], steps: Steps) -> DataFrame:
+    """``rows`` with ``rank``, their gapless place from 0 in ``order``."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = materialize(in_order.withColumn("rank", F.monotonically_increasing_id()), folder)
+    stored = steps.store(in_order.withColumn("rank", F.monotonically_increasing_id()))
     stored = stored.withColumn("_range", F.shiftright("rank", _PLACE_BITS))
 
     sizes = sorted(stored.groupBy("_range").count().collect())

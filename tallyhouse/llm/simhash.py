@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import tasks
 from tallyhouse.llm.documents import boxed, texts_of, unboxed
+from tallyhouse.llm.steps import Steps
 from tallyhouse.operators.components import smallest_connected
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import materialize
@@ -72,15 +73,15 @@ def components(marked: DataFrame, max_distance: int, cell_size: int = 1024) -> D
     """``near_duplicates`` for a stored table of ``fingerprints``. ``cell_size`` bounds memory, never the result."""
     if not 0 <= max_distance <= 4:
         raise ValueError("max_distance must be from 0 to 4")
-    with ScratchFolder(marked.sparkSession) as scratch:
-        distinct = materialize(marked.groupBy("bits").agg(F.min("doc_id").alias("node")), scratch.path)
-        cells = _cells(distinct, max_distance, cell_size, scratch.path)
+    with Steps(marked.sparkSession, marked.count()) as steps:
+        distinct = steps.store(marked.groupBy("bits").agg(F.min("doc_id").alias("node")))
+        cells = _cells(distinct, max_distance, cell_size, steps)
         in_order = cells.repartition("cell").sortWithinPartitions("cell", F.bit_count("bits"))
         links = tasks.map_batches(in_order, partial(_links, max_distance), "node long, parent long")
-        roots = distinct.join(smallest_connected(links, scratch.path), "node", "left")
+        roots = distinct.join(smallest_connected(links, steps.path, steps.n_rows), "node", "left")
         roots = roots.select("bits", F.coalesce("parent", "node").alias("component_id"))
         fingerprint = F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint")
-        return materialize(lookup(marked, roots, "bits").select("doc_id", fingerprint, "component_id"))
+        return steps.result(lookup(marked, roots, "bits").select("doc_id", fingerprint, "component_id"))
 
 
 def pivot_table(bits: np.ndarray) -> np.ndarray:
@@ -96,7 +97,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(votes > len(hashes) // 2).tobytes()
 
 
-def _cells(distinct: DataFrame, max_distance: int, cell_size: int, folder: str) -> DataFrame:
+def _cells(distinct: DataFrame, max_distance: int, cell_size: int, steps: Steps) -> DataFrame:
     """Each fingerprint once per ``cell`` that it lies in, where no cell is large and linked ones share a cell.
 
     The members of a crowded cell move to cells around each point within half the distance of them. Two linked ones
@@ -116,9 +117,9 @@ def _cells(distinct: DataFrame, max_distance: int, cell_size: int, folder: str)
     def cell(number: int, choice: tuple[int, ...]) -> Column:
         return F.xxhash64(F.lit(number), *(F.col("groups")[group] for group in choice))
 
-    located = materialize(tasks.map_batches(distinct, coordinates, "bits long, node long, groups array<long>"), folder)
+    located = steps.store(tasks.map_batches(distinct, coordinates, "bits long, node long, groups array<long>"))
     members = located.select("bits", "node", F.explode(F.array(*map(cell, count(), choices))).alias("cell"))
-    crowded = materialize(members.groupBy("cell").count().where(F.col("count") > cell_size).select("cell"), folder)
+    crowded = steps.store(members.groupBy("cell").count().where(F.col("count") > cell_size).select("cell"))
 
     radius = math.ceil(max_distance / 2)
     flips = [sum(1 << bit for bit in bits) for n in range(radius + 1) for bits in combinations(range(64), n)]

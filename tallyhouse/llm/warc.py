@@ -28,6 +28,7 @@ from tallyhouse.sources.files import Folder, ScratchFolder
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_MANIFEST = "file string, n_records long, n_bytes long"
 _GZIP = zlib.MAX_WBITS | 16
 _BLANK_LINE = b"\r\n\r\n"
 
@@ -86,9 +87,14 @@ def write_archives(
         responses = captures.join(revisits.select("page_id", "digest"), ["page_id", "digest"], "left_anti")
         records = responses.unionByName(revisits.withColumn("payload", F.lit(b"")), allowMissingColumns=True)
         write = partial(_write_files, target.path, archive_bytes)
-        manifest = tasks.map_batches(records, write, "file string, n_records long, n_bytes long")
+        manifest = tasks.map_batches(records, write, _MANIFEST)
         manifest.write.parquet(f"{target.path}/manifest")
-    return spark.read.parquet(f"{target.path}/manifest")
+    return read_manifest(spark, folder)
+
+
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each archive's ``file`` name, ``n_records`` and ``n_bytes``."""
+    return spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +114,7 @@ def map_archives(
 ) -> DataFrame:
     """Apply ``work`` to the stream of records of each archive, in about one task per archive."""
     folder = Folder(spark, folder).path
-    files = spark.read.parquet(f"{folder}/manifest").select("file")
+    files = read_manifest(spark, folder).select("file")
 
     def read(batches: tasks.Batches) -> tasks.Batches:
         for batch in batches:
