@@ -130,7 +130,7 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Combine the star schema's small files, and print the expired files that can be deleted."""
+    """Combine the warehouse's small files, and print the expired files that can be deleted."""
     for path in maintain(_site(options).warehouse, options.target_mb << 20, timedelta(days=options.keep_days)):
         print(path)
 

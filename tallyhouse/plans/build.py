@@ -28,6 +28,7 @@ from tallyhouse.plans.warehouse import (
     DIMENSIONS,
     HISTORIES,
     KEYS,
+    NOTHING_WRITTEN,
     SALES_FACTS,
     STAR_SCHEMA,
     STOCK_FACT,
@@ -39,8 +40,6 @@ from tallyhouse.sources.table import Version
 
 log = logging.getLogger(__name__)
 
-_NOTHING_WRITTEN = {"rows_inserted": 0, "rows_updated": 0, "rows_deleted": 0}
-
 
 class Build:
     """One build: the raw tables it sees, and the version in which it leaves each stored table."""
@@ -62,7 +61,11 @@ class Build:
     def backlog(self, source: str, reader: str) -> increments.Backlog:
         """What ``source`` has gained, up to this build, since the table ``reader`` was last merged from it."""
         table, seen = self.warehouse.table(source), self.warehouse.noted(reader, f"{source}_version")
-        return increments.Backlog(table, table.version(seen) if seen else Version.before_first(), self.version(source))
+        now = self.version(source)
+        # A compaction holds the same rows as the version before it, whose files may have been removed since.
+        while seen and seen < now.number and table.version(seen + 1).notes.get("compacted_as") == seen + 1:
+            seen += 1
+        return increments.Backlog(table, table.version(seen) if seen else Version.before_first(), now)
 
     def notes(self, *sources: str) -> dict[str, int | str]:
         """What a table that is merged from ``sources`` has to note: the label, and what ``backlog`` goes by."""
@@ -119,7 +122,7 @@ def _take_loads(build: Build, name: str) -> None:
 
     notes = {"label": build.label, "loaded_until": last}
     if table.latest() and last == mark:
-        table.annotate(table.latest(), **notes, **_NOTHING_WRITTEN)
+        table.annotate(table.latest(), **notes, **NOTHING_WRITTEN)
     elif name in HISTORIES:
         build.warehouse.history(name).take(increments.reopened_snapshots(build.raw, feed, mark), **notes)
     elif feed == INVENTORY:
@@ -156,7 +159,7 @@ def _extend_calendar(build: Build, name: str) -> None:
         days = dimensions.dim_date(warehouse.spark, end=end)
         warehouse.merge(name, days, label=build.label, calendar_end=end.isoformat())
     else:
-        table.annotate(table.latest(), label=build.label, **_NOTHING_WRITTEN)
+        table.annotate(table.latest(), label=build.label, **NOTHING_WRITTEN)
 
 
 def _merge_sales(build: Build, name: str) -> None:

@@ -6,27 +6,34 @@ import math
 from collections.abc import Iterable
 from datetime import timedelta
 
-from pyspark.sql import functions as F
-
 from tallyhouse.models.facts import is_unresolved
 from tallyhouse.parallel import in_parallel
-from tallyhouse.plans.warehouse import FACT_DATES, KEYS, STAR_SCHEMA, Warehouse
+from tallyhouse.plans.warehouse import CURRENT_STATE, FACT_DATES, HISTORIES, KEYS, NOTHING_WRITTEN, Warehouse
 from tallyhouse.sources.files import own_files
 
 TARGET_FILE_BYTES = 128 << 20
 KEPT_FOR = timedelta(days=7)
 
+# How each table's rows are ordered, so that those which change together share files.
+_ORDER = {
+    **KEYS,
+    **{name: (feed.changed_at, *feed.key) for name, feed in CURRENT_STATE.items()},
+    **{name: ("is_current", each.id) for each in HISTORIES.values() for name in (each.history_name, each.table_name)},
+    **{name: (day, *KEYS[name]) for name, day in FACT_DATES.items()},
+}
+
 
 def maintain(
     warehouse: Warehouse,
     target_file_bytes: int = TARGET_FILE_BYTES,
     kept_for: timedelta = KEPT_FOR,
-    tables: Iterable[str] = STAR_SCHEMA,
+    tables: Iterable[str] = tuple(_ORDER),
 ) -> list[str]:
     """Compact the tables, and remove the files that no version of the last ``kept_for`` needs.
 
     Only files that this very process wrote are removed. The other expired ones are returned, for the operator to
-    delete. Like a build, this must be the warehouse's only writer.
+    delete. Like a build, this must be the warehouse's only writer. A build that was stopped still needs the files
+    that it superseded, so resume it within ``kept_for``.
     """
 
     def upkeep(name: str) -> list[str]:
@@ -45,11 +52,10 @@ def _compact(warehouse: Warehouse, name: str, target_file_bytes: int) -> None:
     base = table.current()
     small = {path: size for path, size in base.files.items() if 4 * size < 3 * target_file_bytes}
     n_files = max(math.ceil(sum(small.values()) / target_file_bytes), 1)
-    if n_files >= len(small) or base.notes.get("compacted_through") == base.notes["written_at"]:
+    if n_files >= len(small) or base.notes.get("compacted_as") == base.number:
         return
 
-    order = [F.col(column) for column in (FACT_DATES.get(name), *KEYS[name]) if column]
-    apart = [is_unresolved(name)] if name in FACT_DATES else []
+    order, apart = _ORDER[name], [is_unresolved(name)] if name in FACT_DATES else []
     rows = table.read(base, small).repartitionByRange(n_files, *apart, *order).sortWithinPartitions(*order)
     files = base.files_except(small) | table.write_files(rows)
-    table.publish(base, base.struct, files, compacted_through=base.notes["written_at"])
+    table.publish(base, base.struct, files, compacted_as=base.number + 1, **NOTHING_WRITTEN)

@@ -46,6 +46,9 @@ KEYS = {
 }
 FACT_DATES = {"fct_order_lines": "order_date", "fct_orders": "order_date", "fct_inventory_snapshot": "snapshot_date"}
 
+# The notes of a version that changes no row.
+NOTHING_WRITTEN = {"rows_inserted": 0, "rows_updated": 0, "rows_deleted": 0}
+
 
 class Warehouse:
     """The stored tables in one folder.

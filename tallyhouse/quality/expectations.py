@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import logging
+import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from importlib.resources import files
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.parallel import in_parallel
 from tallyhouse.session import local_frame
+from tallyhouse.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +34,10 @@ class Expectation:
 def read_expectations(spark: SparkSession, path: str | None = None) -> list[Expectation]:
     """The checks in a CSV file with the columns of ``Expectation``, by default ``example_checks.csv`` beside this."""
     if path:
-        content = bytes(spark.read.format("binaryFile").load(path).first().content)
+        folder, name = Folder(spark, posixpath.dirname(path) or "."), posixpath.basename(path)
+        if not folder.holds(name):
+            raise FileNotFoundError(f"there is no file of checks at {path}")
+        content = folder.read(name)
     else:
         content = files(__package__).joinpath("example_checks.csv").read_bytes()
     rows = csv.DictReader(io.StringIO(content.decode("utf-8-sig"), newline=""))

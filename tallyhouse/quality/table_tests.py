@@ -129,6 +129,8 @@ ALL_TESTS = (*STAGING_NOT_NULL, *ACCEPTED_VALUES, *MODEL_KEYS, *RELATIONSHIPS, *
 # The same rows without the counts, which no test looks at.
 _LEANER = {"orders_current": "orders", "order_lines_current": "lines", "inventory_snapshots": "counts"}
 
+_FIGURES = ("row_count", "failures")
+
 
 class _Count(NamedTuple):
     """What a test, known by its position, counts in one model, as SQL: per ``value``, rows tested and rows marked.
@@ -147,8 +149,15 @@ def run(models: Models, tests: Sequence[TableTest] = ALL_TESTS) -> DataFrame:
     outcomes = _judged_values(models, tests).groupBy("test").agg(
         F.sum("tested").alias("row_count"), F.sum("failures").alias("failures")
     )
-    results = _declared(models.spark, tests).join(outcomes, "test", "left").fillna(0, ["row_count", "failures"])
-    return results.withColumn("status", F.when(F.col("failures") > 0, F.col("severity")).otherwise("pass")).drop("test")
+    results = _declared(models.spark, tests).join(outcomes, "test", "left").fillna(0, list(_FIGURES))
+    return _with_status(results.drop("test"))
+
+
+def added_up(*results: DataFrame) -> DataFrame:
+    """The results over all rows from those over some each. That holds only for tests that judge a row by itself."""
+    parts = union_all(results)
+    by_test = parts.groupBy(*parts.drop(*_FIGURES, "status").columns)
+    return _with_status(by_test.agg(*(F.sum(figure).alias(figure) for figure in _FIGURES)))
 
 
 def verdicts(results: DataFrame) -> DataFrame:
@@ -230,6 +239,10 @@ def _broken(history: DataFrame, dimension: VersionedDimension) -> DataFrame:
     )
 
 
+def _with_status(results: DataFrame) -> DataFrame:
+    return results.withColumn("status", F.when(F.col("failures") > 0, F.col("severity")).otherwise("pass"))
+
+
 def _declared(spark: SparkSession, tests: Sequence[TableTest]) -> DataFrame:
     return local_frame(
         spark,

@@ -55,7 +55,7 @@ class BrandExtracts:
         with ScratchFolder(self.spark, self.folder.path) as scratch:
             by_extract = lines.withColumn("extract", extract_name(F.col("brand"))).hint("rebalance", "extract")
             by_extract.write.parquet(scratch.path, partitionBy="extract")
-            written = {name.removeprefix("extract=") for name in scratch.subfolders()}
+            written = {name.removeprefix("extract=") for name in scratch.subfolders("extract=*")}
 
             def replace(extract: str) -> list[str]:
                 table, release = self.table(extract), f"data/{uuid.uuid4().hex}"
@@ -64,10 +64,13 @@ class BrandExtracts:
                 table.publish(table.latest(), lines.schema, own_files.add(table.folder, f"{release}/part-*"))
                 return table.unreferenced_files()
 
-            superseded = in_parallel(self.spark, replace, {UNASSIGNED, *written, *self.folder.subfolders()})
+            superseded = in_parallel(self.spark, replace, {*written, *self._extracts()})
         return own_files.remove_among({path for paths in superseded for path in paths})
 
     def read(self) -> DataFrame:
         """The lines of all extracts."""
-        versions = in_parallel(self.spark, lambda extract: self.table(extract).current(), self.folder.subfolders())
+        versions = in_parallel(self.spark, lambda extract: self.table(extract).current(), self._extracts())
         return self.table(UNASSIGNED).read(files=[path for version in versions for path in version.files])
+
+    def _extracts(self) -> list[str]:
+        return [UNASSIGNED, *self.folder.subfolders("brand-*")]

@@ -36,11 +36,10 @@ class Folder:
                 sizes[name] = status.getLen()
         return sizes
 
-    def subfolders(self) -> list[str]:
-        """The names of the visible folders directly in this one."""
-        entries = self._fs.globStatus(self._to_path(f"{self.path}/*")) or ()
-        names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def subfolders(self, pattern: str) -> list[str]:
+        """The names of the folders directly in this one that match a glob."""
+        entries = self._fs.globStatus(self._to_path(f"{self.path}/{pattern}")) or ()
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._inside(name))

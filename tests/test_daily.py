@@ -208,6 +208,7 @@ def test_job_exits_with_one_after_a_failed_build(spark, messy, empty, job):
 def test_site_that_was_never_built_says_so(spark, tmp_path, caplog):
     assert cli.main(["sql", str(tmp_path), "SELECT * FROM fct_orders"]) == 2
     assert "no table has been published" in caplog.text
+    assert cli.main(["expect", str(tmp_path), str(tmp_path / "absent.csv")]) == 2
 
 
 def test_commands_leave_a_running_session_its_time_zone(spark, shop):

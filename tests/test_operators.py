@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from datetime import date
 from functools import partial
 
 import pytest

@@ -13,7 +13,7 @@ import pytest
 from tallyhouse import crosscheck
 from tallyhouse.feeds import ORDER_HEADERS
 from tallyhouse.models.catalog import SOURCES, Models
-from tallyhouse.quality import issues, monitoring, queries, rejects, table_tests, trend
+from tallyhouse.quality import issues, queries, rejects, table_tests, trend
 from tallyhouse.quality.table_tests import ALL_TESTS, TableTest
 from tallyhouse.session import local_frame
 from tallyhouse.sources.raw import WEEKLY_CUTOFFS, RawTables
@@ -122,7 +122,8 @@ def test_tests_run_together_equal_tests_run_one_by_one(spark, data):
     ],
 )
 def test_groups_of_tests(spark, messy, job, tests):
-    expected = [(*row[:2], *row[6:]) for test, row in zip(spelled_out_tests(), expected_results(messy)) if test in tests]
+    results = zip(spelled_out_tests(), expected_results(messy))
+    expected = [(*row[:2], *row[6:]) for test, row in results if test in tests]
     found = job(spark, messy).select("model", "column_name", "failures", "status").collect()
     assert sorted(map(tuple, found)) == sorted(expected)
 

@@ -109,6 +109,18 @@ def test_compaction_between_builds_changes_no_total(spark, messy):
     assert min(found["before", "fct_orders"][5:]) > 1
 
 
+def test_maintenance_makes_the_next_build_write_no_other_row(spark, tmp_path, messy):
+    raw, warehouse, plain = RawTables.in_folder(spark, messy), Warehouse(spark, str(tmp_path)), PlainWarehouse(messy)
+    with settings(spark, MANY_FILES):
+        first = run_build(warehouse, raw.loaded_before(WEEKLY_CUTOFFS[-1]))
+    maintain(warehouse, kept_for=timedelta(0))
+    builds = [first, run_build(warehouse, raw)]
+    for cutoff in (WEEKLY_CUTOFFS[-1], None):
+        plain.build(cutoff)
+    for name in STAR_SCHEMA:
+        assert_same(statistics.with_build_numbers(builds, name), plain.sql(f"FROM {name}"))
+
+
 def test_maintenance_keeps_rows_recent_files_and_what_other_runs_wrote(spark, tmp_path, messy):
     warehouse, name = Warehouse(spark, str(tmp_path)), "fct_orders"
     with settings(spark, MANY_FILES):
@@ -120,7 +132,8 @@ def test_maintenance_keeps_rows_recent_files_and_what_other_runs_wrote(spark, tm
 
     assert maintain(warehouse, tables=[name]) == [f"file:{foreign}"]
     assert_same(table.read(built), rows)
-    assert maintain(warehouse, kept_for=timedelta(0), tables=[name]) == table.unreferenced_files() == [f"file:{foreign}"]
+    assert maintain(warehouse, kept_for=timedelta(0), tables=[name]) == [f"file:{foreign}"]
+    assert table.unreferenced_files() == [f"file:{foreign}"]
     assert (table.current().number, len(table.current().files)) == (2, 1)
     assert_same(table.read(), rows)
     dates = [row["order_date"] for row in records(table.read()) if row["order_date"]]
