@@ -56,10 +56,10 @@ def map_slices(
     return map_batches(rows, lambda batches: map(work, slices(batches, column)), schema)
 
 
-def slices(batches: Batches, column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows, in non-empty batches with at most ``SLICE_BYTES`` in ``column`` beyond their first value."""
+def slices(batches: Batches, column: str, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows, in non-empty batches with at most ``most_bytes`` in ``column`` beyond their first value."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // SLICE_BYTES
+        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // most_bytes
         for start, end in pairwise([*run_starts(filled), len(batch)]):
             yield batch.slice(start, end - start)
 

@@ -15,8 +15,9 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.tasks import Batches, from_binary, offsets_of, slices, to_binary
 
 _REMEMBERED_BYTES = 64 << 20
-_SLICES_AT_ONCE = 16
-_WORDS_PER_CALL = 512
+_SLICES_AT_ONCE = 4
+# The tokenizer needs some hundred bytes of memory for each byte that it is given.
+_BYTES_PER_CALL = 8192
 _SEPARATOR = "\x00"
 _SPACING_PROBE = " One two,\n\nthree\t4  5 . it 's\r\n"
 
@@ -58,6 +59,7 @@ class TextEncoder:
             whole = (from_binary(self._packed(part.to_pylist()), "<u4") for part in texts)
             for rows, (ids, offsets) in zip(some, self._encode_words(texts) if self._by_word else whole):
                 yield rows, np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        pa.default_memory_pool().release_unused()
 
     def _encode_words(self, texts: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         split = [pc.ascii_split_whitespace(part) for part in texts]
@@ -72,8 +74,9 @@ class TextEncoder:
         found = places.drop_null().to_numpy()
         missing = np.delete(np.arange(len(distinct)), found)
         words = distinct.take(missing)
-        calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
-        new = pa.table({"word": words, "ids": pa.chunked_array(list(map(self._packed_words, calls)), pa.binary())})
+        calls = slices([pa.record_batch({"word": words})], "word", _BYTES_PER_CALL)
+        packed = pa.chunked_array([self._packed_words(call["word"]) for call in calls], pa.binary())
+        new = pa.table({"word": words, "ids": packed})
 
         ids = pa.concat_tables([self._known.filter(places.is_valid()), new])["ids"].combine_chunks()
         # Frequent words are met early, so nothing has to be forgotten to make room for them.
