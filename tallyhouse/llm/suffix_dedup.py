@@ -43,6 +43,7 @@ _ECHO = np.dtype([("owner", "i4"), ("source", "i4")])
 _RESULT = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _STRIDE_BITS = 16
+_COMPARED_AT_ONCE = 1 << 18
 
 
 def remove_repeats(
@@ -131,7 +132,7 @@ class _Block:
         window, reach = self.shape.window, self.shape.reach
         ends = self.offsets[1:]
         is_window = _covered(self.offsets[:-1], np.maximum(ends - window + 1, self.offsets[:-1]), len(self.data))
-        found = [(np.zeros(0, np.int64),) * 4]
+        doc_ids, found = self.rows["doc_id"].to_numpy(), [(np.zeros(0, _CONTEXT), np.zeros(0, np.int64))]
         stride = (1 << _STRIDE_BITS) - window
         for at in range(0, len(self.data) - window + 1, stride):
             hashes = _rolling_hashes(self.data[at : at + stride + window - 1], window - reach)
@@ -140,10 +141,24 @@ class _Block:
             edges = np.append(run_starts(anchors), len(anchors))
             real = anchors[edges[:-1]] >= 0
             first, last = edges[:-1][real], edges[1:][real] - 1
-            found.append((at + first, at + last, at + anchors[first], self.shape.route(hashes[anchors[first]])))
-        first, last, anchor, routes = map(np.concatenate, zip(*found))
-        doc_ids = np.repeat(self.rows["doc_id"].to_numpy(), np.diff(np.searchsorted(first, self.offsets)))
-        return _records(_CONTEXT, routes, first, anchor, anchor - first, last + window - anchor, doc_ids), routes
+            anchor, doc = anchors[first], np.searchsorted(ends, at + first, "right")
+            routes, extent = self.shape.route(hashes[anchor]), (anchor - first, last + window - anchor)
+            found.append((_records(_CONTEXT, routes, at + first, at + anchor, *extent, doc_ids[doc]), routes))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def first_equal(self, contexts: np.ndarray) -> np.ndarray:
+        """For each context, the index of the first with the same extent and bytes in its share of them.
+
+        One share holds an ordinary block. A very repetitive text has a context at nearly every byte, and takes several.
+        """
+        firsts = np.empty(len(contexts), np.int32)
+        for at in range(0, len(contexts), _COMPARED_AT_ONCE):
+            share = contexts[at : at + _COMPARED_AT_ONCE]
+            extents = np.column_stack([share["left"], share["right"]]).view(np.uint8)
+            spelled = to_binary(np.hstack([extents, self.texts_around(share)]), np.arange(len(share) + 1))
+            codes = spelled.dictionary_encode().indices.to_numpy()
+            firsts[at : at + len(share)] = at + np.unique(codes, return_index=True)[1][codes]
+        return firsts
 
     def texts_around(self, contexts: np.ndarray) -> np.ndarray:
         """A row of bytes per context, with the anchor at column ``reach`` and zeros outside the context."""
@@ -175,8 +190,7 @@ def _send_contexts(block: _Block, parcels: pa.Table) -> pa.Table:
     wanted = _is_in(routes, repeated)
     contexts, routes = contexts[wanted], routes[wanted]
 
-    texts = block.texts_around(contexts)
-    sources = contexts[_first_equal(contexts, texts)]
+    sources = contexts[block.first_equal(contexts)]
     is_first, is_settled = sources["owner"] == contexts["owner"], sources["doc_id"] < contexts["doc_id"]
     echoes = _records(_ECHO, contexts["owner"], sources["owner"])[~is_first & ~is_settled]
 
@@ -185,14 +199,14 @@ def _send_contexts(block: _Block, parcels: pa.Table) -> pa.Table:
     window_texts = block.texts_around(windows)
     window_routes = block.shape.route(_row_hashes(window_texts))
     windows["tag"] = window_routes
-    is_open = windows["doc_id"] == windows["doc_id"][_first_equal(windows, window_texts)]
+    is_open = windows["doc_id"] == windows["doc_id"][block.first_equal(windows)]
 
     whole = is_first & ~is_crowded
     sent = _parcels(
         np.concatenate([routes[whole], window_routes[is_open]]) >> 32,
         block.number,
         contexts=np.concatenate([contexts[whole], windows[is_open]]),
-        texts=np.concatenate([texts[whole], window_texts[is_open]]),
+        texts=np.concatenate([block.texts_around(contexts[whole]), window_texts[is_open]]),
     )
     sent = _recoded(sent, zstandard.ZstdCompressor(level=1).compress)
     # What the block has decided alone comes back to it by way of the bucket with its own number.
@@ -288,13 +302,6 @@ def _row_hashes(texts: np.ndarray) -> np.ndarray:
     return np.einsum("ij,j->i", texts, np.cumprod(np.full(texts.shape[1], _MULTIPLIER, np.uint64)))
 
 
-def _first_equal(contexts: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """For each context, the index of the first with the same extent and bytes."""
-    extents = np.column_stack([contexts["left"], contexts["right"]]).view(np.uint8)
-    codes = to_binary(np.hstack([extents, texts]), np.arange(len(texts) + 1)).dictionary_encode().indices.to_numpy()
-    return np.unique(codes, return_index=True)[1][codes]
-
-
 def _single_windows(contexts: np.ndarray, window: int) -> np.ndarray:
     n_windows = contexts["left"] + contexts["right"] - window + 1
     windows = np.repeat(contexts, n_windows)

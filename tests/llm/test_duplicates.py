@@ -73,6 +73,11 @@ def test_match_needs_the_full_length_inside_one_earlier_document(spark):
     assert rows_of(found) == list(enumerate([0, 0, 0, 0, 50]))
 
 
+def test_very_long_runs_of_one_byte(spark):
+    found = suffix_dedup.remove_repeats(documents(spark, ["a" * 600_000, "b" + "a" * 600_000 + "c"]))
+    assert rows_of(found.select("doc_id", "n_removed")) == [(0, 0), (1, 600_000)]
+
+
 def test_cut_texts_stay_valid_and_emptied_ones_go(spark):
     passage = prose(0, 60)
     docs = documents(spark, [f"é{passage}é", f"a©{passage}üb", passage, "", None])
