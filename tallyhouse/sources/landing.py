@@ -120,10 +120,11 @@ class LandingFolder:
 def _stored_path() -> Column:
     """Uploaders choose the names. Percent-encoding leaves ordinary ones alone and keeps the others in their folder.
 
-    A name that is then too long for a file system goes on below a folder, after a plus sign.
+    A name that is then too long for a file system goes on below a folder, after a plus sign. The ending ``.gz``
+    is never cut, since Spark picks the codec by it.
     """
-    encoded = F.expr("concat(replace(replace(url_encode(file_name), '+', '%20'), '*', '%2A'), '.gz')")
-    return F.concat_ws("/", "entity", F.regexp_replace(encoded, f"(.{{{_LONGEST_NAME}}})(?=.)", "$1/+"))
+    encoded = F.expr("replace(replace(url_encode(file_name), '+', '%20'), '*', '%2A')")
+    return F.format_string("%s/%s.gz", "entity", F.regexp_replace(encoded, f"(.{{{_LONGEST_NAME}}})(?=.)", "$1/+"))
 
 
 def _write_compressed(lines: DataFrame, scratch: Folder) -> dict[str, str]:
