@@ -67,7 +67,8 @@ def test_any_file_name_stays_inside_its_folder_and_survives_the_load(site, tmp_p
 
 
 def test_long_names_land_and_load_in_any_script(site, tmp_path):
-    names = [f"customers_{tag}.csv" for tag in ("выгрузка" * 3, "выгрузка" * 15, "x" * 224, "y" * 227, "_." * 200)]
+    tags = ("выгрузка" * 3, "выгрузка" * 15, "x" * 224, "y" * 227, "_." * 200)
+    names = [f"customers_{tag}.csv" for tag in tags]
     land(site, *((name, NOON, "customer_id\nC1") for name in names))
     load_arrivals(site.landing, site.raw, str(tmp_path / "checkpoint")).awaitTermination()
     assert loaded(site, CUSTOMERS, FILE_NAME) == sorted((f"customers/{name}.gz",) for name in names)
