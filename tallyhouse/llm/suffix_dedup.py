@@ -15,28 +15,28 @@ start at anchors are sorted. The documents are shuffled once, into blocks, which
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from tallyhouse.llm.compression import compressed, decompressed
 from tallyhouse.llm.documents import boxed, texts_of, unboxed
 from tallyhouse.llm.suffix_sort import suffix_array
-from tallyhouse.llm.tasks import from_binary, offsets_of, places_in, run_starts, ship_library, to_binary
+from tallyhouse.llm.tasks import from_binary, map_slices, offsets_of, places_in, run_starts, to_binary
 
 # Positions count bytes in a block. A context reaches ``left`` bytes back from its anchor's first byte and ``right``
 # bytes on from it. Its ``owner``, where its first window starts, also names the windows that are split from it.
 _CONTEXT = np.dtype(
     [("tag", "u4"), ("owner", "i4"), ("anchor", "i4"), ("left", "i2"), ("right", "i2"), ("doc_id", "i8")]
 )
-_REMOVAL = np.dtype([("owner", "i4"), ("start", "i4"), ("end", "i4")])
+# The part of a context that goes, counted from its owner.
+_REMOVAL = np.dtype([("owner", "i4"), ("start", "i2"), ("end", "i2")])
 # A context that equals an earlier one of the same document, and so shares its fate.
 _ECHO = np.dtype([("owner", "i4"), ("source", "i4")])
 
@@ -75,11 +75,12 @@ def _deduplicated(
 ) -> DataFrame:
     if not 2 <= min_bytes <= 1024:
         raise ValueError("min_bytes must be from 2 to 1024")
-    ship_library(rows.sparkSession)
     total_bytes = rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
     shape = _Shape(min_bytes, math.ceil(total_bytes / block_bytes))
+    rows = rows.withColumn("text", F.col("text").cast("binary"))
+    packed = map_slices(rows, lambda batch: compressed(batch, text=1), rows.schema)
     # Spark reuses this one shuffle for all three visits to a block.
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(shape.n_buckets))).repartition("block")
+    blocks = packed.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(shape.n_buckets))).repartition("block")
 
     def at_blocks(parcels: DataFrame):
         return blocks.groupBy("block").cogroup(parcels.groupBy("to"))
@@ -124,7 +125,7 @@ class _Block:
 
     def __init__(self, rows: pa.Table, shape: _Shape):
         self.shape, self.number = shape, rows["block"][0].as_py()
-        self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        self.rows = decompressed(rows, text=1).sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.data, self.offsets = from_binary(self.rows["text"], np.uint8)
 
     def contexts(self) -> tuple[np.ndarray, np.ndarray]:
@@ -208,7 +209,7 @@ def _send_contexts(block: _Block, parcels: pa.Table) -> pa.Table:
         contexts=np.concatenate([contexts[whole], windows[is_open]]),
         texts=np.concatenate([block.texts_around(contexts[whole]), window_texts[is_open]]),
     )
-    sent = _recoded(sent, zstandard.ZstdCompressor(level=1).compress)
+    sent = compressed(sent, contexts=_CONTEXT.itemsize, texts=1)
     # What the block has decided alone comes back to it by way of the bucket with its own number.
     settled = np.concatenate([contexts[is_settled], windows[~is_open]])
     removals = _removals(settled, settled["left"], settled["right"])
@@ -217,7 +218,7 @@ def _send_contexts(block: _Block, parcels: pa.Table) -> pa.Table:
 
 
 def _judge_contexts(parcels: pa.Table, shape: _Shape) -> pa.Table:
-    parcels = _recoded(parcels, zstandard.ZstdDecompressor().decompress)
+    parcels = decompressed(parcels, contexts=_CONTEXT.itemsize, texts=1)
     contexts, senders = _opened(parcels, "contexts", _CONTEXT)
     texts = from_binary(parcels["texts"], np.uint8)[0].reshape(-1, shape.reach + shape.window)
     order = np.lexsort((contexts["doc_id"], contexts["tag"]))
@@ -250,8 +251,9 @@ def _cut(block: _Block, parcels: pa.Table, whole_characters: bool) -> pa.Table:
     echoes = _opened(parcels, "echoes", _ECHO)[0]
     first, past = (np.searchsorted(removals["owner"], echoes["source"], side) for side in ("left", "right"))
     echoed = removals[np.repeat(first, past - first) + places_in(past - first)]
-    shift = np.repeat(echoes["owner"] - echoes["source"], past - first)
-    starts, ends = (np.concatenate([removals[edge], echoed[edge] + shift]) for edge in ("start", "end"))
+    echoed["owner"] = np.repeat(echoes["owner"], past - first)
+    removals = np.concatenate([removals, echoed])
+    starts, ends = (removals["owner"] + removals[edge] for edge in ("start", "end"))
     if whole_characters:
         continues = np.append(block.data & 0xC0 == 0x80, False)
         for _ in range(3):
@@ -318,7 +320,8 @@ def _classes(order: np.ndarray, overlaps: np.ndarray, length: int) -> np.ndarray
 
 
 def _removals(contexts: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return _records(_REMOVAL, contexts["owner"], contexts["anchor"] - left, contexts["anchor"] + right)
+    anchor = contexts["anchor"] - contexts["owner"]
+    return _records(_REMOVAL, contexts["owner"], anchor - left, anchor + right)
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
@@ -348,14 +351,6 @@ def _parcels(addressees: np.ndarray, sender: int, **contents: np.ndarray) -> pa.
     return pa.table({"to": addressees[order[starts]], "sender": np.full(len(starts), sender), **packed})
 
 
-def _recoded(parcels: pa.Table, codec: Callable[[bytes], bytes]) -> pa.Table:
-    """Pack or unpack contexts and their texts. These hold no long repeats, so the shuffle's own LZ4 gains little."""
-    for name in ("contexts", "texts"):
-        values = [content and codec(content) for content in parcels[name].to_pylist()]
-        parcels = parcels.set_column(parcels.column_names.index(name), name, pa.array(values, pa.binary()))
-    return parcels
-
-
 def _opened(parcels: pa.Table, name: str, dtype: np.typing.DTypeLike) -> tuple[np.ndarray, np.ndarray]:
     """One array out of all parcels, and the sender of each of its elements."""
     values, offsets = from_binary(parcels[name], dtype)

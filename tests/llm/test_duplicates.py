@@ -6,11 +6,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import simhash, suffix_dedup
+from tallyhouse.llm.compression import compressed, decompressed
 from tallyhouse.llm.suffix_sort import suffix_array
 from tallyhouse.session import local_frame
 from tests import support
@@ -88,3 +90,10 @@ def test_texts_are_shuffled_once(spark, plan_of):
     found = suffix_dedup.remove_repeats(documents(spark, awkward_texts()))
     found.collect()
     assert plan_of(found).count("ReusedExchange") == 2
+
+
+@given(st.lists(st.none() | st.lists(st.binary(min_size=3, max_size=3)).map(b"".join)))
+def test_compressed_columns_come_back_unchanged(values):
+    rows = pa.table(dict.fromkeys(["text", "records", "other"], pa.array(values, pa.binary())))
+    packed = compressed(rows, text=1, records=3)
+    assert packed["other"] == rows["other"] and decompressed(packed, text=1, records=3) == rows
