@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from tallyhouse.feeds import ORDER_HEADERS, ORDER_LINES
 from tallyhouse.functions.arithmetic import MONEY
 from tallyhouse.models import facts
 from tallyhouse.operators.joins import having_key_in, union_all
+from tallyhouse.operators.merge import narrowed
 from tallyhouse.parallel import in_parallel, together
 from tallyhouse.reports.sales import unless_cancelled
 from tallyhouse.session import materialize
@@ -72,14 +76,16 @@ class _Change:
 
     def __init__(self, table: Table, earlier: int):
         before, now = table.version(earlier), table.current()
-        self.shared = table.read(now, before.files.keys() & now.files.keys())
+        new_files = now.files_except(before.files)
+        self._table, self._shared = table, replace(now, files=now.files_except(new_files))
         self.removed = table.read(now, before.files_except(now.files))
-        self.added = table.read(now, now.files_except(before.files))
+        self.added = table.read(now, new_files)
 
     def within(self, touched: DataFrame, folder: str) -> list[DataFrame]:
-        """The rows of the touched orders before and now. The shared files, which are nearly all, are read once."""
-        unchanged = materialize(facts.of_orders(touched, self.shared), folder)
-        return [unchanged.unionByName(facts.of_orders(touched, rows)) for rows in (self.removed, self.added)]
+        """The rows of the touched orders before and now. Of a shared file without any, only order ids are read."""
+        pick = partial(facts.of_orders, touched)
+        unchanged = materialize(narrowed(self._table, self._shared, pick), folder)
+        return [unchanged.unionByName(pick(rows)) for rows in (self.removed, self.added)]
 
 
 def _contributions(lines: DataFrame, orders: DataFrame, sign: int) -> DataFrame:

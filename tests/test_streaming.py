@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.feeds import LOADED_AT
+from tallyhouse.models import staging
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.history import CustomerHistory, ProductHistory
 from tallyhouse.streaming.inventory import InventoryTotals
 from tallyhouse.streaming.orders import CurrentOrders, LineVersions
 from tallyhouse.streaming.sales import DailySales
 from tests import made_up
-from tests.support import PlainSql, assert_same
+from tests.support import MANY_FILES, PlainSql, assert_same, settings
 
 JOBS = {
     "current_orders": CurrentOrders,
@@ -102,3 +104,23 @@ def test_crash_between_a_jobs_tables_is_made_good(spark, tmp_path, monkeypatch,
         patch.setattr(Table, "publish", crash)
         feeder.run()
     feeder.run()
+
+
+def test_cancelling_an_order_reads_amounts_only_from_the_file_with_its_lines(spark, tmp_path, written_plans):
+    def batch(day: str, *sent: list[dict]):
+        for feed, rows in zip(DailySales.feeds, sent):
+            delivered = made_up.raw_table(feed, made_up.delivery(feed, day, made_up.at(day), rows))
+            yield staging.typed(spark.createDataFrame(delivered), feed)
+
+    orders = [{"order_id": f"O{day}", "updated_at": f"2026-03-{day:02}"} for day in range(1, 29)]
+    headers = [order | {"order_ts": order["updated_at"], "status": "PAID"} for order in orders]
+    lines = [order | {"line_id": order["order_id"], "quantity": "2"} for order in orders]
+    job = DailySales(spark, str(tmp_path))
+    with settings(spark, MANY_FILES):
+        job.take(0, *batch("2026-03-29", headers, lines))
+    plans = written_plans(lambda: job.take(1, *batch("2026-03-30", [headers[0] | {"status": "CANCELLED"}], [])))
+
+    full_scans = " ".join(re.findall(r"FileScan .*ReadSchema: .*quantity", plans))
+    opened = set(re.findall(r"/lines/data/[^,\] ]*", full_scans))
+    assert len(opened) == 1 < len(job.table("lines").current().files)
+    assert [row.units for row in job.read().orderBy("order_date").collect()] == [0] + [2] * 27
