@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import CUSTOMERS, INVENTORY, ORDER_HEADERS, ORDER_LINES, PRODUCTS, Feed
 from tallyhouse.models import current, dimensions, facts, staging
-from tallyhouse.models.dimensions import CUSTOMER, PRODUCT
+from tallyhouse.models.dimensions import CUSTOMER, PRODUCT, THEN_AND_NOW
 from tallyhouse.operators.joins import lookup
 from tallyhouse.parallel import in_parallel
 from tallyhouse.session import materialize
@@ -188,8 +188,9 @@ class Models:
 
     @cached_property
     def customer_sales(self) -> DataFrame:
-        """``sales`` with ``customer_key``."""
-        return facts.sales(self.lines, facts.with_customer(self.orders, self.dim_customer))
+        """``sales`` with ``customer_key`` and ``THEN_AND_NOW``, which are null for the unknown member."""
+        orders = facts.with_customer(self.orders, dimensions.then_and_now(self.dim_customer), THEN_AND_NOW)
+        return facts.sales(self.lines, orders, THEN_AND_NOW)
 
     @cached_property
     def product_sales(self) -> DataFrame:
@@ -233,7 +234,8 @@ class StoredModels(Models):
 
     @cached_property
     def customer_sales(self) -> DataFrame:
-        return self.fct_order_lines
+        versions = dimensions.then_and_now(self.dim_customer).select(CUSTOMER.key, *THEN_AND_NOW)
+        return lookup(self.fct_order_lines, versions, CUSTOMER.key)
 
     @cached_property
     def product_sales(self) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import CUSTOMERS, INVENTORY, PRODUCTS, Feed
@@ -25,6 +25,9 @@ END = date(9999, 12, 31)
 CALENDAR_START = date(2020, 1, 1)
 CALENDAR_END = date(2030, 12, 31)
 
+# The tier of a customer version, and the full name and the tier of that customer's newest version.
+THEN_AND_NOW = ("tier_then", "name_today", "tier_today")
+
 
 @dataclass(frozen=True)
 class VersionedDimension:
@@ -63,13 +66,13 @@ class VersionedDimension:
         """The columns whose change opens a version."""
         return [column for column in self.feed.content if column != self.id]
 
-    def history(self, snapshots: DataFrame) -> DataFrame:
+    def history(self, snapshots: DataFrame, latest: Column | None = None) -> DataFrame:
         """Every version found in the typed snapshots, identified as ``id~version_number``."""
-        return self._arranged(snapshot_history(snapshots, self.id, self.tracked, self._recency))
+        return self._arranged(snapshot_history(snapshots, self.id, self.tracked, self._recency, latest))
 
-    def advanced_history(self, history: DataFrame, snapshots: DataFrame) -> DataFrame:
+    def advanced_history(self, history: DataFrame, snapshots: DataFrame, latest: Column | None = None) -> DataFrame:
         """The same result from an earlier history and only the rows that ``advance_history`` asks for."""
-        return self._arranged(advance_history(history, snapshots, self.id, self.tracked, self._recency))
+        return self._arranged(advance_history(history, snapshots, self.id, self.tracked, self._recency, latest))
 
     def dimension(self, history: DataFrame) -> DataFrame:
         """The versions with the periods that facts are matched to, plus the unknown member.
@@ -172,6 +175,14 @@ PRODUCT = VersionedDimension(
 )
 
 
+def then_and_now(dim_customer: DataFrame) -> DataFrame:
+    """The versions of real customers, with the columns ``THEN_AND_NOW``."""
+    newest_first = Window.partitionBy(CUSTOMER.id).orderBy(F.desc("version_number"))
+    name, tier = F.concat("first_name", F.lit(" "), "last_name"), F.col("loyalty_tier")
+    values = [tier, F.first(name).over(newest_first), F.first(tier).over(newest_first)]
+    return dim_customer.where("version_number > 0").withColumns(dict(zip(THEN_AND_NOW, values)))
+
+
 def dim_location(counts: DataFrame) -> DataFrame:
     """Each location with the first day it was counted. Repeats cannot move a minimum, so they may stay in."""
     return identified(counts, INVENTORY).groupBy("location_id").agg(F.min("snapshot_date").alias("first_snapshot_date"))

@@ -6,7 +6,7 @@ in the facts and are flagged. No step drops or doubles a row.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,14 +100,14 @@ def of_orders(groups: DataFrame, rows: DataFrame) -> DataFrame:
     return having_key_in(rows.select("*", order_group()), groups, "_order").drop("_order")
 
 
-def with_customer(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Orders plus ``customer_key``. It is looked up once per order, ahead of the join to the lines."""
-    return CUSTOMER.as_of(orders, dim_customer, "ordered_at")
+def with_customer(orders: DataFrame, dim_customer: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Orders plus ``customer_key`` and that version's ``carried`` columns, found ahead of the join to the lines."""
+    return CUSTOMER.as_of(orders, dim_customer, "ordered_at", {column: column for column in carried})
 
 
-def sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Current lines with their amounts and the facts of their header, including its ``customer_key`` if it has one."""
-    from_header = ["ordered_at", "customer_id", "order_status", "currency_code"]
+def sales(lines: DataFrame, orders: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Current lines with their amounts, and their header's facts, ``carried`` columns and any ``customer_key``."""
+    from_header = ["ordered_at", "customer_id", "order_status", "currency_code", *carried]
     keys = [CUSTOMER.key] if CUSTOMER.key in orders.columns else []
     headers = orders.select("order_id", *from_header, *keys, F.col("_loaded_at").alias("_header_loaded_at"))
     return lookup(lines, headers, "order_id").select(

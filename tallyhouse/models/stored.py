@@ -15,9 +15,9 @@ from tallyhouse.models import current
 from tallyhouse.models.dimensions import VersionedDimension
 from tallyhouse.operators.comparison import differences
 from tallyhouse.operators.history import SEEN_DATES
-from tallyhouse.operators.joins import on_dates_of
+from tallyhouse.operators.joins import having_key_in, on_dates_of
 from tallyhouse.operators.latest import keep_greatest
-from tallyhouse.operators.merge import UPDATED_AT, clustered, outranks, replace_groups, upsert
+from tallyhouse.operators.merge import UPDATED_AT, clustered, narrowed, outranks, replace_groups, upsert
 from tallyhouse.session import materialize
 from tallyhouse.sources.files import ScratchFolder
 from tallyhouse.sources.table import Table, Version
@@ -82,9 +82,7 @@ class StoredHistory:
 
     def read(self, version: Version | None = None) -> DataFrame:
         version = version or self.table.current()
-        was_never_dated = (F.col("version_number") == 1) & F.isnull(_FIRST_SEEN)
-        latest = F.when(~was_never_dated, F.lit(version.notes["latest_delivery"]).cast("date"))
-        return self.table.read(version).withColumn(_LAST_SEEN, F.coalesce(_LAST_SEEN, latest))
+        return _with_last_seen(self.table.read(version), version)
 
     def take(self, snapshots: DataFrame, **notes: Any) -> Version:
         """Take typed snapshot rows that come with all other rows of their ids, from their earliest delivery on.
@@ -94,12 +92,19 @@ class StoredHistory:
         base = self.table.latest()
         dated = current.identified(snapshots, self.dimension.feed).agg(F.max("delivery_date").cast("string")).first()
         deliveries = filter(None, [*dated, base and base.notes["latest_delivery"]])
-        notes["latest_delivery"] = latest = max(deliveries, default=None, key=date.fromisoformat)
-        unless_latest = F.nullif(F.col(_LAST_SEEN), F.lit(latest).cast("date"))
+        notes["latest_delivery"] = max(deliveries, default=None, key=date.fromisoformat)
+        latest = F.lit(notes["latest_delivery"]).cast("date")
+        unless_latest = F.nullif(F.col(_LAST_SEEN), latest)
         if base is None:
-            return self._start(self.dimension.history(snapshots).withColumn(_LAST_SEEN, unless_latest), notes)
-        history = self.dimension.advanced_history(self.read(base), snapshots)
-        return self._change(base, history.withColumn(_LAST_SEEN, unless_latest), notes)
+            return self._start(self.dimension.history(snapshots, latest).withColumn(_LAST_SEEN, unless_latest), notes)
+
+        # Only a newer delivery can make an id go missing. Late and further rows concern no id but their own.
+        if notes["latest_delivery"] == base.notes["latest_delivery"]:
+            affected = narrowed(self.table, base, lambda rows: having_key_in(rows, snapshots, self.dimension.id))
+        else:
+            affected = self.table.read(base)
+        history = self.dimension.advanced_history(_with_last_seen(affected, base), snapshots, latest)
+        return self._change(base, affected, history.withColumn(_LAST_SEEN, unless_latest), notes)
 
     def changes(self, before: Version, after: Version) -> DataFrame:
         """The versions inserted, updated or deleted, apart from their seen dates. Only rewritten files are read."""
@@ -114,11 +119,11 @@ class StoredHistory:
         counts = {"rows_inserted": rows, "rows_updated": 0, "rows_deleted": 0, "row_count": rows}
         return self.table.publish(None, history.schema, files, **counts, **notes)
 
-    def _change(self, base: Version, history: DataFrame, notes: dict[str, Any]) -> Version:
+    def _change(self, base: Version, affected: DataFrame, history: DataFrame, notes: dict[str, Any]) -> Version:
         key, change = self.dimension.version_id, F.col("change_type")
         kinds = {"rows_inserted": "insert", "rows_updated": "update", "rows_deleted": "delete", "rows_touched": "touch"}
         with ScratchFolder(self.table.spark) as scratch:
-            changes = materialize(differences(self.table.read(base), history, [key], minor=SEEN_DATES), scratch.path)
+            changes = materialize(differences(affected, history, [key], minor=SEEN_DATES), scratch.path)
             counts = changes.agg(*named(**{name: F.count_if(change == kind) for name, kind in kinds.items()})).first()
             row_count = base.notes["row_count"] + counts.rows_inserted - counts.rows_deleted
             notes |= counts.asDict() | {"row_count": row_count}
@@ -131,3 +136,9 @@ class StoredHistory:
     def _cluster(self) -> Column:
         """Closed versions hardly ever change again, so they are kept together and away from the current ones."""
         return F.when(F.col("is_current"), F.hash(self.dimension.id))
+
+
+def _with_last_seen(stored: DataFrame, version: Version) -> DataFrame:
+    was_never_dated = (F.col("version_number") == 1) & F.isnull(_FIRST_SEEN)
+    latest = F.when(~was_never_dated, F.lit(version.notes["latest_delivery"]).cast("date"))
+    return stored.withColumn(_LAST_SEEN, F.coalesce(_LAST_SEEN, latest))

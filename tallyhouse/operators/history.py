@@ -21,23 +21,31 @@ type Recency = Sequence[Column | str]
 SEEN_DATES = ("first_seen_delivery_date", "last_seen_delivery_date")
 
 
-def snapshot_history(snapshots: DataFrame, key: str, content: Sequence[str], recency: Recency) -> DataFrame:
+def snapshot_history(
+    snapshots: DataFrame, key: str, content: Sequence[str], recency: Recency, latest: Column | None = None
+) -> DataFrame:
     """One row per key and run of equal ``content`` over the deliveries, with undated ones last.
 
     A version is valid from its first row's ``updated_at`` until the next version's. A current version is flagged
-    ``is_deleted_in_source`` if its key is missing from the latest delivery. ``recency`` picks the row that speaks
-    for a key that one delivery holds several times.
+    ``is_deleted_in_source`` if its key is missing from the delivery of the date ``latest``, which unless given takes
+    a pass over the rows to find. ``recency`` picks the row that speaks for a key that one delivery holds several times.
     """
-    return _versions(*_sightings(_dated(snapshots, key), key, content, recency), key, content)
+    return _versions(_dated(snapshots, key), key, content, recency, latest)
 
 
 def advance_history(
-    history: DataFrame, snapshots: DataFrame, key: str, content: Sequence[str], recency: Recency
+    history: DataFrame,
+    snapshots: DataFrame,
+    key: str,
+    content: Sequence[str],
+    recency: Recency,
+    latest: Column | None = None,
 ) -> DataFrame:
     """Bring ``history`` up to date. Its versions stand in for all the rows that ``snapshots`` does not hold.
 
     For each key with new rows, ``snapshots`` must hold all its rows from their earliest delivery on, undated ones
-    included. On an ordinary day that is one snapshot; a late one brings in those that follow it.
+    included. On an ordinary day that is one snapshot; a late one brings in those that follow it. Given ``latest``,
+    ``history`` may leave out the keys without new rows.
     """
     settled = history.selectExpr(
         key,
@@ -47,7 +55,7 @@ def advance_history(
         "last_seen_delivery_date AS seen_until",
     )
     rows = _dated(snapshots, key).withColumn("is_delivered", F.lit(True)).unionByName(settled, allowMissingColumns=True)
-    return _versions(*_sightings(rows, key, content, ["is_delivered", *recency]), key, content)
+    return _versions(rows, key, content, ["is_delivered", *recency], latest)
 
 
 def with_later_rows(new: DataFrame, earlier: DataFrame, key: str, since: date) -> DataFrame:
@@ -60,13 +68,12 @@ def _dated(snapshots: DataFrame, key: str) -> DataFrame:
     return snapshots.where(F.col(key).isNotNull()).withColumn("seen_until", F.col("delivery_date"))
 
 
-def _sightings(rows: DataFrame, key: str, content: Sequence[str], recency: Recency) -> tuple[DataFrame, DataFrame]:
-    """One row per key and delivery, and the delivery dates on their own, which can be had without a shuffle."""
+def _versions(rows: DataFrame, key: str, content: Sequence[str], recency: Recency, latest: Column | None) -> DataFrame:
     kept = latest_per_key(rows, [key, "delivery_date"], recency)
-    return kept.select(key, *content, "updated_at", "delivery_date", "seen_until"), rows.select("seen_until")
-
+    sightings = kept.select(key, *content, "updated_at", "delivery_date", "seen_until")
+    if latest is None:
+        latest = rows.select(F.max("seen_until")).scalar()
 
-def _versions(sightings: DataFrame, dates: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
     # A key has at most one sighting per calendar day, so no window below can grow with the data.
     in_order = Window.partitionBy(key).orderBy(F.asc_nulls_last("delivery_date"))
     whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -86,5 +93,5 @@ def _versions(sightings: DataFrame, dates: DataFrame, key: str, content: Sequenc
         "last_seen_delivery_date",
     )
     is_current = F.col("valid_to").isNull()
-    is_gone = F.col("last_seen_delivery_date") < dates.select(F.max("seen_until")).scalar()
+    is_gone = F.col("last_seen_delivery_date") < latest
     return versions.withColumns({"is_current": is_current, "is_deleted_in_source": is_current & is_gone})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from functools import partial
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from tallyhouse.feeds import CUSTOMERS, ORDER_HEADERS
 from tallyhouse.models import staging
 from tallyhouse.models.dimensions import CUSTOMER
+from tallyhouse.models.stored import StoredHistory
 from tallyhouse.operators.components import smallest_connected
 from tallyhouse.operators.joins import on_dates_of
 from tallyhouse.operators.point_in_time import join_as_of
@@ -17,8 +19,9 @@ from tallyhouse.parallel import Lane
 from tallyhouse.quality.audits import repeated_orders
 from tallyhouse.session import local_frame
 from tallyhouse.sources.raw import RawTables
+from tallyhouse.sources.table import Table
 from tests import made_up
-from tests.support import PlainSql, assert_same, records
+from tests.support import MANY_FILES, PlainSql, assert_same, records, settings
 
 
 def snapshots(spark, days):
@@ -70,6 +73,19 @@ def test_late_snapshot_splits_a_version_without_the_older_snapshots(spark):
     }
 
 
+def test_late_row_reopens_only_the_stored_versions_of_its_own_id(spark, tmp_path, written_plans):
+    staying = {f"k{number}": "Gold" for number in range(200)}
+    early, late = {1: staying | {"gone": "Gold"}, 5: staying}, {3: {"gone": "Silver"}}
+    history = StoredHistory(Table(spark, str(tmp_path)), CUSTOMER)
+    with settings(spark, MANY_FILES):
+        assert len(history.take(snapshots(spark, early)).files) > 1
+    plans = written_plans(lambda: history.take(snapshots(spark, late)))
+
+    assert set(re.findall(r"InMemoryFileIndex\((\d+) paths", plans)) == {"1"}
+    assert outline(history.read())["gone~2"] == ("Silver", 3, True, True)
+    assert_same(history.read(), CUSTOMER.history(snapshots(spark, early | late)).toArrow())
+
+
 def test_as_of_join_takes_the_highest_version_that_fits(spark):
     chance = random.Random(5)
     versions = [
