@@ -30,7 +30,8 @@ def encode(docs: DataFrame, rank_file: str, decoded: bool = False, chunk_chars:
     """Per row: ``doc_id`` and the ``ids`` of its whole text. With ``decoded``, also the bytes that they decode to.
 
     There are no special tokens. An empty text has no ids, and rows that repeat an id each give their own row. Long
-    texts are encoded in chunks of about ``chunk_chars``, which never changes the ids.
+    texts are encoded in chunks of about ``chunk_chars``, which never changes the ids. A null text is empty. Rows
+    without an id and other columns are ignored, and an empty table gives no rows.
     """
     ranks = Path(rank_file).read_bytes()
 

@@ -2,7 +2,7 @@
 
 A vector has a ``vec_id`` and an ``embedding``. One without an id, or that is null or zero or holds a null or
 non-finite component, takes no part. Shorter vectors count as padded with zeros. Of rows that repeat an id, the
-least vector stands for it. Other columns are ignored.
+least vector stands for it. Other columns are ignored. A search of an empty index, or without queries, gives no rows.
 """
 
 from __future__ import annotations

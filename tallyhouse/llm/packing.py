@@ -43,7 +43,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int)
     """Tokenize every whole text, append ``end_id``, and cut what is longer than ``capacity`` into pieces that long.
 
     Per piece: ``doc_id``, ``piece`` from 0, ``start``, ``length`` and ``ids`` as little-endian u32. An empty text is
-    one piece of ``end_id`` alone. Rows that repeat an id each give their own pieces.
+    one piece of ``end_id`` alone. So is a null one. Rows that repeat an id each give their own pieces. Rows without
+    an id and other columns are ignored, and an empty table gives no rows.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
@@ -70,7 +71,7 @@ def pack(pieces: DataFrame, capacity: int, lane_rows: int = 4096) -> DataFrame:
 
     Pieces have ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length is an error. Equal
     lengths are ordered by a hash of the first two, and repeated rows are all placed. A task holds ``lane_rows``
-    pieces and gaps at a time.
+    pieces and gaps at a time. Other columns are handed through whatever their names, and no pieces give no rows.
     """
     spark = pieces.sparkSession
     tasks.ship_library(spark)

@@ -55,8 +55,9 @@ def find_personal_data(
     throughout that document if the two co-occur in ``min_documents`` or more and its disclosure is above
     ``max_disclosure``. It is generalised if its stem stays within that limit, and removed otherwise.
 
-    Whole texts are searched. One without an entity, like an empty one, has no spans. Equal rows give their spans
-    once, and each counts as a document.
+    Whole texts are searched. One without an entity, like a null or empty one, has no spans. Equal rows give their
+    spans once, and each counts as a document. Rows without an id and other columns are ignored, and an empty table
+    gives no rows.
     """
     schema = DataType.fromDDL(_FINDINGS)
     search = partial(_search, context_terms, to_arrow_schema(schema))

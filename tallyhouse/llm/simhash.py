@@ -56,6 +56,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     """Per row: ``doc_id``, ``fingerprint`` in hex, and ``component_id``, the smallest id reachable through links.
 
     Fingerprints link at ``max_distance`` or fewer differing bits. Rows that repeat an id each give their own row.
+    Texts of any length are read whole. Null and empty ones have fingerprint 0, and link like any other. Rows without
+    an id and other columns are ignored, and an empty table gives no rows.
     """
     with ScratchFolder(docs.sparkSession) as scratch:
         return components(materialize(fingerprints(docs, shingle_words), scratch.path), max_distance, cell_size)

@@ -42,8 +42,9 @@ _MASKS = ((1 << 8 * _LENGTHS.astype(np.int64)) - 1).astype("<u4")
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
     """Tokenize every whole text, append ``end_id``, and write the files into a new ``folder``. Returns the manifest.
 
-    An empty text is ``end_id`` alone. Rows that repeat an id are all written, the one with fewer tokens first.
-    There is one file per shuffle partition, and none for an empty table.
+    A null or empty text is ``end_id`` alone. Rows that repeat an id are all written, the one with fewer tokens first.
+    Rows without an id and other columns are ignored. There is one file per shuffle partition, and none for an empty
+    table.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
     n_ids = max(encoder_for(definition).n_ids, end_id + 1)

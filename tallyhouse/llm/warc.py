@@ -67,6 +67,7 @@ def write_archives(
     Of equal payloads with ``min_revisit_bytes`` or more, the smallest id is a response and the others revisit it;
     rows that repeat that id are responses too. A row without an id is left out, a null html is empty, and a missing
     url becomes ``urn:page:<id>``. ``captured_at`` names a timestamp column; without a time, a capture dates from 1970.
+    A payload of any length is one record. Other columns are ignored, and an empty table gives an empty manifest.
     """
     spark = pages.sparkSession
     target = Folder(spark, folder)
