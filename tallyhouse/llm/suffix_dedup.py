@@ -52,11 +52,12 @@ def remove_repeats(
     """Remove each byte inside a string of ``min_bytes`` that a document with a smaller id also holds.
 
     Per row: ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` (start, end) and the ``kept`` bytes.
-    Texts are whole UTF-8 byte strings and are judged as they come in. A text that is too short, or empty, stays as it
-    is. Rows that repeat an id each give their own row, and remove nothing from each other.
+    Texts of any length are whole UTF-8 byte strings and are judged as they come in. A null text is empty, and one
+    that is too short stays as it is. Rows that repeat an id each give their own row, and remove nothing from each
+    other. Rows without an id and other columns are ignored, and an empty table gives no rows.
 
-    A task works on about ``block_bytes`` of text, or on one longer text. An anchor is crowded if it occurs more than
-    ``crowded_above`` times. Neither changes the result.
+    A task works on one block, as ``count_blocks`` sizes them from ``block_bytes``, or on one longer text. An anchor
+    is crowded if it occurs more than ``crowded_above`` times. Neither changes the result.
     """
     return _deduplicated(texts_of(docs), min_bytes, block_bytes, crowded_above, whole_characters=False)
 
@@ -70,17 +71,28 @@ def without_repeats(
     return unboxed(remaining, F.col("n_removed") > 0)
 
 
+def count_blocks(total_bytes: int, min_bytes: int, block_bytes: int) -> int:
+    """How many blocks a corpus is cut into: enough for ``block_bytes`` each, but no more than a block has anchors.
+
+    A passage that is in every block sends its bucket one row from each. Under this bound that is no more than the
+    bucket gets anyway. The price is that blocks grow with the square root of a very large corpus, to 35 MB at 100 TB.
+    """
+    n_anchors = 4 * total_bytes // min_bytes
+    return max(1, min(math.ceil(total_bytes / block_bytes), math.isqrt(n_anchors)))
+
+
 def _deduplicated(
     rows: DataFrame, min_bytes: int, block_bytes: int, crowded_above: int, whole_characters: bool
 ) -> DataFrame:
     if not 2 <= min_bytes <= 1024:
         raise ValueError("min_bytes must be from 2 to 1024")
     total_bytes = rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-    shape = _Shape(min_bytes, math.ceil(total_bytes / block_bytes))
+    shape = _Shape(min_bytes, count_blocks(total_bytes, min_bytes, block_bytes))
     rows = rows.withColumn("text", F.col("text").cast("binary"))
     packed = map_slices(rows, lambda batch: compressed(batch, text=1), rows.schema)
+    home = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shape.n_buckets))
     # Spark reuses this one shuffle for all three visits to a block.
-    blocks = packed.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(shape.n_buckets))).repartition("block")
+    blocks = packed.withColumn("block", home).repartition("block")
 
     def at_blocks(parcels: DataFrame):
         return blocks.groupBy("block").cogroup(parcels.groupBy("to"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,24 @@ def test_removal_is_exact_however_the_work_is_split(spark, window, block_bytes,
     assert {row.doc_id: (list(map(tuple, row.spans)), row.kept) for row in found} == expected
 
 
+def test_texts_under_one_id_are_spread_over_blocks_and_spare_each_other(spark):
+    passage = prose(0, 30)
+    rows = [*((7, f"{number} {passage}") for number in range(200)), (8, passage)]
+    with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = suffix_dedup.remove_repeats(local_frame(spark, rows, "doc_id long, text string"), block_bytes=2000)
+        found = found.selectExpr("doc_id", "n_removed", "spark_partition_id() AS task").collect()
+    assert Counter((row.doc_id, row.n_removed) for row in found) == {(7, 0): 200, (8, len(passage.encode())): 1}
+    assert max(Counter(row.task for row in found).values()) < 150
+
+
+@pytest.mark.parametrize("total_bytes", [100, 10**6, 10**9, 10**12, 10**14])
+def test_passage_in_every_block_adds_no_more_than_an_ordinary_load_to_its_bucket(total_bytes):
+    n_blocks = suffix_dedup.count_blocks(total_bytes, min_bytes=50, block_bytes=4 << 20)
+    block_bytes = total_bytes / n_blocks
+    assert n_blocks <= block_bytes / 12
+    assert block_bytes <= (4 << 20 if total_bytes <= 10**12 else 36 * 10**6)
+
+
 def test_match_needs_the_full_length_inside_one_earlier_document(spark):
     text = prose(1, 99).encode("ascii", "ignore").decode()
     texts = [text[:49], text[49:98], text[:98], text[200:250] * 2, f"<{text[200:250]}>"]
