@@ -51,6 +51,7 @@ def fit_quality_model(
 
     The model is fitted on a sample of whole texts: at most ``max_rows``, with at most ``max_bytes`` together. A
     quarter of each class is held out to calibrate it. Without two examples of each class, all probabilities are 0.5.
+    Of rows that repeat an id, the least text stands for it.
     """
     agreed = (
         labels.where(F.col("quality").isin(0, 1))
@@ -60,7 +61,8 @@ def fit_quality_model(
         .join(texts_of(docs).select("doc_id"), "doc_id", "left_semi")
     )
     chosen = F.broadcast(sample_of(agreed, "doc_id", max_rows, agreed.count()))
-    examples = texts_of(docs).join(chosen, "doc_id").where(F.octet_length("text") <= max_bytes).distinct()
+    examples = texts_of(docs).join(chosen, "doc_id").where(F.octet_length("text") <= max_bytes)
+    examples = examples.groupBy("doc_id", "good").agg(F.min("text").alias("text"))
     bytes_so_far = F.sum(F.octet_length("text")).over(Window.orderBy(F.xxhash64("doc_id", "text")))
     sample = examples.withColumn("filled", bytes_so_far).where(F.col("filled") <= max_bytes).toArrow()
     sample = sample.sort_by([("good", "ascending"), ("filled", "ascending"), ("doc_id", "ascending")])
@@ -82,6 +84,7 @@ def assess(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> Data
     and ``n_repeat_words`` the words inside 8-word windows that occur more than once. A text fails the base rules
     with under 20 words, as an empty one does, or with over 30% repeated words. It is kept if it passes them and its
     probability is ``threshold`` or more. Texts are read whole, and rows that repeat an id are judged one by one.
+    A null text is empty. Rows without an id and other columns are ignored, and an empty table gives no rows.
     """
     return _assessed(texts_of(docs), ["doc_id"], model, threshold)
 

@@ -36,6 +36,14 @@ def test_model_depends_on_neither_layout_nor_unusable_labels(spark):
     assert junk < 0.3 < 0.7 < good
 
 
+def test_id_with_very_many_texts_is_one_example(spark):
+    docs = documents(spark, [prose(n, 40).replace(" ", " | " if n % 2 else " ") for n in range(20)])
+    labels = local_frame(spark, [(n, 1 - n % 2) for n in range(20)], "doc_id long, quality int")
+    flood = local_frame(spark, [(0, f"{prose(0, 40)} {n}") for n in range(500)], "doc_id long, text string")
+    one, other = (quality.fit_quality_model(rows, labels, max_rows=20) for rows in (docs, docs.union(flood)))
+    assert np.array_equal(one.weights, other.weights)
+
+
 def test_base_rules_at_their_limits(spark):
     def text(repeated: int, others: int) -> str:
         words = [f"w{n}" for n in range(repeated + others)]
