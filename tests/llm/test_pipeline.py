@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from tallyhouse.llm.queries import read_table
@@ -76,3 +77,27 @@ def test_stage_hands_other_columns_through_whatever_their_names(spark, no_corpus
 @pytest.mark.parametrize("data, has_rows", [("no_corpus", False), ("awkward_corpus", True)], indirect=["data"])
 def test_pipeline_copes_with_empty_and_awkward_tables(spark, data, has_rows):
     assert bool(plain.count_sequences(corpus_pipeline.run(spark, data).collect(), 2048)) == has_rows
+
+
+def test_stopped_run_goes_on_after_its_last_finished_stage(spark, awkward_corpus, no_corpus, tmp_path, monkeypatch):
+    calls = Counter()
+
+    def counted(name: str, *conditions: str):
+        def stage(spark, docs, sf_dir):
+            calls[name] += 1
+            return docs.where(conditions[calls[name] - 1])
+
+        return name, stage
+
+    # The second stage's first write fails on purpose.
+    failing = "assert_true(doc_id < 0, 'stopped') IS NULL"
+    stages = [counted("first", "doc_id > 0"), counted("second", failing, "doc_id < 99")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(PySparkException, match="stopped"):
+        corpus_pipeline.run_into(spark, awkward_corpus, str(tmp_path))
+    results = corpus_pipeline.run_into(spark, awkward_corpus, str(tmp_path))
+
+    expected = read_table(spark, awkward_corpus, "documents").where("doc_id BETWEEN 1 AND 98")
+    assert calls == {"first": 1, "second": 2} and rows_of(results["second"]) == rows_of(expected) != []
+    with pytest.raises(ValueError, match="holds the results for"):
+        corpus_pipeline.run_into(spark, no_corpus, str(tmp_path))
