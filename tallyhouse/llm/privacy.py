@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import re
 import string
-from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -40,38 +39,36 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"\w+")
 
-_FINDINGS = (
-    "doc_id long, text_hash long, kind string, term string, entities array<long>, "
-    "places array<struct<start: int, end: int>>"
-)
+_PLACES = "array<struct<start: int, end: int>>"
+_MENTIONS = f"text string, mentions array<struct<kind: string, entity: long, places: {_PLACES}>>"
+_TERMS = f"term string, places {_PLACES}"
 
 
-def find_personal_data(
-    docs: DataFrame, max_disclosure: float = 0.9, min_documents: int = 2, context_terms: int = 10
-) -> DataFrame:
+def find_personal_data(docs: DataFrame, max_disclosure: float = 0.9, min_documents: int = 2) -> DataFrame:
     """A row per span to hide: ``TEXT_KEY``, ``kind``, ``start``, ``end`` (code points from 0) and ``replacement``.
 
-    A term co-occurs with an entity if it is among the ``context_terms`` on either side of a mention. It is hidden
-    throughout that document if the two co-occur in ``min_documents`` or more and its disclosure is above
-    ``max_disclosure``. It is generalised if its stem stays within that limit, and removed otherwise.
+    A term co-occurs with an entity in every document that holds both, however far apart. It is hidden throughout
+    those documents if there are ``min_documents`` or more and its disclosure is above ``max_disclosure``. It is
+    generalised if its stem stays within that limit, and removed otherwise.
 
     Whole texts are searched. One without an entity, like a null or empty one, has no spans. Equal rows give their
     spans once, and each counts as a document. Rows without an id and other columns are ignored, and an empty table
     gives no rows.
     """
-    schema = DataType.fromDDL(_FINDINGS)
-    search = partial(_search, context_terms, to_arrow_schema(schema))
     with Steps(docs.sparkSession, texts_of(docs).count()) as steps:
-        findings = tasks.map_slices(keyed_texts(docs), search, schema)
-        findings = steps.store(findings.groupBy(*findings.columns).agg(F.count("*").alias("copies")))
-        mentions, terms = findings.where("kind <> 'term'"), findings.where("kind = 'term'")
-
-        near = terms.select(*TEXT_KEY, "copies", "term", F.explode("entities").alias("entity"))
-        disclosures = _disclosures(texts_of(docs), mentions, near, min_documents, steps)
-        revealing = steps.store(disclosures.where(F.col("disclosure") > max_disclosure))
-        hidden = terms.join(_replacements(near, revealing), [*TEXT_KEY, "term"])
-
-        spans = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind"))).unionByName(hidden)
+        found = _per_text(keyed_texts(docs), _mentions, _MENTIONS)
+        found = steps.store(found.groupBy(*found.columns).agg(F.count("*").alias("copies")))
+        mentions = found.select(*TEXT_KEY, "copies", F.inline("mentions"))
+
+        entities = steps.store(_recurring(mentions, min_documents))
+        texts = found.join(entities, TEXT_KEY, "left_semi").select(*TEXT_KEY, "text")
+        terms = steps.store(_per_text(texts, _terms, _TERMS))
+        pairs = steps.store(_candidates(texts_of(docs), entities, terms, max_disclosure, min_documents, steps.n_rows))
+        revealing = steps.store(_revealing(pairs, max_disclosure, min_documents, steps.n_rows))
+        hidden = _with_replacements(terms, revealing).withColumn("kind", F.lit("term"))
+
+        label = F.format_string("[%s]", F.upper("kind")).alias("replacement")
+        spans = mentions.select(*TEXT_KEY, "kind", "places", label).unionByName(hidden)
         return steps.result(spans.select(*TEXT_KEY, "kind", F.inline("places"), "replacement"))
 
 
@@ -111,37 +108,40 @@ def _passes_luhn(number: str) -> bool:
     return (sum(map(int, number[::-2])) + sum(doubled)) % 10 == 0
 
 
-def _search(context_terms: int, schema: pa.Schema, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _per_text(texts: DataFrame, find: Callable[[str], Iterator[dict]], columns: str) -> DataFrame:
+    """``TEXT_KEY`` and the ``columns`` of the rows that ``find`` gives for each text that could hold an entity."""
+    schema = DataType.fromDDL(f"doc_id long, text_hash long, {columns}")
+    return tasks.map_slices(texts, partial(_search, find, to_arrow_schema(schema)), schema)
+
+
+def _search(find: Callable[[str], Iterator[dict]], schema: pa.Schema, batch: pa.RecordBatch) -> pa.RecordBatch:
     rows = []
     for doc in batch.filter(pc.match_substring_regex(batch["text"], "[0-9@]")).to_pylist():
         text = doc.pop("text")
-        rows += [doc | finding for finding in _findings(text, context_terms)]
+        rows += [doc | finding for finding in find(text)]
     return pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _findings(text: str, context_terms: int) -> Iterator[dict]:
-    """A row per entity with its mentions, and one per term near an entity with all its occurrences."""
-    mentions, covered = defaultdict(list), bytearray(len(text))
+def _mentions(text: str) -> Iterator[dict]:
+    """One row with the text and the places of each of its entities, if it has any."""
+    found = defaultdict(list)
     for kind, start, end, value in entity_mentions(text):
-        mentions[kind, xxhash.xxh64_intdigest(f"{kind}:{value}".encode()) >> 1].append((start, end))
-        covered[start:end] = b"\1" * (end - start)
-    if not mentions:
-        return
+        found[kind, xxhash.xxh64_intdigest(f"{kind}:{value}".encode()) >> 1].append((start, end))
+    if found:
+        yield {"text": text, "mentions": [(*entity, places) for entity, places in found.items()]}
 
-    words = [word for word in _TERM.finditer(text) if covered.find(1, *word.span()) < 0]
-    starts, near = [word.start() for word in words], defaultdict(set)
-    for (kind, entity), places in mentions.items():
-        yield {"kind": kind, "entities": [entity], "places": places}
-        for at in (bisect_left(starts, start) for start, _ in places):
-            for word in words[max(at - context_terms, 0) : at + context_terms]:
-                near[word[0].lower()].add(entity)
 
-    occurrences = defaultdict(list)
-    for word in words:
-        if (term := word[0].lower()) in near:
-            occurrences[term].append(word.span())
-    for term, places in occurrences.items():
-        yield {"kind": "term", "term": term, "entities": sorted(near[term]), "places": places}
+def _terms(text: str) -> Iterator[dict]:
+    """A row per distinct term, as ``_document_counts`` sees them, with its places outside the mentions."""
+    covered, found = bytearray(len(text)), {}
+    for _, start, end, _ in entity_mentions(text):
+        covered[start:end] = b"\1" * (end - start)
+    for word in _TERM.finditer(text):
+        places = found.setdefault(word[0].lower(), [])
+        if covered.find(1, *word.span()) < 0:
+            places.append(word.span())
+    for term, places in found.items():
+        yield {"term": term, "places": places}
 
 
 def _document_counts(batches: tasks.Batches) -> tasks.Batches:
@@ -167,27 +167,54 @@ def _stem() -> Column:
     return F.concat(F.substring("term", 1, STEM_CHARS), F.lit("*"))
 
 
-def _disclosures(texts: DataFrame, mentions: DataFrame, near: DataFrame, min_documents: int, steps: Steps) -> DataFrame:
-    """Per ``pair`` of an entity and a form, which is a term or a stem: how much of the entity the form discloses."""
-    forms = near.select(*TEXT_KEY, "copies", "entity", F.explode(F.array("term", _stem())).alias("form")).distinct()
-    pairs = forms.groupBy("entity", "form").agg(F.sum("copies").alias("n_both"))
-    pairs = steps.store(pairs.where(F.col("n_both") >= min_documents))
+def _disclosure(n_both: Column, n_documents: int) -> Column:
+    information = F.log2(F.lit(float(n_documents)) / F.col("n_entity"))
+    return F.try_divide(information + F.log2(n_both / F.col("n_form")), information)
 
-    counts = tasks.map_batches(texts.select("text"), _document_counts, "form string, n_form long")
-    by_form = counts.groupBy("form").agg(F.sum("n_form").alias("n_form"))
-    by_entity = mentions.groupBy(F.col("entities")[0].alias("entity")).agg(F.sum("copies").alias("n_entity"))
 
-    information = F.log2(F.lit(float(steps.n_rows)) / F.col("n_entity"))
-    mutual_information = information + F.log2(F.col("n_both") / F.col("n_form"))
-    return lookup(lookup(pairs, by_form, "form"), by_entity, "entity").select(
-        F.xxhash64("entity", "form").alias("pair"), F.try_divide(mutual_information, information).alias("disclosure")
+def _recurring(mentions: DataFrame, min_documents: int) -> DataFrame:
+    """Per document, each ``entity`` that is in ``min_documents`` or more, with that number as ``n_entity``.
+
+    Entities in the very same documents are revealed by the same terms. They become one, named after those
+    documents, so that a copied list of addresses is not paired with its words once per address.
+    """
+    counts = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("n_entity"), F.bit_xor(F.xxhash64(*TEXT_KEY)).alias("documents")
     )
+    counted = lookup(mentions, counts.where(F.col("n_entity") >= min_documents), "entity", "inner")
+    return counted.select(*TEXT_KEY, "copies", F.col("documents").alias("entity"), "n_entity").distinct()
+
+
+def _candidates(
+    texts: DataFrame, entities: DataFrame, terms: DataFrame, max_disclosure: float, min_documents: int, n_documents: int
+) -> DataFrame:
+    """Per document, each ``pair`` of an entity and a ``form``, which is a term or a stem, that could be revealing.
+
+    The two share at most the documents of the rarer one. A pair that would fall short even then is left out.
+    """
+    counts = tasks.map_batches(texts.select("text"), _document_counts, "form string, n_form long")
+    by_form = counts.groupBy("form").agg(F.sum("n_form").alias("n_form")).where(F.col("n_form") >= min_documents)
+    forms = terms.select(*TEXT_KEY, F.explode(F.array("term", _stem())).alias("form")).distinct()
+    return (
+        lookup(forms, by_form, "form", "inner")
+        .join(entities, TEXT_KEY)
+        .where(_disclosure(F.least("n_entity", "n_form"), n_documents) > max_disclosure)
+        .select(*TEXT_KEY, "copies", "form", F.xxhash64("entity", "form").alias("pair"), "n_entity", "n_form")
+    )
+
+
+def _revealing(pairs: DataFrame, max_disclosure: float, min_documents: int, n_documents: int) -> DataFrame:
+    """Per document, each ``form`` that discloses too much of one of its entities."""
+    n_both = F.col("n_both")
+    counted = pairs.groupBy("pair", "n_entity", "n_form").agg(F.sum("copies").alias("n_both"))
+    risky = counted.where((n_both >= min_documents) & (_disclosure(n_both, n_documents) > max_disclosure))
+    return lookup(pairs, risky.select("pair"), "pair", "left_semi").select(*TEXT_KEY, "form").distinct()
 
 
-def _replacements(near: DataFrame, revealing: DataFrame) -> DataFrame:
-    """Per document and term that reveals one of its entities: what is to stand in its place."""
-    risky = lookup(near.withColumn("pair", F.xxhash64("entity", "term")), revealing, "pair", "left_semi")
-    as_stems = lookup(risky.withColumn("pair", F.xxhash64("entity", _stem())), revealing, "pair")
-    stem_is_safe = F.max("disclosure").isNull() & (F.length("term") > STEM_CHARS)
-    replacement = F.when(stem_is_safe, _stem()).otherwise(REMOVED)
-    return as_stems.groupBy(*TEXT_KEY, "term").agg(replacement.alias("replacement"))
+def _with_replacements(terms: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Per document and term that reveals one of its entities: its ``places``, and what is to stand there."""
+    risky = terms.join(revealing.withColumnRenamed("form", "term"), [*TEXT_KEY, "term"], "left_semi")
+    stems = revealing.withColumn("stem_reveals", F.lit(True))
+    as_stems = risky.withColumn("form", _stem()).join(stems, [*TEXT_KEY, "form"], "left")
+    stem_is_safe = F.col("stem_reveals").isNull() & (F.length("term") > STEM_CHARS)
+    return as_stems.select(*TEXT_KEY, "places", F.when(stem_is_safe, _stem()).otherwise(REMOVED).alias("replacement"))

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import math
+import random
+import re
+from collections import Counter
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -43,3 +49,42 @@ def test_threshold_applies_to_mutual_information_over_information_content(spark)
     docs = documents(spark, ["tuba 10.0.0.1"] * 2 + ["tuba"] * 2 + [None] * 28)
     hidden = [privacy.find_personal_data(docs, limit).where("kind = 'term'").count() for limit in (0.74, 0.76)]
     assert hidden == [2, 0]
+
+
+def test_term_that_is_always_far_from_the_mention_is_hidden(spark):
+    filler = "and so on " * 200
+    texts = [f"Zyxwick {filler}ida@example.test", f"ida@example.test {filler}zyxwick", *[filler] * 30]
+    expected = [f"[REMOVED] {filler}[EMAIL]", f"[EMAIL] {filler}[REMOVED]", *texts[2:]]
+    assert rows_of(privacy.sanitise(documents(spark, texts))) == list(enumerate(expected))
+
+
+def test_term_inside_a_mention_counts_as_occurring_with_it(spark):
+    texts = ["Zyxwick is zyxwick@example.test", "it is zyxwick@example.test", *["it is"] * 30]
+    expected = ["[REMOVED] is [EMAIL]", "it is [EMAIL]", *texts[2:]]
+    assert rows_of(privacy.sanitise(documents(spark, texts))) == list(enumerate(expected))
+
+
+@pytest.mark.parametrize("limit, min_documents", [(0.5, 2), (0.7, 3)])
+def test_pruning_loses_nothing_against_scoring_every_pair(spark, limit, min_documents):
+    chance = random.Random(6)
+    entities = [set(chance.choices(range(30), k=chance.randint(0, 2))) for _ in range(150)]
+    words = [
+        [f"own{n}" for n in own if chance.random() < 0.7] + [f"w{n}" for n in chance.choices(range(600), k=25)]
+        for own in entities
+    ]
+    texts = [" ".join([*some, *(f"p{n}@example.test" for n in own)]) for some, own in zip(words, entities)]
+    alone = Counter(item for items in (*entities, *words) for item in set(items))
+    both = Counter((entity, word) for some, own in zip(words, entities) for word in set(some) for entity in own)
+
+    def reveals(entity: int, word: str) -> bool:
+        shared, information = both[entity, word], math.log2(len(texts) / alone[entity])
+        return shared >= min_documents and 1 + math.log2(shared / alone[word]) / information > limit
+
+    expected = [
+        (doc_id, *word.span())
+        for doc_id, text in enumerate(texts)
+        for word in re.finditer(r"\S+", text)
+        if any(reveals(entity, word[0]) for entity in entities[doc_id])
+    ]
+    found = privacy.find_personal_data(documents(spark, texts), limit, min_documents).where("kind = 'term'")
+    assert expected and rows_of(found.select("doc_id", "start", "end")) == expected
