@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import TEXT_KEY, keyed_texts, replace_spans
+from tallyhouse.llm.documents import TEXT_KEY, keyed_texts, replace_spans, texts_of
 from tallyhouse.llm.randomness import run_battery, with_spelling_test, with_verdicts
 from tallyhouse.llm.steps import Steps
 from tallyhouse.operators.joins import lookup, union_all
@@ -99,9 +99,9 @@ def _candidates(runs: DataFrame) -> DataFrame:
 
 
 def _words(docs: DataFrame) -> DataFrame:
-    """Each distinct ``word`` that is too short to be a token, of the texts that hold a token."""
-    texts = keyed_texts(docs).where(F.col("text").rlike(PATTERNS["random"]))
-    return texts.select(F.explode(F.regexp_extract_all("text", F.lit(_SHORT_WORD), 0)).alias("word")).distinct()
+    """Each distinct ``word`` of all texts that is too short to be a token."""
+    words = F.regexp_extract_all("text", F.lit(_SHORT_WORD), 0)
+    return texts_of(docs).select(F.explode(words).alias("word")).distinct()
 
 
 def _joined(tokens: DataFrame) -> DataFrame:

@@ -30,6 +30,10 @@ def prose(seed: int, n_words: int) -> str:
     return " ".join("".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(n_words))
 
 
+def short_words_like(word: str) -> str:
+    return " ".join(word[start : start + length] for start in range(len(word)) for length in range(2, 16))
+
+
 def awkward_texts() -> list[str | None]:
     passage, long = prose(0, 60), prose(2, 40_000)
     return [

@@ -12,7 +12,7 @@ import pytest
 from tallyhouse.llm.randomness import ENCODINGS, run_battery, with_verdicts
 from tallyhouse.llm.secret_scan import find_secrets, redact_secrets
 from tallyhouse.session import local_frame
-from tests.llm.corpus import documents, rows_of
+from tests.llm.corpus import documents, rows_of, short_words_like
 
 ORDINARY = [
     "AbstractSingletonProxyFactoryBean2",
@@ -86,6 +86,13 @@ def test_short_and_digit_free_keys_and_those_in_paths_are_found_but_long_words_a
     assert rows_of(found.select("doc_id", "kind", "start", "end")) == expected
 
 
+def test_spelling_is_learned_from_texts_without_a_token_too(spark):
+    # A long word of a made-up language, and a text of its short words.
+    word = "qZxKwBvTnRjLpYcHmDgW"
+    assert find_secrets(documents(spark, [word])).count() == 1
+    assert find_secrets(documents(spark, [word, short_words_like(word)])).isEmpty()
+
+
 def test_redaction_hides_values_once_and_keeps_names(spark):
     keys = f'😀 token = "{"9f3a0c17e5b2d846" * 2}" é AKIA{"Q7" * 8}'
     docs = documents(spark, [keys, "password: hunter22 x " * 20_000, "clean", None])
