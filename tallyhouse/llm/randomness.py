@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Mapping
 from functools import reduce
 from operator import add
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -86,18 +87,24 @@ def with_spelling_test(tested: DataFrame, words: DataFrame) -> DataFrame:
     """Add to the ``p_value`` of ``tested`` tokens without a digit whether they are spelled like each ``word`` given.
 
     The battery alone lacks the power to tell a long word from a short key. So a token's probability as a random draw
-    is divided by that as a chain of the words' letter pairs, which is a p-value by Markov's inequality. The two
-    p-values are combined by Bonferroni's rule.
+    is divided by that as a word, which is a p-value by Markov's inequality. A word is, at even odds, a chain of the
+    given words' letter pairs or of English letters, so English is still told from keys in a corpus of another
+    language. The two p-values are combined by Bonferroni's rule.
     """
     symbols = F.split(F.concat(F.lit("_"), F.translate(F.lower("token"), "+/-", "___")), "")
     codes = F.transform(symbols, lambda symbol: F.position(symbol, F.lit(_WORD_SYMBOLS)) - 1)
-    costs, length = F.expr(f"array({', '.join(f'{bits}D' for bits in _pair_bits(words))})"), F.length("token")
+    length = F.length("token")
     before, after = F.slice("codes", 1, length), F.slice("codes", 2, length)
-    steps = F.zip_with(before, after, lambda one, other: costs[one * len(_WORD_SYMBOLS) + other])
+
+    def bits_given(counts: Mapping[str, int]) -> Column:
+        costs = F.expr(f"array({', '.join(f'{bits}D' for bits in _pair_bits(counts))})")
+        return _total(F.zip_with(before, after, lambda one, other: costs[one * len(_WORD_SYMBOLS) + other]))
+
+    word_bits = F.least(bits_given(_pair_counts(words)), bits_given({})) + 1
     # In an alphabet with both cases, every symbol of a word has two spellings.
     two_cases = [name for name, bands in ENCODINGS.items() if {ascii_lowercase, ascii_uppercase} <= set(bands)]
     random_bits = F.col("bits") - F.when(F.col("encoding").isin(two_cases), length).otherwise(0)
-    p_value = F.least(2 * F.col("p_value"), 2 * F.pow(2, _total(steps) - random_bits), F.lit(1.0))
+    p_value = F.least(2 * F.col("p_value"), 2 * F.pow(2, word_bits - random_bits), F.lit(1.0))
     return tested.withColumn("codes", codes).withColumn("p_value", p_value).drop("codes")
 
 
@@ -127,10 +134,15 @@ def with_verdicts(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
     return graded.join(F.broadcast(one_per_class), "length_class", "left").select(*tested.columns, is_random)
 
 
-def _pair_bits(words: DataFrame) -> list[float]:
-    """For each of ``_WORD_SYMBOLS`` in turn, the bits of information in each one that may follow it."""
+def _pair_counts(words: DataFrame) -> dict[str, int]:
+    """How often each pair of ``_WORD_SYMBOLS`` occurs in all the words together."""
     pairs = F.regexp_extract_all(F.concat(F.lit("_"), F.lower("word")), F.lit("(?=(..))"))
-    counts, bits = dict(words.select(F.explode(pairs).alias("pair")).groupBy("pair").count().collect()), []
+    return dict(words.select(F.explode(pairs).alias("pair")).groupBy("pair").count().collect())
+
+
+def _pair_bits(counts: Mapping[str, int]) -> list[float]:
+    """For each of ``_WORD_SYMBOLS`` in turn, the bits of information in each one that may follow it."""
+    bits = []
     for first in _WORD_SYMBOLS:
         seen = [counts.get(first + then, 0) + _PRIOR_PAIRS * n / 1000 for then, n in zip(ascii_lowercase, _PER_MILLE)]
         shares = [_SEPARATOR_SHARE, *((1 - _SEPARATOR_SHARE) * count / sum(seen) for count in seen)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ import corpus_pipeline
 from tallyhouse.llm.queries import read_table
 from tallyhouse.session import local_frame, materialize
 from tests.llm import plain
-from tests.llm.corpus import CLASHING, prose, rows_of, with_clashing_columns
+from tests.llm.corpus import CLASHING, documents, prose, rows_of, short_words_like, with_clashing_columns
 from tests.support import losing_executors
 
 
@@ -74,6 +75,15 @@ def test_stage_hands_other_columns_through_whatever_their_names(spark, no_corpus
     assert rows_of(result) == [(*row, *CLASHING) for row in expected]
 
 
+def test_redaction_spares_long_words_of_the_whole_corpus_and_of_english(spark, no_corpus):
+    # A made-up key, and the words of two made-up languages.
+    key, word = "XKQZBWJDVGTFYPCM", "qZxKwBvTnRjLpYcHmDgW"
+    foreign = " ".join(f"{one}u{two}u{three}u{four}u" for one, two, three, four in product("aeilnost", repeat=4))
+    texts = [f"{foreign} internationalisation", word, short_words_like(word)]
+    redacted = corpus_pipeline.redact_secrets(spark, documents(spark, [*texts, key]), no_corpus)
+    assert rows_of(redacted) == list(enumerate([*texts, "[SECRET]"]))
+
+
 @pytest.mark.parametrize("data, has_rows", [("no_corpus", False), ("awkward_corpus", True)], indirect=["data"])
 def test_pipeline_copes_with_empty_and_awkward_tables(spark, data, has_rows):
     assert bool(plain.count_sequences(corpus_pipeline.run(spark, data).collect(), 2048)) == has_rows
