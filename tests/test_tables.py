@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.merge import STAMPS, differs, replace_groups, upsert
 from tallyhouse.session import local_frame, shared_folder
 from tallyhouse.sources.table import Table
-from tests.support import records
+from tests.support import records, settings
 
 
 @pytest.fixture
@@ -92,6 +94,33 @@ def test_merge_rewrites_only_the_files_it_must(spark, table):
     assert contents(table) == [(number, int(number in (5, 1000))) for number in (*range(400), 1000)]
 
 
+def test_merge_hands_on_only_the_rows_whose_keys_meet(spark, table):
+    def collapse(new, stored):
+        met.append([sorted(row.id for row in rows.collect()) for rows in (new, stored)])
+        return new.groupBy("id").agg(F.sum("v").alias("v"))
+
+    met, stored_ids = [], [0, 63, 64, 1023, 1024, 2500, 4999]
+    upsert(table, spark.range(0, 5000, numPartitions=2).selectExpr("id", "1L AS v"), ["id"])
+    new_ids = [*stored_ids, *range(5000, 7000), 63, 6000, 6000]
+    rows = local_frame(spark, [(number, 1) for number in new_ids], "id bigint, v bigint")
+    notes = upsert(table, rows, ["id"], summed=["v"], collapse=collapse).notes
+    assert met == [[sorted([*stored_ids, 63, 6000, 6000, 6000]), stored_ids]]
+    assert (notes["rows_inserted"], notes["rows_updated"], notes["row_count"]) == (2000, 7, 7000)
+    assert contents(table) == sorted(Counter([*range(5000), *new_ids]).items())
+
+
+def test_merge_writes_kept_and_inserted_rows_without_a_shuffle(spark, table, written_plans):
+    def merge(ids):
+        upsert(table, ids.selectExpr("id", "id % 7 AS v"), ["id"], cluster_by=F.col("v"))
+
+    merge(spark.range(1000))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        last_write = written_plans(lambda: merge(spark.range(990, 2000))).rpartition("== Physical Plan ==")[2]
+    depth = len(re.search("(.*)Union", last_write)[1])
+    _, replaced, inserted, kept = re.split(rf"\n {{{depth}}}[:+]- ", last_write)
+    assert ["hashpartitioning" in branch for branch in (replaced, inserted, kept)] == [True, False, False]
+
+
 def test_replace_groups(spark, table):
     table.overwrite(local_frame(spark, [("a", 1), ("a", 2), ("b", 3), ("c", 4)], "g string, v int").repartition(3))
     groups = local_frame(spark, [("a",), ("c",), ("d",)], "g string")
