@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import having_key_in
-from tallyhouse.operators.latest import latest_per_key
 
 type Recency = Sequence[Column | str]
 
 # The delivery that opened a version, and the last one that listed its key.
 SEEN_DATES = ("first_seen_delivery_date", "last_seen_delivery_date")
 
+_WEEK = 7
+
 
 def snapshot_history(
     snapshots: DataFrame, key: str, content: Sequence[str], recency: Recency, latest: Column | None = None
@@ -68,9 +69,31 @@ def _dated(snapshots: DataFrame, key: str) -> DataFrame:
     return snapshots.where(F.col(key).isNotNull()).withColumn("seen_until", F.col("delivery_date"))
 
 
+def _sightings(rows: DataFrame, key: str, content: Sequence[str], recency: Recency) -> DataFrame:
+    """The row that speaks for each key in each delivery, unless it only repeats the one before it in the same week.
+
+    A week holds one row per day, chosen map-side. So snapshots are shuffled once, and little is left of them after.
+    """
+    day = F.unix_date("delivery_date")
+    seen = F.struct(F.struct(*content).alias("state"), "updated_at", "delivery_date", "seen_until")
+    ranked = rows.select(
+        key,
+        F.floor(day / _WEEK).alias("week"),
+        F.coalesce(F.pmod(day, _WEEK), F.lit(0)).alias("weekday"),
+        F.struct(*recency, seen.alias("seen")).alias("ranked"),
+    )
+    days = (F.max(F.when(F.col("weekday") == number, F.col("ranked")))["seen"] for number in range(_WEEK))
+    changes = F.expr("filter(days, (each, number) -> NOT each.state <=> get(days, number - 1).state)")
+    return (
+        ranked.groupBy(key, "week")
+        .agg(F.array_compact(F.array(*days)).alias("days"))
+        .select(key, F.array_max("days.seen_until").alias("seen_until"), F.explode(changes).alias("change"))
+        .select(key, "change.state.*", "change.updated_at", "change.delivery_date", "seen_until")
+    )
+
+
 def _versions(rows: DataFrame, key: str, content: Sequence[str], recency: Recency, latest: Column | None) -> DataFrame:
-    kept = latest_per_key(rows, [key, "delivery_date"], recency)
-    sightings = kept.select(key, *content, "updated_at", "delivery_date", "seen_until")
+    sightings = _sightings(rows, key, content, recency)
     if latest is None:
         latest = rows.select(F.max("seen_until")).scalar()
 
