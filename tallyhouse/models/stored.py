@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -117,13 +118,15 @@ class StoredHistory:
         if base is None:
             return self._start(self.dimension.history(snapshots, latest).withColumn(_LAST_SEEN, unless_latest), notes)
 
-        # Only a newer delivery can make an id go missing. Late and further rows concern no id but their own.
-        if notes["latest_delivery"] == base.notes["latest_delivery"]:
-            affected = narrowed(self.table, base, lambda rows: having_key_in(rows, snapshots, self.dimension.id))
-        else:
-            affected = self.table.read(base)
-        history = self.dimension.advanced_history(_with_last_seen(affected, base), snapshots, latest)
-        return self._change(base, affected, history.withColumn(_LAST_SEEN, unless_latest), notes)
+        with ScratchFolder(self.table.spark) as scratch:
+            # Only a newer delivery can make an id go missing. Late and further rows concern no id but their own.
+            if notes["latest_delivery"] == base.notes["latest_delivery"]:
+                delivered = partial(having_key_in, keys=snapshots, key=self.dimension.id)
+                affected = narrowed(self.table, base, delivered, scratch.path)
+            else:
+                affected = self.table.read(base)
+            history = self.dimension.advanced_history(_with_last_seen(affected, base), snapshots, latest)
+            return self._change(base, affected, history.withColumn(_LAST_SEEN, unless_latest), notes)
 
     def changes(self, before: Version, after: Version) -> DataFrame:
         """The versions inserted, updated or deleted, apart from their seen dates. Only rewritten files are read."""

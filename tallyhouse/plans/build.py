@@ -177,12 +177,11 @@ def _merge_sales(build: Build, name: str) -> None:
         return
 
     (key,), retried, mark = KEYS[name], _retried(warehouse, name), orders.covering(lines.covering(mark))
-    is_due = increments.is_newly_loaded(mark) | F.col(key).isin(retried.select(key))
     with ScratchFolder(warehouse.spark) as scratch:
         increment = increments.SalesIncrement(orders, lines, mark, retried, scratch.path)
         warehouse.merge(
             name,
-            derived(orders=increment.orders, lines=increment.lines).where(is_due),
+            increments.due(derived(orders=increment.orders, lines=increment.lines), mark, retried, key),
             look_within=lambda _: is_unresolved(name) | increment.on_stored_dates(),
             **build.notes(*sources),
         )

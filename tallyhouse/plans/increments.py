@@ -50,6 +50,12 @@ def is_newly_loaded(mark: int) -> Column:
     return F.col(SOURCE_LOADED_AT) > instant(mark)
 
 
+def due(rows: DataFrame, mark: int, retried: DataFrame, key: str) -> DataFrame:
+    """The fact rows that are newly loaded or ``retried``. Most are new, and those are kept out of the join."""
+    is_new = is_newly_loaded(mark)
+    return rows.where(is_new).unionByName(having_key_in(rows.where(~is_new.eqNullSafe(True)), retried, key))
+
+
 @dataclass(frozen=True)
 class Backlog:
     """How a table has moved on since a reader was last merged from it: from the version ``seen`` to ``now``."""
@@ -84,7 +90,7 @@ class SalesIncrement:
 
         touched = partial(of_orders, self._changed.unionByName(retried.select(order_group())))
         self.orders, self.lines = in_parallel(
-            retried.sparkSession, lambda backlog: narrowed(backlog.table, backlog.now, touched), [orders, lines]
+            retried.sparkSession, lambda backlog: narrowed(backlog.table, backlog.now, touched, folder), [orders, lines]
         )
 
     def on_stored_dates(self) -> Column:

@@ -84,7 +84,7 @@ class _Change:
     def within(self, touched: DataFrame, folder: str) -> list[DataFrame]:
         """The rows of the touched orders before and now. Of a shared file without any, only order ids are read."""
         pick = partial(facts.of_orders, touched)
-        unchanged = materialize(narrowed(self._table, self._shared, pick), folder)
+        unchanged = materialize(narrowed(self._table, self._shared, pick, folder), folder)
         return [unchanged.unionByName(pick(rows)) for rows in (self.removed, self.added)]
 
 
