@@ -5,6 +5,7 @@ All checks on one model are evaluated in a single scan of it.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -54,6 +55,8 @@ REQUIRED = {
     INVENTORY: ("snapshot_date", "location_id", "product_id", "on_hand_qty", "reserved_qty", "available_qty"),
 }
 
+_GROUPS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -241,8 +244,14 @@ def _resent(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _repeated_in_file(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Snapshot feeds repeat every key daily, but not within one file."""
-    copies = rows.groupBy(*feed.key, F.col(FILE_NAME).alias("file")).agg(F.count("*").alias("copies"))
+    """Snapshot feeds repeat every key daily, but not within one file.
+
+    Keys and file names compress so well that a task sized by shuffled bytes would hold ten million groups. Tasks
+    are sized by rows instead. The copies of a key come from one file, and take the memory of one group.
+    """
+    keys = rows.select(*feed.key, F.col(FILE_NAME).alias("file"))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(keys.count() / _GROUPS_PER_TASK))
+    copies = keys.repartition(tasks, *keys.columns).groupBy(*keys.columns).agg(F.count("*").alias("copies"))
     return _duplicates(copies, feed, "{copies} rows in {file}")
 
 
