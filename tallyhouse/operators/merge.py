@@ -129,11 +129,13 @@ def replace_groups(
     return table.publish(base, rows.schema, base.files_except(replaced) | written, **notes)
 
 
-def narrowed(table: Table, version: Version, pick: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
-    """The rows that ``pick`` keeps, as noted under ``folder``.
+def narrowed(table: Table, version: Version, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``pick`` keeps. Of a file without any, only the columns that it goes by are read."""
+    return pick(table.read(version, _files_of(pick(_with_file_names(table, version)), version)))
 
-    Only the columns that it goes by are shuffled, and of a file without any such row no others are read.
-    """
+
+def located(table: Table, version: Version, pick: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """The rows of ``narrowed``, by positions kept under ``folder``. Only the columns that decide are shuffled."""
     positions = Positions(table.spark, version.files)
     selection = Selection(positions, pick(positions.added_to(table.read(version))), folder)
     picked, _ = selection.split(table.read(version, selection.files))

@@ -179,10 +179,16 @@ def _merge_sales(build: Build, name: str) -> None:
     (key,), retried, mark = KEYS[name], _retried(warehouse, name), orders.covering(lines.covering(mark))
     with ScratchFolder(warehouse.spark) as scratch:
         increment = increments.SalesIncrement(orders, lines, mark, retried, scratch.path)
+
+        def where_stored(rows: DataFrame) -> Column:
+            # Under a lowered mark, rows of unchanged orders count as new too. They are stored on their own dates.
+            on_own_dates = on_dates_of(rows.where(increments.is_newly_loaded(mark)), "order_date")
+            return is_unresolved(name) | increment.on_stored_dates() | on_own_dates
+
         warehouse.merge(
             name,
             increments.due(derived(orders=increment.orders, lines=increment.lines), mark, retried, key),
-            look_within=lambda _: is_unresolved(name) | increment.on_stored_dates(),
+            look_within=where_stored,
             **build.notes(*sources),
         )
 

@@ -22,7 +22,7 @@ from tallyhouse.models import current, staging
 from tallyhouse.models.facts import SOURCE_LOADED_AT, of_orders, order_group
 from tallyhouse.operators.history import with_later_rows
 from tallyhouse.operators.joins import having_key_in, on_dates_of, union_all
-from tallyhouse.operators.merge import narrowed
+from tallyhouse.operators.merge import located
 from tallyhouse.parallel import in_parallel
 from tallyhouse.session import materialize
 from tallyhouse.sources.raw import RawTables, loaded_after
@@ -90,7 +90,7 @@ class SalesIncrement:
 
         touched = partial(of_orders, self._changed.unionByName(retried.select(order_group())))
         self.orders, self.lines = in_parallel(
-            retried.sparkSession, lambda backlog: narrowed(backlog.table, backlog.now, touched, folder), [orders, lines]
+            retried.sparkSession, lambda backlog: located(backlog.table, backlog.now, touched, folder), [orders, lines]
         )
 
     def on_stored_dates(self) -> Column:
