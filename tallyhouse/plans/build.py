@@ -20,7 +20,7 @@ from tallyhouse.feeds import INVENTORY, Feed
 from tallyhouse.models import dimensions, facts, staging, stored
 from tallyhouse.models.catalog import Models, upstream_of
 from tallyhouse.models.facts import is_unresolved
-from tallyhouse.operators.joins import on_dates_of
+from tallyhouse.operators.joins import broadcast_if_it_fits, on_dates_of
 from tallyhouse.parallel import Lane
 from tallyhouse.plans import increments
 from tallyhouse.plans.warehouse import (
@@ -75,6 +75,13 @@ class Build:
         """Those of the named tables that this build writes, once all of them are published."""
         return {name: self.read(name) for name in names if name in self._steps}
 
+    def dimensions_for(self, fact_rows: int) -> dict[str, DataFrame]:
+        """The ``published`` dimensions. A broadcast pays off for those that the facts to be matched far outnumber."""
+        tables = self.published(DIMENSIONS)
+        sizes = {name: self.version(name).notes["row_count"] for name in tables}
+        outnumbered = (name for name in tables if 2 * sizes[name] <= fact_rows)
+        return tables | {name: broadcast_if_it_fits(tables[name], sizes[name]) for name in outnumbered}
+
     def start(self, lane: Lane, name: str) -> None:
         """Queue the step of a table. It does nothing if the table has been through this build already."""
         table = self.warehouse.table(name)
@@ -169,7 +176,7 @@ def _merge_sales(build: Build, name: str) -> None:
 
     def derived(**sold: DataFrame) -> DataFrame:
         # All dimensions are awaited, so that no fact points to a member that readers cannot find.
-        return Models(build.raw, **sold, **build.published(DIMENSIONS))[name]
+        return Models(build.raw, **sold, **build.dimensions_for(lines.rows_written()))[name]
 
     if (mark := warehouse.high_water_mark(name)) is None:
         everything = derived(orders=build.read(sources[0]), lines=build.read(sources[1]))
@@ -196,12 +203,13 @@ def _merge_sales(build: Build, name: str) -> None:
 def _merge_stock(build: Build, name: str) -> None:
     """Value the new and the retried counts. Sales matter more, so a build that cannot publish them stops here."""
     warehouse, source = build.warehouse, "inventory_snapshots"
-    products, mark = build.published([*DIMENSIONS, *SALES_FACTS])["dim_product"], warehouse.high_water_mark(name)
+    build.published([*DIMENSIONS, *SALES_FACTS])
+    backlog, mark = build.backlog(source, name), warehouse.high_water_mark(name)
 
     def where_stored(rows: DataFrame) -> Column:
         return is_unresolved(name) | on_dates_of(rows.where(increments.is_newly_loaded(mark)), "snapshot_date")
 
-    counts = build.backlog(source, name).added()
+    counts, products = backlog.added(), build.dimensions_for(backlog.rows_written())["dim_product"]
     if mark is not None:
         counts = increments.touched_counts(counts, mark, _retried(warehouse, name))
     rows = facts.fct_inventory_snapshot(counts, products)

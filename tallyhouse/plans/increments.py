@@ -71,6 +71,10 @@ class Backlog:
     def removed(self) -> DataFrame:
         return self.table.read(self.now, self.seen.files_except(self.now.files))
 
+    def rows_written(self) -> int:
+        notes = (self.table.version(number).notes for number in range(self.seen.number + 1, self.now.number + 1))
+        return sum(each["rows_inserted"] + each["rows_updated"] for each in notes)
+
     def covering(self, mark: int) -> int:
         """``mark``, or less if one load reached the raw tables on both sides of a build and has rows here still."""
         notes = (self.table.version(number).notes for number in range(self.seen.number + 1, self.now.number + 1))
