@@ -7,11 +7,12 @@ from collections import defaultdict
 
 import pytest
 
-from tallyhouse.feeds import CUSTOMERS, ORDER_HEADERS, ORDER_LINES, PRODUCTS
+from tallyhouse.feeds import CUSTOMERS, LOADED_AT, ORDER_HEADERS, ORDER_LINES, PRODUCTS
 from tallyhouse.operators import merge
 from tallyhouse.operators.joins import broadcast_if_it_fits, lookup
 from tallyhouse.plans.build import run_build
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.loading import RawZone
 from tallyhouse.sources.raw import RawTables
 from tests import made_up
 from tests.support import PlainSql, assert_same, settings
@@ -55,3 +56,15 @@ def test_table_beyond_the_memory_is_not_broadcast(spark, plan_of):
     for size, fits in ((1000, True), (10**8, False)):
         table = broadcast_if_it_fits(spark.range(size).selectExpr("id", "-id AS v"), size)
         assert ("Broadcast" in plan_of(lookup(spark.range(10), table, "id"))) == fits
+
+
+@pytest.mark.parametrize("day, is_shuffled", [("id DIV 100", False), ("id % 8", True)])
+def test_appended_raw_rows_are_shuffled_only_if_their_dates_are_mixed(spark, tmp_path, written_plans, day, is_shuffled):
+    loaded = spark.range(0, 800, numPartitions=8).selectExpr(
+        "string(id) AS customer_id", f"timestamp_seconds(({day}) * 86400) AS {LOADED_AT}"
+    )
+    zone = RawZone(spark, str(tmp_path))
+    rows = zone.tables()[CUSTOMERS].unionByName(loaded, allowMissingColumns=True)
+    assert ("REBALANCE" in written_plans(lambda: zone.append(CUSTOMERS, rows))) == is_shuffled
+    assert len(zone.table(CUSTOMERS).current().files) == 8
+    assert_same(zone.tables()[CUSTOMERS], rows.toArrow())
