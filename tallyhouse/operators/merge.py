@@ -51,8 +51,8 @@ def upsert(
         summed: Columns in which the new value is added to the stored one, whether or not the row is replaced.
         collapse: Lets ``rows`` repeat keys. Given those whose key is repeated or stored, and their stored
             counterparts, it gives the one row to merge for each of these keys.
-        cluster_by: The first write and replaced rows put equal values in the same files. Choose one that the changes
-            of a day have few values of, since the keys that a later merge inserts get files of their own as they come.
+        cluster_by: The first write puts equal values in the same files. Choose one that the changes of a day have few
+            values of, since the rows that a later merge inserts or replaces get files of their own as they come.
         look_within: Gives, for the rows, a filter that their stored counterparts pass. The search skips other files.
         counted: Conditions, given a prefix for their columns. How many of the table's rows meet each is noted.
         observed: Aggregates over the rewritten files, to be noted under these names.
@@ -92,7 +92,8 @@ def upsert(
             inserted = merged.limit(0).unionByName(inserted, allowMissingColumns=True)
             copied = [inserted, kept.withColumns({f"_was_{name}": meets("") for name, meets in counted.items()})]
         if base.files:
-            merged = union_all([clustered(merged, cluster_by, key), *copied])
+            merged = merged if cluster_by is None else merged.sortWithinPartitions(cluster_by, *key)
+            merged = union_all([merged, *copied])
         else:
             merged = clustered(union_all([merged, *copied]), cluster_by, key)
 

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.feeds import CUSTOMERS, LOADED_AT, ORDER_HEADERS, ORDER_LINES, PRODUCTS
 from tallyhouse.operators import merge
@@ -14,6 +15,7 @@ from tallyhouse.plans.build import run_build
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.loading import RawZone
 from tallyhouse.sources.raw import RawTables
+from tallyhouse.sources.table import Table
 from tests import made_up
 from tests.support import PlainSql, assert_same, settings
 
@@ -68,3 +70,14 @@ def test_appended_raw_rows_are_shuffled_only_if_their_dates_are_mixed(spark, tmp
     assert ("REBALANCE" in written_plans(lambda: zone.append(CUSTOMERS, rows))) == is_shuffled
     assert len(zone.table(CUSTOMERS).current().files) == 8
     assert_same(zone.tables()[CUSTOMERS], rows.toArrow())
+
+
+def test_replaced_rows_are_shuffled_once_and_kept_apart_from_the_others(spark, tmp_path, written_plans):
+    def write(count):
+        return merge.upsert(table, spark.range(count).selectExpr("id", "id % 7 AS v"), ["id"], cluster_by=F.col("v"))
+
+    table = Table(spark, str(tmp_path))
+    write(1000)
+    assert "REBALANCE" not in written_plans(lambda: write(20))
+    second, third = table.current(), write(20)
+    assert (table.read(third, third.files_except(second.files)).count(), table.read().count()) == (20, 1000)
