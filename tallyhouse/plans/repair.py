@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.records import any_of
 from tallyhouse.models import facts
-from tallyhouse.models.dimensions import CUSTOMER, PRODUCT
-from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.merge import STAMPS
+from tallyhouse.models.dimensions import CUSTOMER, PRODUCT, VersionedDimension
+from tallyhouse.operators.joins import broadcast_if_it_fits, union_all
+from tallyhouse.operators.merge import STAMPS, located
+from tallyhouse.operators.positions import POSITION
 from tallyhouse.plans.build import Build
 from tallyhouse.plans.warehouse import FACT_DATES, KEYS, STOCK_FACT, Warehouse
-from tallyhouse.session import materialize
+from tallyhouse.session import COMPACT_PARQUET, materialize
+from tallyhouse.sources.files import ScratchFolder
 
 _LINES = "fct_order_lines"
 
@@ -49,18 +51,29 @@ def repoint(warehouse: Warehouse, fact: str) -> DataFrame:
     """Tie a stored fact to the versions that today's history gives it, and list the rows that moved, old and new.
 
     Builds leave a row on the version it was first matched to, even if a late or backdated snapshot later changes
-    what was in force. The stored row holds all that matching needs, so no raw row is read.
+    what was in force. The stored row holds all that matching needs, so no raw row is read. Each dimension is
+    checked against just the columns that it decides by, and only the rows that move are taken whole.
     """
-    stored, pinned = warehouse.read(fact).drop(*STAMPS), _PINNED[fact]
-    rows = stored.withColumnsRenamed({name: f"old_{name}" for name in pinned})
-    if CUSTOMER.key in pinned:
-        rows = facts.with_customer(rows, CUSTOMER.dimension(warehouse.read(CUSTOMER.history_name)))
-    if PRODUCT.key in pinned:
-        with_product = facts.valued if fact == STOCK_FACT else facts.costed
-        rows = with_product(rows, PRODUCT.dimension(warehouse.read(PRODUCT.history_name)))
+    table, pinned = warehouse.table(fact), _PINNED[fact]
+    dimensions = [each for each in (CUSTOMER, PRODUCT) if each.key in pinned]
 
-    moved = materialize(rows.where(any_of(~F.equal_null(f"old_{name}", name) for name in pinned)))
+    def overturned(rows: DataFrame) -> DataFrame:
+        return union_all(_moved(warehouse, fact, rows, [each]).select(POSITION) for each in dimensions).distinct()
+
+    with ScratchFolder(warehouse.spark) as scratch:
+        stored = located(table, table.current(), overturned, scratch.path).drop(*STAMPS)
+        moved = materialize(_moved(warehouse, fact, stored, dimensions), **COMPACT_PARQUET)
     warehouse.merge(fact, moved.select(*stored.columns))
     identity = dict.fromkeys([*KEYS[fact], FACT_DATES[fact]])
     sides = (side for name in pinned for side in (f"old_{name}", F.col(name).alias(f"new_{name}")))
     return moved.select(*identity, *sides)
+
+
+def _moved(warehouse: Warehouse, fact: str, stored: DataFrame, dimensions: Sequence[VersionedDimension]) -> DataFrame:
+    """The rows to which one of ``dimensions`` now gives other values. The stored ones get the prefix ``old_``."""
+    rows = stored.withColumnsRenamed({name: f"old_{name}" for name in _PINNED[fact]})
+    matched = {CUSTOMER: facts.with_customer, PRODUCT: facts.valued if fact == STOCK_FACT else facts.costed}
+    for each in dimensions:
+        versions = each.dimension(warehouse.read(each.history_name))
+        rows = matched[each](rows, broadcast_if_it_fits(versions, warehouse.noted(each.history_name, "row_count")))
+    return rows.where(any_of(~F.equal_null(f"old_{name}", name) for name in _PINNED[fact] if name in rows.columns))

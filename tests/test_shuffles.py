@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import CUSTOMERS, LOADED_AT, ORDER_HEADERS, ORDER_LINES, PRODUCTS
 from tallyhouse.operators import merge
 from tallyhouse.operators.joins import broadcast_if_it_fits, lookup
-from tallyhouse.plans.build import run_build
+from tallyhouse.plans import repair
+from tallyhouse.plans.build import replay, run_build
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.loading import RawZone
-from tallyhouse.sources.raw import RawTables
+from tallyhouse.sources.raw import WEEKLY_CUTOFFS, RawTables
 from tallyhouse.sources.table import Table
 from tests import made_up
 from tests.support import PlainSql, assert_same, settings
@@ -81,3 +82,24 @@ def test_replaced_rows_are_shuffled_once_and_kept_apart_from_the_others(spark, t
     assert "REBALANCE" not in written_plans(lambda: write(20))
     second, third = table.current(), write(20)
     assert (table.read(third, third.files_except(second.files)).count(), table.read().count()) == (20, 1000)
+
+
+@pytest.fixture(scope="module")
+def weekly_builds(spark, tmp_path_factory, shop):
+    raw, warehouse = RawTables.in_folder(spark, shop), Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
+    states = {str(cutoff): raw.loaded_before(cutoff) for cutoff in (*WEEKLY_CUTOFFS, None)}
+    return replay(warehouse, states, ["fct_order_lines"])
+
+
+def columns_searched(plans: str) -> set[str]:
+    """The columns of the sales fact that the first of some plans reads."""
+    scans = re.findall(r"FileScan .*/fct_order_lines/.*ReadSchema: (.*)", plans.split("== Physical Plan ==")[1])
+    return set(re.findall(r"(\w+):", " ".join(scans))) - {"_tmp_metadata_row_index"}
+
+
+def test_overturned_lines_are_found_by_the_columns_that_decide(weekly_builds, written_plans):
+    moved = []
+    plans = written_plans(lambda: moved.extend(repair.repoint(weekly_builds[0].warehouse, "fct_order_lines").collect()))
+    members = {"customer_id", "customer_key", "product_id", "product_key"}
+    assert columns_searched(plans) == {*members, "ordered_at", "quantity", "cost_amount"}
+    assert sorted(row.order_line_id for row in moved) == [f"L{n}" for n in range(40, 80) if n % 4 < 2]
