@@ -184,6 +184,7 @@ def _merge_sales(build: Build, name: str) -> None:
         return
 
     (key,), retried, mark = KEYS[name], _retried(warehouse, name), orders.covering(lines.covering(mark))
+    retried_keys = broadcast_if_it_fits(retried.select(key), warehouse.noted(name, "rows_unresolved"))
     with ScratchFolder(warehouse.spark) as scratch:
         increment = increments.SalesIncrement(orders, lines, mark, retried, scratch.path)
 
@@ -194,7 +195,7 @@ def _merge_sales(build: Build, name: str) -> None:
 
         warehouse.merge(
             name,
-            increments.due(derived(orders=increment.orders, lines=increment.lines), mark, retried, key),
+            increments.due(derived(orders=increment.orders, lines=increment.lines), mark, retried_keys, key),
             look_within=where_stored,
             **build.notes(*sources),
         )

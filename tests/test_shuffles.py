@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import CUSTOMERS, LOADED_AT, ORDER_HEADERS, ORDER_LINES, PRODUCTS
 from tallyhouse.operators import merge
 from tallyhouse.operators.joins import broadcast_if_it_fits, lookup
-from tallyhouse.plans import repair
+from tallyhouse.plans import increments, repair
 from tallyhouse.plans.build import replay, run_build
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.loading import RawZone
@@ -103,3 +103,12 @@ def test_overturned_lines_are_found_by_the_columns_that_decide(weekly_builds, wr
     members = {"customer_id", "customer_key", "product_id", "product_key"}
     assert columns_searched(plans) == {*members, "ordered_at", "quantity", "cost_amount"}
     assert sorted(row.order_line_id for row in moved) == [f"L{n}" for n in range(40, 80) if n % 4 < 2]
+
+
+def test_new_and_retried_facts_share_the_shuffles_that_derive_them(spark, plan_of):
+    lines = spark.range(100).selectExpr("nullif(string(id), '') AS line", "id % 10 AS k")
+    orders = spark.range(10).selectExpr("id AS k", "id AS loaded")
+    rows = lookup(lines, orders, "k").selectExpr("line", "timestamp_micros(greatest(k, loaded)) AS _source_loaded_at")
+    due = increments.due(rows, 8, spark.range(3).selectExpr("string(id) AS line"), "line")
+    assert sorted(int(row.line) for row in due.collect()) == [0, 1, 2, *range(9, 100, 10)]
+    assert plan_of(due).partition("Initial Plan")[0].count("Range (0, 100,") == 1
