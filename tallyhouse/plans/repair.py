@@ -37,14 +37,19 @@ def unresolved_lines(builds: Sequence[Build]) -> DataFrame:
     waiting = sightings.groupBy("order_line_id").agg(F.collect_list("build").alias("unresolved_after"))
     first = F.array_min("unresolved_after")
     resolved_after = F.array_except(F.sequence(first, F.lit(len(builds))), "unresolved_after")
-    return waiting.join(builds[-1].read(_LINES), "order_line_id").select(
-        "order_line_id",
-        first.alias("first_unknown_build"),
-        F.array_min(resolved_after).alias("resolved_build"),
-        "customer_id",
-        "product_id",
-        *_PINNED[_LINES],
-    )
+    table, version = builds[-1].warehouse.table(_LINES), builds[-1].version(_LINES)
+    ids = broadcast_if_it_fits(sightings, sum(build.version(_LINES).notes["rows_unresolved"] for build in builds))
+    with ScratchFolder(table.spark) as scratch:
+        lines = located(table, version, lambda rows: rows.join(ids, "order_line_id", "left_semi"), scratch.path)
+        followed = waiting.join(lines, "order_line_id").select(
+            "order_line_id",
+            first.alias("first_unknown_build"),
+            F.array_min(resolved_after).alias("resolved_build"),
+            "customer_id",
+            "product_id",
+            *_PINNED[_LINES],
+        )
+        return materialize(followed, **COMPACT_PARQUET)
 
 
 def repoint(warehouse: Warehouse, fact: str) -> DataFrame:

@@ -112,3 +112,10 @@ def test_new_and_retried_facts_share_the_shuffles_that_derive_them(spark, plan_o
     due = increments.due(rows, 8, spark.range(3).selectExpr("string(id) AS line"), "line")
     assert sorted(int(row.line) for row in due.collect()) == [0, 1, 2, *range(9, 100, 10)]
     assert plan_of(due).partition("Initial Plan")[0].count("Range (0, 100,") == 1
+
+
+def test_lines_that_waited_are_found_by_their_keys(weekly_builds, written_plans):
+    followed = []
+    plans = written_plans(lambda: followed.extend(repair.unresolved_lines(weekly_builds).collect()))
+    assert columns_searched(plans) == {"order_line_id", "customer_key", "product_key"}
+    assert sorted(row[:3] for row in followed) == sorted((f"L{n}", n // 40 + 1, 3) for n in range(3, 80, 4))
