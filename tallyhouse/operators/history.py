@@ -61,8 +61,12 @@ def advance_history(
 
 def with_later_rows(new: DataFrame, earlier: DataFrame, key: str, since: date) -> DataFrame:
     """The ``new`` rows, delivered from ``since`` on, with what ``advance_history`` needs of the ``earlier`` ones."""
-    is_recent = (F.col("delivery_date") >= F.lit(since.isoformat()).cast("date")) | F.isnull("delivery_date")
-    return new.unionByName(having_key_in(earlier.where(is_recent), new, key))
+    return new.unionByName(having_key_in(delivered_since(earlier, since), new, key))
+
+
+def delivered_since(rows: DataFrame, since: date) -> DataFrame:
+    """The rows of the deliveries from ``since`` on, undated ones included."""
+    return rows.where((F.col("delivery_date") >= F.lit(since.isoformat()).cast("date")) | F.isnull("delivery_date"))
 
 
 def _dated(snapshots: DataFrame, key: str) -> DataFrame:

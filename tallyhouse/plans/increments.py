@@ -8,7 +8,9 @@ They rely on what the loader guarantees: a later load has a later ``_loaded_at``
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from itertools import groupby
 
@@ -20,19 +22,20 @@ from tallyhouse.functions.instants import instant
 from tallyhouse.functions.records import any_of
 from tallyhouse.models import current, staging
 from tallyhouse.models.facts import SOURCE_LOADED_AT, of_orders, order_group
-from tallyhouse.operators.history import with_later_rows
+from tallyhouse.operators.history import delivered_since, with_later_rows
 from tallyhouse.operators.joins import having_key_in, on_dates_of, union_all
 from tallyhouse.operators.merge import located
 from tallyhouse.parallel import in_parallel
 from tallyhouse.session import materialize
-from tallyhouse.sources.raw import RawTables, loaded_after
+from tallyhouse.sources.raw import LoadDay, RawTables, loaded_after
 from tallyhouse.sources.table import Table, Version
 
 
 def reopened_snapshots(raw: RawTables, feed: Feed, mark: int | None) -> DataFrame:
     """The typed rows loaded after ``mark``, of which there must be some, and the earlier rows that history needs.
 
-    Only the loads that hold a delivery as recent as the earliest new one are read back.
+    Only the loads that hold a delivery as recent as the earliest new one are read back. A snapshot that is newer than
+    all before it concerns every id. Otherwise only the earlier rows of the ids with new ones are taken.
     """
     new = staging.typed(raw.loaded_after(feed, mark), feed)
     if mark is None:
@@ -43,9 +46,16 @@ def reopened_snapshots(raw: RawTables, feed: Feed, mark: int | None) -> DataFram
     runs = (list(run) for is_needed, run in groupby(days, lambda day: day.day in needed) if is_needed)
     spans = ((instant(run[0].first_loaded_at), instant(min(run[-1].last_loaded_at, mark))) for run in runs)
     earlier = raw.holding(feed, needed.__contains__).where(any_of(F.col(LOADED_AT).between(*span) for span in spans))
+    if _newest_delivery(days) > _newest_delivery(day for day in days if day.first_loaded_at <= mark):
+        return new.unionByName(delivered_since(staging.typed(earlier, feed), since))
     return with_later_rows(new, staging.typed(earlier, feed), feed.key[0], since)
 
 
+def _newest_delivery(days: Iterable[LoadDay]) -> date:
+    deliveries = {delivery for day in days for delivery in (day.earliest_delivery, day.latest_delivery)}
+    return max(deliveries - {date.max}, default=date.min)
+
+
 def is_newly_loaded(mark: int) -> Column:
     return F.col(SOURCE_LOADED_AT) > instant(mark)
 

@@ -119,3 +119,14 @@ def test_lines_that_waited_are_found_by_their_keys(weekly_builds, written_plans)
     plans = written_plans(lambda: followed.extend(repair.unresolved_lines(weekly_builds).collect()))
     assert columns_searched(plans) == {"order_line_id", "customer_key", "product_key"}
     assert sorted(row[:3] for row in followed) == sorted((f"L{n}", n // 40 + 1, 3) for n in range(3, 80, 4))
+
+
+@pytest.mark.parametrize("new_days, is_joined, count", [([1], True, 2), ([1, 3], False, 4)])
+def test_reopened_snapshots_are_joined_only_if_some_ids_stay(spark, tmp_path, plan_of, new_days, is_joined, count):
+    both = [{"customer_id": "K1"}, {"customer_id": "K2"}]
+    rows = made_up.delivery(CUSTOMERS, "2026-03-02", made_up.at("2026-03-02T23:00:00"), both)
+    for day in new_days:
+        rows += made_up.delivery(CUSTOMERS, f"2026-03-0{day}", made_up.at("2026-03-03T23:00:00"), both[:1])
+    raw = RawTables.in_folder(spark, made_up.write_tables(tmp_path / "data", {CUSTOMERS: rows}))
+    reopened = increments.reopened_snapshots(raw, CUSTOMERS, raw.load_days(CUSTOMERS)[0].last_loaded_at)
+    assert ("LeftSemi" in plan_of(reopened), reopened.count()) == (is_joined, count)
