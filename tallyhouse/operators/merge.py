@@ -162,6 +162,8 @@ def _match(stored: DataFrame, rows: DataFrame, key: Sequence[str], wins: Column
     are read. If the new rows are few, the stored ones take no shuffle.
     """
     if may_repeat:
+        # The join implies this filter. With it on both uses of the rows, they share one shuffle.
+        rows = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
         rows = rows.groupBy(*key).agg(F.when(F.count("*") == 1, F.max(POSITION)).alias(POSITION))
     loser = F.col(f"old.{POSITION}") if wins is None else F.when(wins, F.col(f"old.{POSITION}"))
     pairs = stored.alias("old").join(rows.alias("new"), list(key))

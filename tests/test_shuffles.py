@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import CUSTOMERS, LOADED_AT, ORDER_HEADERS, ORDER_LINES, PRODUCTS
 from tallyhouse.operators import merge
 from tallyhouse.operators.joins import broadcast_if_it_fits, lookup
+from tallyhouse.operators.positions import POSITION
 from tallyhouse.plans import increments, repair
 from tallyhouse.plans.build import replay, run_build
 from tallyhouse.plans.warehouse import Warehouse
@@ -137,3 +138,11 @@ def test_order_fact_does_not_search_for_lines_that_moved_away(spark, tmp_path, s
     run_build(warehouse, raw.loaded_before(WEEKLY_CUTOFFS[0]), ["fct_orders"])
     assert "hashpartitioning(cast(order_line_id" not in written_plans(lambda: run_build(warehouse, raw, ["fct_orders"]))
     assert_same(warehouse.read("fct_orders").drop(*merge.STAMPS), PlainSql(shop).result("fct_orders"))
+
+
+def test_new_keys_are_shuffled_once_to_find_repeated_and_stored_ones(spark, plan_of):
+    stored = spark.range(5).selectExpr("string(id) AS k", f"id + 1000 AS {POSITION}")
+    rows = spark.range(100).selectExpr("nullif(string(id), '') AS k", f"id AS {POSITION}")
+    listed = merge._match(stored, rows, ["k"], None, may_repeat=True)
+    assert sorted(position for (position,) in listed.collect()) == sorted([*range(5), *range(100), *range(1000, 1005)])
+    assert plan_of(listed).partition("Initial Plan")[0].count("Range (0, 100,") == 1
