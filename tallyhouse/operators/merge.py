@@ -15,6 +15,7 @@ from tallyhouse.functions.instants import instant, now_after
 from tallyhouse.functions.records import named
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.positions import POSITION, Positions, Selection
+from tallyhouse.parallel import together
 from tallyhouse.session import COMPACT_PARQUET, materialize
 from tallyhouse.sources.files import ScratchFolder
 from tallyhouse.sources.table import Table, Version
@@ -122,12 +123,20 @@ def outranks(recency: Sequence[str]) -> Column:
 def replace_groups(
     table: Table, groups: DataFrame, rows: DataFrame, cluster_by: Column | None = None, **notes: Any
 ) -> Version:
-    """Delete the stored rows that match one of ``groups`` in all its columns, and add ``rows``."""
+    """Delete the stored rows that match one of ``groups`` in all its columns, and add ``rows``.
+
+    These get files of their own, which are noted as ``changed_files`` of the version ``changed_in``.
+    """
     base = table.latest()
     replaced = _files_of(_with_file_names(table, base).join(groups, groups.columns, "left_semi"), base)
     others = table.read(base, replaced).join(groups, groups.columns, "left_anti")
-    written = table.write_files(clustered(rows.unionByName(others), cluster_by))
-    return table.publish(base, rows.schema, base.files_except(replaced) | written, **notes)
+    written, copied = together(
+        table.spark,
+        lambda: table.write_files(clustered(rows, cluster_by)),
+        lambda: table.write_files(others, maxRecordsPerFile=_ROWS_PER_FILE) if replaced else {},
+    )
+    notes |= {"changed_files": sorted(written), "changed_in": base.number + 1}
+    return table.publish(base, rows.schema, base.files_except(replaced) | copied | written, **notes)
 
 
 def narrowed(table: Table, version: Version, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -144,7 +144,7 @@ def _new_rows(build: Build, feed: Feed, mark: int | None) -> DataFrame:
 
 def _merge_versions(build: Build, name: str) -> None:
     (dimension,) = (each for each in HISTORIES.values() if each.table_name == name)
-    versions = build.backlog(dimension.history_name, name).added()
+    versions = build.backlog(dimension.history_name, name).changed()
     build.warehouse.merge(name, dimension.dimension(versions), **build.notes(dimension.history_name))
 
 

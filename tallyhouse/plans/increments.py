@@ -79,6 +79,12 @@ class Backlog:
         """The rows of the new files: those inserted or replaced, and their unchanged neighbours."""
         return self.table.read(self.now, self.now.files_except(self.seen.files))
 
+    def changed(self) -> DataFrame:
+        """``added``, but without the neighbours if the only new version has kept them apart."""
+        if self.now.notes.get("changed_in") == self.now.number == self.seen.number + 1:
+            return self.table.read(self.now, self.now.notes["changed_files"])
+        return self.added()
+
     def removed(self) -> DataFrame:
         return self.table.read(self.now, self.seen.files_except(self.now.files))
 

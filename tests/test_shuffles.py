@@ -146,3 +146,12 @@ def test_new_keys_are_shuffled_once_to_find_repeated_and_stored_ones(spark, plan
     listed = merge._match(stored, rows, ["k"], None, may_repeat=True)
     assert sorted(position for (position,) in listed.collect()) == sorted([*range(5), *range(100), *range(1000, 1005)])
     assert plan_of(listed).partition("Initial Plan")[0].count("Range (0, 100,") == 1
+
+
+def test_dimension_is_merged_from_the_changed_versions_alone(weekly_builds):
+    table = weekly_builds[0].warehouse.table("products_history")
+    first, second, third = (build.version("products_history") for build in weekly_builds)
+    changed = increments.Backlog(table, second, third).changed()
+    assert sorted(row.product_version_id for row in changed.collect()) == ["P1~1", "P1~2", "P3~1"]
+    two_behind = increments.Backlog(table, first, third)
+    assert_same(two_behind.changed(), two_behind.added().toArrow())
