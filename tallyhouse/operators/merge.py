@@ -54,6 +54,7 @@ def upsert(
             counterparts, it gives the one row to merge for each of these keys.
         cluster_by: The first write puts equal values in the same files. Choose one that the changes of a day have few
             values of, since the rows that a later merge inserts or replaces get files of their own as they come.
+            With ``collapse``, so do the keys that the first write is given only once.
         look_within: Gives, for the rows, a filter that their stored counterparts pass. The search skips other files.
         counted: Conditions, given a prefix for their columns. How many of the table's rows meet each is noted.
         observed: Aggregates over the rewritten files, to be noted under these names.
@@ -94,9 +95,9 @@ def upsert(
             copied = [inserted, kept.withColumns({f"_was_{name}": meets("") for name, meets in counted.items()})]
         if base.files:
             merged = merged if cluster_by is None else merged.sortWithinPartitions(cluster_by, *key)
-            merged = union_all([merged, *copied])
         else:
-            merged = clustered(union_all([merged, *copied]), cluster_by, key)
+            merged = clustered(merged, cluster_by, key)
+        merged = union_all([merged, *copied])
 
         # Observed in the writing stage, where a retried task is counted once.
         observation = Observation()

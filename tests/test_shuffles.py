@@ -155,3 +155,14 @@ def test_dimension_is_merged_from_the_changed_versions_alone(weekly_builds):
     assert sorted(row.product_version_id for row in changed.collect()) == ["P1~1", "P1~2", "P3~1"]
     two_behind = increments.Backlog(table, first, third)
     assert_same(two_behind.changed(), two_behind.added().toArrow())
+
+
+def test_first_merge_copies_the_keys_that_came_once_without_a_shuffle(spark, tmp_path, written_plans):
+    def collapse(repeated, stored):
+        return repeated.groupBy("k").agg(F.sum("v").alias("v"))
+
+    table, rows = Table(spark, str(tmp_path)), spark.range(110).selectExpr("id % 100 AS k", "1L AS v")
+    plans = written_plans(lambda: merge.upsert(table, rows, ["k"], collapse=collapse, cluster_by=F.col("k") % 7))
+    after_the_union, union, _ = plans.rpartition("== Physical Plan ==")[2].partition("Union")
+    assert union and "Exchange" not in after_the_union
+    assert sorted(row[:2] for row in table.read().collect()) == [(k, 1 + (k < 10)) for k in range(100)]
