@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import CUSTOMERS, INVENTORY, ORDER_HEADERS, ORDER_LINES, PRODUCTS, Feed
+from tallyhouse.feeds import CUSTOMERS, FEEDS, INVENTORY, ORDER_HEADERS, ORDER_LINES, PRODUCTS, Feed
 from tallyhouse.models import current, dimensions, facts, staging
 from tallyhouse.models.dimensions import CUSTOMER, PRODUCT, THEN_AND_NOW
 from tallyhouse.operators.joins import lookup
 from tallyhouse.parallel import in_parallel
-from tallyhouse.session import materialize
+from tallyhouse.session import COMPACT_PARQUET, materialize
 from tallyhouse.sources.files import ScratchFolder
 from tallyhouse.sources.raw import RawTables
 
@@ -62,13 +63,14 @@ class Models:
 
     Those in ``SOURCES`` are published; the others are cheaper cuts of them for reports and checks. This class only
     wires them together: their rules are in ``staging``, ``current``, ``dimensions`` and ``facts``.
+    ``typed`` holds the feeds whose raw rows have been typed already.
     """
 
-    def __init__(self, raw: RawTables, **given: DataFrame):
+    def __init__(self, raw: RawTables, typed: Mapping[Feed, DataFrame] | None = None, **given: DataFrame):
         self.spark = raw.spark
         self.raw = raw
         self._given = given
-        self._typed: dict[Feed, DataFrame] = {}
+        self._typed = dict(typed or {})
         for name, model in given.items():
             setattr(self, name, model)
 
@@ -87,7 +89,7 @@ class Models:
         names = [name for name in INTERMEDIATE if name not in self._given]
         with ScratchFolder(self.spark) as scratch:
             stored = in_parallel(self.spark, lambda name: materialize(self[name], scratch.path), names)
-            return materialize(job(type(self)(self.raw, **self._given, **dict(zip(names, stored)))))
+            return materialize(job(type(self)(self.raw, self._typed, **self._given, **dict(zip(names, stored)))))
 
     def typed(self, feed: Feed) -> DataFrame:
         """A staging model without its fingerprint."""
@@ -262,5 +264,23 @@ class StoredModels(Models):
         return lookup(fact, self.dim_product.select("product_key", "unit_cost", *labels), "product_key")
 
 
+def at_cutoffs[R](raw: RawTables, cutoffs: Iterable[date | None], job: Callable[[Models], R]) -> list[R]:
+    """Run a job on the models of the rows loaded before each cutoff. It must have read them when it returns.
+
+    A row is typed the same at every cutoff, so that is done once, into shared storage.
+    """
+    with ScratchFolder(raw.spark) as scratch:
+
+        def stored(feed: Feed) -> tuple[Feed, DataFrame]:
+            return feed, materialize(staging.typed(raw[feed], feed), scratch.path, **COMPACT_PARQUET)
+
+        typed = RawTables(raw.spark, dict(in_parallel(raw.spark, stored, FEEDS)).__getitem__)
+
+        def job_at(cutoff: date | None) -> R:
+            return job(Models(raw.loaded_before(cutoff), {feed: typed.loaded_before(cutoff)[feed] for feed in FEEDS}))
+
+        return in_parallel(raw.spark, job_at, cutoffs)
+
+
 def _on_latest_date(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("snapshot_date") == counts.select(F.max("snapshot_date")).scalar())

@@ -9,8 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.feeds import ORDER_HEADERS
-from tallyhouse.models.catalog import Models
-from tallyhouse.parallel import in_parallel
+from tallyhouse.models.catalog import Models, at_cutoffs
 from tallyhouse.quality import audits, issues, monitoring, profile, rejects, table_tests, trend
 from tallyhouse.session import local_frame, work_folder
 from tallyhouse.sources.raw import WEEKLY_CUTOFFS, RawTables
@@ -81,11 +80,8 @@ def acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_trend(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = WEEKLY_CUTOFFS) -> DataFrame:
     """Record the quality summary as of each cutoff and of now, and show how its counts move."""
     raw, history = RawTables.in_folder(spark, data_dir), Table(spark, work_folder(spark, "quality-history"))
-
-    def summary_at(cutoff: date | None) -> DataFrame:
-        return Models(raw.loaded_before(cutoff)).computed_once_for(_summary)
-
-    for build_number, summary in enumerate(in_parallel(spark, summary_at, (*cutoffs, None)), 1):
+    summaries = at_cutoffs(raw, (*cutoffs, None), lambda models: models.computed_once_for(_summary))
+    for build_number, summary in enumerate(summaries, 1):
         trend.record(history, build_number, summary)
     return trend.movements(history)
 

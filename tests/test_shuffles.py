@@ -15,6 +15,7 @@ from tallyhouse.operators.positions import POSITION
 from tallyhouse.plans import increments, repair
 from tallyhouse.plans.build import replay, run_build
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.quality.queries import dq_trend
 from tallyhouse.sources.loading import RawZone
 from tallyhouse.sources.raw import WEEKLY_CUTOFFS, RawTables
 from tallyhouse.sources.table import Table
@@ -166,3 +167,11 @@ def test_first_merge_copies_the_keys_that_came_once_without_a_shuffle(spark, tmp
     after_the_union, union, _ = plans.rpartition("== Physical Plan ==")[2].partition("Union")
     assert union and "Exchange" not in after_the_union
     assert sorted(row[:2] for row in table.read().collect()) == [(k, 1 + (k < 10)) for k in range(100)]
+
+
+def test_trend_types_each_raw_row_once(spark, shop, written_plans):
+    found = []
+    plans = written_plans(lambda: found.extend(dq_trend(spark, shop).collect()))
+    assert len(re.findall("FileScan .*raw_order_lines", plans)) == 1
+    unknown = {row.build_number: row.issue_count for row in found if row.check_name == "unknown_dimension_member"}
+    assert unknown == {1: 10, 2: 20, 3: 0}
