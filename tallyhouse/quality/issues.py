@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +18,9 @@ from tallyhouse.functions.records import any_of, named, one_row_each, worded
 from tallyhouse.models.catalog import Models
 from tallyhouse.models.current import inventory_id
 from tallyhouse.models.dimensions import CUSTOMER, PRODUCT, UNKNOWN_KEY, VersionedDimension
-from tallyhouse.operators.joins import union_all
-from tallyhouse.session import local_frame
+from tallyhouse.operators.joins import broadcast_if_it_fits, lookup, union_all
+from tallyhouse.session import local_frame, materialize
+from tallyhouse.sources.files import ScratchFolder
 
 SEVERITIES = ("error", "warn", "info")
 
@@ -186,19 +187,30 @@ RULES = (
 )
 
 
-def find(models: Models, checks: Collection[str] = CHECKS) -> DataFrame:
-    """The issues of some or all checks: ``check_name``, ``severity``, ``entity``, ``record_key`` and ``detail``."""
+def find(models: Models, checks: Collection[str] = CHECKS, folder: str | None = None) -> DataFrame:
+    """The issues of some or all checks: ``check_name``, ``severity``, ``entity``, ``record_key`` and ``detail``.
+
+    Given a ``folder`` that lasts while they are read, a first pass notes there which records may have been resent.
+    """
     by_model = defaultdict(list)
     for rule in RULES:
         if rule.check in checks:
             by_model[rule.model].append(rule)
     found = [_failures(models[model], rules) for model, rules in by_model.items()]
     if "duplicate_record_received" in checks:
-        found += [_resent(models.typed(feed), feed) for feed in (ORDER_HEADERS, ORDER_LINES)]
+        for feed in (ORDER_HEADERS, ORDER_LINES):
+            rows = models.typed(feed)
+            found.append(_resent(_possibly_resent(rows, feed, folder) if folder else rows, feed))
         found += [_repeated_in_file(models.typed(feed), feed) for feed in (CUSTOMERS, PRODUCTS, INVENTORY)]
     return union_all(found)
 
 
+def computed(models: Models, report: Callable[[DataFrame], DataFrame] = lambda issues: issues) -> DataFrame:
+    """All issues, or a ``report`` on them, computed now and in a way that repeats none of the expensive steps."""
+    with ScratchFolder(models.spark) as scratch:
+        return models.computed_once_for(lambda stored: report(find(stored, folder=scratch.path)))
+
+
 def most_severe_first(issues: DataFrame) -> DataFrame:
     """Ordered by severity, check and record. The last term lets the sort split a record with a flood of issues."""
     rank = F.array_position(F.lit(list(SEVERITIES)), F.col("severity"))
@@ -232,6 +244,13 @@ def _failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return failing.select(one_row_each(F.when(failed, F.struct(*issue)) for failed, issue in zip(fails, issues)))
 
 
+def _possibly_resent(rows: DataFrame, feed: Feed, folder: str) -> DataFrame:
+    """At least the rows that share key and update time with another. The rest need not be sorted by their content."""
+    hashed = rows.withColumn("_sent", F.xxhash64(*feed.key, feed.changed_at))
+    repeated = materialize(hashed.groupBy("_sent").count().where("count > 1").select("_sent"), folder)
+    return lookup(hashed, broadcast_if_it_fits(repeated, repeated.count()), "_sent", "left_semi").drop("_sent")
+
+
 def _resent(rows: DataFrame, feed: Feed) -> DataFrame:
     """Incremental feeds may send a key again, but not with the same content and update time.
 

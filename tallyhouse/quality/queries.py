@@ -18,12 +18,12 @@ from tallyhouse.sources.table import Table
 
 def dq_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole issue log, most severe first."""
-    return issues.most_severe_first(Models.in_folder(spark, data_dir).computed_once_for(issues.find))
+    return issues.most_severe_first(issues.computed(Models.in_folder(spark, data_dir)))
 
 
 def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check with its number of issues."""
-    return Models.in_folder(spark, data_dir).computed_once_for(_summary).orderBy("list_position")
+    return _summary(Models.in_folder(spark, data_dir)).orderBy("list_position")
 
 
 def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +80,7 @@ def acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_trend(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = WEEKLY_CUTOFFS) -> DataFrame:
     """Record the quality summary as of each cutoff and of now, and show how its counts move."""
     raw, history = RawTables.in_folder(spark, data_dir), Table(spark, work_folder(spark, "quality-history"))
-    summaries = at_cutoffs(raw, (*cutoffs, None), lambda models: models.computed_once_for(_summary))
-    for build_number, summary in enumerate(summaries, 1):
+    for build_number, summary in enumerate(at_cutoffs(raw, (*cutoffs, None), _summary), 1):
         trend.record(history, build_number, summary)
     return trend.movements(history)
 
@@ -169,7 +168,7 @@ def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary(models: Models) -> DataFrame:
-    return issues.summary(issues.find(models))
+    return issues.computed(models, issues.summary)
 
 
 def _test_results(spark: SparkSession, data_dir: str, tests: Sequence[table_tests.TableTest]) -> DataFrame:

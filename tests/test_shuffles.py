@@ -15,7 +15,9 @@ from tallyhouse.operators.positions import POSITION
 from tallyhouse.plans import increments, repair
 from tallyhouse.plans.build import replay, run_build
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.quality import issues
 from tallyhouse.quality.queries import dq_trend
+from tallyhouse.session import local_frame
 from tallyhouse.sources.loading import RawZone
 from tallyhouse.sources.raw import WEEKLY_CUTOFFS, RawTables
 from tallyhouse.sources.table import Table
@@ -175,3 +177,10 @@ def test_trend_types_each_raw_row_once(spark, shop, written_plans):
     assert len(re.findall("FileScan .*raw_order_lines", plans)) == 1
     unknown = {row.build_number: row.issue_count for row in found if row.check_name == "unknown_dimension_member"}
     assert unknown == {1: 10, 2: 20, 3: 0}
+
+
+def test_only_records_that_may_be_resent_are_grouped_by_their_content(spark, tmp_path):
+    repeated = [("L1", 1, 5), ("L1", 1, 5), ("L1", 1, 6), (None, None, 7), (None, None, 7)]
+    schema, alone = "order_line_id string, updated_at int, quantity int", [(f"L{n}", 2, 5) for n in range(100)]
+    suspects = issues._possibly_resent(local_frame(spark, repeated + alone, schema), ORDER_LINES, str(tmp_path))
+    assert_same(suspects, local_frame(spark, repeated, schema).toArrow())
