@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models.catalog import Models
+from tallyhouse.models.catalog import SOURCES, Models
+from tallyhouse.operators.joins import broadcast_if_it_fits
+from tallyhouse.parallel import in_parallel
 from tallyhouse.operators.merge import STAMPS
-from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.plans.warehouse import DIMENSIONS, Warehouse
 from tallyhouse.session import work_folder
 
 
@@ -94,6 +96,13 @@ def fct_inventory_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
-    warehouse.merge(name, Models.in_folder(spark, data_dir)[name])
+    """A fact's dimensions are stored first, so that their sizes are known when it is matched to them."""
+    warehouse, models = Warehouse(spark, work_folder(spark, "warehouse")), Models.in_folder(spark, data_dir)
+
+    def stored(dimension: str) -> tuple[str, DataFrame]:
+        version = warehouse.merge(dimension, models[dimension])
+        return dimension, broadcast_if_it_fits(warehouse.read(dimension), version.notes["row_count"])
+
+    dimensions = in_parallel(spark, stored, [source for source in SOURCES[name] if source in DIMENSIONS])
+    warehouse.merge(name, Models(models.raw, **dict(dimensions))[name])
     return warehouse.read(name).drop(*STAMPS)

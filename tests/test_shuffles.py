@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import CUSTOMERS, LOADED_AT, ORDER_HEADERS, ORDER_LINES, PRODUCTS
+from tallyhouse.models.queries import fct_order_lines
 from tallyhouse.operators import merge
 from tallyhouse.operators.joins import broadcast_if_it_fits, lookup
 from tallyhouse.operators.positions import POSITION
@@ -184,3 +185,9 @@ def test_only_records_that_may_be_resent_are_grouped_by_their_content(spark, tmp
     schema, alone = "order_line_id string, updated_at int, quantity int", [(f"L{n}", 2, 5) for n in range(100)]
     suspects = issues._possibly_resent(local_frame(spark, repeated + alone, schema), ORDER_LINES, str(tmp_path))
     assert_same(suspects, local_frame(spark, repeated, schema).toArrow())
+
+
+def test_fact_derived_in_one_go_finds_members_without_being_shuffled(spark, shop, written_plans):
+    found = []
+    assert not re.search(SHUFFLE_BY_MEMBER, written_plans(lambda: found.append(fct_order_lines(spark, shop))))
+    assert_same(found[0], PlainSql(shop).result("fct_order_lines"))
