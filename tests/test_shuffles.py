@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import CUSTOMERS, LOADED_AT, ORDER_HEADERS, ORDER_LINES, PRODUCTS
+from tallyhouse.models import facts
+from tallyhouse.models.catalog import StoredModels
 from tallyhouse.models.queries import fct_order_lines
-from tallyhouse.operators import merge
+from tallyhouse.operators import history, merge
 from tallyhouse.operators.joins import broadcast_if_it_fits, lookup
 from tallyhouse.operators.positions import POSITION
 from tallyhouse.plans import increments, repair
 from tallyhouse.plans.build import replay, run_build
-from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.plans.warehouse import FACTS, Warehouse
 from tallyhouse.quality import issues
 from tallyhouse.quality.queries import dq_trend
+from tallyhouse.reports import sales
 from tallyhouse.session import local_frame
 from tallyhouse.sources.loading import RawZone
 from tallyhouse.sources.raw import WEEKLY_CUTOFFS, RawTables
@@ -191,3 +196,68 @@ def test_fact_derived_in_one_go_finds_members_without_being_shuffled(spark, shop
     found = []
     assert not re.search(SHUFFLE_BY_MEMBER, written_plans(lambda: found.append(fct_order_lines(spark, shop))))
     assert_same(found[0], PlainSql(shop).result("fct_order_lines"))
+
+
+def test_first_facts_are_not_shuffled_to_lay_out_their_files(spark, tmp_path, shop, written_plans):
+    raw, warehouse = RawTables.in_folder(spark, shop), Warehouse(spark, str(tmp_path))
+    plans = written_plans(lambda: run_build(warehouse, raw)).split("== Physical Plan ==")
+    of_facts = [plan for plan in plans if "rows_unresolved" in plan]
+    assert len(of_facts) == len(FACTS) and "REBALANCE" not in "".join(of_facts)
+    for name in FACTS:
+        assert_same(warehouse.read(name).drop(*merge.STAMPS), PlainSql(shop).result(name))
+
+
+def test_sorted_first_write_keeps_a_range_of_values_in_few_files(spark, tmp_path):
+    table, rows = Table(spark, str(tmp_path)), spark.range(0, 400_000, numPartitions=1).selectExpr("id", "id % 40 AS v")
+    first = merge.upsert(table, rows, ["id"], sort_by=F.desc("v"))
+    second = merge.upsert(table, rows.where("v > 35"), ["id"], sort_by=F.desc("v"))
+    assert (len(first.files), len(first.files.keys() & second.files.keys())) == (4, 3)
+    assert (second.notes["rows_updated"], table.read().count()) == (40_000, 400_000)
+
+
+def test_columns_that_follow_from_others_skip_the_shuffle_by_product(weekly_builds, plan_of):
+    sources = map(weekly_builds[-1].read, ("order_lines_current", "orders_current", "dim_customer", "dim_product"))
+    _, shuffle, before_it = plan_of(facts.fct_order_lines(*sources)).partition("hashpartitioning(cast(product_id")
+    assert shuffle and not re.search("order_date|is_cancelled|gross_amount", before_it)
+
+
+def test_sums_of_the_daily_report_shuffle_no_orders(weekly_builds, plan_of):
+    build = weekly_builds[-1]
+    stored = {name: build.read(name) for name in ("fct_order_lines", "dim_product")}
+    report = sales.daily_sales(StoredModels(build.raw, **stored))
+    assert "order_id" not in plan_of(report.select("net_sales_amount"))
+    assert sum(row.order_count for row in report.collect()) == 120
+
+
+def test_first_history_shuffles_only_the_snapshot_rows_that_matter(spark, tmp_path, monkeypatch):
+    rows, shuffled, sightings = [], [], history._sightings
+    for number in range(10, 30):
+        day, tier = f"2026-03-{number}", "Gold" if number >= 20 else "Bronze"
+        customers = [{"customer_id": "K1", "loyalty_tier": tier, "updated_at": day}, {"customer_id": "K2"}]
+        rows += made_up.delivery(CUSTOMERS, day, made_up.at(f"{day}T23:00:00"), customers)
+    data, warehouse = made_up.write_tables(tmp_path / "data", {CUSTOMERS: rows}), Warehouse(spark, str(tmp_path / "w"))
+    monkeypatch.setattr(history, "_sightings", lambda *given: shuffled.append(given[0].count()) or sightings(*given))
+    run_build(warehouse, RawTables.in_folder(spark, data), ["customers_history"])
+    assert shuffled == [5]
+    assert_same(warehouse.read("customers_history"), PlainSql(data).result("customers_history"))
+
+
+@pytest.mark.parametrize("slots", [7, 100_000])
+def test_dropping_repeats_changes_no_history(spark, tmp_path, monkeypatch, slots):
+    # Made-up snapshots with gaps, returns to an earlier content, rivals within a delivery and undated rows.
+    chance, rows = random.Random(3), []
+    days = [date(2026, 1, 1) + timedelta(2 * number) for number in range(130)]
+    contents = [("x", None), (None, "x"), ("x", "<null>"), ("x||", ""), ("x", "||")]
+    for key in [None, *map(str, range(30))]:
+        content = chance.choice(contents)
+        for day in [*days[chance.randrange(10) : 130 - chance.randrange(3) * 20], None]:
+            content = chance.choice(contents) if chance.random() < 0.05 else content
+            listed = [content] * chance.choices([0, 1, 2], [1, 30, 2])[0]
+            listed += [chance.choice(contents)] * (chance.random() < 0.005)
+            rows += [(key, *each, chance.randrange(1000), day) for each in listed]
+    snapshots = local_frame(spark, rows, "k string, a string, b string, updated_at int, delivery_date date")
+    monkeypatch.setattr(history, "broadcast_room", lambda session: slots)
+    fewer = history.without_repeats(snapshots, "k", ["a", "b"], days, str(tmp_path))
+    found, expected = (history.snapshot_history(each, "k", ["a", "b"], ["updated_at"]) for each in (fewer, snapshots))
+    assert fewer.where("k IS NOT NULL").count() < snapshots.where("k IS NOT NULL").count()
+    assert_same(found, expected.toArrow())
